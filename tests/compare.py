@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from txrisk.queries.folder import TABLES
@@ -20,17 +21,29 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that the SQL gives over a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def sql_table(sql: str, data_dir: str) -> pd.DataFrame:
+    """The same as a pandas frame."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
-    """A frame's rows as tuples, in a fixed order."""
-    return sorted(map(tuple, frame.collect()), key=_sort_key)
+    """A frame's rows as tuples, sorted, with nulls last."""
+    return sorted(map(tuple, frame.collect()), key=_nulls_last)
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
     """Fail unless both hold the same rows equally often, in any order."""
-    actual, expected = sorted(map(tuple, actual), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+    actual, expected = (sorted(map(tuple, rows), key=_exact_values_first) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
-        assert _close(got, wanted, tolerance), f"{got} instead of {wanted}"
+        assert got == wanted or _close(got, wanted, tolerance), f"{got} instead of {wanted}"
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
@@ -41,6 +54,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(frame.collect(), expected.fetchall())
 
 
+def assert_binomial(hits: int, trials: int, chance: float) -> None:
+    """Fail if a count lies more than five standard deviations from its expectation."""
+    assert abs(hits - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance)), f"{hits} of {trials}"
+
+
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
         return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
@@ -49,7 +67,11 @@ def _close(got, wanted, tolerance: float) -> bool:
     return got == wanted
 
 
-def _sort_key(row: tuple) -> tuple:
-    """Orders by the exact values first, so that noise in the doubles doesn't pair up the wrong rows."""
+def _nulls_last(value):
+    return value is None, [_nulls_last(item) for item in value] if isinstance(value, list | tuple) else value
+
+
+def _exact_values_first(row: tuple) -> tuple:
+    """An order in which noise in the doubles doesn't pair up the wrong rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return [value is None for value in row], exact, [value for value in row if isinstance(value, float)]

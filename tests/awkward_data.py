@@ -114,7 +114,8 @@ def _incidents() -> list[tuple]:
 
 def _requests(draw: random.Random) -> list[tuple]:
     def body(amount="55", terminal="10", customer="1", extra="") -> str:
-        return f'{{{extra}"TX_AMOUNT": {amount}, "TX_TIME_SECONDS": 9, "TERMINAL_ID": {terminal}, "CUSTOMER_ID": {customer}}}'
+        ids = f'"TERMINAL_ID": {terminal}, "CUSTOMER_ID": {customer}'
+        return f'{{{extra}"TX_AMOUNT": {amount}, "TX_TIME_SECONDS": 9, {ids}}}'
 
     bodies = [body(*map(json.dumps, (_amount(draw), _terminal(draw), _customer(draw)))) for _ in range(150)]
     bodies += [

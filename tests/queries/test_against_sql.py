@@ -37,6 +37,7 @@ STATEMENTS = {
     labeling.exposed_transactions: labeling_sql.PAYMENTS_OF_COMPROMISED_CUSTOMERS,
     labeling.incident_impact: labeling_sql.INCIDENT_SIZES,
     features.transaction_features: features_sql.UNSCALED_FEATURES,
+    features.point_in_time_features: features_sql.FEATURES_FROM_EARLIER_DATES,
     features.customer_features: features_sql.CUSTOMER_STATISTICS,
     features.terminal_features: features_sql.TERMINAL_STATISTICS,
     features.upsert_lookups: features_sql.MERGED_LOOKUPS,
@@ -47,6 +48,7 @@ STATEMENTS = {
     features.prepare_features_incremental: features_sql.FEATURES_BUILT_IN_THREE_RUNS,
     features.backfill_features: features_sql.FEATURES_AFTER_A_BACKFILL,
     features.scale_with_saved_scaler: features_sql.FEATURES_ON_AN_EARLIER_SCALE,
+    features.export_mllib_features: features_sql.STANDARDISED_FEATURES,
     sampling.holdout_last_days: sampling_sql.LAST_THREE_DAYS_APART,
     sampling.split_complement: sampling_sql.ROWS_UNSEEN_IN_TRAINING,
     evaluation.score_vectors: evaluation_sql.PRODUCTION_SCORES,
@@ -62,18 +64,21 @@ STATEMENTS = {
     monitoring.daily_model_metrics: monitoring_sql.METRICS_BY_DAY,
     monitoring.recall_by_scenario: monitoring_sql.RECALL_BY_SCENARIO,
     monitoring.daily_top_alerts: monitoring_sql.TOP_ALERTS_BY_DAY,
+    monitoring.score_calibration: monitoring_sql.FRAUD_SHARE_BY_PROBABILITY,
     requests.request_counts: requests_sql.REQUESTS_PER_ENTITY,
     requests.enrich_requests: requests_sql.REQUEST_FEATURES,
     requests.unmatched_requests: requests_sql.REQUESTS_WITH_UNKNOWN_IDS,
     requests.score_requests: requests_sql.ANSWERS,
     requests.outcome_counts: requests_sql.OUTCOME_TOTALS,
     requests.shadow_score_requests: requests_sql.DISAGREEMENTS,
+    requests.feature_drift: requests_sql.STABILITY_OF_FEATURES,
     requests.stream_score_requests: requests_sql.ANSWERS,
     requests.stream_counters: requests_sql.COUNTER_TOTALS,
     streams.decode_features: streams_sql.MESSAGE_VECTORS,
     streams.message_round_trip: streams_sql.DIRECT_AND_WIRE_SCORES,
     streams.stream_label_feed: streams_sql.FEED_LABELLED_BY_RULES,
     streams.stream_customer_features: streams_sql.CUSTOMER_STATISTICS_OF_THE_FEED,
+    streams.stream_terminal_features: streams_sql.TERMINAL_STATISTICS_OF_THE_FEED,
 }
 
 # One query for each way in which a lookup is joined.

@@ -12,7 +12,9 @@ from types import NoneType, UnionType
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.plans import experiments, features, loading, lookups, operations, profiles, serving, training
+from txrisk.plans import experiments, features, interchange, loading, lookups, operations, profiles, serving, training
+from txrisk.plans.site import Site
+from txrisk.queries.catalog import run_query
 from txrisk.session import build_session
 from txrisk.sources.registry import create_registry
 from txrisk.sources.topics import MessageSource, Topic, open_source, open_topic
@@ -20,22 +22,25 @@ from txrisk.streaming import payments, requests, vectors
 from txrisk.streaming.running import await_all
 
 JOBS = (
+    operations.import_history,
+    operations.run_day,
+    operations.run_week,
     profiles.refresh_profiles,
     profiles.draw_incident_table,
-    loading.land_batch,
     loading.pending_window,
     loading.load_payments,
     loading.label_batch,
+    loading.land_batch,
     features.build_features,
     features.publish_scaler,
     features.quarantine_transactions,
-    operations.import_history,
-    operations.run_day,
     lookups.rebuild_lookups,
     lookups.merge_lookups,
     create_registry,
     training.train_model,
+    training.train_request_model,
     training.promote_model,
+    training.set_production,
     training.retrain,
     experiments.hold_out_last_days,
     experiments.baseline_experiment,
@@ -50,6 +55,12 @@ JOBS = (
     requests.count_request_stream,
     payments.label_payment_stream,
     payments.track_customer_features,
+    payments.track_terminal_features,
+    interchange.import_transactions,
+    interchange.import_validation_set,
+    interchange.import_model,
+    interchange.export_features,
+    run_query,
 )
 
 # How an option's text becomes a parameter. Parameters of other types can be set from Python only.
@@ -60,13 +71,16 @@ _PARSERS = {
     date: date.fromisoformat,
     Topic: open_topic,
     MessageSource: open_source,
-    operations.Site: operations.Site,
+    Site: Site,
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs. Their help is their docstring."""
     parser = argparse.ArgumentParser(prog="txrisk", description="Card-fraud data and model jobs on Apache Spark.")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may repeat"
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         text = inspect.getdoc(job)
@@ -82,6 +96,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return name, value
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
     if isinstance(kind, UnionType):
@@ -106,7 +127,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("txrisk").setLevel(logging.INFO)
 
-    outcome = job(build_session(f"txrisk {job.__name__}"), **options)
+    spark = build_session(f"txrisk {job.__name__}", dict(options.pop("conf")))
+    outcome = job(spark, **options)
     results = outcome if isinstance(outcome, tuple | list) else [outcome]
     await_all(*(result for result in results if isinstance(result, StreamingQuery)))
     for result in results:

@@ -1,4 +1,8 @@
-"""Random draws that depend on a row's key instead of its place in a partition."""
+"""Random draws that depend on a row's key instead of its place in a partition.
+
+Unlike ``rand``, they are the same however the input is ordered, divided or recomputed. Different seeds
+and different purposes draw independently of each other.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,11 +12,16 @@ DEFAULT_SEED = 42
 _DOUBLE_BITS = 53
 
 
-def uniform_draw(seed: int, purpose: str, *key: str | Column) -> Column:
-    """A uniform number in [0, 1), fixed by the seed, the purpose and the row's key.
+def ticket(seed: int, purpose: str, *key: str | Column) -> Column:
+    """A random 64-bit integer, for putting rows in a random order."""
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
+
 
-    Unlike ``rand``, it is the same however the input is ordered, divided or recomputed.
-    Different purposes draw independently of each other.
-    """
-    bits = F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
-    return F.shiftrightunsigned(bits, 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS)
+def as_uniform(drawn: str | Column) -> Column:
+    """A ticket as a number in [0, 1) that rises with it."""
+    return F.shiftright(drawn, 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS) + 0.5
+
+
+def uniform_draw(seed: int, purpose: str, *key: str | Column) -> Column:
+    """A uniform number in [0, 1)."""
+    return as_uniform(ticket(seed, purpose, *key))

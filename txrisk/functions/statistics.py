@@ -1,45 +1,50 @@
-"""Statistical formulas as column expressions. Arguments are column names or SQL expressions."""
+"""Statistical formulas as column expressions."""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def probability(margin: str) -> Column:
+def probability(margin: Column) -> Column:
     """The logistic function. It saturates at 0 and 1 instead of overflowing."""
-    return F.expr(f"1 / (1 + exp(-({margin})))")
+    return 1 / (1 + F.exp(-margin))
 
 
-def prediction(margin: str) -> Column:
+def prediction(margin: Column) -> Column:
     """1 (fraud) for a margin above 0, else 0."""
-    return F.expr(f"int({margin} > 0)")
+    return (margin > 0).cast("int")
 
 
-def log_loss(margin: str, label: str) -> Column:
+def log_loss(margin: Column, label: Column) -> Column:
     """The natural-log loss of one row, in a form that stays finite for any margin."""
-    return F.expr(f"greatest({margin}, 0) - {label} * {margin} + log1p(exp(-abs({margin})))")
+    return F.greatest(margin, F.lit(0.0)) - label * margin + F.log1p(F.exp(-F.abs(margin)))
 
 
-def ratio(numerator: str, divisor: str) -> Column:
+def ratio(numerator: Column, divisor: Column) -> Column:
     """A quotient that is 0 where the divisor is."""
-    return F.expr(f"coalesce(try_divide({numerator}, {divisor}), 0D)")
+    return F.coalesce(F.try_divide(numerator, divisor), F.lit(0.0))
 
 
-def f_beta(beta: float, tp: str = "tp", fp: str = "fp", fn: str = "fn") -> Column:
+def f_beta(beta: float, tp: Column, fp: Column, fn: Column) -> Column:
     """The F measure that weighs recall ``beta`` times as much as precision; 0 where undefined."""
-    weight = f"{float(beta) ** 2!r}D"
-    return ratio(f"(1 + {weight}) * ({tp})", f"(1 + {weight}) * ({tp}) + {weight} * ({fn}) + ({fp})")
+    weight = float(beta) ** 2
+    hits = (1 + weight) * tp
+    return ratio(hits, hits + weight * fn + fp)
 
 
-def student_t_cdf(t: str, dof: str) -> Column:
+def student_t_cdf(t: Column, dof: Column) -> Column:
     """The lower tail of Student's t distribution for whole degrees of freedom.
 
     Sums the finite series in the angle atan(t / sqrt(dof)) given by Abramowitz and Stegun,
     Handbook of Mathematical Functions, 26.7.3 (odd) and 26.7.4 (even), from its last term backwards.
     """
-    angle = f"atan({t} / sqrt({dof}))"
-    odd = f"{dof} % 2"
-    series = f"""aggregate(
-        sequence({dof} DIV 2, 0, -1), 0D,
-        (tail, k) -> if(k = 0, tail, 1 + tail * {dof} / ({dof} + {t} * {t}) * (1 - 1 / (2 * k + {odd}))))"""
-    central = f"if({odd} = 0, sin({angle}) * {series}, ({angle} + sin({angle}) * cos({angle}) * {series}) * 2 / pi())"
-    return F.expr(f"CASE WHEN {t} IS NOT NULL AND {dof} > 0 THEN least(1D, greatest(0D, (1 + {central}) / 2)) END")
+    angle, odd, cos_squared = F.atan(t / F.sqrt(dof)), dof % 2, dof / (dof + t * t)
+    series = F.aggregate(
+        F.sequence(F.floor(dof / 2), F.lit(0), F.lit(-1)),
+        F.lit(0.0),
+        lambda tail, k: F.when(k == 0, tail).otherwise(1 + tail * cos_squared * (1 - 1 / (2 * k + odd))),
+    )
+    summed = F.sin(angle) * series
+    central = F.when(odd == 0, summed).otherwise((angle + F.cos(angle) * summed) * 2 / math.pi)
+    return F.when(t.isNotNull() & (dof > 0), F.least(F.lit(1.0), F.greatest(F.lit(0.0), (1 + central) / 2)))

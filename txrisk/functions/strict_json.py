@@ -1,17 +1,18 @@
-"""Strict parsing of untrusted JSON text, inside the JVM.
+"""Reading numbers from untrusted JSON text, strictly and inside the JVM.
 
 ``from_json`` alone is too forgiving for a request schema: it ignores text after the value, takes
 ``"NaN"`` for a number and passes long decimals through a double. These expressions close those gaps.
-Each takes a column name and gives null for input that it refuses.
+Each takes a column name or SQL expression and gives null for input that it refuses.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The number, white-space and string grammar of RFC 8259.
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _SPACE = r"[ \t\r\n]*+"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
@@ -19,72 +20,82 @@ _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # matching linear and still leaves the enclosing object unclosed.
 _SCALAR = rf'(?s)"({_STRING_CONTENT})"?|(?<![\w.+-])({_NUMBER})(?={_SPACE}[,}}\]])'
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
 
-def parse_enclosed(text: str, fields: Sequence[str]) -> Column:
-    """First half of parsing a JSON object; pass the resulting column to :func:`enclosed_object`.
+def number_fields(text: str, fields: Sequence[str]) -> Column:
+    """The numbers, quoted or not, that a JSON object gives these fields, as an array of their written forms.
 
-    Numbers are quoted beforehand, so that they reach their string fields digit for digit. The text is
-    parsed as the first item of a list whose second item is the text's own hash: the parser only gets
-    to that seal if the text is one whole value with nothing after it.
+    The array is null unless the text is exactly one strict JSON object. A field that is missing or holds
+    anything else gives an empty string. Of a repeated key the last counts.
     """
-    quoted = F.regexp_replace(text, _SCALAR, '"$1$2"')
-    enclosed = F.concat(F.lit('{"items":['), quoted, F.expr(f"""concat(',{{"_seal":"', xxhash64({text}), '"}}]}}')"""))
-    item = ", ".join(f"`{name}`: string" for name in (*fields, "_seal"))
-    return F.from_json(enclosed, f"items array<struct<{item}>>, broken string", _STRICT)
-
+    return F.coalesce(_by_pattern(text, fields), _by_parser(text, fields))
 
-def enclosed_object(parsed: str, text: str) -> Column:
-    """The wanted fields as a struct of strings, or null unless ``text`` was exactly one strict JSON object."""
-    return F.expr(f"""
-        CASE WHEN {parsed}.broken IS NULL AND size({parsed}.items) = 2
-                  AND get({parsed}.items, 1)._seal = string(xxhash64({text}))
-             THEN get({parsed}.items, 0) END""")
 
-
-def _is_number(text: str) -> str:
-    return rf"{text} RLIKE r'\A{_NUMBER}\z'"
+def _by_pattern(text: str, fields: Sequence[str]) -> Column:
+    """Nearly every object holds nothing but these numbers. One pattern checks and reads it faster than the parser."""
+    members = "|".join(
+        rf'"{re.escape(field)}"{_SPACE}:{_SPACE}("?+)({_NUMBER})\{2 * position + 1}'
+        for position, field in enumerate(fields)
+    )
+    pattern = rf'\A{_SPACE}\{{{_SPACE}(?:(?:{members}){_SPACE}(?:,{_SPACE}(?=")|(?=\}})))++\}}{_SPACE}\z'
+    numbers = ",".join(f"${2 * position + 2}" for position in range(len(fields)))
+    return F.split(F.nullif(F.regexp_replace(text, pattern, numbers), text), ",")
 
 
-def finite_double(text: str) -> Column:
-    """The value of a string that holds one JSON number within the range of a double."""
-    value = f"try_cast({text} AS double)"
-    return F.expr(f"CASE WHEN {_is_number(text)} AND abs({value}) < double('Infinity') THEN {value} END")
+def _by_parser(text: str, fields: Sequence[str]) -> Column:
+    """Any other text goes to the parser, with its numbers quoted so that they arrive digit for digit.
 
+    It is parsed as the first item of a list whose second item is the text's own hash: the parser only
+    gets to that seal if the text is one whole value with nothing after it.
+    """
+    seal = f"string(xxhash64({text}))"
+    quoted = f"""regexp_replace({text}, r'{_SCALAR}', '"$1$2"')"""
+    enclosed = f"""concat('{{"items":[', {quoted}, ',{{"_seal":"', {seal}, '"}}]}}')"""
+    item = ", ".join(f"`{name}`: string" for name in (*fields, "_seal"))
+    parsed = f"from_json({enclosed}, 'items array<struct<{item}>>, broken string', {_STRICT})"
+    values = (f"json.items[0].`{field}`" for field in fields)
+    numbers = ", ".join(rf"if({value} RLIKE r'\A{_NUMBER}\z', {value}, '')" for value in values)
+    return F.expr(f"""transform(array({parsed}), json ->
+        CASE WHEN json.broken IS NULL AND size(json.items) = 2
+                  AND get(json.items, 0) IS NOT NULL AND get(json.items, 1)._seal = {seal}
+             THEN array({numbers}) END)[0]""")
 
-def _digits(text: str) -> str:
-    """SQL for a number's digits, without its sign, point and exponent."""
-    return rf"regexp_replace({text}, r'[eE].*|[-.]', '')"
 
+def finite_double(number: str) -> Column:
+    """One of the :func:`number_fields`, if it is within the range of a double."""
+    value = f"try_cast({number} AS double)"
+    return F.expr(f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END")
 
-def _whole_digits(text: str) -> str:
-    """SQL for how many of those digits stand before the point once the exponent is applied."""
-    exponent = rf"coalesce(try_cast(regexp_extract({text}, r'[eE](.+)') AS double), 0)"
-    written = rf"length(regexp_extract({text}, r'(\d+)'))"
-    return f"int(greatest(0, least({written} + {exponent}, length({text}) + 20)))"
 
-
-def truncated_long(text: str) -> Column:
-    """A string that holds one JSON number, cut toward zero, if that fits 64 bits.
+def truncated_long(number: str) -> Column:
+    """One of the :func:`number_fields` cut toward zero, if that fits 64 bits.
 
     The cut is made on the digits, so ids beyond the 53 bits of a double stay exact in any notation.
     """
-    sign = f"if(startswith({text}, '-'), '-0', '0')"
-    whole = f"concat({sign}, rpad({_digits(text)}, {_whole_digits(text)}, '0'))"
+    sign = f"if(startswith({number}, '-'), '-0', '0')"
+    whole = f"concat({sign}, rpad({_digits(number)}, {_whole_digits(number)}, '0'))"
     return F.expr(
-        f"CASE WHEN {_is_number(text)} THEN coalesce(try_cast({text} AS bigint), try_cast({whole} AS bigint)) END"
+        f"CASE WHEN {number} != '' THEN coalesce(try_cast({number} AS bigint), try_cast({whole} AS bigint)) END"
     )
 
 
-def whole_long(text: str) -> Column:
+def whole_long(number: str) -> Column:
     """Like :func:`truncated_long`, but refusing a number that has a fractional part."""
-    fraction = f"substr({_digits(text)}, {_whole_digits(text)} + 1)"
-    return F.when(F.expr(f"{fraction} NOT RLIKE '[1-9]'"), truncated_long(text))
+    fraction = f"substr({_digits(number)}, {_whole_digits(number)} + 1)"
+    return F.when(F.expr(f"{fraction} NOT RLIKE '[1-9]'"), truncated_long(number))
+
+
+def _digits(number: str) -> str:
+    """SQL for a number's digits, without its sign, point and exponent."""
+    return rf"regexp_replace({number}, r'[eE].*|[-.]', '')"
+
+
+def _whole_digits(number: str) -> str:
+    """SQL for how many of those digits stand before the point once the exponent is applied."""
+    exponent = rf"coalesce(try_cast(regexp_extract({number}, r'[eE](.+)') AS double), 0)"
+    written = rf"length(regexp_extract({number}, r'(\d+)'))"
+    return f"int(greatest(0, least({written} + {exponent}, length({number}) + 20)))"
 
 
 def float_array(text: str, length: int) -> Column:

@@ -1,22 +1,26 @@
 """Feature vectors, held as plain arrays so that any Parquet reader can use them."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txrisk.schemas import FEATURES, SCALED_FEATURES
 
 
-def feature_vector() -> Column:
-    """The unscaled feature columns as one array, in feature order."""
-    return F.array(*FEATURES).cast("array<double>")
+def is_complete(vector: str | Column) -> Column:
+    """Whether the array holds exactly one finite value per feature. Never null."""
+    # array_contains is false only for an array without nulls.
+    all_numbers = ~F.array_contains(vector, math.nan)
+    finite = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
+    return F.coalesce((F.size(vector) == len(FEATURES)) & all_numbers & finite, F.lit(False))
 
 
-def is_complete(vector: str) -> Column:
-    """Whether the array column ``vector`` holds exactly one finite value per feature. Never null."""
-    finite = (f"abs(get({vector}, {position})) < double('Infinity')" for position in range(len(FEATURES)))
-    return F.expr(f"coalesce(size({vector}) = {len(FEATURES)} AND {' AND '.join(finite)}, false)")
+def elements(vector: str) -> list[Column]:
+    """The values of a vector in feature order; null where it has none."""
+    return [F.expr(f"get({vector}, {position})") for position in range(len(FEATURES))]
 
 
 def unpack(vector: str) -> list[Column]:
-    """One ``z_`` column per element of a standardised vector; all null if the vector is."""
-    return [F.expr(f"get({vector}, {position}) AS {name}") for position, name in enumerate(SCALED_FEATURES)]
+    """One ``z_`` column per element of a standardised vector."""
+    return [value.alias(name) for value, name in zip(elements(vector), SCALED_FEATURES, strict=True)]

@@ -1,5 +1,6 @@
 """The fitted objects: a feature scaler and a logistic model. Both apply themselves as column expressions."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -29,10 +30,10 @@ class Scaler:
         if not self.n_rows:
             raise ValueError("The scaler was fitted to no rows, so it cannot standardise any.")
         values = (
-            f"({name} - {mean!r}D) / {stddev!r}D" if stddev else "0D"
+            (F.col(name) - mean) / stddev if stddev else F.lit(0.0)
             for name, mean, stddev in zip(FEATURES, self.means, self.stddevs, strict=True)
         )
-        return F.expr(f"array({', '.join(values)})")
+        return F.array(*values)
 
 
 @dataclass(frozen=True)
@@ -43,19 +44,16 @@ class LogisticModel:
     coefficients: tuple[float, ...]
     intercept: float
 
-    def margin(self, vector: str | None = None) -> Column:
-        """The log-odds of fraud, from the array column ``vector`` or else from the named feature columns."""
-        positions = map(feature_position, self.feature_names)
-        inputs = (f"get({vector}, {position})" if vector else FEATURES[position] for position in positions)
-        terms = [f"{weight!r}D * {value}" for weight, value in zip(self.coefficients, inputs, strict=True)]
-        return F.expr(f"{self.intercept!r}D + ({' + '.join(terms) or '0D'})")
+    def margin(self, features: Sequence[Column]) -> Column:
+        """The log-odds of fraud. The model picks its inputs from ``features``, which are in feature order."""
+        inputs = (features[feature_position(name)] for name in self.feature_names)
+        terms = (value * weight for value, weight in zip(inputs, self.coefficients, strict=True))
+        return sum(terms, F.lit(0.0)) + self.intercept
 
-    def for_unscaled_features(self, scaler: Scaler) -> "LogisticModel":
-        """The model that gives raw features the margin which this one gives their standardised values."""
-        positions = [feature_position(name) for name in self.feature_names]
+    def for_unscaled_inputs(self, means: Sequence[float], stddevs: Sequence[float]) -> "LogisticModel":
+        """The model that gives raw inputs the margin which this one gives their standardised values."""
         weights = tuple(
-            weight / scaler.stddevs[position] if scaler.stddevs[position] else 0.0
-            for weight, position in zip(self.coefficients, positions, strict=True)
+            weight / stddev if stddev else 0.0 for weight, stddev in zip(self.coefficients, stddevs, strict=True)
         )
-        shift = sum(weight * scaler.means[position] for weight, position in zip(weights, positions, strict=True))
+        shift = sum(weight * mean for weight, mean in zip(weights, means, strict=True))
         return LogisticModel(self.feature_names, weights, self.intercept - shift)

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txrisk.functions.draws import DEFAULT_SEED
+from txrisk.functions.vectors import elements
 from txrisk.models import LogisticModel
-from txrisk.operators.scoring import VECTOR
+from txrisk.schemas import VECTOR
 
 REPLICATES = 3_000
 
@@ -51,7 +52,8 @@ def _scans(names: Sequence[str], baseline: str) -> Iterator[list[str]]:
 
 def _count_cells(examples: DataFrame, models: Sequence[LogisticModel]) -> tuple[np.ndarray, np.ndarray]:
     """The occurring combinations of label and predictions, as sorted rows of 0 and 1, and their counts."""
-    counted = examples.groupBy("tx_fraud", *(model.margin(VECTOR) > 0 for model in models)).count()
+    features = elements(VECTOR)
+    counted = examples.groupBy("tx_fraud", *(model.margin(features) > 0 for model in models)).count()
     table = np.array(sorted(counted.collect()), dtype=np.int64).reshape(-1, len(models) + 2)
     return table[:, :-1], table[:, -1]
 

@@ -1,47 +1,49 @@
 """Deciding whether one model is better than another."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.constants import constant_map
 from txrisk.functions.draws import DEFAULT_SEED
-from txrisk.functions.statistics import f_beta, student_t_cdf
+from txrisk.functions.statistics import student_t_cdf
 from txrisk.models import LogisticModel
 from txrisk.operators.bootstrap import REPLICATES, bootstrap_f1
-from txrisk.operators.metrics import confusion_counts
+from txrisk.operators.metrics import confusion_counts, with_fraud_metrics
 from txrisk.operators.scoring import score_versions
 
 SIGNIFICANCE = 0.05
 
 
-def t_test(samples: DataFrame, versions: Iterable[int], baseline: int) -> DataFrame:
-    """Test, for each version, whether the baseline's mean is the lower one: one-sided, with pooled variance.
+def t_test(observations: DataFrame, value: str, baseline: int) -> DataFrame:
+    """Test, for each ``model_version``, whether the baseline's mean ``value`` is lower: one-sided, pooled variance.
 
-    ``samples`` has a column of observations named after each version; nulls are skipped. The result has
-    ``model_version``, ``mean``, ``stddev``, ``t_value``, ``dof`` and ``p_value``, and no row where there
-    are no degrees of freedom. Without any variance ``t_value`` is null, and ``p_value`` is 0, null or 1
-    as the baseline is lower, equal or higher.
+    The result has ``model_version``, ``mean``, ``stddev``, ``t_value``, ``dof`` and ``p_value``, and no row
+    where there are no degrees of freedom. Without any variance ``t_value`` is null, and ``p_value`` is 0,
+    null or 1 as the baseline is lower, equal or higher.
     """
-
-    def summary(version: int) -> str:
-        # Summing equal doubles leaves noise that would pass for variance, so a constant is recognised as such.
-        values = f"`{version}`"
-        constant = f"min({values}) = max({values})"
-        return f"""named_struct(
-            'model_version', {version}L, 'n', count({values}),
-            'mean', if({constant}, min({values}), avg({values})), 'variance', if({constant}, 0D, var_samp({values})))"""
-
-    pooled = "((base.n - 1) * base.variance + (n - 1) * variance) / dof"
-    t_value = F.expr(f"try_divide(base.mean - mean, sqrt({pooled} * (1 / base.n + 1 / n)))")
+    # Summing equal doubles leaves noise that would pass for a difference, so a constant is recognised as such.
+    constant = F.min(value) == F.max(value)
+    summary = F.struct(
+        "model_version",
+        F.count(value).alias("n"),
+        F.when(constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
+        F.when(constant, 0.0).otherwise(F.var_samp(value)).alias("variance"),
+    )
+    of_baseline = F.max(F.when(F.col("model_version") == baseline, F.col("summary")))
+    pooled_variance = F.expr("((base.n - 1) * base.variance + (n - 1) * variance) / dof")
+    standard_error = F.sqrt(pooled_variance * F.expr("1 / base.n + 1 / n"))
     certain = F.expr("CASE WHEN base.mean < mean THEN 0D WHEN base.mean > mean THEN 1D END")
     return (
-        samples.selectExpr(f"{summary(baseline)} AS base", f"array({', '.join(map(summary, versions))}) AS versions")
+        observations.groupBy("model_version")
+        .agg(summary.alias("summary"))
+        .agg(of_baseline.alias("base"), F.collect_list("summary").alias("versions"))
         .selectExpr("base", "inline(versions)")
         .withColumns({"dof": F.expr("base.n + n - 2"), "stddev": F.sqrt("variance")})
         .where("dof > 0 AND n > 0 AND base.n > 0")
-        .withColumn("t_value", t_value)
-        .withColumn("p_value", F.coalesce(student_t_cdf("t_value", "dof"), certain))
+        .withColumn("t_value", F.try_divide(F.expr("base.mean - mean"), standard_error))
+        .withColumn("p_value", F.coalesce(student_t_cdf(F.col("t_value"), F.col("dof")), certain))
         .select("model_version", "mean", "stddev", "t_value", "dof", "p_value")
     )
 
@@ -60,24 +62,23 @@ def compare_by_bootstrap(
     """
     named = {str(version): model for version, model in models.items()}
     observed, resampled = bootstrap_f1(examples, named, str(baseline), replicates, seed)
-    f1 = " ".join(f"WHEN {version} THEN {value!r}D" for version, value in observed.items())
-    return t_test(resampled, models, baseline).selectExpr(
+    f1 = constant_map({version: observed[str(version)] for version in models}, "bigint", "double")
+    observations = resampled.unpivot("replicate", None, "name", "f1").selectExpr("bigint(name) AS model_version", "f1")
+    return t_test(observations, "f1", baseline).select(
         "model_version",
-        f"CASE model_version {f1} END AS f1",
-        "mean AS mean_f1",
-        "stddev AS stddev_f1",
+        f1[F.col("model_version")].alias("f1"),
+        F.col("mean").alias("mean_f1"),
+        F.col("stddev").alias("stddev_f1"),
         "t_value",
         "p_value",
-        f"coalesce(p_value < {SIGNIFICANCE}D, false) AS promote",
+        F.coalesce(F.col("p_value") < SIGNIFICANCE, F.lit(False)).alias("promote"),
     )
 
 
 def compare_by_day(usable: DataFrame, models: Mapping[int, LogisticModel], baseline: int) -> DataFrame:
     """The t-test of request models against the baseline, with each date's F1 as one observation."""
-    daily = confusion_counts(score_versions(usable, models), "model_version", "tx_date").withColumn("f1", f_beta(1))
-    columns = (F.expr(f"max(f1) FILTER (WHERE model_version = {version}) AS `{version}`") for version in models)
-    tested = t_test(daily.groupBy("tx_date").agg(*columns), models, baseline)
-    return tested.selectExpr("model_version", "mean AS mean_f1", "t_value", "dof", "p_value")
+    daily = with_fraud_metrics(confusion_counts(score_versions(usable, models), "model_version", "tx_date"))
+    return t_test(daily, "f1", baseline).selectExpr("model_version", "mean AS mean_f1", "t_value", "dof", "p_value")
 
 
 def gain_interval(

@@ -2,93 +2,154 @@
 
 Rows are ranked by margin, because probabilities saturate and would tie. ``by`` names the column that
 tells the curves apart, such as the model version or the split.
+
+A curve is a running total over all its rows, which a plain window would compute in one task. Here the
+margins are cut into bins. Running totals over the bins' counts are the approximate curve, and the exact
+one refines each bin in a task of its own.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.functions.constants import constant_array
 from txrisk.functions.statistics import f_beta, ratio
 from txrisk.operators.lookups import Lookup, attach
 from txrisk.operators.metrics import WEIGHTED_METRICS, with_fraud_metrics, with_weighted_metrics
-from txrisk.operators.ordering import running_totals
+from txrisk.session import shuffle_partitions
 
 BETAS = (0.5, 1.0, 2.0)
 TRAINING_METRICS = ("roc_auc", "pr_auc", *WEIGHTED_METRICS)
 FRAUD_METRICS = ("alert_precision", "fraud_recall", "f1", "roc_auc", "pr_auc")
+APPROXIMATE_THRESHOLDS = 1_000
 
-# A binned curve has 2**9 - 1 cuts. Each is a point, and so is each gap, which makes about 1,000.
-_CUT_BITS = 9
-
-_PRECISION = "tp / (tp + fp)"
-_PREVIOUS_PRECISION = f"coalesce(try_divide(tp - frauds, tp + fp - frauds - genuine), {_PRECISION})"
-_AREAS = (
-    "sum(frauds) AS n_frauds",
-    "sum(genuine) AS n_genuine",
-    "try_divide(sum(frauds * (n_genuine - fp + genuine / 2)), double(sum(frauds)) * sum(genuine)) AS roc_auc",
-    f"try_divide(sum(frauds * ({_PRECISION} + {_PREVIOUS_PRECISION}) / 2), sum(frauds)) AS pr_auc",
-)
-
+# The exact curve's cuts are read off a sample whose size depends on the cluster, not on the data.
+_CUTS_PER_TASK = 16
+_SAMPLES_PER_CUT = 8
+_MAX_SAMPLES = 1_000_000
 
-def _class_counts(scored: DataFrame, *by: str) -> DataFrame:
-    groups = scored.where("tx_fraud IN (0, 1)").groupBy(*by)
-    return groups.agg(F.expr("count_if(tx_fraud = 1) AS frauds"), F.expr("count_if(tx_fraud = 0) AS genuine"))
+_POINT = ("margin", "frauds", "genuine", "tp", "fp", "n_frauds", "n_genuine")
 
 
 def exact_curve(scored: DataFrame, by: str) -> DataFrame:
-    """One point per distinct ``margin``.
+    """One point per distinct ``margin``, from three scans of ``scored`` and one shuffle of its margins.
 
     ``frauds`` and ``genuine`` count the rows at that margin, ``tp`` and ``fp`` those at or above it,
-    and ``n_frauds`` and ``n_genuine`` those of the whole curve.
+    and ``n_frauds`` and ``n_genuine`` those of the whole curve. A margin that many rows share becomes
+    a cut and so a bin of its own, whose rows are only counted.
     """
-    totals = {"frauds": ("tp", "n_frauds"), "genuine": ("fp", "n_genuine")}
-    return running_totals(_class_counts(scored, by, "margin"), by, F.desc("margin"), totals)
+    examples = _examples(scored, by)
+    binned = _with_bins(examples, _balancing_cuts(examples))
+    bins = Lookup.of(_bin_totals(binned, by), by, "bin")
+    in_bin = Window.partitionBy("bin", by).orderBy(F.desc("margin")).rowsBetween(Window.unboundedPreceding, 0)
+    refined = (
+        attach(binned, bins)
+        .where("lowest < highest")
+        .select(binned.columns)
+        .repartition(shuffle_partitions(scored.sparkSession), "bin", by)
+        .groupBy("bin", by, "margin")
+        .agg(F.expr("count_if(tx_fraud = 1) AS frauds"), F.expr("count_if(tx_fraud = 0) AS genuine"))
+        .withColumns({"tp": F.sum("frauds").over(in_bin), "fp": F.sum("genuine").over(in_bin)})
+    )
+    continued = attach(refined, bins).withColumns({"tp": F.expr("tp + tp_above"), "fp": F.expr("fp + fp_above")})
+    return continued.select(by, *_POINT).unionAll(_as_points(bins.table.where("lowest = highest"), by))
 
 
-def binned_curve(scored: DataFrame, by: str) -> DataFrame:
-    """The counts of :func:`exact_curve` at about 1,000 thresholds, from two scans and no shuffle of rows.
+def binned_curve(scored: DataFrame, by: str, thresholds: int = APPROXIMATE_THRESHOLDS) -> DataFrame:
+    """The points of :func:`exact_curve` at a fixed number of thresholds, from two scans and no shuffle of rows.
 
-    Both areas grow only where a fraud is passed, so the cuts are quantiles of the frauds' margins.
-    Rows exactly on a cut form a point of their own, which keeps large ties and rare frauds exact.
+    Both areas grow only where a fraud is passed, so the cuts are quantiles of each curve's fraud margins.
+    Every cut is a point and so is every gap, which keeps large ties and rare frauds exact.
     """
-    steps = 2**_CUT_BITS
-    quantiles = ", ".join(f"{step / steps!r}D" for step in range(1, steps))
-    frauds = scored.where("tx_fraud = 1").groupBy(by)
-    cuts = frauds.agg(F.expr(f"percentile_approx(margin, array({quantiles}), {8 * steps}) AS cuts"))
-
-    # A binary search, one projection per bit, for how many cuts lie below the margin.
-    located = attach(scored, Lookup.of(cuts, by)).withColumn("below", F.lit(0))
-    for stride in (2**bit for bit in reversed(range(_CUT_BITS))):
-        located = located.withColumn("below", F.expr(f"if(cuts[below + {stride - 1}] < margin, below + {stride}, below)"))
-    binned = located.withColumn("bin", F.expr("2 * below + int(get(cuts, below) <=> margin)"))
-
-    return _class_counts(binned, by, "bin").selectExpr(
-        "*",
-        f"sum(frauds) OVER (PARTITION BY {by} ORDER BY bin DESC) AS tp",
-        f"sum(genuine) OVER (PARTITION BY {by} ORDER BY bin DESC) AS fp",
-        f"sum(frauds) OVER (PARTITION BY {by}) AS n_frauds",
-        f"sum(genuine) OVER (PARTITION BY {by}) AS n_genuine",
+    examples, steps = _examples(scored, by), thresholds // 2
+    shares = constant_array((step / steps for step in range(steps + 1)), "double")
+    quantiles = examples.where("tx_fraud = 1").groupBy(by).agg(F.percentile_approx("margin", shares, 4 * steps))
+    cuts = [cut for _, margins in quantiles.collect() for cut in margins]
+    return _as_points(_bin_totals(_with_bins(examples, cuts), by), by)
+
+
+def _examples(scored: DataFrame, by: str) -> DataFrame:
+    # Adding 0 turns -0.0 into 0.0, which the bins would otherwise tell apart.
+    return scored.where("tx_fraud IN (0, 1)").selectExpr(by, "tx_fraud", "margin + 0D AS margin")
+
+
+def _balancing_cuts(examples: DataFrame) -> list[float]:
+    """Margins that divide the rows about evenly. They affect the balance of the work, never a result."""
+    slots = min(_SAMPLES_PER_CUT * _CUTS_PER_TASK * shuffle_partitions(examples.sparkSession), _MAX_SAMPLES)
+    drawn = examples.sample(0.01, seed=0).withColumn("draw", F.rand(seed=1 << 32) * slots)
+    sample = drawn.groupBy(F.floor("draw")).agg(F.min_by("margin", "draw"))
+    return sorted(margin for _, margin in sample.collect())[::_SAMPLES_PER_CUT]
+
+
+def _with_bins(examples: DataFrame, cuts: Iterable[float]) -> DataFrame:
+    """Add a ``bin`` that rises with the margin: one for each cut itself and one for each gap between cuts."""
+    edges = {edge for cut in (0.0, *cuts) if math.isfinite(cut) for edge in (cut, math.nextafter(cut, math.inf))}
+    splits = sorted({-math.inf, *edges, math.inf})
+    bucketizer = Bucketizer(splits=splits, inputCol="margin", outputCol="bin", handleInvalid="keep")
+    return bucketizer.transform(examples).withColumn("bin", F.expr("int(bin)"))
+
+
+def _bin_totals(binned: DataFrame, by: str) -> DataFrame:
+    """Per curve and bin: its range of margins, its class counts, those of all higher bins and those of the curve."""
+    curve = Window.partitionBy(by)
+    higher_bins = curve.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = binned.groupBy(by, "bin").agg(
+        F.expr("min(margin) AS lowest"),
+        F.expr("max(margin) AS highest"),
+        F.expr("count_if(tx_fraud = 1) AS bin_frauds"),
+        F.expr("count_if(tx_fraud = 0) AS bin_genuine"),
+    )
+    return totals.withColumns(
+        {
+            "tp_above": F.zeroifnull(F.sum("bin_frauds").over(higher_bins)),
+            "fp_above": F.zeroifnull(F.sum("bin_genuine").over(higher_bins)),
+            "n_frauds": F.sum("bin_frauds").over(curve),
+            "n_genuine": F.sum("bin_genuine").over(curve),
+        }
     )
 
 
+def _as_points(bins: DataFrame, by: str) -> DataFrame:
+    """Each bin as one point, at its lowest margin."""
+    counts = ("bin_frauds", "bin_genuine", "tp_above + bin_frauds", "fp_above + bin_genuine", "n_frauds", "n_genuine")
+    return bins.selectExpr(by, "lowest", *counts).toDF(by, *_POINT)
+
+
 def curve_areas(curve: DataFrame, by: str) -> DataFrame:
     """Each curve's class sizes and its trapezoid areas, ``roc_auc`` and ``pr_auc``.
 
     The precision-recall curve starts at recall 0 with its first point's precision. Its area is null
     without frauds; the ROC area is null unless both classes are present.
     """
-    return curve.groupBy(by).agg(*map(F.expr, _AREAS))
+    return curve.groupBy(by).agg(*_areas())
+
+
+def _areas() -> list[Column]:
+    """The areas as sums over points. A point's own counts give the one before it, so no order is needed."""
+    frauds, genuine = F.sum("frauds"), F.sum("genuine")
+    outranked = F.expr("n_genuine - fp + genuine / 2")
+    precision = F.expr("tp / (tp + fp)")
+    previous_precision = F.coalesce(F.expr("try_divide(tp - frauds, tp + fp - frauds - genuine)"), precision)
+    return [
+        frauds.alias("n_frauds"),
+        genuine.alias("n_genuine"),
+        F.try_divide(F.sum(F.col("frauds") * outranked), frauds.cast("double") * genuine).alias("roc_auc"),
+        F.try_divide(F.sum(F.col("frauds") * (precision + previous_precision) / 2), frauds).alias("pr_auc"),
+    ]
 
 
 def with_rates(curve: DataFrame) -> DataFrame:
     """Add each point's ``n_alerts`` and its coordinates on both curves, each 0 where undefined."""
+    tp, fp = F.col("tp"), F.col("fp")
     return curve.withColumns(
         {
-            "n_alerts": F.expr("tp + fp"),
-            "alert_precision": ratio("tp", "tp + fp"),
-            "fraud_recall": ratio("tp", "n_frauds"),
-            "false_positive_rate": ratio("fp", "n_genuine"),
+            "n_alerts": tp + fp,
+            "alert_precision": ratio(tp, tp + fp),
+            "fraud_recall": ratio(tp, F.col("n_frauds")),
+            "false_positive_rate": ratio(fp, F.col("n_genuine")),
         }
     )
 
@@ -97,9 +158,8 @@ def best_thresholds(curve: DataFrame, by: str, betas: Sequence[float] = BETAS) -
     """Per exact curve and ``beta``, the ``threshold`` with the highest ``f_beta``; of equals, the highest."""
     # Lowering the threshold past genuine rows alone never helps, so only the top and the frauds compete.
     candidates = curve.where("frauds > 0 OR tp + fp = genuine")
-    measures = (
-        F.struct(F.lit(float(beta)).alias("beta"), f_beta(beta, fn="n_frauds - tp").alias("f_beta")) for beta in betas
-    )
+    counts = F.col("tp"), F.col("fp"), F.expr("n_frauds - tp")
+    measures = (F.struct(F.lit(float(beta)).alias("beta"), f_beta(beta, *counts).alias("f_beta")) for beta in betas)
     return (
         candidates.select("*", F.inline(F.array(*measures)))
         .groupBy(by, "beta")
@@ -109,9 +169,9 @@ def best_thresholds(curve: DataFrame, by: str, betas: Sequence[float] = BETAS) -
 
 
 def metric_report(scored: DataFrame, by: str, metrics: Sequence[str] = TRAINING_METRICS) -> DataFrame:
-    """One ``metric`` and ``metric_value`` per row and group, all from one pass over ``scored``.
+    """One ``metric`` and ``metric_value`` per row and group, all read off the exact curve.
 
-    Both areas are exact, and null for a group that lacks a class.
+    Both areas are null for a group that lacks a class.
     """
     confusion = (
         "sum(if(margin > 0, frauds, 0)) AS tp",
@@ -122,7 +182,7 @@ def metric_report(scored: DataFrame, by: str, metrics: Sequence[str] = TRAINING_
     summary = (
         exact_curve(scored, by)
         .groupBy(by)
-        .agg(*map(F.expr, _AREAS + confusion))
+        .agg(*_areas(), *map(F.expr, confusion))
         .withColumn("pr_auc", F.expr("CASE WHEN n_genuine > 0 THEN pr_auc END"))
     )
     return with_fraud_metrics(with_weighted_metrics(summary)).unpivot(by, list(metrics), "metric", "metric_value")

@@ -2,7 +2,7 @@
 
 Customer and terminal statistics are aggregated first and joined back, instead of being computed in
 windows, so that a busy terminal's rows never meet in one task. They span the whole batch, later
-payments included; only :mod:`txrisk.plans.experiments` scores with statistics from the past alone.
+payments included; :mod:`txrisk.operators.point_in_time` has the variant that looks only backwards.
 """
 
 from enum import StrEnum
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txrisk.models import Scaler
 from txrisk.operators.lookups import Lookup, attach
 from txrisk.schemas import FEATURES
-from txrisk.session import concurrently, pin
+from txrisk.session import concurrently
 
 # Means of equal amounts can differ in their last bits. A spread this small relative to the mean is that noise.
 _CONSTANT_BELOW = 1e-13
@@ -59,12 +59,12 @@ class EntityFeatures(NamedTuple):
     terminals: Lookup
 
     @classmethod
-    def of(cls, customers: DataFrame, terminals: DataFrame) -> "EntityFeatures":
-        """Fix the contents of two tables that have one row per id."""
+    def of(cls, customers: DataFrame, terminals: DataFrame, *per: str) -> "EntityFeatures":
+        """Fix the contents of two tables that have one row per id, or per id and the columns ``per``."""
         lookups = concurrently(
             customers.sparkSession,
-            lambda: Lookup.of(customers.selectExpr("*", "true AS known_customer"), "customer_id"),
-            lambda: Lookup.of(terminals.selectExpr("*", "true AS known_terminal"), "terminal_id"),
+            lambda: Lookup.of(customers.selectExpr("*", "true AS known_customer"), "customer_id", *per),
+            lambda: Lookup.of(terminals.selectExpr("*", "true AS known_terminal"), "terminal_id", *per),
         )
         return cls(*lookups)
 
@@ -73,14 +73,22 @@ class EntityFeatures(NamedTuple):
         """Aggregate the statistics from transactions."""
         return cls.of(customer_features(transactions, terminal_count), terminal_features(transactions))
 
+    def fit_in_memory(self) -> bool:
+        """Whether both tables will be broadcast."""
+        return all(lookup.fits_in_memory() for lookup in self)
+
+    def balanced_for(self, traffic: DataFrame) -> "EntityFeatures":
+        """Prepare for rows whose busy customers and terminals are those of this sample."""
+        return EntityFeatures(*(lookup.balanced_for(traffic) for lookup in self))
+
 
 def add_features(payments: DataFrame, entities: EntityFeatures, reused: bool = False) -> DataFrame:
     """Add the seven features, and ``known_customer`` and ``known_terminal``, to a batch or a stream.
 
     A feature is null where an input is missing, and a ratio also where its mean is 0. Set ``reused`` if
-    the result will be read more than once: it is then checkpointed if computing it takes a shuffle.
+    the result will be read more than once.
     """
-    featured = attach(payments, *entities).selectExpr(
+    return attach(payments, *entities, reused=reused).selectExpr(
         "* EXCEPT (known_customer, known_terminal)",
         "known_customer IS NOT NULL AS known_customer",
         "known_terminal IS NOT NULL AS known_terminal",
@@ -89,15 +97,18 @@ def add_features(payments: DataFrame, entities: EntityFeatures, reused: bool = F
         "try_divide(tx_amount, f_mean_customer_tx_amount) AS f_customer_amount_ratio",
         "try_divide(tx_amount, f_mean_terminal_tx_amount) AS f_terminal_amount_ratio",
     )
-    shuffled = not all(lookup.is_small for lookup in entities)
-    return pin(featured).frame if reused and shuffled else featured
+
+
+def feature_inputs(transactions: DataFrame) -> DataFrame:
+    """Transactions without the columns that no feature or report needs, which a checkpoint would carry along."""
+    return transactions.drop("tx_datetime", "tx_time_days", "original_amount", "picks")
 
 
 def batch_features(
     transactions: DataFrame, terminal_count: TerminalCount = TerminalCount.EXACT, reused: bool = False
 ) -> DataFrame:
-    """Add the features, with statistics taken from the batch itself."""
-    return add_features(transactions, EntityFeatures.measure(transactions, terminal_count), reused)
+    """Each transaction's ids, amount and labels with its features, by statistics of the batch itself."""
+    return add_features(feature_inputs(transactions), EntityFeatures.measure(transactions, terminal_count), reused)
 
 
 def usable_rows(featured: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Matching payments to reports of compromised terminals and customers."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.draws import DEFAULT_SEED
@@ -12,6 +12,8 @@ from txrisk.operators.lookups import Lookup, attach
 from txrisk.operators.sampling import pick_per_day
 from txrisk.session import concurrently
 
+_PAID_ON = "CAST(tx_datetime AS date)"
+
 
 @dataclass(frozen=True)
 class Compromise:
@@ -27,9 +29,14 @@ class Compromise:
         """The column of payments and incidents that names what was hit."""
         return f"{self.kind}_id"
 
+    @property
+    def hit_column(self) -> str:
+        """The column that says whether an incident of this kind covers a payment."""
+        return f"{self.kind}_hit"
+
     @property
     def dates_column(self) -> str:
-        """The column that :func:`with_incident_dates` adds."""
+        """The column that lists the start dates of the incidents which cover a payment."""
         return f"{self.kind}_incidents"
 
 
@@ -37,90 +44,94 @@ class Compromise:
 TERMINAL = Compromise("terminal", counterpart="customer_id", days=28, drawn_per_day=2)
 CUSTOMER = Compromise("customer", counterpart="terminal_id", days=14, drawn_per_day=3)
 
-Calendars = dict[Compromise, Lookup]
 
-
-def incident_calendars(incidents: DataFrame, *compromises: Compromise) -> Calendars:
-    """Index the reports so that the interval join becomes a lookup with one row per key.
+@dataclass(frozen=True)
+class Calendar:
+    """The reports of one kind of compromise, indexed so that the interval join is a lookup with one row per key.
 
     Time is cut into periods as long as a compromise, so each report touches at most two. An entity's
     row for a period lists the distinct start dates that touch it: fewer than twice the period's days,
-    however often the entity is reported.
+    however often the entity is reported. Incidents from before the period cover its beginning and the
+    others its end, so two dates also say which of its days are covered at all.
     """
 
-    def calendar(compromise: Compromise) -> Lookup:
-        last_day = f"date_add(start_date, {compromise.days - 1})"
-        periods = f"sequence({_period('start_date', compromise)}, {_period(last_day, compromise)})"
-        key = (compromise.id_column, f"_{compromise.kind}_period")
-        starts = (
-            incidents.where(f"{compromise.id_column} IS NOT NULL AND start_date IS NOT NULL")
-            .selectExpr(compromise.id_column, "start_date", f"explode({periods}) AS {key[1]}")
-            .groupBy(*key)
-            .agg(F.expr(f"sort_array(collect_set(start_date)) AS {compromise.dates_column}"))
+    compromise: Compromise
+    lookup: Lookup
+
+    @classmethod
+    def of(cls, incidents: DataFrame, compromise: Compromise) -> "Calendar":
+        """Index the reports. Those without a start date or without this kind's id are ignored."""
+        first, last = (_period(day, compromise) for day in ("start_date", "last_date"))
+        periods = (
+            incidents.dropna(subset=[compromise.id_column, "start_date"])
+            .withColumn("last_date", F.date_add("start_date", compromise.days - 1))
+            .select("*", F.posexplode(F.sequence(first, last)).alias("carried_over", "_period"))
+            .groupBy(compromise.id_column, "_period")
+            .agg(
+                F.expr("sort_array(collect_set(start_date)) AS _starts"),
+                F.expr("max(last_date) FILTER (WHERE carried_over = 1) AS _covered_until"),
+                F.expr("min(start_date) FILTER (WHERE carried_over = 0) AS _covered_from"),
+            )
+        )
+        return cls(compromise, Lookup.of(periods, compromise.id_column, "_period"))
+
+    def balanced_for(self, traffic: DataFrame) -> "Calendar":
+        """Prepare for a stream whose busy entities are those of these sampled payments."""
+        return replace(self, lookup=self.lookup.balanced_for(self._keyed(traffic)))
+
+    def match(self, payments: DataFrame, reused: bool = False) -> DataFrame:
+        """Add the compromise's ``hit_column`` and its ascending ``dates_column``.
+
+        They are false and empty, never null, where nothing matches. Overlapping reports don't multiply rows.
+        """
+        hit = f"coalesce({_PAID_ON} <= _covered_until OR {_PAID_ON} >= _covered_from, false)"
+        return attach(self._keyed(payments), self.lookup, reused=reused).selectExpr(
+            *payments.columns,
+            f"{hit} AS {self.compromise.hit_column}",
+            f"if({hit}, filter(_starts, start_date -> {self._covers()}), array()) AS {self.compromise.dates_column}",
         )
-        return Lookup.of(starts, *key)
-
-    built = concurrently(incidents.sparkSession, *(partial(calendar, compromise) for compromise in compromises))
-    return dict(zip(compromises, built, strict=True))
-
-
-def _period(day: str, compromise: Compromise) -> str:
-    return f"floor(unix_date({day}) / {compromise.days})"
 
+    def covered(self, payments: DataFrame) -> DataFrame:
+        """Each payment once for every ``start_date`` from which an incident covers it."""
+        nearby = attach(self._keyed(payments), self.lookup)
+        return nearby.selectExpr("explode(_starts) AS start_date", *payments.columns).where(self._covers())
 
-def with_incident_dates(payments: DataFrame, calendars: Calendars) -> DataFrame:
-    """Add, per kind of compromise, the ascending start dates of the incidents that cover each payment.
+    def _keyed(self, payments: DataFrame) -> DataFrame:
+        return payments.withColumn("_period", _period(_PAID_ON, self.compromise))
 
-    The lists are empty, never null, where nothing matches. Overlapping reports don't multiply rows.
-    """
-    day = "CAST(tx_datetime AS date)"
-    periods = {calendar.key[1]: F.expr(_period(day, compromise)) for compromise, calendar in calendars.items()}
-    covering = {
-        compromise.dates_column: F.expr(f"""coalesce(
-            filter({compromise.dates_column}, start -> datediff({day}, start) BETWEEN 0 AND {compromise.days - 1}),
-            array())""")
-        for compromise in calendars
-    }
-    matched = attach(payments.withColumns(periods), *calendars.values()).withColumns(covering)
-    return matched.select(*payments.columns, *covering)
+    def _covers(self) -> str:
+        return f"datediff({_PAID_ON}, start_date) BETWEEN 0 AND {self.compromise.days - 1}"
 
 
-def flag_covered(payments: DataFrame, calendars: Calendars, compromise: Compromise, name: str) -> DataFrame:
-    """Add a column ``name`` that says whether an incident of this kind covers the payment."""
-    matched = with_incident_dates(payments, {compromise: calendars[compromise]})
-    return matched.selectExpr(*payments.columns, f"size({compromise.dates_column}) > 0 AS {name}")
+def _period(day: str, compromise: Compromise) -> Column:
+    return F.expr(f"floor(unix_date({day}) / {compromise.days})")
 
 
-def covered_payments(payments: DataFrame, calendars: Calendars, compromise: Compromise) -> DataFrame:
-    """Each payment once for every ``start_date`` from which an incident of this kind covers it."""
-    matched = with_incident_dates(payments, {compromise: calendars[compromise]})
-    return matched.selectExpr(f"explode({compromise.dates_column}) AS start_date", *payments.columns)
+def calendars_of(incidents: DataFrame, *compromises: Compromise) -> list[Calendar]:
+    """The calendars of several kinds of compromise, built side by side."""
+    return concurrently(incidents.sparkSession, *(partial(Calendar.of, incidents, kind) for kind in compromises))
 
 
 def incident_impact(payments: DataFrame, incidents: DataFrame) -> DataFrame:
     """Size each distinct ``kind``, ``entity_id`` and ``start_date`` by its payments, money and counterparts."""
-    compromises = (TERMINAL, CUSTOMER)
-
-    def entry(compromise: Compromise, start: str, counterpart: str) -> str:
-        return f"""named_struct('kind', '{compromise.kind}', 'entity_id', {compromise.id_column},
-                                'start_date', {start}, 'counterpart', {counterpart})"""
-
-    hits = (f"transform({c.dates_column}, start -> {entry(c, 'start', c.counterpart)})" for c in compromises)
-    covered = with_incident_dates(payments, incident_calendars(incidents, *compromises)).selectExpr(
-        f"inline(concat({', '.join(hits)}))", "tx_amount", "true AS is_payment"
-    )
-    # The reports join the aggregate as empty rows, so that those without payments appear with zeros.
-    reports = (entry(compromise, "start_date", "bigint(NULL)") for compromise in compromises)
-    reported = incidents.selectExpr(f"inline(array({', '.join(reports)}))").dropna(subset=["entity_id", "start_date"])
-    return (
-        covered.unionByName(reported, allowMissingColumns=True)
-        .groupBy("kind", "entity_id", "start_date")
-        .agg(
-            F.expr("count(is_payment) AS n_payments"),
-            F.expr("coalesce(sum(tx_amount), 0D) AS total_amount"),
-            F.expr("count(DISTINCT counterpart) AS n_counterparts"),
+
+    def impact(calendar: Calendar) -> DataFrame:
+        compromise = calendar.compromise
+        # The reports join the aggregate as empty rows, so that those without payments appear with zeros.
+        reports = incidents.select(compromise.id_column, "start_date").dropna()
+        return (
+            calendar.covered(payments)
+            .unionByName(reports, allowMissingColumns=True)
+            .groupBy(F.col(compromise.id_column).alias("entity_id"), "start_date")
+            .agg(
+                F.expr("count(tx_datetime) AS n_payments"),
+                F.expr("coalesce(sum(tx_amount), 0D) AS total_amount"),
+                F.expr(f"count(DISTINCT {compromise.counterpart}) AS n_counterparts"),
+            )
+            .select(F.lit(compromise.kind).alias("kind"), "*")
         )
-    )
+
+    return reduce(DataFrame.unionAll, map(impact, calendars_of(incidents, TERMINAL, CUSTOMER)))
 
 
 def draw_incidents(

@@ -8,24 +8,25 @@ Where several apply, the highest is the label.
 """
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.draws import DEFAULT_SEED
-from txrisk.operators.incidents import (
-    CUSTOMER,
-    TERMINAL,
-    Calendars,
-    Compromise,
-    covered_payments,
-    flag_covered,
-    incident_calendars,
-)
-from txrisk.operators.lookups import Lookup, attach
-from txrisk.operators.sampling import flag_exact_share
-from txrisk.session import pin
+from txrisk.functions.constants import constant_map
+from txrisk.functions.draws import DEFAULT_SEED, ticket
+from txrisk.operators.incidents import CUSTOMER, TERMINAL, Calendar, Compromise, calendars_of
+from txrisk.operators.ordering import number_rows
+from txrisk.operators.sampling import share_cutoffs
+
+
+class Calendars(NamedTuple):
+    """The incident reports, indexed for both kinds of compromise."""
+
+    terminals: Calendar
+    customers: Calendar
 
 
 @dataclass(frozen=True)
@@ -39,19 +40,29 @@ class FraudRules:
     inflation: float = 5.0
 
     def calendars(self, incidents: DataFrame) -> Calendars:
-        """The incident reports, indexed for both kinds of compromise."""
-        return incident_calendars(incidents, self.terminal, self.customer)
+        """Index the reports by how long these rules let a compromise last."""
+        return Calendars(*calendars_of(incidents, self.terminal, self.customer))
+
+    def in_force(self, incidents: DataFrame, first_day: date, last_day: date) -> DataFrame:
+        """The reports that can cover one of these days. They stay few as the archive of reports grows."""
+        longest = timedelta(max(self.terminal.days, self.customer.days) - 1)
+        return incidents.where(F.col("start_date").between(first_day - longest, last_day))
 
 
 DEFAULT_RULES = FraudRules()
 
 
-def label_by_rules(payments: DataFrame, calendars: Calendars, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+def flag_over_limit(payments: DataFrame, limit: float = DEFAULT_RULES.amount_limit) -> DataFrame:
+    """Add ``over_limit``: whether the amount is known and strictly above the limit."""
+    return payments.withColumn("over_limit", F.coalesce(F.col("tx_amount") > limit, F.lit(False)))
+
+
+def label_by_rules(payments: DataFrame, terminals: Calendar, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
     """Label by scenarios 1 and 2, which judge each payment alone and so also suit a stream.
 
     Adds the evidence, ``over_limit`` and ``terminal_hit``, then ``tx_fraud`` and ``tx_fraud_scenario``.
     """
-    checked = flag_covered(flag_over_limit(payments, rules.amount_limit), calendars, rules.terminal, "terminal_hit")
+    checked = terminals.match(flag_over_limit(payments, rules.amount_limit)).drop("terminal_incidents")
     return checked.selectExpr(
         "*",
         "int(over_limit OR terminal_hit) AS tx_fraud",
@@ -59,47 +70,65 @@ def label_by_rules(payments: DataFrame, calendars: Calendars, rules: FraudRules
     )
 
 
-def flag_over_limit(payments: DataFrame, limit: float = DEFAULT_RULES.amount_limit) -> DataFrame:
-    """Add ``over_limit``: whether the amount is known and strictly above the limit."""
-    return payments.withColumn("over_limit", F.coalesce(F.col("tx_amount") > limit, F.lit(False)))
-
-
-def label_scenarios(
-    payments: DataFrame, calendars: Calendars, rules: FraudRules = DEFAULT_RULES, seed: int = DEFAULT_SEED
+def label_transactions(
+    transactions: DataFrame, calendars: Calendars, rules: FraudRules = DEFAULT_RULES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Label a batch, whose ``transaction_id`` is unique, by all three scenarios.
 
-    Adds the columns of :func:`label_by_rules` and of :func:`inflate_stolen`. The limit applies to the
-    amount before inflation.
+    Adds the columns of :func:`label_by_rules`, the ``pick_dates`` of the incidents that stole each payment,
+    and the columns of :func:`inflate_stolen`. The limit applies to the amount before inflation.
     """
-    picks = pick_stolen(payments, calendars, rules, seed)
-    return inflate_stolen(label_by_rules(payments, calendars, rules), picks, rules.inflation).withColumns(
-        {
-            "tx_fraud": F.expr("if(picks > 0, 1, tx_fraud)"),
-            "tx_fraud_scenario": F.expr("if(picks > 0, 3, tx_fraud_scenario)"),
-        }
-    )
+    matched = calendars.customers.match(transactions, reused=True)
+    picked = matched.select(*transactions.columns, _pick_dates(matched.where("customer_hit"), rules, seed))
+    return inflate_stolen(label_by_rules(picked, calendars.terminals, rules), rules.inflation)
 
 
-def pick_stolen(
+def label_payments(
     payments: DataFrame, calendars: Calendars, rules: FraudRules = DEFAULT_RULES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Pool the payments of the customers compromised on each ``start_date`` and pick the stolen share of them."""
-    exposed = pin(covered_payments(payments, calendars, rules.customer).select("start_date", "transaction_id"))
-    drawn = flag_exact_share(exposed.frame, "start_date", ["transaction_id"], rules.stolen_share, seed)
-    return drawn.where("picked").drop("picked")
-
-
-def inflate_stolen(payments: DataFrame, picks: DataFrame, inflation: float = DEFAULT_RULES.inflation) -> DataFrame:
-    """Multiply ``tx_amount`` once per pick. Adds ``original_amount``, ``pick_dates`` and their number, ``picks``."""
-    # A payment has at most one pick for each day that a compromise lasts.
-    dates = picks.groupBy("transaction_id").agg(F.expr("sort_array(collect_list(start_date)) AS pick_dates"))
-    return attach(payments, Lookup.of(dates, "transaction_id")).selectExpr(
-        "* EXCEPT (tx_amount, pick_dates)",
-        "tx_amount AS original_amount",
-        "coalesce(pick_dates, array()) AS pick_dates",
-        "coalesce(array_size(pick_dates), 0) AS picks",
-        f"tx_amount * pow({float(inflation)!r}D, coalesce(array_size(pick_dates), 0)) AS tx_amount",
+    """Like :func:`label_transactions`, for payments that have no id.
+
+    Exact repeats need ids to be drawn separately. Only the payments of compromised customers are
+    numbered for that; all others pass without a sort.
+    """
+    matched = calendars.customers.match(payments, reused=True)
+    exposed = number_rows(matched.where("customer_hit"), payments.columns, "transaction_id").frame
+    rejoined = exposed.unionByName(matched.where("NOT customer_hit"), allowMissingColumns=True)
+    picked = rejoined.select(*payments.columns, _pick_dates(exposed, rules, seed))
+    return inflate_stolen(label_by_rules(picked, calendars.terminals, rules), rules.inflation)
+
+
+def _pick_dates(exposed: DataFrame, rules: FraudRules, seed: int) -> Column:
+    """The start dates that pick a payment, each date picking its share of all its customers' payments.
+
+    A payment holds one ticket per date. Only each date's cutoff is found across rows, and with those,
+    one number per calendar day, every row can tell by itself whether it is picked.
+    """
+
+    def ticket_for(start_date: str | Column) -> Column:
+        return ticket(seed, "stolen", start_date, "transaction_id")
+
+    pools = exposed.selectExpr("explode(customer_incidents) AS start_date", "transaction_id")
+    tickets = pools.select("start_date", ticket_for("start_date").alias("ticket"))
+    cutoffs = constant_map(dict(share_cutoffs(tickets, "start_date", rules.stolen_share).collect()), "date", "bigint")
+    winning = F.filter("customer_incidents", lambda day: ticket_for(day) <= F.try_element_at(cutoffs, day))
+    return winning.alias("pick_dates")
+
+
+def inflate_stolen(labelled: DataFrame, inflation: float = DEFAULT_RULES.inflation) -> DataFrame:
+    """Give payments with ``pick_dates`` scenario 3 and multiply their ``tx_amount`` once per pick.
+
+    Adds the number of ``picks`` and the ``original_amount``.
+    """
+    picks = F.size("pick_dates")
+    return labelled.withColumns(
+        {
+            "picks": picks,
+            "original_amount": F.col("tx_amount"),
+            "tx_amount": F.col("tx_amount") * F.pow(float(inflation), picks),
+            "tx_fraud": F.when(picks > 0, 1).otherwise(F.col("tx_fraud")),
+            "tx_fraud_scenario": F.when(picks > 0, 3).otherwise(F.col("tx_fraud_scenario")),
+        }
     )
 
 

@@ -1,18 +1,22 @@
-"""Joining payments to per-entity tables when one entity may hold a large share of the payments."""
+"""Joining payments to per-entity tables when one entity may hold a large share of the payments.
 
-from dataclasses import dataclass
+Every such join goes through :func:`attach`, which broadcasts a table only after counting it.
+"""
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.session import pin, shuffle_partitions
+from txrisk.session import checkpoint, counted, shuffle_partitions
 
 BROADCAST_ROWS_SETTING = "spark.txrisk.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# No key outside the busiest thousand can hold more than a thousandth of the rows.
-_BUSY_KEYS = 1_000
-_BUSY_KEY_SAMPLE = 0.01
+_TRAFFIC_SHARE = 0.01
+
+# A busy key is cut into slices of a quarter of one task's fair share of the rows.
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -22,56 +26,69 @@ class Lookup:
     table: DataFrame
     key: tuple[str, ...]
     rows: int
+    busy_keys: DataFrame | None = None
 
     @classmethod
     def of(cls, table: DataFrame, *key: str) -> "Lookup":
         """Compute and count ``table`` once, so that every join to it sees the same values."""
-        pinned = pin(table)
-        return cls(pinned.frame, key, pinned.rows)
+        stored = counted(table)
+        return cls(stored.frame, key, stored.rows)
 
-    @property
-    def is_small(self) -> bool:
-        """Whether it is within the session's broadcast limit."""
+    def fits_in_memory(self, tasks: int = 1) -> bool:
+        """Whether it is within the session's broadcast limit when divided among this many tasks."""
         limit = self.table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-        return self.rows <= int(limit)
+        return self.rows <= int(limit) * tasks
+
+    def balanced_for(self, traffic: DataFrame) -> "Lookup":
+        """Note the keys, null included, that are busy in a :func:`traffic_sample` of the rows to be joined.
+
+        They affect the balance of a join, never its result. Each holds more than a slice, so there are
+        fewer than four per task, however large the data. A lookup that will be broadcast needs none.
+        """
+        if self.busy_keys is not None or self.fits_in_memory():
+            return self
+        slices = _SLICES_PER_TASK * shuffle_partitions(traffic.sparkSession)
+        counts = checkpoint(traffic.groupBy(F.struct(*self.key).alias("_busy")).count())
+        salts = F.ceil(slices * F.col("count") / counts.agg(F.sum("count")).scalar())
+        return replace(self, busy_keys=checkpoint(counts.select("_busy", salts.alias("_salts")).where("_salts > 1")))
+
 
+def traffic_sample(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to tell which keys are busy."""
+    return rows.sample(_TRAFFIC_SHARE, seed=0)
 
-def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+
+def attach(rows: DataFrame, *lookups: Lookup, reused: bool = False) -> DataFrame:
     """Left-join each lookup to ``rows``, which must hold all their keys. No row is lost or repeated.
 
     A small lookup is broadcast, so ``rows`` isn't shuffled. A large one is joined by a shuffle in which
-    busy keys are salted. A stream can't be sampled for busy keys beforehand; there the size of a
-    micro-batch and adaptive skew handling bound a task.
+    busy keys are salted. A stream can't be sampled for those, so its lookups must come
+    :meth:`~Lookup.balanced_for` a batch of the same traffic.
+
+    Set ``reused`` if the result will be read more than once: it is then checkpointed if it takes a shuffle.
     """
-    joined = rows
+    joined, shuffled = rows, False
     for lookup in lookups:
-        if lookup.is_small:
+        if lookup.fits_in_memory():
             joined = joined.join(F.broadcast(lookup.table), list(lookup.key), "left")
-        elif rows.isStreaming:
-            joined = joined.join(lookup.table, list(lookup.key), "left")
         else:
-            joined = _salted_join(joined, lookup, _busy_keys(rows, lookup.key))
-    return joined
-
+            joined, shuffled = _salted_join(joined, lookup.balanced_for(traffic_sample(rows))), True
+    return checkpoint(joined) if reused and shuffled else joined
 
-def _busy_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """The most frequent keys of a sample, null included. They affect the join's balance, never its result."""
-    counts = rows.select(F.struct(*key).alias("_busy")).sample(_BUSY_KEY_SAMPLE, seed=0).groupBy("_busy").count()
-    return pin(counts.where("count > 1").orderBy(F.desc("count")).limit(_BUSY_KEYS).select("_busy")).frame
 
-
-def _salted_join(rows: DataFrame, lookup: Lookup, busy_keys: DataFrame) -> DataFrame:
-    """Spread each busy key's rows over all tasks and give every task a copy of its lookup row.
+def _salted_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """Spread each busy key's rows over several tasks and give each of those a copy of its lookup row.
 
     The salt is the partition that a row comes from, which separates even exact copies and is the
     same when a lost task is recomputed.
     """
-    salts = shuffle_partitions(rows.sparkSession)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(F.broadcast(busy_keys), F.struct(*lookup.key) == F.col("_busy"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_busy")
-
-    spread = salted(rows, f"if(_busy IS NULL, 0, spark_partition_id() % {salts})")
-    copied = salted(lookup.table, f"explode(sequence(0, if(_busy IS NULL, 0, {salts - 1})))")
-    return spread.join(copied.hint("merge"), [*lookup.key, "_salt"], "left").drop("_salt")
+        marked = side.join(F.broadcast(lookup.busy_keys), F.struct(*lookup.key) == F.col("_busy"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_busy", "_salts")
+
+    spread = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    copied = salted(lookup.table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    # Hashing each task's part of the lookup saves sorting the payments, but only sorting can spill.
+    strategy = "shuffle_hash" if lookup.fits_in_memory(shuffle_partitions(rows.sparkSession)) else "merge"
+    return spread.join(copied.hint(strategy), [*lookup.key, "_salt"], "left").drop("_salt")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from txrisk.functions.strict_json import float_array
 from txrisk.functions.vectors import is_complete
 from txrisk.models import LogisticModel
-from txrisk.operators.scoring import VECTOR, score
-from txrisk.schemas import FEATURES
+from txrisk.operators.scoring import score
+from txrisk.schemas import FEATURES, VECTOR
 from txrisk.sources.topics import NO_HEADERS
 
 _NARROWED = f"CAST({VECTOR} AS array<float>)"
@@ -24,20 +24,21 @@ _ANSWER = f"""to_json(named_struct(
     'rawPrediction', named_struct('type', 1, 'values', array(-margin, margin)),
     'probability', named_struct('type', 1, 'values', array(1 - probability, probability)),
     'prediction', double(prediction)))"""
-_ANSWER_SCHEMA = "rawPrediction struct<values: array<double>>, probability struct<values: array<double>>, prediction double"
+_ANSWER_SCHEMA = """
+    rawPrediction struct<values: array<double>>, probability struct<values: array<double>>, prediction double"""
 _REFUSAL = "to_json(named_struct('error', 'not an array of seven finite numbers', 'payload', value))"
 
 
 def encode_vectors(vectors: DataFrame, key: Sequence[str]) -> DataFrame:
     """One message per vector that is complete as 32-bit floats. Its key is the ``key`` columns joined by colons."""
-    sendable = vectors.where(is_complete(_NARROWED))
+    sendable = vectors.where(is_complete(F.expr(_NARROWED)))
     return sendable.selectExpr(f"concat_ws(':', {', '.join(key)}) AS key", f"to_json({_NARROWED}) AS value", NO_HEADERS)
 
 
 def unsendable_vectors(vectors: DataFrame) -> DataFrame:
     """The rows that :func:`encode_vectors` leaves out, with the ``reason``."""
     reason = F.when(is_complete(VECTOR), "beyond_32_bits").otherwise("incomplete")
-    return vectors.where(~is_complete(_NARROWED)).withColumn("reason", reason)
+    return vectors.where(~is_complete(F.expr(_NARROWED))).withColumn("reason", reason)
 
 
 def decode_vectors(messages: DataFrame, text: str = "value") -> DataFrame:

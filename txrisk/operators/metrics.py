@@ -1,12 +1,13 @@
-"""Metrics at the decision threshold. All of them are arithmetic on one table of confusion counts."""
+"""Metrics at the decision threshold, which are arithmetic on one table of confusion counts, and calibration."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.statistics import f_beta, ratio
+from txrisk.functions.statistics import f_beta, probability, ratio
 
 CONFUSION = ("tp", "fp", "fn", "tn")
 WEIGHTED_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
+CALIBRATION_BANDS = 10
 
 
 def confusion_counts(scored: DataFrame, *by: str) -> DataFrame:
@@ -22,39 +23,38 @@ def confusion_counts(scored: DataFrame, *by: str) -> DataFrame:
 
 def with_fraud_metrics(confusion: DataFrame) -> DataFrame:
     """Add the fraud class's ``alert_precision``, ``fraud_recall`` and ``f1``, each 0 where undefined."""
+    tp, fp, fn, _ = map(F.col, CONFUSION)
     return confusion.withColumns(
-        {"alert_precision": ratio("tp", "tp + fp"), "fraud_recall": ratio("tp", "tp + fn"), "f1": f_beta(1)}
+        {"alert_precision": ratio(tp, tp + fp), "fraud_recall": ratio(tp, tp + fn), "f1": f_beta(1, tp, fp, fn)}
     )
 
 
 def with_weighted_metrics(confusion: DataFrame) -> DataFrame:
     """Add accuracy, and precision, recall and F1 averaged over both classes by their size; null without rows."""
-    fraud_share = F.expr("try_divide(tp + fn, tp + fp + fn + tn)")
-    genuine_share = F.expr("try_divide(tn + fp, tp + fp + fn + tn)")
-    accuracy = F.expr("try_divide(tp + tn, tp + fp + fn + tn)")
-    return confusion.withColumns(
-        {
-            "accuracy": accuracy,
-            "weighted_precision": fraud_share * ratio("tp", "tp + fp") + genuine_share * ratio("tn", "tn + fn"),
-            "weighted_recall": accuracy,
-            "weighted_f1": fraud_share * f_beta(1) + genuine_share * f_beta(1, tp="tn", fp="fn", fn="fp"),
-        }
-    )
+    tp, fp, fn, tn = map(F.col, CONFUSION)
+    frauds, genuine = tp + fn, tn + fp
+    sums = {
+        "accuracy": tp + tn,
+        "weighted_precision": frauds * ratio(tp, tp + fp) + genuine * ratio(tn, tn + fn),
+        "weighted_recall": tp + tn,
+        "weighted_f1": frauds * f_beta(1, tp, fp, fn) + genuine * f_beta(1, tn, fn, fp),
+    }
+    return confusion.withColumns({name: F.try_divide(total, frauds + genuine) for name, total in sums.items()})
 
 
 def class_metrics(confusion: DataFrame) -> DataFrame:
     """Two rows per input row: counts, precision, recall and F measures with each ``class_label`` as positive."""
+    tp, fp, fn, _ = map(F.col, CONFUSION)
     per_class = confusion.selectExpr(
-        f"* EXCEPT ({', '.join(CONFUSION)})",
-        "stack(2, 0, tn, fn, fp, tp, 1, tp, fp, fn, tn) AS (class_label, tp, fp, fn, tn)",
+        "* EXCEPT (tp, fp, fn, tn)", "stack(2, 0, tn, fn, fp, tp, 1, tp, fp, fn, tn) AS (class_label, tp, fp, fn, tn)"
     )
     return per_class.withColumns(
         {
-            "class_precision": ratio("tp", "tp + fp"),
-            "class_recall": ratio("tp", "tp + fn"),
-            "f_half": f_beta(0.5),
-            "f1": f_beta(1),
-            "f2": f_beta(2),
+            "class_precision": ratio(tp, tp + fp),
+            "class_recall": ratio(tp, tp + fn),
+            "f_half": f_beta(0.5, tp, fp, fn),
+            "f1": f_beta(1, tp, fp, fn),
+            "f2": f_beta(2, tp, fp, fn),
         }
     )
 
@@ -68,3 +68,13 @@ def recall_by_scenario(scored: DataFrame, *by: str) -> DataFrame:
         F.expr("count_if(prediction = 1) / count(*) AS fraud_recall"),
         F.expr("sum(if(prediction = 1, 0D, tx_amount)) AS missed_amount"),
     )
+
+
+def calibration(scored: DataFrame, *by: str, bands: int = CALIBRATION_BANDS) -> DataFrame:
+    """Per group and equally wide ``band`` of probability, from 0: the predicted and the observed share of frauds."""
+    predicted = probability(F.col("margin"))
+    band = F.least(F.floor(predicted * bands), F.lit(bands - 1)).cast("int")
+    groups = scored.where("tx_fraud IN (0, 1)").groupBy(*by, band.alias("band"))
+    return groups.agg(
+        F.count("*").alias("n_rows"), F.avg(predicted).alias("predicted_share"), F.avg("tx_fraud").alias("fraud_share")
+    )

@@ -1,61 +1,40 @@
-"""Row numbers and running totals over a global order, without a window that puts all rows in one task.
+"""Row numbers over a global order, without a window that puts all rows in one task."""
 
-Both cut the order into ranges, one per task, and add to each range the total of those before it.
-The ranges are checkpointed first: their bounds come from a sample and must not move between the passes.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.lookups import Lookup, attach
-from txrisk.session import Pinned, pin
+from txrisk.functions.constants import constant_array
+from txrisk.session import Counted, checkpoint, shuffle_partitions
 
-# monotonically_increasing_id() counts a partition's rows in its low bits and has the partition above them.
-_ROW_BITS = 33
+# monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
+_PLACES_PER_PARTITION = 2**33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> Pinned:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> Counted:
     """Add a column ``name`` that counts from ``start`` without gaps, ascending by ``order`` with nulls last.
 
-    Tied rows get consecutive numbers. A large group of them is still shared among tasks, because
-    ties are broken by the partition that a row comes from.
-    """
-    ranges = pin(
-        rows.withColumn("_source", F.spark_partition_id())
-        .orderBy(*map(F.asc_nulls_last, order), "_source")
-        .withColumn("_place", F.monotonically_increasing_id())
-        .drop("_source")
-    )
-    range_no, row_no = f"int(shiftright(_place, {_ROW_BITS}))", f"(_place & {2**_ROW_BITS - 1})"
-    sizes = dict(ranges.frame.groupBy(F.expr(range_no)).count().collect())
-    firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=start)
-    number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[{range_no}] + {row_no}")
-    return Pinned(ranges.frame.select(number.alias(name), *rows.columns), ranges.rows)
-
+    The order is cut into ranges, one per task, and each range's numbers are raised by the size of those
+    before it. The ranges are checkpointed first: their bounds come from a sample and must not move
+    between the two passes.
 
-def running_totals(rows: DataFrame, by: str, order: Column, totals: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Sum columns along ``order`` within each group of ``by``, however large the group.
-
-    ``totals`` maps each column to the names of its running total and of its group's grand total.
-    ``by`` must not be null, and ``order`` must not tie within a group: aggregate ties first.
+    Tied rows get consecutive numbers. A large group of them is still shared among tasks, because ties
+    are broken by the partition that a row comes from.
     """
-    ranges = pin(rows.repartitionByRange(by, order).withColumn("_range", F.spark_partition_id())).frame
-
-    earlier_ranges = f"PARTITION BY {by} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    offsets = (
-        ranges.groupBy(by, "_range")
-        .agg(*(F.sum(column).alias(column) for column in totals))
+    ascending = [F.asc_nulls_last(column) for column in order]
+    ranges = checkpoint(
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *ascending, "_source")
+        .sortWithinPartitions(*ascending)
         .selectExpr(
-            by,
-            "_range",
-            *(f"coalesce(sum({column}) OVER ({earlier_ranges}), 0) AS {name}" for column, (name, _) in totals.items()),
-            *(f"sum({column}) OVER (PARTITION BY {by}) AS {name}" for column, (_, name) in totals.items()),
+            "* EXCEPT (_source)",
+            "spark_partition_id() AS _range",
+            f"monotonically_increasing_id() % {_PLACES_PER_PARTITION} AS _place",
         )
     )
-
-    in_range = Window.partitionBy(by, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.col(name) + F.sum(column).over(in_range) for column, (name, _) in totals.items()}
-    return attach(ranges, Lookup.of(offsets, by, "_range")).withColumns(running).drop("_range")
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=start)
+    number = constant_array(firsts, "bigint")[F.col("_range")] + F.col("_place")
+    return Counted(ranges.select(number.alias(name), *rows.columns), sum(sizes.values()))

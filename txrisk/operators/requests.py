@@ -23,17 +23,16 @@ def validate_requests(requests: DataFrame, strict_ids: bool = False) -> DataFram
     """
     fields = (*NUMBER_FIELDS, *ID_FIELDS)
     read_id = strict_json.whole_long if strict_ids else strict_json.truncated_long
+    readers = dict.fromkeys(NUMBER_FIELDS, strict_json.finite_double) | dict.fromkeys(ID_FIELDS, read_id)
     typed = F.struct(
-        F.expr("_object IS NOT NULL AS is_object"),
-        *(strict_json.finite_double(f"_object.{field}").alias(field) for field in NUMBER_FIELDS),
-        *(read_id(f"_object.{field}").alias(field) for field in ID_FIELDS),
+        F.expr("_numbers IS NOT NULL AS is_object"),
+        *(readers[field](f"_numbers[{position}]").alias(field) for position, field in enumerate(fields)),
     )
     unusable = " ".join(f"WHEN _typed.{field} IS NULL THEN '{field} is missing or unusable'" for field in fields)
     reason = f"""CASE WHEN transaction_id IS NULL THEN 'transaction_id is missing'
                       WHEN NOT _typed.is_object THEN 'body is not a JSON object' {unusable} END"""
     return (
-        requests.withColumn("_parsed", strict_json.parse_enclosed("body", fields))
-        .withColumn("_object", strict_json.enclosed_object("_parsed", "body"))
+        requests.withColumn("_numbers", strict_json.number_fields("body", fields))
         # Filters can't be pushed through a generator, where each condition would parse the body anew.
         .withColumn("_typed", F.explode(F.array(typed)))
         .withColumn("reason", F.expr(reason))

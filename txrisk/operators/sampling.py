@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.draws import DEFAULT_SEED, uniform_draw
+from txrisk.functions.draws import DEFAULT_SEED, as_uniform, ticket, uniform_draw
 from txrisk.operators.lookups import Lookup, attach
 
 TRAIN_FRACTIONS = {0: 0.7, 1: 0.7}
@@ -51,34 +51,39 @@ def flag_exact_share(
 ) -> DataFrame:
     """Add ``picked``, true for exactly ``share`` of each group of ``by``, rounded down or half up.
 
-    The rows with the lowest draws are picked, and no group is sorted to find them. Among n uniform
-    draws the k-th lowest lies within 5 / sqrt(n) of k / n, but for a chance below 1e-20 (Hoeffding).
-    Draws under that band are only counted, and the 10 sqrt(n) inside it are ranked to find the cutoff
-    (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013). ``rows`` is scanned three
-    times and never shuffled. Rows without a group are not picked.
+    ``rows`` is scanned three times and never shuffled. Rows without a group are not picked.
+    """
+    ticketed = rows.withColumn("ticket", ticket(seed, "share", by, *key))
+    cutoffs = Lookup.of(share_cutoffs(ticketed.select(by, "ticket"), by, share, half_up), by)
+    return attach(ticketed, cutoffs).selectExpr(*rows.columns, "coalesce(ticket <= cutoff, false) AS picked")
+
+
+def share_cutoffs(tickets: DataFrame, by: str, share: Fraction, half_up: bool = False) -> DataFrame:
+    """Per group, the ``cutoff`` that exactly ``share`` of its random tickets don't exceed; no row if that is none.
+
+    No group is sorted to find it. Among n uniform draws the k-th lowest lies within 5 / sqrt(n) of k / n,
+    but for a chance below 1e-20 (Hoeffding). Draws under that band are only counted, and just the
+    10 sqrt(n) inside it are ranked (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013).
+    Should the band ever miss, the job fails instead of picking a wrong number of rows.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"The share must lie between 0 and 1, not {share}.")
-    ticketed = rows.withColumn("_ticket", F.struct(uniform_draw(seed, "share", by, *key).alias("draw"), *key))
-
     quota = f"(2 * count(*) * {share.numerator} + {share.denominator * half_up}) DIV {2 * share.denominator}"
-    sizes = rows.groupBy(by).agg(F.expr("count(*) AS _size"), F.expr(f"{quota} AS _quota"))
-    quotas = Lookup.of(sizes.where(f"{by} IS NOT NULL AND _quota > 0"), by)
-
-    offset, band = "_ticket.draw * _size - _quota", "(5 * sqrt(_size) + 1)"
-    ranked = (
-        attach(ticketed.select(by, "_ticket"), quotas)
-        .where(f"{offset} <= {band}")
-        .groupBy(by, "_quota", F.expr(f"CASE WHEN {offset} >= -{band} THEN _ticket END AS _cutoff"))
+    sizes = tickets.groupBy(by).agg(F.expr("count(*) AS size"), F.expr(f"{quota} AS quota"))
+    quotas = Lookup.of(sizes.where(f"{by} IS NOT NULL AND quota > 0"), by)
+
+    band = "(5 * sqrt(size) + 1)"
+    failure = f"raise_error('No exact share exists; do the rows of each {by} have distinct keys?')"
+    return (
+        attach(tickets, quotas)
+        .withColumn("excess", as_uniform("ticket") * F.col("size") - F.col("quota"))
+        .where(f"excess <= {band}")
+        .groupBy(by, "quota", F.expr(f"CASE WHEN excess >= -{band} THEN ticket END AS candidate"))
         .count()
-        .withColumn("_rank", F.expr(f"sum(count) OVER (PARTITION BY {by} ORDER BY _cutoff NULLS FIRST)"))
+        .withColumn("place", F.expr(f"sum(count) OVER (PARTITION BY {by} ORDER BY candidate NULLS FIRST)"))
+        .groupBy(by)
+        .agg(F.expr(f"coalesce(max(candidate) FILTER (WHERE place = quota), {failure}) AS cutoff"))
     )
-    cutoffs = Lookup.of(ranked.where("_rank = _quota AND _cutoff IS NOT NULL").select(by, "_cutoff"), by)
-    if cutoffs.rows != quotas.rows:
-        raise ValueError(f"No exact share exists; do {', '.join(key)} identify the rows of each {by}?")
-
-    picked = F.expr("coalesce(_ticket <= _cutoff, false)")
-    return attach(ticketed, cutoffs).select(*rows.columns, picked.alias("picked"))
 
 
 def pick_per_day(
@@ -89,11 +94,13 @@ def pick_per_day(
     A day's picks are its lowest draws. Only draws low enough to matter are shuffled: 2 * per_day + 100 are
     expected under the bound, so that fewer than ``per_day`` has a chance below 1e-21 (Chernoff).
     """
+    if last_day < first_day:
+        raise ValueError(f"The last day, {last_day}, lies before the first, {first_day}.")
     bound = (2 * per_day + 100) / max(entities.count(), 1)
-    days = f"explode(sequence(DATE '{first_day}', DATE '{last_day}', INTERVAL 1 DAY)) AS start_date"
+    days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("start_date")
     day = Window.partitionBy("start_date")
     return (
-        entities.selectExpr(f"{id_column} AS entity_id", days)
+        entities.select(F.col(id_column).alias("entity_id"), days)
         .withColumn("draw", uniform_draw(seed, id_column, "start_date", "entity_id"))
         .where(F.col("draw") < bound)
         .withColumn("place", F.row_number().over(day.orderBy("draw", "entity_id")))

@@ -3,16 +3,18 @@
 ``vector`` names the array column that a vector model reads. Without it the model reads the feature columns.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from txrisk.functions.statistics import prediction, probability
-from txrisk.functions.vectors import is_complete
+from txrisk.functions.vectors import elements, is_complete
 from txrisk.models import LogisticModel
+from txrisk.schemas import FEATURES, VECTOR, schema_of
+from txrisk.sources.tables import small_table
 
-VECTOR = "scaled_features"
 DAILY_ALERTS = 20
 
 
@@ -26,19 +28,31 @@ def score(rows: DataFrame, model: LogisticModel, vector: str | None = None, pref
 
     ``prefix`` goes before the three names, to set several models side by side.
     """
-    margin = f"{prefix}margin"
-    value = F.when(is_complete(vector), model.margin(vector)) if vector else model.margin()
-    derived = {f"{prefix}probability": probability(margin), f"{prefix}prediction": prediction(margin)}
-    return rows.withColumn(margin, value).withColumns(derived)
+    log_odds = model.margin(_inputs(vector))
+    scored = rows.withColumn(f"{prefix}margin", F.when(is_complete(vector), log_odds) if vector else log_odds)
+    margin = F.col(f"{prefix}margin")
+    return scored.withColumns({f"{prefix}probability": probability(margin), f"{prefix}prediction": prediction(margin)})
 
 
 def score_versions(rows: DataFrame, models: Mapping[int, LogisticModel], vector: str | None = None) -> DataFrame:
     """Each complete row once per ``model_version``, with its ``margin`` and ``prediction``, in a single scan."""
+    inputs = _inputs(vector)
     margins = (
-        F.struct(F.expr(f"{version}L AS model_version"), model.margin(vector).alias("margin"))
+        F.struct(F.expr(f"{version:d}L AS model_version"), model.margin(inputs).alias("margin"))
         for version, model in models.items()
     )
-    return rows.select("*", F.inline(F.array(*margins))).withColumn("prediction", prediction("margin"))
+    return rows.select("*", F.inline(F.array(*margins))).withColumn("prediction", prediction(F.col("margin")))
+
+
+def for_every_version(results: DataFrame, models: Mapping[int, LogisticModel], counts: Sequence[str] = ()) -> DataFrame:
+    """Give each version its row even where there were no examples: the ``counts`` are then 0 and the rest null."""
+    rows = ({"model_version": version} for version in models)
+    versions = small_table(results.sparkSession, rows, schema_of(model_version=LongType()))
+    return versions.join(results, "model_version", "left").fillna(0, list(counts))
+
+
+def _inputs(vector: str | None) -> list[Column]:
+    return elements(vector) if vector else [F.col(name) for name in FEATURES]
 
 
 def top_alerts(scored: DataFrame, per_day: int = DAILY_ALERTS) -> DataFrame:

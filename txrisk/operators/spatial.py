@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.constants import sql_double
 from txrisk.operators.lookups import Lookup, attach
 from txrisk.session import concurrently, shuffle_partitions
 
@@ -31,7 +32,7 @@ def radius_join(
     """
     if not 0 < radius < math.inf:
         raise ValueError(f"The radius must be positive, not {radius}.")
-    reach = f"{float(radius)!r}D"
+    reach = sql_double(radius)
 
     def cell(coordinate: str) -> str:
         return f"floor(({coordinate}) / (2 * {reach}))"
@@ -105,7 +106,7 @@ def out_of_range(
     reason = f"""CASE WHEN has_home IS NULL THEN 'unknown_customer'
                       WHEN has_site IS NULL THEN 'unknown_terminal'
                       WHEN distance IS NULL THEN 'no_position'
-                      WHEN distance >= {float(radius)!r}D THEN 'too_far' END AS reason"""
+                      WHEN distance >= {sql_double(radius)} THEN 'too_far' END AS reason"""
     return (
         attach(transactions.where("customer_id IS NOT NULL AND terminal_id IS NOT NULL"), homes, sites)
         .withColumn("distance", F.expr(_DISTANCE))

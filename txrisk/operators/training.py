@@ -1,14 +1,17 @@
-"""Fitting logistic regressions to standardised vectors with MLlib."""
+"""Fitting logistic regressions with MLlib: unweighted, with an intercept, to the rows labelled 0 or 1."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.statistics import log_loss
+from txrisk.functions.vectors import elements
 from txrisk.models import LogisticModel
-from txrisk.operators.scoring import VECTOR
-from txrisk.sources.saved_models import model_from_mllib
+from txrisk.schemas import FEATURES, VECTOR
+from txrisk.sources.mllib import model_from_mllib
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
@@ -19,24 +22,36 @@ class SingleClassError(ValueError):
 
 
 def fit_logistic(examples: DataFrame, c: float | None = None) -> LogisticModel:
-    """Fit ``tx_fraud`` to ``scaled_features``, unweighted and with an intercept. Unlabelled rows are ignored.
+    """Fit ``tx_fraud`` to ``scaled_features``.
 
     Without ``c`` the fit is unpenalised. With it, the fit minimises the summed log loss plus the squared
     coefficients over ``2 c``; the intercept is never penalised.
     """
     labelled = examples.where("tx_fraud IN (0, 1)")
+    points = labelled.select(array_to_vector(F.col(VECTOR)).alias("features"), "tx_fraud")
+    return model_from_mllib(_estimator(labelled, c).fit(points))
+
+
+def fit_pipeline(usable: DataFrame) -> PipelineModel:
+    """Fit an unpenalised pipeline that takes the unscaled feature columns. MLlib standardises while it fits."""
+    labelled = usable.where("tx_fraud IN (0, 1)").select(*FEATURES, "tx_fraud")
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return Pipeline(stages=[assembler, _estimator(labelled)]).fit(labelled)
+
+
+def _estimator(labelled: DataFrame, c: float | None = None) -> LogisticRegression:
     frauds, genuine = labelled.selectExpr("count_if(tx_fraud = 1)", "count_if(tx_fraud = 0)").first()
     if not frauds or not genuine:
         raise SingleClassError(f"Training needs both classes, but has {frauds} frauds and {genuine} genuine rows.")
-    estimator = LogisticRegression(
+    return LogisticRegression(
+        labelCol="tx_fraud",
         family="binomial",
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
+        # MLlib penalises the mean loss, not the sum.
         regParam=0.0 if c is None else 1 / (c * (frauds + genuine)),
         standardization=False,
     )
-    points = labelled.select(array_to_vector(F.col(VECTOR)).alias("features"), F.col("tx_fraud").alias("label"))
-    return model_from_mllib(estimator.fit(points))
 
 
 def describe_fit(examples: DataFrame, model: LogisticModel, c: float | None = None) -> DataFrame:
@@ -46,11 +61,11 @@ def describe_fit(examples: DataFrame, model: LogisticModel, c: float | None = No
     :func:`fit_logistic` minimises for this ``c``.
     """
     penalty = 0.0 if c is None else sum(weight**2 for weight in model.coefficients) / (2 * c)
-    loss = log_loss("margin", "tx_fraud")
+    loss = log_loss(F.col("margin"), F.col("tx_fraud"))
     terms = F.posexplode(F.lit([model.intercept, *model.coefficients])).alias("term_no", "coefficient")
     return (
         examples.where("tx_fraud IN (0, 1)")
-        .withColumn("margin", model.margin(VECTOR))
+        .withColumn("margin", model.margin(elements(VECTOR)))
         .agg(F.avg(loss).alias("log_loss"), (F.sum(loss) + penalty).alias("objective"))
         .select(terms, "log_loss", "objective")
     )

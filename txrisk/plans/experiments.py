@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 from txrisk.functions.draws import DEFAULT_SEED
 from txrisk.functions.vectors import unpack
 from txrisk.operators.curves import FRAUD_METRICS, metric_report
-from txrisk.operators.features import EntityFeatures, add_features, batch_features, fit_scaler, standardize, usable_rows
+from txrisk.operators.features import (
+    EntityFeatures,
+    add_features,
+    batch_features,
+    feature_inputs,
+    fit_scaler,
+    standardize,
+    usable_rows,
+)
 from txrisk.operators.sampling import HOLDOUT_DAYS, in_last_days, split_stratified_exact
-from txrisk.operators.scoring import VECTOR, score
+from txrisk.operators.scoring import score
 from txrisk.operators.training import fit_logistic
 from txrisk.plans.loading import transaction_store
-from txrisk.schemas import FEATURES, TRANSACTION_KEY
+from txrisk.schemas import FEATURES, TRANSACTION_KEY, VECTOR
 from txrisk.session import concurrently
 from txrisk.sources.registry import LATEST, REQUEST_MODEL, Registry
 from txrisk.sources.tables import replace_table
@@ -23,7 +31,7 @@ def hold_out_last_days(spark: SparkSession, store: str, validation: str, days: i
     Returns every transaction with its ``split``, 'validation' or 'rest'.
     """
     table = transaction_store(spark, store)
-    history, recent = table.read_landed(), in_last_days(table.mark(), days)
+    history, recent = table.read(), in_last_days(table.mark(), days)
     replace_table(history.where(recent), validation)
     return history.withColumn("split", F.when(recent, "validation").otherwise("rest"))
 
@@ -35,7 +43,7 @@ def baseline_experiment(
 
     Returns all labelled rows with their ``split`` and scores.
     """
-    usable = usable_rows(batch_features(transaction_store(spark, store).read_landed(), reused=True))
+    usable = usable_rows(batch_features(transaction_store(spark, store).read(), reused=True))
     scaler, divided = concurrently(
         spark, lambda: fit_scaler(usable), lambda: split_stratified_exact(usable, TRANSACTION_KEY, seed=seed)
     )
@@ -53,11 +61,11 @@ def backtest(spark: SparkSession, store: str, report: str, days: int = HOLDOUT_D
     customer or terminal the past doesn't know can't be scored and are left out.
     """
     table = transaction_store(spark, store)
-    history, recent = table.read_landed(), in_last_days(table.mark(), days)
+    history, recent = feature_inputs(table.read()), in_last_days(table.mark(), days)
     usable = usable_rows(add_features(history, EntityFeatures.measure(history.where(~recent)), reused=True))
     past = usable.where(~recent)
     scaler = fit_scaler(past)
-    model = fit_logistic(standardize(past, scaler)).for_unscaled_features(scaler)
+    model = fit_logistic(standardize(past, scaler)).for_unscaled_inputs(scaler.means, scaler.stddevs)
     scored = score(usable.where(recent), model)
     replace_table(metric_report(scored.withColumn("split", F.lit("holdout")), "split", FRAUD_METRICS), report)
     return scored
@@ -75,7 +83,10 @@ def evaluate_model(
     """Write the training job's metrics for a registered request model: the last days are 'test', the rest 'train'."""
     table = transaction_store(spark, store)
     entry, latest, featured = concurrently(
-        spark, lambda: Registry(spark, registry).get(name, version), table.mark, lambda: batch_features(table.read_landed())
+        spark,
+        lambda: Registry(spark, registry).get(name, version),
+        table.mark,
+        lambda: batch_features(table.read(), reused=True),
     )
     split = F.when(in_last_days(latest, days), "test").otherwise("train")
     scored = score(usable_rows(featured), entry.model).withColumn("split", split)

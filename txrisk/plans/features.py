@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from txrisk import schemas
 from txrisk.operators.features import TerminalCount, batch_features, fit_scaler, rejected_rows, standardize, usable_rows
 from txrisk.plans.loading import transaction_store
-from txrisk.session import concurrently
+from txrisk.session import concurrently, counted
 from txrisk.sources.dated import DatedTable, mark_label
 from txrisk.sources.saved_models import load_scaler, save_scaler
 from txrisk.sources.tables import replace_table
@@ -51,17 +52,16 @@ def build_features(
     """
     target = feature_table(spark, features)
     mark = after or target.mark()
-    batch = transaction_store(spark, store).read_landed(mark, until)
+    batch = transaction_store(spark, store).read(mark, until)
     if batch.isEmpty():
         log.info("The store has no dates after %s.", mark)
         return FeatureRun(mark, 0, 0)
 
     featured = batch_features(batch, terminal_count, reused=True)
     usable = usable_rows(featured)
+    set_aside = partial(replace_table, path=f"{rejects}/after={mark_label(mark)}")
     fitted, rejected = concurrently(
-        spark,
-        lambda: fit_scaler(usable),
-        lambda: replace_table(rejected_rows(featured), f"{rejects}/after={mark_label(mark)}").count(),
+        spark, lambda: fit_scaler(usable), lambda: counted(rejected_rows(featured), set_aside).rows
     )
     if fitted.n_rows:
         vectors = standardize(usable, load_scaler(spark, scaler) if scaler else fitted)
@@ -72,10 +72,10 @@ def build_features(
 
 def publish_scaler(spark: SparkSession, store: str, scaler: str, until: date | None = None) -> DataFrame:
     """Fit a scaler to the store's features up to a date and save it, so that later batches stay comparable."""
-    history = transaction_store(spark, store).read_landed(until=until)
+    history = transaction_store(spark, store).read(until=until)
     return save_scaler(spark, fit_scaler(usable_rows(batch_features(history))), scaler)
 
 
 def quarantine_transactions(spark: SparkSession, store: str, quarantine: str) -> DataFrame:
     """Write the stored transactions that can't become a feature vector, each with the reason."""
-    return replace_table(rejected_rows(batch_features(transaction_store(spark, store).read_landed())), quarantine)
+    return replace_table(rejected_rows(batch_features(transaction_store(spark, store).read())), quarantine)

@@ -1,7 +1,7 @@
 """Getting payments into the transaction store: numbered, labelled and partitioned by date."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,9 +12,9 @@ from txrisk import schemas
 from txrisk.functions.draws import DEFAULT_SEED
 from txrisk.functions.times import time_columns
 from txrisk.operators.arrivals import LoadWindow, received_between
-from txrisk.operators.labeling import DEFAULT_RULES, FraudRules, label_scenarios
+from txrisk.operators.labeling import DEFAULT_RULES, FraudRules, label_payments, label_transactions
 from txrisk.operators.ordering import number_rows
-from txrisk.session import Pinned, concurrently
+from txrisk.session import Counted, concurrently
 from txrisk.sources.dated import DatedTable
 from txrisk.sources.tables import read_table, replace_table
 
@@ -23,10 +23,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """What a run of the daily load covered, and how many payments it stored."""
+    """What a run of the daily load covered, how many payments it stored, and where the next one starts from."""
 
     window: LoadWindow
     rows: int
+    new_mark: date
 
 
 def transaction_store(spark: SparkSession, path: str) -> DatedTable:
@@ -34,7 +35,7 @@ def transaction_store(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, schemas.TRANSACTION_STORE)
 
 
-def number_payments(feed: DataFrame, start: int = 0) -> Pinned:
+def number_payments(feed: DataFrame, start: int = 0) -> Counted:
     """Give payments a gapless ``transaction_id`` in time order. Only exact repeats tie."""
     return number_rows(feed, schemas.PAYMENT_FEED.names, "transaction_id", start)
 
@@ -72,21 +73,24 @@ def load_payments(
     """
     window = pending_window(spark, store, as_of)
     arrived = received_between(read_table(spark, feed, schemas.PAYMENT_FEED), until=received_until)
+    reports = rules.in_force(read_table(spark, incidents, schemas.INCIDENTS), window.start, as_of)
     numbered, calendars = concurrently(
+        spark, lambda: number_payments(window.pending(arrived)), lambda: rules.calendars(reports)
+    )
+    if not numbered.rows:
+        log.info("No payments are dated after %s and up to %s.", window.mark, as_of)
+        return Load(window, 0, window.mark)
+
+    unloadable = window.set_aside(received_between(arrived, after=reported_until))
+    labelled, _ = concurrently(
         spark,
-        lambda: number_payments(window.pending(arrived)),
-        lambda: rules.calendars(read_table(spark, incidents, schemas.INCIDENTS)),
+        lambda: label_transactions(numbered.frame, calendars, rules, seed),
+        lambda: replace_table(unloadable, f"{set_aside}/as_of={as_of}"),
     )
-    if numbered.rows:
-        unloadable = window.set_aside(received_between(arrived, after=reported_until))
-        labelled, _ = concurrently(
-            spark,
-            lambda: label_scenarios(numbered.frame, calendars, rules, seed),
-            lambda: replace_table(unloadable, f"{set_aside}/as_of={as_of}"),
-        )
-        transaction_store(spark, store).append(labelled.withColumns(time_columns(window.start)), window.mark, as_of)
+    target = transaction_store(spark, store)
+    target.append(labelled.withColumns(time_columns(window.start)), window.mark, as_of)
     log.info("Loaded %d payments dated after %s and up to %s.", numbered.rows, window.mark, as_of)
-    return Load(window, numbered.rows)
+    return Load(window, numbered.rows, target.mark())
 
 
 def replay_loads(
@@ -95,27 +99,26 @@ def replay_loads(
     incidents: str,
     store: str,
     set_aside: str,
-    run_dates: Sequence[date],
+    run_dates: Iterable[date],
     seed: int = DEFAULT_SEED,
-) -> list[Load]:
-    """Run the daily load as of each date in turn, each time seeing only what had arrived by then."""
-    loads = []
+) -> Iterator[Load]:
+    """Run the daily load as of each date in turn, each time seeing only what had arrived by then.
+
+    Each load runs when the iterator is asked for it.
+    """
+    reported = None
     for as_of in sorted(run_dates):
-        reported = max((load.window.as_of for load in loads if load.rows), default=None)
-        loads.append(load_payments(spark, feed, incidents, store, set_aside, as_of, seed, as_of, reported))
-    return loads
+        load = load_payments(spark, feed, incidents, store, set_aside, as_of, seed, as_of, reported)
+        reported = as_of if load.rows else reported
+        yield load
 
 
 def labelled_feed(
     spark: SparkSession, feed: str, incidents: str, seed: int = DEFAULT_SEED, rules: FraudRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every payment of a feed, dated or not, with its label and the evidence for it."""
-    numbered, calendars = concurrently(
-        spark,
-        lambda: number_payments(read_table(spark, feed, schemas.PAYMENT_FEED)),
-        lambda: rules.calendars(read_table(spark, incidents, schemas.INCIDENTS)),
-    )
-    return label_scenarios(numbered.frame, calendars, rules, seed)
+    calendars = rules.calendars(read_table(spark, incidents, schemas.INCIDENTS))
+    return label_payments(read_table(spark, feed, schemas.PAYMENT_FEED), calendars, rules, seed)
 
 
 def label_batch(spark: SparkSession, feed: str, incidents: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:

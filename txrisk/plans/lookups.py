@@ -8,9 +8,12 @@ from pyspark.sql.types import StringType, StructType
 
 from txrisk import schemas
 from txrisk.operators.features import EntityFeatures, customer_features, first_rows, merge_lookup, terminal_features
+from txrisk.operators.lookups import traffic_sample
+from txrisk.operators.requests import validate_requests
 from txrisk.plans.loading import transaction_store
-from txrisk.session import concurrently
+from txrisk.session import checkpoint, concurrently
 from txrisk.sources.keyed import KeyedTable
+from txrisk.sources.tables import read_some_files
 
 
 @dataclass(frozen=True)
@@ -36,12 +39,12 @@ class LookupKind:
     def rebuild(self, spark: SparkSession, store: str, path: str) -> DataFrame:
         """Replace the stored lookup with the statistics of the whole transaction store."""
         table = self.table(spark, path)
-        table.replace(self.compute(transaction_store(spark, store).read_landed()))
+        table.replace(self.compute(transaction_store(spark, store).read()))
         return table.read()
 
     def merge(self, spark: SparkSession, store: str, old: str, path: str) -> DataFrame:
         """Store the old lookup updated by every id that has an amount in the store, with each row's ``outcome``."""
-        fresh = self.compute(transaction_store(spark, store).read_landed()).where(f"{self.mean_column} IS NOT NULL")
+        fresh = self.compute(transaction_store(spark, store).read()).where(f"{self.mean_column} IS NOT NULL")
         table = KeyedTable(spark, path, schemas.schema_of(self.schema, outcome=StringType()), (self.id_column,))
         table.replace(merge_lookup(self.read(spark, old), fresh, self.id_column))
         return table.read()
@@ -55,9 +58,16 @@ TERMINALS = LookupKind(
 )
 
 
-def load_entities(spark: SparkSession, customers: str, terminals: str) -> EntityFeatures:
-    """Both lookups as they are now. Later changes to the tables don't reach a job that has loaded them."""
-    return EntityFeatures.of(CUSTOMERS.read(spark, customers), TERMINALS.read(spark, terminals))
+def load_entities(spark: SparkSession, requests: str, customers: str, terminals: str) -> EntityFeatures:
+    """Both lookups as they are now, ready to be joined to the requests of this log.
+
+    Later changes to the tables don't reach a job that has loaded them.
+    """
+    entities = EntityFeatures.of(CUSTOMERS.read(spark, customers), TERMINALS.read(spark, terminals))
+    if entities.fit_in_memory():
+        return entities
+    traffic = validate_requests(traffic_sample(read_some_files(spark, requests, schemas.REQUEST_LOG)))
+    return entities.balanced_for(checkpoint(traffic.select("customer_id", "terminal_id")))
 
 
 def rebuild_lookups(spark: SparkSession, store: str, customers: str, terminals: str) -> list[DataFrame]:

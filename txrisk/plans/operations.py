@@ -1,7 +1,8 @@
 """The jobs chained as they run in production: a daily load with features, and a weekly model."""
 
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import asdict
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,74 +13,27 @@ from txrisk.functions.draws import DEFAULT_SEED
 from txrisk.operators.arrivals import DAY
 from txrisk.operators.messages import decode_answers, encode_vectors
 from txrisk.plans.features import FeatureRun, build_features, feature_table
-from txrisk.plans.loading import Load, land_batch, load_payments
-from txrisk.plans.training import retrain
+from txrisk.plans.loading import Load, land_batch, load_payments, replay_loads
+from txrisk.plans.site import Site
+from txrisk.plans.training import Verdict, retrain
 from txrisk.session import concurrently
 from txrisk.sources.tables import small_table
-from txrisk.sources.topics import FolderTopic
 from txrisk.streaming.vectors import score_vector_stream
 
-DAYS_PER_WEEK = 7
+WEEK = timedelta(weeks=1)
 
 _WEEKS = schemas.schema_of(
     week_end=DateType(),
     loaded_rows=LongType(),
     feature_rows=LongType(),
-    model_version=LongType(),
-    rival_version=LongType(),
-    mean_f1=DoubleType(),
-    rival_mean_f1=DoubleType(),
+    latest_version=LongType(),
+    production_version=LongType(),
+    latest_mean_f1=DoubleType(),
+    production_mean_f1=DoubleType(),
     promoted=BooleanType(),
 )
 
 
-@dataclass(frozen=True)
-class Site:
-    """Where one installation keeps the tables that the chained jobs share."""
-
-    root: str
-
-    @property
-    def store(self) -> str:
-        return f"{self.root}/transactions"
-
-    @property
-    def set_aside(self) -> str:
-        return f"{self.root}/payments_set_aside"
-
-    @property
-    def features(self) -> str:
-        return f"{self.root}/features"
-
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/feature_rejects"
-
-    @property
-    def profiles(self) -> str:
-        return f"{self.root}/profiles"
-
-    @property
-    def registry(self) -> str:
-        return f"{self.root}/registry"
-
-    @property
-    def models(self) -> str:
-        return f"{self.root}/models"
-
-    @property
-    def questions(self) -> FolderTopic:
-        return FolderTopic(f"{self.root}/topics/vectors")
-
-    @property
-    def answers(self) -> FolderTopic:
-        return FolderTopic(f"{self.root}/topics/answers")
-
-    @property
-    def scorer_checkpoint(self) -> str:
-        return f"{self.root}/checkpoints/vector_scorer"
-
-
 def import_history(spark: SparkSession, history: str, site: Site) -> FeatureRun:
     """Start a site from labelled history: land it in the store and build its features."""
     _, run = concurrently(
@@ -97,7 +51,6 @@ def run_day(
     site: Site,
     as_of: date,
     seed: int = DEFAULT_SEED,
-    received_until: date | None = None,
     reported_until: date | None = None,
 ) -> tuple[Load, FeatureRun]:
     """Load and label the pending payments, then build features for the new dates.
@@ -105,10 +58,23 @@ def run_day(
     Each step finds its own mark in its own table, so after a stop between the two a rerun loads
     nothing and builds the missing features.
     """
-    load = load_payments(spark, feed, incidents, site.store, site.set_aside, as_of, seed, received_until, reported_until)
+    load = load_payments(spark, feed, incidents, site.store, site.set_aside, as_of, seed, reported_until=reported_until)
     return load, build_features(spark, site.store, site.features, site.rejects)
 
 
+def run_week(spark: SparkSession, validation: str, site: Site, week_end: date, seed: int = DEFAULT_SEED) -> Verdict:
+    """Retrain and validate, publish the week's vectors, and answer all waiting messages with the new version.
+
+    A retry registers no second version, but may publish a vector again under the same key.
+    """
+    vectors = feature_table(spark, site.features).read(after=week_end - WEEK, until=week_end)
+    verdict = retrain(spark, site.features, validation, site.registry, site.models, str(week_end), seed=seed)
+    site.questions.publish(encode_vectors(vectors, schemas.TRANSACTION_KEY))
+    scorer = score_vector_stream(spark, site.questions, site.answers, site.registry, site.scorer_checkpoint, drain=True)
+    scorer.awaitTermination()
+    return verdict
+
+
 def replay_weeks(
     spark: SparkSession,
     feed: str,
@@ -121,41 +87,36 @@ def replay_weeks(
 ) -> DataFrame:
     """Operate a site over past weeks, each day seeing only the payments that had arrived by then.
 
-    Every day loads and featurises. Every week ends by retraining, publishing the week's vectors and
-    letting the scorer answer all waiting messages with the new version. Returns a row per week with
+    Every day loads and builds features, and every seventh also runs the weekly chain. A load doesn't
+    depend on features or models, so the next day's runs alongside them. Returns a row per week with
     what was loaded, how the new version fared against production and what it scored.
     """
-    summaries, reported = [], None
-    for week in range(weeks):
-        days = [first_day + (week * DAYS_PER_WEEK + offset) * DAY for offset in range(DAYS_PER_WEEK)]
-        loaded = featurised = 0
-        for day in days:
-            load, run = run_day(spark, feed, incidents, site, day, seed, received_until=day, reported_until=reported)
-            loaded, featurised = loaded + load.rows, featurised + run.kept
-            reported = day if load.rows else reported
-
-        verdict = retrain(spark, site.features, validation, site.registry, site.models, str(days[-1]), seed=seed)
-        vectors = feature_table(spark, site.features).read(after=days[0] - DAY, until=days[-1])
-        site.questions.publish(encode_vectors(vectors, schemas.TRANSACTION_KEY))
-        score_vector_stream(
-            spark, site.questions, site.answers, site.registry, site.scorer_checkpoint, drain=True
-        ).awaitTermination()
-        summaries.append(
-            dict(
-                week_end=days[-1],
-                loaded_rows=loaded,
-                feature_rows=featurised,
-                model_version=verdict.latest_version,
-                rival_version=verdict.production_version,
-                mean_f1=verdict.latest_mean_f1,
-                rival_mean_f1=verdict.production_mean_f1,
-                promoted=verdict.promoted,
-            )
-        )
+    days = [first_day + offset * DAY for offset in range(weeks * WEEK.days)]
+    finished: list[tuple[Load, FeatureRun]] = []
+    summaries = []
+
+    def finish_day(load: Load) -> None:
+        finished.append((load, build_features(spark, site.store, site.features, site.rejects, until=load.new_mark)))
+        if len(finished) % WEEK.days == 0:
+            week = finished[-WEEK.days :]
+            summary = asdict(run_week(spark, validation, site, load.window.as_of, seed))
+            summary["week_end"] = load.window.as_of
+            summary["loaded_rows"] = sum(day.rows for day, _ in week)
+            summary["feature_rows"] = sum(run.kept for _, run in week)
+            summaries.append(summary)
+
+    loads = replay_loads(spark, feed, incidents, site.store, site.set_aside, days, seed)
+    load = next(loads, None)
+    while load:
+        load, _ = concurrently(spark, lambda: next(loads, None), partial(finish_day, load))
     return _with_traffic(small_table(spark, summaries, _WEEKS), decode_answers(site.answers.read(spark)))
 
 
 def _with_traffic(weeks: DataFrame, answers: DataFrame) -> DataFrame:
-    counts = {"n_scored": "status = 'ok'", "n_invalid": "status = 'invalid'", "n_alerts": "prediction = 1"}
-    traffic = answers.groupBy("model_version").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()))
-    return weeks.join(traffic, "model_version", "left").select(*weeks.columns, *counts).fillna(0, list(counts))
+    traffic = answers.groupBy(F.col("model_version").alias("latest_version")).agg(
+        F.expr("count_if(status = 'ok') AS n_scored"),
+        F.expr("count_if(status = 'invalid') AS n_invalid"),
+        F.expr("count_if(prediction = 1) AS n_alerts"),
+    )
+    counts = traffic.columns[1:]
+    return weeks.join(traffic, "latest_version", "left").select(*weeks.columns, *counts).fillna(0, counts)

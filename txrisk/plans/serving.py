@@ -1,7 +1,9 @@
 """Batch scoring of requests and of the stored history, and feeding the stream scorer."""
 
 import logging
+from collections.abc import Callable
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,7 @@ from txrisk.operators.sampling import sample_about
 from txrisk.operators.scoring import score
 from txrisk.plans.loading import transaction_store
 from txrisk.plans.lookups import load_entities
-from txrisk.session import concurrently, pin
+from txrisk.session import checkpoint, concurrently, counted
 from txrisk.sources.dated import DatedTable
 from txrisk.sources.registry import LATEST, REQUEST_MODEL, Registry
 from txrisk.sources.tables import read_table, replace_table
@@ -21,7 +23,7 @@ from txrisk.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-# Bodies can be long, so only those that will be written out are carried past the parser.
+# Bodies can be long, so only those that will be written out are checkpointed.
 _FAILED_BODY = "CASE WHEN status != 'ok' THEN body END AS body"
 
 
@@ -44,11 +46,23 @@ def check_requests(spark: SparkSession, requests: str, quarantine: str, strict_i
     Returns all requests, parsed.
     """
     validated = validate_requests(read_table(spark, requests, schemas.REQUEST_LOG), strict_ids)
-    checked = pin(validated.selectExpr("* EXCEPT (body)", _FAILED_BODY)).frame
+    checked = checkpoint(validated.selectExpr("* EXCEPT (body)", _FAILED_BODY))
     replace_table(checked.where("status != 'ok'").select(*schemas.REQUEST_LOG.names, "reason"), quarantine)
     return checked.drop("body")
 
 
+def load_service(
+    spark: SparkSession, requests: str, customers: str, terminals: str, registry: str, name: str, version: str
+) -> Callable[[DataFrame], DataFrame]:
+    """Load a model and the lookups once, and return the step that answers a batch or a stream of these requests."""
+    entry, entities = concurrently(
+        spark,
+        lambda: Registry(spark, registry).get(name, version),
+        lambda: load_entities(spark, requests, customers, terminals),
+    )
+    return lambda calls: answer_requests(validate_requests(calls), entities, entry.model)
+
+
 def score_requests(
     spark: SparkSession,
     requests: str,
@@ -64,12 +78,9 @@ def score_requests(
     Replaces two tables in the output folder: ``answers``, which is returned and has a row for every
     request, and ``failures``, which has the body and status of those that couldn't be scored.
     """
-    entry, entities = concurrently(
-        spark, lambda: Registry(spark, registry).get(name, version), lambda: load_entities(spark, customers, terminals)
-    )
-    validated = validate_requests(read_table(spark, requests, schemas.REQUEST_LOG))
-    answered = answer_requests(validated, entities, entry.model)
-    outcomes = pin(answered.selectExpr(*schemas.ANSWERS.names, "reason", _FAILED_BODY)).frame
+    service = load_service(spark, requests, customers, terminals, registry, name, version)
+    answered = read_table(spark, requests, schemas.REQUEST_LOG).transform(service)
+    outcomes = checkpoint(answered.selectExpr(*schemas.ANSWERS.names, "reason", _FAILED_BODY))
     answers, _ = concurrently(
         spark,
         lambda: replace_table(outcomes.select(*schemas.ANSWERS.names), f"{output}/answers"),
@@ -85,11 +96,11 @@ def score_history(
     entry, featured = concurrently(
         spark,
         lambda: Registry(spark, registry).get(name, version),
-        lambda: batch_features(transaction_store(spark, store).read_landed()),
+        lambda: batch_features(transaction_store(spark, store).read()),
     )
     table = DatedTable(spark, scores, schemas.SCORES)
     table.land(score(usable_rows(featured), entry.model))
-    return table.read().select(*schemas.SCORES.names)
+    return table.read()
 
 
 def publish_vectors(
@@ -112,7 +123,7 @@ def publish_vectors(
     _, skipped = concurrently(
         spark,
         lambda: topic.publish(encode_vectors(rows, key)),
-        lambda: replace_table(unsendable_vectors(rows), unsent).count(),
+        lambda: counted(unsendable_vectors(rows), partial(replace_table, path=unsent)).rows,
     )
     log.info("%d vectors of %s could not be sent.", skipped, vectors)
     return skipped

@@ -1,19 +1,25 @@
-"""Training a model on the feature table, testing it against production and promoting it."""
+"""Training models, testing them against production and promoting them."""
 
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk import schemas
 from txrisk.functions.draws import DEFAULT_SEED
 from txrisk.operators.comparison import compare_by_bootstrap
 from txrisk.operators.curves import metric_report
-from txrisk.operators.sampling import split_stratified
-from txrisk.operators.scoring import VECTOR, labelled_vectors, score
-from txrisk.operators.training import fit_logistic
+from txrisk.operators.features import usable_rows
+from txrisk.operators.point_in_time import point_in_time_features
+from txrisk.operators.sampling import HOLDOUT_DAYS, in_last_days, split_stratified
+from txrisk.operators.scoring import labelled_vectors, score
+from txrisk.operators.training import fit_logistic, fit_pipeline
 from txrisk.plans.features import feature_table
-from txrisk.sources.registry import PRODUCTION, VECTOR_MODEL, Registry
+from txrisk.plans.interchange import import_model
+from txrisk.plans.loading import transaction_store
+from txrisk.schemas import VECTOR
+from txrisk.sources.registry import PRODUCTION, REQUEST_MODEL, VECTOR_MODEL, Registry
 from txrisk.sources.saved_models import load_model, save_model
 from txrisk.sources.tables import read_table, replace_table
 
@@ -39,7 +45,7 @@ def train_model(spark: SparkSession, features: str, output: str, seed: int = DEF
     Replaces ``model`` and ``metrics`` in the output folder. Returns the labelled rows with their
     ``split`` and the scores of the reloaded model.
     """
-    examples = split_stratified(feature_table(spark, features).read_landed(), schemas.TRANSACTION_KEY, seed)
+    examples = split_stratified(feature_table(spark, features).read(), schemas.TRANSACTION_KEY, seed)
     model = save_model(spark, fit_logistic(examples.where("split = 'train'")), f"{output}/model")
     scored = score(examples, model, VECTOR)
     replace_table(metric_report(scored, "split"), f"{output}/metrics")
@@ -91,9 +97,42 @@ def retrain(
     ``run_id``, such as the week's date, names the run's folder under ``models`` and its registry entry.
     A retry with the same id resumes at the test if the model was already registered.
     """
-    versions = Registry(spark, registry)
-    if not versions.registered_by(name, run_id):
-        train_model(spark, features, f"{models}/{run_id}", seed)
-        # Training takes long enough for someone to have changed a stage meanwhile.
-        Registry(spark, registry).register(name, load_model(spark, f"{models}/{run_id}/model"), run_id)
+    if not Registry(spark, registry).registered_by(name, run_id):
+        folder = f"{models}/{name}/{run_id}"
+        train_model(spark, features, folder, seed)
+        # Opened anew, because training takes long enough for someone to have changed a stage meanwhile.
+        Registry(spark, registry).register(name, load_model(spark, f"{folder}/model"), run_id)
     return promote_model(spark, validation, registry, name, seed)
+
+
+def train_request_model(
+    spark: SparkSession,
+    store: str,
+    registry: str,
+    models: str,
+    run_id: str,
+    name: str = REQUEST_MODEL,
+    days: int = HOLDOUT_DAYS,
+) -> DataFrame:
+    """Train and register a model for the scoring service, on features as the service would have seen them.
+
+    The store's last ``days`` are the 'test' split. The run's folder under ``models`` gets the MLlib
+    ``pipeline`` and its ``metrics``. A retry with the same ``run_id`` registers no second version.
+    Returns the usable rows with their ``split``, the ``model_version`` and its scores.
+    """
+    table = transaction_store(spark, store)
+    split = F.when(in_last_days(table.mark(), days), "test").otherwise("train")
+    usable = usable_rows(point_in_time_features(table.read(), reused=True)).withColumn("split", split)
+    folder = f"{models}/{name}/{run_id}"
+    entry = Registry(spark, registry).registered_by(name, run_id)
+    if entry is None:
+        fit_pipeline(usable.where("split = 'train'")).write().overwrite().save(f"{folder}/pipeline")
+        entry = import_model(spark, f"{folder}/pipeline", registry, run_id, name)
+    scored = score(usable, entry.model).withColumn("model_version", F.lit(entry.version).cast("long"))
+    replace_table(metric_report(scored, "split"), f"{folder}/metrics")
+    return scored
+
+
+def set_production(spark: SparkSession, registry: str, name: str, version: int) -> None:
+    """Put a version into production without a test: a model's first, or an earlier one to roll back to."""
+    Registry(spark, registry).promote(name, version)

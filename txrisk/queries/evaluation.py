@@ -1,19 +1,17 @@
 """How good the vector models are on the validation set."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType
 
 from txrisk.models import LogisticModel
 from txrisk.operators import bootstrap, comparison, curves, metrics
-from txrisk.operators.scoring import VECTOR, labelled_vectors, score, score_versions
+from txrisk.operators.scoring import for_every_version, labelled_vectors, score, score_versions
 from txrisk.queries.folder import DataFolder
-from txrisk.schemas import schema_of
+from txrisk.schemas import VECTOR
 from txrisk.session import new_folder
 from txrisk.sources.registry import PRODUCTION, VECTOR_MODEL, Registry
 from txrisk.sources.saved_models import save_model
-from txrisk.sources.tables import small_table
 
 
 def score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +85,6 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.compare_by_bootstrap(examples, registry.models(VECTOR_MODEL), production.version)
 
 
-def for_every_version(results: DataFrame, models: Mapping[int, LogisticModel], counts: Sequence[str] = ()) -> DataFrame:
-    """Give each version its row even where there were no examples: the ``counts`` are then 0 and the rest null."""
-    rows = ({"model_version": version} for version in models)
-    versions = small_table(results.sparkSession, rows, schema_of(model_version=LongType()))
-    return versions.join(results, "model_version", "left").fillna(0, list(counts))
-
-
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Registry]:
     data = DataFolder(spark, data_dir)
     return labelled_vectors(data.read("validation_set")), data.registry()

@@ -17,7 +17,8 @@ WEIGHTED_COLUMNS = """
     ((tp + fn) * coalesce(tp / nullif(tp + fn, 0), 0) + (tn + fp) * coalesce(tn / nullif(tn + fp, 0), 0))
         / nullif(tp + fp + fn + tn, 0) AS weighted_recall,
     ((tp + fn) * coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0)
-        + (tn + fp) * coalesce(2 * tn / nullif(2 * tn + fp + fn, 0), 0)) / nullif(tp + fp + fn + tn, 0) AS weighted_f1"""
+        + (tn + fp) * coalesce(2 * tn / nullif(2 * tn + fp + fn, 0), 0))
+        / nullif(tp + fp + fn + tn, 0) AS weighted_f1"""
 
 
 def vector_margin(vector: str, model: str) -> str:
@@ -58,7 +59,8 @@ def _scored(models: str) -> str:
           FROM validation_set WHERE tx_fraud IN (0, 1) AND {IS_COMPLETE})"""
 
 
-_AREAS = f"({_VECTOR_MODELS}) LEFT JOIN ({trapezoid_areas(_scored(_VECTOR_MODELS), 'model_version')}) USING (model_version)"
+_AREAS = f"""
+    ({_VECTOR_MODELS}) LEFT JOIN ({trapezoid_areas(_scored(_VECTOR_MODELS), "model_version")}) USING (model_version)"""
 _CONFUSION = f"""
     SELECT model_version, {CONFUSION_COUNTS}
     FROM ({_VECTOR_MODELS}) LEFT JOIN ({_scored(_VECTOR_MODELS)}) USING (model_version) GROUP BY model_version"""
@@ -74,7 +76,8 @@ SELECT sample_id,
        {vector_margin("scaled_features", "production")} AS production_margin,
        (production_margin > 0)::INTEGER AS production_prediction,
        {vector_margin("scaled_features", "latest")} AS latest_margin, (latest_margin > 0)::INTEGER AS latest_prediction
-FROM (SELECT *, (SELECT m FROM ({_PRODUCTION_MODEL}) m) AS production, (SELECT m FROM ({LATEST_VECTOR_MODEL}) m) AS latest
+FROM (SELECT *, (SELECT m FROM ({_PRODUCTION_MODEL}) m) AS production,
+             (SELECT m FROM ({LATEST_VECTOR_MODEL}) m) AS latest
       FROM validation_set WHERE tx_fraud = 1 AND {IS_COMPLETE})
 """
 

@@ -3,19 +3,20 @@
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.vectors import unpack
-from txrisk.operators import features
+from txrisk.operators import features, point_in_time
 from txrisk.operators.features import TerminalCount
 from txrisk.operators.lookups import Lookup, attach
-from txrisk.operators.scoring import VECTOR
 from txrisk.plans.features import FeatureRun, build_features, feature_table, publish_scaler, quarantine_transactions
+from txrisk.plans.interchange import MLLIB_VECTOR, export_features
 from txrisk.plans.lookups import CUSTOMERS, TERMINALS, merge_lookups
-from txrisk.plans.operations import Site
+from txrisk.plans.site import Site
 from txrisk.queries.folder import DataFolder
-from txrisk.schemas import FEATURES, TRANSACTION_KEY
+from txrisk.schemas import FEATURES, TRANSACTION_KEY, VECTOR
 from txrisk.session import new_folder
 
 
@@ -25,6 +26,12 @@ def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.batch_features(history).select(*TRANSACTION_KEY, *FEATURES)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven unscaled features as they could have been known on the day: from earlier dates alone."""
+    history = DataFolder(spark, data_dir).read("card_transactions")
+    return point_in_time.point_in_time_features(history).select(*TRANSACTION_KEY, *FEATURES)
+
+
 def distinct_terminals_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with a sketched count of the terminals that its customer uses."""
     history = DataFolder(spark, data_dir).read("card_transactions")
@@ -112,6 +119,15 @@ def scale_with_saved_scaler(spark: SparkSession, data_dir: str, fitted_until: da
     return job.stored_rows().drop("run_no", "tx_fraud")
 
 
+def export_mllib_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's features as MLlib estimators read them from the exported table."""
+    job = _FeatureJob(spark, data_dir)
+    job.run()
+    exported = export_features(spark, job.site.features, new_folder(spark, "mllib-features"))
+    arrays = exported.withColumn(VECTOR, vector_to_array(F.col(MLLIB_VECTOR)))
+    return arrays.select(*TRANSACTION_KEY, "tx_fraud", *unpack(VECTOR))
+
+
 def _history(spark: SparkSession, data_dir: str) -> str:
     return DataFolder(spark, data_dir).path("card_transactions")
 
@@ -122,15 +138,15 @@ class _FeatureJob:
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._store = _history(spark, data_dir)
-        self._site = Site(new_folder(spark, "features"))
+        self.site = Site(new_folder(spark, "features"))
         self._runs: list[FeatureRun] = []
 
     def run(self, **options) -> None:
-        self._runs.append(build_features(self._spark, self._store, self._site.features, self._site.rejects, **options))
+        self._runs.append(build_features(self._spark, self._store, self.site.features, self.site.rejects, **options))
 
     def stored_rows(self) -> DataFrame:
         """The table with its vectors unpacked, and the ``run_no`` that wrote each row."""
         numbered = reversed(list(enumerate(self._runs, start=1)))
         run_no = F.coalesce(*(F.when(F.col("batch_mark").eqNullSafe(run.mark), number) for number, run in numbered))
-        stored = feature_table(self._spark, self._site.features).read()
+        stored = feature_table(self._spark, self.site.features).read()
         return stored.select(*TRANSACTION_KEY, run_no.alias("run_no"), "tx_fraud", *unpack(VECTOR))

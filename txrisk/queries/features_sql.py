@@ -39,6 +39,19 @@ USABLE_HISTORY = _usable(_HISTORY)
 
 UNSCALED_FEATURES = f"SELECT tx_date, transaction_id, {', '.join(FEATURES)} FROM ({_featured(_HISTORY)})"
 
+FEATURES_FROM_EARLIER_DATES = """
+SELECT tx_date, transaction_id, tx_amount AS f_tx_amount, tx_time_seconds AS f_tx_time_seconds,
+       CASE WHEN customer_id IS NOT NULL THEN avg(tx_amount) OVER customer END AS f_mean_customer_tx_amount,
+       CASE WHEN terminal_id IS NOT NULL THEN avg(tx_amount) OVER terminal END AS f_mean_terminal_tx_amount,
+       CASE WHEN customer_id IS NOT NULL THEN count(DISTINCT terminal_id) OVER customer END
+           AS f_unq_terminals_per_customer,
+       tx_amount / nullif(f_mean_customer_tx_amount, 0) AS f_customer_amount_ratio,
+       tx_amount / nullif(f_mean_terminal_tx_amount, 0) AS f_terminal_amount_ratio
+FROM card_transactions
+WINDOW customer AS (PARTITION BY customer_id ORDER BY tx_date GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       terminal AS (PARTITION BY terminal_id ORDER BY tx_date GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
 STANDARDISED_FEATURES = f"SELECT {_STORED} FROM ({_standardised(_HISTORY)})"
 
 FEATURES_WITH_CONSTANT_TERMINAL_COUNT = f"SELECT * REPLACE (0::DOUBLE AS z_terminals) FROM ({STANDARDISED_FEATURES})"

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import incidents, labeling, spatial
-from txrisk.operators.incidents import CUSTOMER, TERMINAL
+from txrisk.operators.incidents import CUSTOMER, TERMINAL, Calendar
 from txrisk.plans import loading, profiles
 from txrisk.queries.folder import AS_OF, FIRST_DAY, DataFolder
 from txrisk.session import new_folder
@@ -30,7 +30,9 @@ def out_of_range_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("tx_date", "transaction_id", "customer_id", "terminal_id", "reason", "distance")
 
 
-def sample_n_per_day(spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = AS_OF) -> DataFrame:
+def sample_n_per_day(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = AS_OF
+) -> DataFrame:
     """Two terminals and three customers drawn for each day, with the end of their compromise."""
     data = DataFolder(spark, data_dir)
     return incidents.draw_incidents(data.read("customer_profiles"), data.read("terminal_profiles"), first_day, last_day)
@@ -39,15 +41,14 @@ def sample_n_per_day(spark: SparkSession, data_dir: str, first_day: date = FIRST
 def label_compromised_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed, flagged where a payment was made at a terminal during its compromise."""
     data = DataFolder(spark, data_dir)
-    calendars = incidents.incident_calendars(data.read("incidents"), TERMINAL)
-    return incidents.flag_covered(data.read("payment_feed"), calendars, TERMINAL, "compromised")
+    matched = Calendar.of(data.read("incidents"), TERMINAL).match(data.read("payment_feed"))
+    return matched.drop("terminal_incidents").withColumnRenamed("terminal_hit", "compromised")
 
 
 def exposed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per incident day, the payments that its customers made while compromised."""
     data = DataFolder(spark, data_dir)
-    calendars = incidents.incident_calendars(data.read("incidents"), CUSTOMER)
-    return incidents.covered_payments(data.read("payment_feed"), calendars, CUSTOMER)
+    return Calendar.of(data.read("incidents"), CUSTOMER).covered(data.read("payment_feed"))
 
 
 def label_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ from txrisk import schemas
 from txrisk.functions import times
 from txrisk.functions.vectors import unpack
 from txrisk.operators.arrivals import DAY, lateness_by_arrival, rows_per_date
-from txrisk.operators.scoring import VECTOR
 from txrisk.plans import loading
 from txrisk.plans.features import feature_table
-from txrisk.plans.operations import Site, import_history, replay_weeks, run_day
+from txrisk.plans.operations import import_history, replay_weeks, run_day
 from txrisk.plans.profiles import refresh_profiles
+from txrisk.plans.site import Site
 from txrisk.queries.folder import AS_OF, FIRST_DAY, DataFolder
+from txrisk.schemas import VECTOR
 from txrisk.session import concurrently, new_folder
 from txrisk.sources.registry import create_registry
 from txrisk.sources.topics import logged_messages
@@ -86,7 +87,8 @@ def daily_load_catch_up(
     """Two daily loads and one after an outage: per new date, its run, its ids and the payments that came too late."""
     data, site = DataFolder(spark, data_dir), Site(new_folder(spark, "catch-up"))
     loading.land_batch(spark, data.path("card_transactions"), site.store)
-    loads = loading.replay_loads(spark, *data.paths("payment_feed", "incidents"), site.store, site.set_aside, run_dates)
+    feed, incidents = data.paths("payment_feed", "incidents")
+    loads = list(loading.replay_loads(spark, feed, incidents, site.store, site.set_aside, run_dates))
 
     # A date belongs to the last run that found it still pending.
     as_of = F.coalesce(*(F.when(F.col("tx_date") > load.window.mark, load.window.as_of) for load in reversed(loads)))
@@ -129,7 +131,9 @@ def daily_load_with_features(spark: SparkSession, data_dir: str, as_of: date = A
     )
 
 
-def load_train_serve_cycle(spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, weeks: int = 2) -> DataFrame:
+def load_train_serve_cycle(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, weeks: int = 2
+) -> DataFrame:
     """Set up a site from the folder's tables and operate it day by day; one summary row per week."""
     data, site = DataFolder(spark, data_dir), Site(new_folder(spark, "cycle"))
     concurrently(

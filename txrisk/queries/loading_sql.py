@@ -5,7 +5,9 @@ _FEED_ORDER = ", ".join(
 )
 _MARK = "(SELECT coalesce(max(tx_date), DATE '2024-03-13') FROM card_transactions)"
 
-FIRST_TRANSACTIONS = "SELECT tx_date, * EXCLUDE (tx_date) FROM card_transactions ORDER BY tx_date, transaction_id LIMIT 10"
+FIRST_TRANSACTIONS = """
+SELECT tx_date, * EXCLUDE (tx_date) FROM card_transactions ORDER BY tx_date, transaction_id LIMIT 10
+"""
 
 ROWS_PER_DATE = """
 SELECT tx_date, count(*) AS n_rows, (SELECT count(*) FROM card_transactions) AS total_rows

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import comparison, curves, metrics
 from txrisk.operators.features import batch_features, usable_rows
-from txrisk.operators.scoring import score, score_versions, top_alerts
+from txrisk.operators.scoring import for_every_version, score, score_versions, top_alerts
 from txrisk.plans import experiments, serving
-from txrisk.queries.evaluation import for_every_version
 from txrisk.queries.folder import DataFolder
 from txrisk.session import concurrently, new_folder
 from txrisk.sources.registry import PRODUCTION, REQUEST_MODEL, Registry
@@ -56,6 +55,11 @@ def daily_top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.select("tx_date", "alert_rank", "transaction_id", "margin", "tx_fraud", "precision_so_far")
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each version's probabilities can be taken at face value: predicted against observed fraud, by band."""
+    return metrics.calibration(_scores(spark, data_dir), "model_version")
+
+
 def _inputs(spark: SparkSession, data_dir: str, reused: bool = False) -> tuple[DataFrame, Registry]:
     data = DataFolder(spark, data_dir)
     history = data.read("card_transactions")

@@ -56,6 +56,12 @@ SELECT model_version, tx_fraud_scenario, count(*) AS n_frauds, count(*) FILTER (
 FROM ({_LABELLED}) WHERE tx_fraud = 1 AND tx_fraud_scenario IS NOT NULL GROUP BY model_version, tx_fraud_scenario
 """
 
+FRAUD_SHARE_BY_PROBABILITY = f"""
+SELECT model_version, least(floor(probability * 10), 9)::INTEGER AS band, count(*) AS n_rows,
+       avg(probability) AS predicted_share, avg(tx_fraud) AS fraud_share
+FROM (SELECT *, 1 / (1 + exp(-margin)) AS probability FROM ({_LABELLED})) GROUP BY model_version, band
+"""
+
 TOP_ALERTS_BY_DAY = f"""
 SELECT tx_date, (row_number() OVER ranking)::INTEGER AS alert_rank, transaction_id, margin, tx_fraud,
        count(*) FILTER (tx_fraud = 1) OVER ranking / row_number() OVER ranking AS precision_so_far

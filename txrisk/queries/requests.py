@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk import schemas
-from txrisk.operators import requests
-from txrisk.operators.features import EntityFeatures
+from txrisk.operators import drift, requests
+from txrisk.operators.features import EntityFeatures, batch_features, usable_rows
 from txrisk.operators.scoring import score
 from txrisk.plans import serving
 from txrisk.plans.lookups import load_entities
@@ -71,6 +71,14 @@ def shadow_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the scored requests has moved from its distribution in the history."""
+    data = DataFolder(spark, data_dir)
+    history = data.read("card_transactions")
+    stored, served = concurrently(spark, lambda: batch_features(history), lambda: _enriched(data))
+    return drift.feature_drift(usable_rows(stored), usable_rows(served))
+
+
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer table once the request stream has drained."""
     tables, output = DataFolder(spark, data_dir).paths(*_SERVICE_TABLES), new_folder(spark, "request-stream")
@@ -86,7 +94,7 @@ def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _entities(data: DataFolder) -> EntityFeatures:
-    return load_entities(data.spark, *data.paths("customer_lookup", "terminal_lookup"))
+    return load_entities(data.spark, *data.paths("request_log", "customer_lookup", "terminal_lookup"))
 
 
 def _enriched(data: DataFolder) -> DataFrame:

@@ -4,7 +4,7 @@ DuckDB's JSON reader accepts trailing commas and takes the first of a repeated k
 tested against Python's parser instead.
 """
 
-from txrisk.queries.features_sql import FIRST_CUSTOMER_ROWS, FIRST_TERMINAL_ROWS
+from txrisk.queries.features_sql import FIRST_CUSTOMER_ROWS, FIRST_TERMINAL_ROWS, USABLE_HISTORY
 from txrisk.queries.monitoring_sql import LATEST_REQUEST_MODEL, PRODUCTION_REQUEST_MODEL, scored_by
 from txrisk.schemas import FEATURES
 
@@ -13,7 +13,8 @@ JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 def _number(field: str) -> str:
     text = f"(document ->> '$.{field}')"
-    return f"CASE WHEN regexp_full_match({text}, '{JSON_NUMBER}') AND isfinite(TRY_CAST({text} AS DOUBLE)) THEN {text} END"
+    return f"""CASE WHEN regexp_full_match({text}, '{JSON_NUMBER}') AND isfinite(TRY_CAST({text} AS DOUBLE))
+                    THEN {text} END"""
 
 
 def _id(text: str) -> str:
@@ -75,7 +76,8 @@ FROM request_log LEFT JOIN ({scored_by(LATEST_REQUEST_MODEL, _ENRICHED)}) USING
 
 OUTCOME_TOTALS = f"""
 SELECT count(*) AS n_requests, count(*) FILTER (status = 'invalid') AS n_invalid,
-       count(*) FILTER (status != 'invalid') AS n_attempts, count(*) FILTER (status NOT IN ('ok', 'invalid')) AS n_errors,
+       count(*) FILTER (status != 'invalid') AS n_attempts,
+       count(*) FILTER (status NOT IN ('ok', 'invalid')) AS n_errors,
        count(*) FILTER (is_fraud = 1) AS n_frauds
 FROM ({ANSWERS})
 """
@@ -97,3 +99,22 @@ FROM ({scored_by(PRODUCTION_REQUEST_MODEL, "FROM scorable")}) production
 JOIN ({scored_by(LATEST_REQUEST_MODEL, "FROM scorable")}) latest USING (request_id)
 WHERE production_is_fraud != latest_is_fraud
 """
+
+_FEATURE_VALUES = ", ".join(f"{name}::DOUBLE AS {name}" for name in FEATURES)
+
+STABILITY_OF_FEATURES = f"""
+WITH sides AS (SELECT {_FEATURE_VALUES}, 0 AS recent FROM ({USABLE_HISTORY})
+               UNION ALL SELECT {_FEATURE_VALUES}, 1 FROM ({_ENRICHED}) WHERE status = 'ok'),
+     observed AS (FROM sides UNPIVOT (x FOR feature IN (COLUMNS(* EXCLUDE (recent))))),
+     shares AS (
+        SELECT feature,
+               greatest(sum(1 - recent) / sum(sum(1 - recent)) OVER (PARTITION BY feature), 0.0001) AS earlier,
+               greatest(sum(recent) / sum(sum(recent)) OVER (PARTITION BY feature), 0.0001) AS later
+        FROM observed GROUP BY feature, floor(sign(x) * ln(1 + abs(x)) * 4))
+SELECT feature, count(*) FILTER (recent = 0) AS n_history, count(*) FILTER (recent = 1) AS n_recent,
+       avg(x) FILTER (recent = 0) AS history_mean, avg(x) FILTER (recent = 1) AS recent_mean,
+       CASE WHEN n_history > 0 AND n_recent > 0 THEN any_value(shift) END AS psi
+FROM observed
+JOIN (SELECT feature, sum((later - earlier) * ln(later / earlier)) AS shift FROM shares GROUP BY 1) USING (feature)
+GROUP BY feature
+"""

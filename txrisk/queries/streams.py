@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from txrisk import schemas
 from txrisk.functions.vectors import is_complete, unpack
 from txrisk.operators.messages import decode_answers, decode_vectors
-from txrisk.operators.scoring import VECTOR, score
-from txrisk.plans.lookups import CUSTOMERS
-from txrisk.plans.operations import Site
+from txrisk.operators.scoring import score
+from txrisk.plans.lookups import CUSTOMERS, TERMINALS
 from txrisk.plans.serving import VectorTable, publish_vectors
+from txrisk.plans.site import Site
 from txrisk.queries.folder import DataFolder
+from txrisk.schemas import VECTOR
 from txrisk.session import new_folder
 from txrisk.sources.registry import VECTOR_MODEL
 from txrisk.sources.tables import read_table
 from txrisk.sources.topics import KafkaTopic, MessageLog, MessageSource, Topic, logged_messages
-from txrisk.streaming.payments import label_payment_stream, track_customer_features
+from txrisk.streaming.payments import label_payment_stream, track_customer_features, track_terminal_features
 from txrisk.streaming.running import await_all
 from txrisk.streaming.vectors import score_vector_stream
 
@@ -56,7 +57,8 @@ def broker_score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     transport, questions, answers = "folder", site.questions, site.answers
     if servers := spark.conf.get(KAFKA_SERVERS_SETTING, None):
         prefix = f"txrisk-{uuid.uuid4().hex}"
-        transport, questions, answers = "kafka", KafkaTopic(servers, f"{prefix}-in"), KafkaTopic(servers, f"{prefix}-out")
+        transport = "kafka"
+        questions, answers = KafkaTopic(servers, f"{prefix}-in"), KafkaTopic(servers, f"{prefix}-out")
     questions.publish(logged_messages(data.read("feature_messages")))
     # Kafka may deliver a message twice after a failure.
     once_each = _drained_answers(data, questions, answers, site).dropDuplicates(["key"])
@@ -90,9 +92,17 @@ def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return CUSTOMERS.table(spark, f"{output}/customers").read()
 
 
+def stream_terminal_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terminal lookup, kept current from an empty start, once the feed's stream has drained."""
+    feed, output = DataFolder(spark, data_dir).path("payment_feed"), new_folder(spark, "terminal-stream")
+    track_terminal_features(spark, feed, f"{output}/terminals", f"{output}/checkpoint", drain=True).awaitTermination()
+    return TERMINALS.table(spark, f"{output}/terminals").read()
+
+
 def _site_with_questions(data: DataFolder) -> Site:
     site = Site(new_folder(data.spark, "messages"))
-    publish_vectors(data.spark, data.path("validation_set"), site.questions, f"{site.root}/unsent", VectorTable.VALIDATION)
+    unsent = f"{site.root}/unsent"
+    publish_vectors(data.spark, data.path("validation_set"), site.questions, unsent, VectorTable.VALIDATION)
     return site
 
 

@@ -17,7 +17,9 @@ FROM (SELECT *, list_transform(items, lambda item: TRY_CAST(
             FROM feature_messages))
 """
 
-MESSAGE_VECTORS = f"SELECT message_id, if(vector IS NULL, 'invalid', 'ok') AS status, {_UNPACKED} FROM ({DECODED_MESSAGES})"
+MESSAGE_VECTORS = f"""
+SELECT message_id, if(vector IS NULL, 'invalid', 'ok') AS status, {_UNPACKED} FROM ({DECODED_MESSAGES})
+"""
 
 # The published messages and answers without their JSON text, whose number formatting is free.
 PUBLISHED_VECTORS = f"""
@@ -50,3 +52,8 @@ SELECT customer_id, avg(tx_amount) AS f_mean_customer_tx_amount,
        count(DISTINCT terminal_id) AS f_unq_terminals_per_customer
 FROM payment_feed WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
+
+TERMINAL_STATISTICS_OF_THE_FEED = """
+SELECT terminal_id, avg(tx_amount) AS f_mean_terminal_tx_amount
+FROM payment_feed WHERE terminal_id IS NOT NULL GROUP BY terminal_id
+"""

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from txrisk.operators import training
 from txrisk.operators.features import batch_features, standardize, usable_rows
 from txrisk.operators.metrics import confusion_counts, with_fraud_metrics
-from txrisk.operators.scoring import VECTOR, labelled_vectors, score_versions
+from txrisk.operators.scoring import labelled_vectors, score_versions
 from txrisk.plans import experiments
 from txrisk.plans import training as jobs
 from txrisk.plans.features import build_features
-from txrisk.plans.operations import Site
+from txrisk.plans.site import Site
 from txrisk.queries.folder import DataFolder
-from txrisk.schemas import TRANSACTION_KEY
+from txrisk.schemas import TRANSACTION_KEY, VECTOR
 from txrisk.session import concurrently, new_folder
 from txrisk.sources.registry import VECTOR_MODEL, Registry, create_registry
 from txrisk.sources.saved_models import save_model
@@ -90,6 +90,14 @@ def weekly_retrain(spark: SparkSession, data_dir: str, run_id: str = "weekly") -
     )
 
 
+def train_request_model(spark: SparkSession, data_dir: str, run_id: str = "service") -> DataFrame:
+    """A new model for the scoring service: each usable row with its split and the registered version's score."""
+    data, site = DataFolder(spark, data_dir), Site(new_folder(spark, "request-model"))
+    create_registry(spark, site.registry, data.path("model_versions"))
+    scored = jobs.train_request_model(spark, data.path("card_transactions"), site.registry, site.models, run_id)
+    return scored.select(*_SPLIT_SCORES, "model_version")
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     history = DataFolder(spark, data_dir).read("card_transactions")
     return standardize(usable_rows(batch_features(history, reused=True)))

@@ -25,6 +25,9 @@ FEATURES = (
     "f_terminal_amount_ratio",
 )
 
+# The array column that holds the standardised features.
+VECTOR = "scaled_features"
+
 # Column names of the same features once they are standardised and unpacked for a report.
 SCALED_FEATURES = (
     "z_amount",
@@ -127,9 +130,7 @@ MESSAGE_LOG = schema_of(message_id=LongType(), sent_at=TimestampNTZType(), paylo
 
 MESSAGES = schema_of(key=StringType(), value=StringType(), headers=MapType(StringType(), StringType()))
 
-MODEL = schema_of(
-    feature_names=ArrayType(StringType()), coefficients=ArrayType(DoubleType()), intercept=DoubleType()
-)
+MODEL = schema_of(feature_names=ArrayType(StringType()), coefficients=ArrayType(DoubleType()), intercept=DoubleType())
 
 MODEL_VERSIONS = schema_of(MODEL, model_name=StringType(), model_version=LongType(), model_stage=StringType())
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
@@ -12,23 +12,27 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# None of these changes a result, so the jobs also run in a session that was built elsewhere.
 RECOMMENDED_SETTINGS = {
     # Streaming state has a row per customer and terminal, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark removes a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Chained jobs plan and compile many short stages in one session.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Jobs run unattended next to card data, so they serve no web page unless asked to.
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(app_name: str) -> SparkSession:
-    """A session with the recommended settings. The master and the cluster's size come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings, which ``settings`` override. ``spark-submit`` names the cluster."""
+    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -57,24 +61,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/txrisk/{purpose}-{uuid.uuid4().hex}"
 
 
-class Pinned(NamedTuple):
-    """A checkpointed frame and its exact size."""
+class Counted(NamedTuple):
+    """A stored frame and its exact size."""
 
     frame: DataFrame
     rows: int
 
 
-def pin(frame: DataFrame) -> Pinned:
-    """Compute ``frame`` once into the shared folder, counting its rows on the way.
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into the shared folder.
 
     Later passes see the same rows in the same partitions, even after executors are lost.
     """
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
+def counted(frame: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Counted:
+    """Store ``frame``, by default as a checkpoint, and count its rows in the same pass."""
     size = Observation()
-    stored = frame.observe(size, F.expr("count(*) AS rows")).checkpoint()
-    return Pinned(stored, size.get["rows"])
+    stored = store(frame.observe(size, F.expr("count(*) AS rows")))
+    return Counted(stored, size.get["rows"])
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -24,9 +24,9 @@ class DatedTable:
     """A Parquet table with a folder per ``tx_date``. An unpartitioned table can be read but not landed in.
 
     The table is its own record of progress: its *mark* is its latest date. Spark moves a batch into
-    place one date after the other, so :meth:`append` leaves a marker before and after. While the second
-    is missing the mark stays where it was, and a retry builds and lands the whole batch again.
-    One job writes to a table at a time.
+    place one date after the other, so :meth:`append` leaves a marker in ``_batches`` before and after.
+    While the second is missing the mark stays where it was, and a retry builds and lands the whole batch
+    again. One job writes to a table at a time.
     """
 
     spark: SparkSession
@@ -34,9 +34,13 @@ class DatedTable:
     schema: StructType
 
     def read(self, after: date | None = None, until: date | None = None) -> DataFrame:
-        """The rows dated strictly after ``after`` and up to ``until``. Other dates' files aren't even listed."""
-        dates = self._dates() if after or until else []
-        if dates:
+        """The rows dated strictly after ``after`` and up to ``until``. Other dates' files aren't even listed.
+
+        A batch that has only partly landed is left out.
+        """
+        if self._stopped_batch():
+            until = min(until or date.max, self.mark() or date.min)
+        if dates := self._dates():
             return self._read_dates([day for day in dates if (after or date.min) < day <= (until or date.max)])
         rows = read_table(self.spark, self.path, self.schema)
         if after:
@@ -45,44 +49,41 @@ class DatedTable:
             rows = rows.where(F.col("tx_date") <= until)
         return rows
 
-    def read_landed(self, after: date | None = None, until: date | None = None) -> DataFrame:
-        """Like :meth:`read`, but without the dates of a batch that has only partly landed."""
-        if self._unfinished_batch():
-            until = min(until or date.max, self.mark() or date.min)
-        return self.read(after, until)
-
     def mark(self) -> date | None:
         """The latest fully landed date. A missing or empty table has none; an unreadable one is an error."""
-        if batch := self._unfinished_batch():
+        if batch := self._stopped_batch():
             label = batch.partition("_")[2]
             return None if label == _NO_MARK else date.fromisoformat(label)
-        if not self._is_partitioned():
-            latest, rows = self.read().selectExpr("max(tx_date)", "count(*)").first()
-            if rows and latest is None:
-                raise ValueError(f"{self.path} has rows but no tx_date.")
-            return latest
-        return next((day for day in reversed(self._dates()) if not self._read_dates([day]).isEmpty()), None)
+        if self._is_partitioned():
+            return next((day for day in reversed(self._dates()) if not self._read_dates([day]).isEmpty()), None)
+        latest, rows = read_table(self.spark, self.path, self.schema).selectExpr("max(tx_date)", "count(*)").first()
+        if rows and latest is None:
+            raise ValueError(f"{self.path} has rows but no tx_date.")
+        return latest
 
     def land(self, batch: DataFrame) -> None:
-        """Replace exactly the dates that ``batch`` contains.
+        """Replace exactly the dates that ``batch`` contains. An undated row fails it before any date is replaced.
 
         Rebalancing splits a busy date over many tasks and gathers a quiet one into a single file.
         """
         self._require_partitioned()
-        writer = batch.select(*self.schema.names).hint("rebalance", "tx_date").write.partitionBy("tx_date")
+        dated = batch.withColumn("tx_date", F.expr("coalesce(tx_date, raise_error('A row to land has no tx_date.'))"))
+        writer = dated.select(*self.schema.names).hint("rebalance", "tx_date").write.partitionBy("tx_date")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def append(self, batch: DataFrame, mark: date | None, until: date | None = None) -> None:
         """Land the batch of the dates after ``mark`` and up to ``until``. The mark moves once all are in place."""
         self._require_partitioned()
-        name = self._unfinished_batch()
-        if name is None:
-            name = f"{len(self._markers()) // 2:08d}_{mark_label(mark)}"
-            files.create_marker(self.spark, f"{self.path}/_batches/{name}.begun")
-        elif (mark or date.min) > (self.mark() or date.min) or any(day > (until or day) for day in self._dates()):
-            raise ValueError(f"A batch stopped while landing in {self.path}; the next must cover all of its dates.")
+        if self._stopped_batch():
+            starts_later = (mark or date.min) > (self.mark() or date.min)
+            ends_earlier = (until or date.max) < max(self._dates(), default=date.min)
+            if starts_later or ends_earlier:
+                raise ValueError(f"A batch stopped while landing in {self.path}; the next must cover all of its dates.")
+        number = max((int(marker.partition("_")[0]) for marker in self._markers()), default=0) + 1
+        marker = f"{self.path}/_batches/{number:08d}_{mark_label(mark)}"
+        files.create_marker(self.spark, f"{marker}.begun")
         self.land(batch)
-        files.create_marker(self.spark, f"{self.path}/_batches/{name}.landed")
+        files.create_marker(self.spark, f"{marker}.landed")
 
     def _is_partitioned(self) -> bool:
         return all(name.startswith(_PARTITION) for name in files.list_names(self.spark, self.path))
@@ -94,7 +95,7 @@ class DatedTable:
     def _markers(self) -> list[str]:
         return files.list_names(self.spark, f"{self.path}/_batches")
 
-    def _unfinished_batch(self) -> str | None:
+    def _stopped_batch(self) -> str | None:
         markers = self._markers()
         return markers[-1].removesuffix(".begun") if markers and markers[-1].endswith(".begun") else None
 
@@ -106,4 +107,5 @@ class DatedTable:
         if not dates:
             return small_table(self.spark, [], self.schema)
         folders = [f"{self.path}/{_PARTITION}{day}" for day in dates]
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)

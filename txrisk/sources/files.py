@@ -3,8 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,7 +23,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return []
-    names = (child.getPath().getName() for child in system.listStatus(location))
+    children = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    # Fetched as one text, "{path,path}", because a call into the JVM for each name takes longer than the listing.
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(children)
+    paths = listing[1:-1].split(f",{system.getUri().getScheme()}:")
+    names = (child.rpartition("/")[2] for child in paths if child)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

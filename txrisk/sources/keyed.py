@@ -17,7 +17,8 @@ class KeyedTable:
 
     Every write goes to a new Parquet folder and counts once its marker is in ``_commits``. A folder holds
     either the whole table or only changed rows, so a micro-batch writes no more than it changed. Earlier
-    folders are never touched, which keeps running readers safe. One job writes to a table at a time.
+    folders are never touched, which keeps running readers safe; those before the last snapshot, and their
+    markers, may be expired by the store's retention rule. One job writes to a table at a time.
     A plain Parquet table can be read through this class but not written.
     """
 
@@ -56,7 +57,9 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str) -> None:
         if self._is_plain():
             raise ValueError(f"{self.path} is a plain table that cannot change atomically; copy it to a new folder.")
-        name = f"version-{len(self._commits()):010d}-{uuid.uuid4().hex[:8]}.{kind}"
+        number = max((int(name.split("-")[1]) for name in self._commits()), default=0) + 1
+        # The random part keeps a retry out of the folder that a stopped attempt left behind.
+        name = f"version-{number:010d}-{uuid.uuid4().hex[:8]}.{kind}"
         rows.select(*self.schema.names).write.parquet(f"{self.path}/{name}")
         files.create_marker(self.spark, f"{self.path}/_commits/{name}")
 

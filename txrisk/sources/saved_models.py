@@ -2,7 +2,6 @@
 
 from dataclasses import asdict
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from txrisk import schemas
@@ -16,13 +15,6 @@ def model_from_row(row: Row) -> LogisticModel:
     return LogisticModel(tuple(row.feature_names), tuple(row.coefficients), row.intercept)
 
 
-def model_from_mllib(fitted: LogisticRegressionModel, feature_names: tuple[str, ...] = FEATURES) -> LogisticModel:
-    """The weights of a binary MLlib model whose vectors hold ``feature_names``."""
-    if fitted.numFeatures != len(feature_names):
-        raise ValueError(f"The model has {fitted.numFeatures} inputs, not {len(feature_names)}.")
-    return LogisticModel(feature_names, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
-
-
 def save_model(spark: SparkSession, model: LogisticModel, path: str) -> LogisticModel:
     """Replace the model at ``path``. Returns the reloaded copy, after checking that it predicts the same."""
     replace_table(small_table(spark, [asdict(model)], schemas.MODEL), path)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_some_files(spark: SparkSession, path: str, schema: StructType, count: int = 200) -> DataFrame:
+    """About ``count`` evenly spaced files of a table, to see what its rows are like without scanning it."""
+    table = read_table(spark, path, schema)
+    paths = sorted(table.inputFiles())
+    if len(paths) <= count:
+        return table
+    return spark.read.schema(schema).parquet(*map(unquote, paths[:: len(paths) // count]))
+
+
 def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read a Parquet file or folder as a stream, oldest file first."""
     if files.is_file(spark, path):

@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk import schemas
 from txrisk.functions.times import payment_date
-from txrisk.operators.incidents import incident_calendars
+from txrisk.operators.features import terminal_features
+from txrisk.operators.incidents import Calendar
 from txrisk.operators.labeling import DEFAULT_RULES, FraudRules, label_by_rules
-from txrisk.plans.lookups import CUSTOMERS
-from txrisk.sources.tables import read_table, stream_table
+from txrisk.operators.lookups import traffic_sample
+from txrisk.plans.lookups import CUSTOMERS, TERMINALS
+from txrisk.sources.tables import read_some_files, read_table, stream_table
 from txrisk.streaming.running import start, upserts_into
 
 
@@ -29,10 +31,11 @@ def label_payment_stream(
     However late a payment is, it adds to its date. Those without a time go to the ``undated`` table, by
     a second stream, so that both tables get each row exactly once. Incidents are fixed at the start.
     """
-    calendars = incident_calendars(read_table(spark, incidents, schemas.INCIDENTS), rules.terminal)
+    traffic = traffic_sample(read_some_files(spark, feed, schemas.PAYMENT_FEED))
+    terminals = Calendar.of(read_table(spark, incidents, schemas.INCIDENTS), rules.terminal).balanced_for(traffic)
     payments = stream_table(spark, feed, schemas.PAYMENT_FEED)
     dated = payments.where("tx_datetime IS NOT NULL").withColumn("tx_date", payment_date())
-    by_date = label_by_rules(dated, calendars, rules).select(*schemas.LABELLED_FEED.names).writeStream
+    by_date = label_by_rules(dated, terminals, rules).select(*schemas.LABELLED_FEED.names).writeStream
     aside = payments.where("tx_datetime IS NULL").writeStream
     return (
         start(by_date.format("parquet").partitionBy("tx_date").option("path", labelled), f"{checkpoint}/dated", drain),
@@ -48,6 +51,14 @@ def track_customer_features(
     return start(upserts_into(CUSTOMERS.table(spark, customers), features), checkpoint, drain)
 
 
+def track_terminal_features(
+    spark: SparkSession, feed: str, terminals: str, checkpoint: str, drain: bool = False
+) -> StreamingQuery:
+    """Keep the terminal lookup current, storing after each micro-batch only the terminals that it changed."""
+    features = terminal_features(stream_table(spark, feed, schemas.PAYMENT_FEED))
+    return start(upserts_into(TERMINALS.table(spark, terminals), features), checkpoint, drain)
+
+
 def running_customer_features(payments: DataFrame) -> DataFrame:
     """Each customer's mean amount and exact number of distinct terminals over a stream.
 

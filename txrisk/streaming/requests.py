@@ -1,14 +1,13 @@
 """The scoring service as streams over its request log. Model and lookups are fixed when a stream starts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk import schemas
-from txrisk.operators.requests import answer_requests, service_counters, validate_requests
-from txrisk.plans.lookups import load_entities
-from txrisk.session import concurrently
+from txrisk.operators.requests import service_counters
+from txrisk.plans.serving import load_service
 from txrisk.sources.keyed import KeyedTable
-from txrisk.sources.registry import LATEST, REQUEST_MODEL, Registry
+from txrisk.sources.registry import LATEST, REQUEST_MODEL
 from txrisk.sources.tables import stream_table
 from txrisk.streaming.running import start, upserts_into
 
@@ -31,7 +30,8 @@ def score_request_stream(
     drain: bool = False,
 ) -> StreamingQuery:
     """Append exactly one answer per request to a table. A bad request gets a status and stops nothing."""
-    answered = _answered(spark, requests, customers, terminals, registry, name, version)
+    service = load_service(spark, requests, customers, terminals, registry, name, version)
+    answered = stream_table(spark, requests, schemas.REQUEST_LOG).transform(service)
     writer = answered.select(*schemas.ANSWERS.names).writeStream.format("parquet").option("path", answers)
     return start(writer, checkpoint, drain)
 
@@ -49,14 +49,6 @@ def count_request_stream(
     drain: bool = False,
 ) -> StreamingQuery:
     """Keep a table of running totals: requests per customer and terminal, attempts, errors and predicted frauds."""
-    totals = service_counters(_answered(spark, requests, customers, terminals, registry, name, version))
+    service = load_service(spark, requests, customers, terminals, registry, name, version)
+    totals = service_counters(stream_table(spark, requests, schemas.REQUEST_LOG).transform(service))
     return start(upserts_into(counter_table(spark, counters), totals), checkpoint, drain)
-
-
-def _answered(
-    spark: SparkSession, requests: str, customers: str, terminals: str, registry: str, name: str, version: str
-) -> DataFrame:
-    entry, entities = concurrently(
-        spark, lambda: Registry(spark, registry).get(name, version), lambda: load_entities(spark, customers, terminals)
-    )
-    return answer_requests(validate_requests(stream_table(spark, requests, schemas.REQUEST_LOG)), entities, entry.model)

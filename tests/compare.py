@@ -46,12 +46,12 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], toleran
         assert got == wanted or _close(got, wanted, tolerance), f"{got} instead of {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Fail unless the frame has the columns and rows that the SQL gives over the data folder."""
+def assert_matches_sql(columns: list[str], rows: Iterable[tuple], sql: str, data_dir: str) -> None:
+    """Fail unless these are the columns and rows that the SQL gives over the data folder."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert frame.columns == expected.columns, f"{frame.columns} instead of {expected.columns}"
-        assert_same_rows(frame.collect(), expected.fetchall())
+        assert columns == expected.columns, f"{columns} instead of {expected.columns}"
+        assert_same_rows(rows, expected.fetchall())
 
 
 def assert_binomial(hits: int, trials: int, chance: float) -> None:

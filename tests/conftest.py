@@ -19,7 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
     """A local session that retries a failed task once, in a zone whose clocks change within the test data."""
     scratch = tmp_path_factory.mktemp("spark")
     return SparkSession.getActiveSession() or (
-        SparkSession.builder.master("local[4,2]")
+        SparkSession.builder.master("local[*,2]")
         .config(map=RECOMMENDED_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -27,6 +27,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.checkpoint.dir", str(scratch / "shared"))
@@ -37,12 +39,26 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def no_broadcasts(spark) -> Iterator[None]:
     """Treat every lookup as too large to broadcast, as it would be on a full-size installation."""
-    settings = {BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    yield from _with_settings(spark, {BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def many_tasks(spark) -> Iterator[None]:
+    """Spread every shuffle over 16 tasks, however small it is, so that its balance can be seen."""
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    yield from _with_settings(spark, settings)
+
+
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")
@@ -55,9 +71,3 @@ def sample_dir() -> str:
 def awkward_dir(tmp_path_factory) -> str:
     """Small tables that are full of nulls, copies, ties and boundary values."""
     return awkward_data.write_folder(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request) -> str:
-    """Each of the two data folders in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")

@@ -3,102 +3,9 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from txrisk.queries import (
-    evaluation,
-    evaluation_sql,
-    features,
-    features_sql,
-    labeling,
-    labeling_sql,
-    loading,
-    loading_sql,
-    monitoring,
-    monitoring_sql,
-    requests,
-    requests_sql,
-    sampling,
-    sampling_sql,
-    streams,
-    streams_sql,
-)
-
-STATEMENTS = {
-    loading.preview_rows: loading_sql.FIRST_TRANSACTIONS,
-    loading.table_counts: loading_sql.ROWS_PER_DATE,
-    loading.high_water_mark: loading_sql.PENDING_LOAD,
-    loading.time_columns: loading_sql.TIME_OFFSETS,
-    loading.assign_sequence_ids: loading_sql.NUMBERED_PAYMENTS,
-    loading.late_payment_report: loading_sql.LATENESS_BY_ARRIVAL,
-    loading.daily_load_catch_up: loading_sql.DATES_LOADED_BY_THREE_RUNS,
-    labeling.radius_join: labeling_sql.PAIRS_IN_REACH,
-    labeling.refresh_profiles: labeling_sql.CUSTOMERS_WITH_TERMINALS,
-    labeling.out_of_range_payments: labeling_sql.PAYMENTS_OUT_OF_REACH,
-    labeling.label_compromised_terminals: labeling_sql.PAYMENTS_FLAGGED_BY_TERMINAL,
-    labeling.exposed_transactions: labeling_sql.PAYMENTS_OF_COMPROMISED_CUSTOMERS,
-    labeling.incident_impact: labeling_sql.INCIDENT_SIZES,
-    features.transaction_features: features_sql.UNSCALED_FEATURES,
-    features.point_in_time_features: features_sql.FEATURES_FROM_EARLIER_DATES,
-    features.customer_features: features_sql.CUSTOMER_STATISTICS,
-    features.terminal_features: features_sql.TERMINAL_STATISTICS,
-    features.upsert_lookups: features_sql.MERGED_LOOKUPS,
-    features.rejected_feature_rows: features_sql.UNUSABLE_TRANSACTIONS,
-    features.fit_scaler: features_sql.FEATURE_STATISTICS,
-    features.prepare_features: features_sql.STANDARDISED_FEATURES,
-    features.legacy_feature_set: features_sql.FEATURES_WITH_CONSTANT_TERMINAL_COUNT,
-    features.prepare_features_incremental: features_sql.FEATURES_BUILT_IN_THREE_RUNS,
-    features.backfill_features: features_sql.FEATURES_AFTER_A_BACKFILL,
-    features.scale_with_saved_scaler: features_sql.FEATURES_ON_AN_EARLIER_SCALE,
-    features.export_mllib_features: features_sql.STANDARDISED_FEATURES,
-    sampling.holdout_last_days: sampling_sql.LAST_THREE_DAYS_APART,
-    sampling.split_complement: sampling_sql.ROWS_UNSEEN_IN_TRAINING,
-    evaluation.score_vectors: evaluation_sql.PRODUCTION_SCORES,
-    evaluation.fraud_cases: evaluation_sql.FRAUDS_WITH_PREDICTIONS,
-    evaluation.roc_auc: evaluation_sql.ROC_AREAS,
-    evaluation.pr_auc: evaluation_sql.PRECISION_RECALL_AREAS,
-    evaluation.threshold_curve: evaluation_sql.LATEST_CURVE,
-    evaluation.best_fbeta_threshold: evaluation_sql.BEST_THRESHOLDS,
-    evaluation.weighted_metrics: evaluation_sql.WEIGHTED_METRICS,
-    evaluation.class_metrics: evaluation_sql.METRICS_PER_CLASS,
-    monitoring.score_history: monitoring_sql.HISTORY_SCORES,
-    monitoring.evaluation_report: monitoring_sql.METRICS_BY_SPLIT,
-    monitoring.daily_model_metrics: monitoring_sql.METRICS_BY_DAY,
-    monitoring.recall_by_scenario: monitoring_sql.RECALL_BY_SCENARIO,
-    monitoring.daily_top_alerts: monitoring_sql.TOP_ALERTS_BY_DAY,
-    monitoring.score_calibration: monitoring_sql.FRAUD_SHARE_BY_PROBABILITY,
-    requests.request_counts: requests_sql.REQUESTS_PER_ENTITY,
-    requests.enrich_requests: requests_sql.REQUEST_FEATURES,
-    requests.unmatched_requests: requests_sql.REQUESTS_WITH_UNKNOWN_IDS,
-    requests.score_requests: requests_sql.ANSWERS,
-    requests.outcome_counts: requests_sql.OUTCOME_TOTALS,
-    requests.shadow_score_requests: requests_sql.DISAGREEMENTS,
-    requests.feature_drift: requests_sql.STABILITY_OF_FEATURES,
-    requests.stream_score_requests: requests_sql.ANSWERS,
-    requests.stream_counters: requests_sql.COUNTER_TOTALS,
-    streams.decode_features: streams_sql.MESSAGE_VECTORS,
-    streams.message_round_trip: streams_sql.DIRECT_AND_WIRE_SCORES,
-    streams.stream_label_feed: streams_sql.FEED_LABELLED_BY_RULES,
-    streams.stream_customer_features: streams_sql.CUSTOMER_STATISTICS_OF_THE_FEED,
-    streams.stream_terminal_features: streams_sql.TERMINAL_STATISTICS_OF_THE_FEED,
-}
-
-# One query for each way in which a lookup is joined.
-JOINING = (
-    labeling.radius_join,
-    labeling.incident_impact,
-    features.prepare_features,
-    monitoring.evaluation_report,
-    requests.score_requests,
-    requests.stream_counters,
-    streams.stream_label_feed,
-)
+from tests.queries.statements import STATEMENTS
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
-
-
-@pytest.mark.usefixtures("no_broadcasts")
-@pytest.mark.parametrize("query", JOINING)
-def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+def test_query_matches_its_sql(result, query, data_dir):
+    assert_matches_sql(result.columns, result.rows, STATEMENTS[query], data_dir)

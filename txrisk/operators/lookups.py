@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.session import checkpoint, counted, shuffle_partitions
+from txrisk.session import checkpoint, shuffle_partitions
 
 BROADCAST_ROWS_SETTING = "spark.txrisk.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -31,8 +31,8 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, *key: str) -> "Lookup":
         """Compute and count ``table`` once, so that every join to it sees the same values."""
-        stored = counted(table)
-        return cls(stored.frame, key, stored.rows)
+        stored = checkpoint(table)
+        return cls(stored, key, stored.count())
 
     def fits_in_memory(self, tasks: int = 1) -> bool:
         """Whether it is within the session's broadcast limit when divided among this many tasks."""

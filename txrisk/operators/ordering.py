@@ -2,18 +2,26 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.constants import constant_array
-from txrisk.session import Counted, checkpoint, shuffle_partitions
+from txrisk.session import checkpoint, shuffle_partitions
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _PLACES_PER_PARTITION = 2**33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> Counted:
+class Numbered(NamedTuple):
+    """Numbered rows and how many they are."""
+
+    frame: DataFrame
+    rows: int
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> Numbered:
     """Add a column ``name`` that counts from ``start`` without gaps, ascending by ``order`` with nulls last.
 
     The order is cut into ranges, one per task, and each range's numbers are raised by the size of those
@@ -37,4 +45,4 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
     sizes = dict(ranges.groupBy("_range").count().collect())
     firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=start)
     number = constant_array(firsts, "bigint")[F.col("_range")] + F.col("_place")
-    return Counted(ranges.select(number.alias(name), *rows.columns), sum(sizes.values()))
+    return Numbered(ranges.select(number.alias(name), *rows.columns), sum(sizes.values()))

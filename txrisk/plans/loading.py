@@ -13,8 +13,8 @@ from txrisk.functions.draws import DEFAULT_SEED
 from txrisk.functions.times import time_columns
 from txrisk.operators.arrivals import LoadWindow, received_between
 from txrisk.operators.labeling import DEFAULT_RULES, FraudRules, label_payments, label_transactions
-from txrisk.operators.ordering import number_rows
-from txrisk.session import Counted, concurrently
+from txrisk.operators.ordering import Numbered, number_rows
+from txrisk.session import concurrently
 from txrisk.sources.dated import DatedTable
 from txrisk.sources.tables import read_table, replace_table
 
@@ -35,7 +35,7 @@ def transaction_store(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, schemas.TRANSACTION_STORE)
 
 
-def number_payments(feed: DataFrame, start: int = 0) -> Counted:
+def number_payments(feed: DataFrame, start: int = 0) -> Numbered:
     """Give payments a gapless ``transaction_id`` in time order. Only exact repeats tie."""
     return number_rows(feed, schemas.PAYMENT_FEED.names, "transaction_id", start)
 

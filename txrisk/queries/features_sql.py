@@ -52,6 +52,20 @@ WINDOW customer AS (PARTITION BY customer_id ORDER BY tx_date GROUPS BETWEEN UNB
        terminal AS (PARTITION BY terminal_id ORDER BY tx_date GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
 
+# The inputs of the backtest, whose model SQL can't fit.
+FEATURES_BY_LOOKUPS_BEFORE_THE_HOLDOUT = """
+SELECT tx_date, transaction_id, tx_fraud, held_out, tx_amount AS f_tx_amount, tx_time_seconds AS f_tx_time_seconds,
+       avg(tx_amount) FILTER (NOT held_out) OVER customer AS f_mean_customer_tx_amount,
+       avg(tx_amount) FILTER (NOT held_out) OVER terminal AS f_mean_terminal_tx_amount,
+       count(DISTINCT terminal_id) FILTER (NOT held_out) OVER customer AS f_unq_terminals_per_customer,
+       tx_amount / nullif(f_mean_customer_tx_amount, 0) AS f_customer_amount_ratio,
+       tx_amount / nullif(f_mean_terminal_tx_amount, 0) AS f_terminal_amount_ratio
+FROM (SELECT *, tx_date >= max(tx_date) OVER () - 2 AS held_out FROM card_transactions)
+WINDOW customer AS (PARTITION BY customer_id), terminal AS (PARTITION BY terminal_id)
+QUALIFY customer_id IS NOT NULL AND terminal_id IS NOT NULL
+    AND f_customer_amount_ratio IS NOT NULL AND f_terminal_amount_ratio IS NOT NULL
+"""
+
 STANDARDISED_FEATURES = f"SELECT {_STORED} FROM ({_standardised(_HISTORY)})"
 
 FEATURES_WITH_CONSTANT_TERMINAL_COUNT = f"SELECT * REPLACE (0::DOUBLE AS z_terminals) FROM ({STANDARDISED_FEATURES})"

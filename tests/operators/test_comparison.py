@@ -30,7 +30,12 @@ def test_t_test_by_hand(spark):
     unequal = -2 / (2.4 * 0.7) ** 0.5
     assert_same_rows(
         t_test(observed, "x", baseline=1).select("model_version", "t_value", "dof", "p_value").collect(),
-        [(1, 0.0, 8, 0.5), (2, -2.0, 8, 0.040258), (3, 2.0, 8, 0.959742), (4, unequal, 5, brute_force.student_t_cdf(unequal, 5))],
+        [
+            (1, 0.0, 8, 0.5),
+            (2, -2.0, 8, 0.040258),
+            (3, 2.0, 8, 0.959742),
+            (4, unequal, 5, brute_force.student_t_cdf(unequal, 5)),
+        ],
         tolerance=1e-6,
     )
 

@@ -26,7 +26,14 @@ def test_report_by_hand(spark):
     labels = (1, 0, 1, 1, 0, 0, 1, 0, 0, 0, None)
     scored = frame(spark, [("a", *row) for row in zip(margins, labels, strict=True)], SCORED)
     assert dict(metric_report(scored, "curve").drop("curve").collect()) == pytest.approx(
-        dict(roc_auc=0.8125, pr_auc=0.769345, accuracy=0.7, weighted_precision=0.72, weighted_recall=0.7, weighted_f1=0.70303),
+        dict(
+            roc_auc=0.8125,
+            pr_auc=0.769345,
+            accuracy=0.7,
+            weighted_precision=0.72,
+            weighted_recall=0.7,
+            weighted_f1=0.70303,
+        ),
         abs=1e-6,
     )
 
@@ -52,7 +59,8 @@ def test_one_curve_is_shared_among_tasks(many_tasks, crowded):
 def test_binned_areas_stay_close_to_the_exact_ones(crowded):
     points = binned_curve(crowded, "curve")
     assert points.count() < 1_010
-    assert_same_rows(curve_areas(points, "curve").collect(), curve_areas(exact_curve(crowded, "curve"), "curve").collect(), 2e-3)
+    exact = curve_areas(exact_curve(crowded, "curve"), "curve")
+    assert_same_rows(curve_areas(points, "curve").collect(), exact.collect(), tolerance=2e-3)
 
 
 @pytest.mark.parametrize("curve", [exact_curve, binned_curve])
@@ -70,7 +78,8 @@ def test_degenerate_curves(spark, curve):
 
 
 def test_of_equally_good_thresholds_the_highest_wins(spark):
-    rows = [("tie", 4.0, 1), ("tie", 3.0, 0), ("tie", 2.0, 0), ("tie", 1.0, 1), ("hopeless", 1.0, 0), ("hopeless", 2.0, 0)]
+    rows = [("tie", 4.0, 1), ("tie", 3.0, 0), ("tie", 2.0, 0), ("tie", 1.0, 1)]
+    rows += [("hopeless", 1.0, 0), ("hopeless", 2.0, 0)]
     assert rows_of(best_thresholds(exact_curve(frame(spark, rows, SCORED), "curve"), "curve", betas=[1])) == [
         ("hopeless", 1.0, 2.0, 1, 0, 0.0),
         ("tie", 1.0, 4.0, 1, 1, 2 / 3),

@@ -37,7 +37,8 @@ def test_batch_features_by_hand(history):
 
 
 def test_point_in_time_features_see_neither_the_day_itself_nor_later_ones(history):
-    assert rows_of(point_in_time_features(history).where("customer_id = 1").select("transaction_id", *FEATURES[2:6])) == [
+    first_customer = point_in_time_features(history).where("customer_id = 1")
+    assert rows_of(first_customer.select("transaction_id", *FEATURES[2:6])) == [
         (0, None, None, 0, None),
         (1, None, None, 0, None),
         (4, 20.0, 115.0, 2, 4.0),

@@ -16,17 +16,20 @@ from txrisk.schemas import INCIDENTS, PAYMENT_FEED
 def test_a_calendar_finds_what_comparing_every_pair_finds(spark, days):
     draw = random.Random(days)
     reports = [(on(draw.randint(-40, 40)), draw.randint(1, 6), None) for _ in range(25)]
-    feed = frame(spark, [payment(day, terminal=t) for day in range(-45, 75) for t in (*range(1, 8), None)], PAYMENT_FEED)
+    paid = [payment(day, terminal=terminal) for day in range(-45, 75) for terminal in (*range(1, 8), None)]
+    feed = frame(spark, paid, PAYMENT_FEED)
     calendar = Calendar.of(frame(spark, reports, INCIDENTS), replace(TERMINAL, days=days))
     matched = calendar.match(feed).collect()
     assert len(matched) == 120 * 8
     for row in matched:
-        expected = brute_force.covering_dates((report[:2] for report in reports), row.terminal_id, row.tx_datetime, days)
+        of_terminals = (report[:2] for report in reports)
+        expected = brute_force.covering_dates(of_terminals, row.terminal_id, row.tx_datetime, days)
         assert (row.terminal_incidents, row.terminal_hit) == (expected, bool(expected))
 
 
 def test_scenarios_keep_their_boundaries_and_the_highest_wins(spark):
-    calendars = DEFAULT_RULES.calendars(frame(spark, [(on(1), 20, None), (on(2), None, 7), (on(2), None, 8)], INCIDENTS))
+    reports = [(on(1), 20, None), (on(2), None, 7), (on(2), None, 8)]
+    calendars = DEFAULT_RULES.calendars(frame(spark, reports, INCIDENTS))
     certain = [
         (payment(0, amount=220.0), 0),
         (payment(0, amount=220.01), 1),

@@ -36,7 +36,8 @@ def test_every_vector_is_either_sent_or_reported(spark):
 def test_anything_but_seven_plain_numbers_is_invalid_and_never_run(spark, tmp_path):
     items = ("null", '"1"', "NaN", "Infinity", "3.5e38", "1+1", "01", "1.", "1f", "[1]", "")
     payloads = [f"[{item},0,0,0,0,0,0]" for item in items] + [json.dumps([0] * length) for length in (0, 6, 8, 5_000)]
-    payloads += [None, "", "[0,0,0,0,0,0,0", "[0,0,0,0,0,0,0,]", "[0,0,0,0,0,0,0]]", f"open({str(tmp_path / 'ran')!r}, 'w')"]
+    payloads += [None, "", "[0,0,0,0,0,0,0", "[0,0,0,0,0,0,0,]", "[0,0,0,0,0,0,0]]"]
+    payloads += [f"open({str(tmp_path / 'ran')!r}, 'w')"]
     decoded = decode_vectors(frame(spark, [{"value": text} for text in payloads], MESSAGES))
     assert rows_of(decoded.select("status", VECTOR)) == [("invalid", None)] * len(payloads)
     assert not (tmp_path / "ran").exists()
@@ -45,12 +46,14 @@ def test_anything_but_seven_plain_numbers_is_invalid_and_never_run(spark, tmp_pa
 def test_an_answer_is_the_json_of_mllibs_own_prediction(spark):
     random = np.random.default_rng(6)
     rows = [(number, list(random.integers(-40, 40, size=7) / 8), number % 2) for number in range(40)]
-    vectors = frame(spark, rows, VALIDATION_SET).coalesce(1).withColumn("scaledFeatures", array_to_vector(F.col(VECTOR)))
+    arrays = frame(spark, rows, VALIDATION_SET).coalesce(1)
+    vectors = arrays.withColumn("scaledFeatures", array_to_vector(F.col(VECTOR)))
     fitted = LogisticRegression(featuresCol="scaledFeatures", labelCol="tx_fraud", maxIter=3).fit(vectors)
     as_json = F.to_json(F.struct("scaledFeatures", "rawPrediction", "probability", "prediction"))
     expected = dict(fitted.transform(vectors).select(F.col("sample_id").cast("string"), as_json).collect())
 
-    for key, value, headers in answer_messages(encode_vectors(vectors, ["sample_id"]), model_from_mllib(fitted), 3).collect():
+    answers = answer_messages(encode_vectors(vectors, ["sample_id"]), model_from_mllib(fitted), version=3)
+    for key, value, headers in answers.collect():
         ours, theirs = json.loads(value), json.loads(expected.pop(key))
         assert ours.pop("prediction") == theirs.pop("prediction")
         assert ours == {name: {"type": 1, "values": pytest.approx(vector["values"])} for name, vector in theirs.items()}

@@ -29,6 +29,7 @@ def test_a_large_group_of_copies_is_shared_among_tasks(spark, many_tasks):
 
 
 def test_failed_tasks_leave_no_gap(spark, tmp_path):
-    rows = with_failing_tasks(spark.range(0, 3_000, numPartitions=3).selectExpr("2999 - id AS value"), tmp_path / "failed")
+    backwards = spark.range(0, 3_000, numPartitions=3).selectExpr("2999 - id AS value")
+    rows = with_failing_tasks(backwards, tmp_path / "failed")
     assert rows_of(number_rows(rows, ["value"], "n").frame) == [(n, n) for n in range(3_000)]
     assert (tmp_path / "failed").exists()

@@ -19,7 +19,8 @@ NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 
 
 def body(amount="55", seconds="10", terminal="10", customer="1", before="", after="") -> str:
-    members = (f'"{field}": {value}' for field, value in zip(FIELDS, (amount, seconds, terminal, customer), strict=True))
+    values = (amount, seconds, terminal, customer)
+    members = (f'"{field}": {value}' for field, value in zip(FIELDS, values, strict=True))
     return "{" + before + ", ".join(members) + after + "}"
 
 
@@ -88,7 +89,8 @@ def test_what_is_refused(spark):
 
 def test_randomly_damaged_bodies_are_judged_as_pythons_parser_judges_them(spark):
     draw = random.Random(11)
-    intact = [body(), body('"5.5"', "1E+2", '"12"', "3.75"), body(before='"a": [1, {"b": "c\\"d"}], ', after=', "e": null')]
+    nested = body(before='"a": [1, {"b": "c\\"d"}], ', after=', "e": null')
+    intact = [body(), body('"5.5"', "1E+2", '"12"', "3.75"), nested]
     scraps = [*'{}[]":,\\ \n-+.eE0019', '"TX_AMOUNT":', '"x":1,', ',"CUSTOMER_ID":4', "true", '\\"', "é", "\x00"]
 
     def damaged(text: str) -> str:

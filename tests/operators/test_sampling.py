@@ -28,7 +28,8 @@ def test_picks_depend_on_the_seed_and_not_on_the_layout(spark):
     rows = spark.range(0, 3_000, numPartitions=1).selectExpr("id", "0 AS grp")
 
     def picked(layout, seed: int) -> set[int]:
-        return {row.id for row in sampling.flag_exact_share(layout, "grp", ["id"], Fraction(1, 3), seed).where("picked").collect()}
+        flagged = sampling.flag_exact_share(layout, "grp", ["id"], Fraction(1, 3), seed)
+        return {row.id for row in flagged.where("picked").collect()}
 
     first = picked(rows, 1)
     assert picked(rows.orderBy("id", ascending=False).repartition(5), 1) == first

@@ -5,7 +5,7 @@ from tests.execution import Stopped, stop, stop_after_first_date
 from tests.tables import files_under, on, payment, transaction, write_file
 from txrisk import schemas
 from txrisk.plans import operations
-from txrisk.plans.features import FeatureRun, build_features, feature_table, publish_scaler
+from txrisk.plans.features import FeatureRun, build_features, feature_table, publish_scaler, publish_validation_set
 from txrisk.plans.site import Site
 
 HISTORY = [transaction(n, day, customer=n % 2, amount=10.0 * day + n) for day in (1, 2, 3) for n in range(3)]
@@ -54,6 +54,20 @@ def test_a_saved_scaler_that_saw_no_rows_fails_the_job(spark, folders, tmp_path)
     assert not files_under(folders["features"])
 
 
+def test_the_validation_set_holds_the_last_calendar_days(spark, tmp_path):
+    rows = [dict(tx_date=on(day), transaction_id=0, tx_fraud=1, scaled_features=[day] * 7) for day in (1, 2, 3, 5)]
+    features = write_file(tmp_path / "features.parquet", rows, schemas.FEATURE_TABLE)
+    assert publish_validation_set(spark, features, str(tmp_path / "validation")) == on(2)
+    assert rows_of(spark.read.parquet(str(tmp_path / "validation"))) == [(0, [3.0] * 7, 1), (1, [5.0] * 7, 1)]
+
+
+def test_a_new_site_with_nothing_to_load_stays_empty(spark, tmp_path):
+    feed = write_file(tmp_path / "feed.parquet", [payment(2)], schemas.PAYMENT_FEED)
+    incidents, site = write_file(tmp_path / "incidents.parquet", [], schemas.INCIDENTS), Site(str(tmp_path / "site"))
+    load, run = operations.run_day(spark, feed, incidents, site, on(1))
+    assert (load.rows, run.kept) == (0, 0) and not files_under(site.root)
+
+
 def test_after_a_stop_between_load_and_features_a_rerun_loads_nothing(spark, tmp_path, monkeypatch):
     feed = write_file(tmp_path / "feed.parquet", [payment(1), payment(1, amount=9.0)], schemas.PAYMENT_FEED)
     incidents, site = write_file(tmp_path / "incidents.parquet", [], schemas.INCIDENTS), Site(str(tmp_path / "site"))

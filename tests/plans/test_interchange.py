@@ -34,7 +34,8 @@ def examples(spark):
 def test_an_imported_model_predicts_as_it_did_in_mllib(spark, examples, tmp_path, name):
     classifier = LogisticRegression(labelCol="tx_fraud", maxIter=3)
     assembler = VectorAssembler(inputCols=["f_terminal_amount_ratio", "f_TX_AMOUNT"], outputCol="raw")
-    pipeline = Pipeline(stages=[assembler, StandardScaler(inputCol="raw", outputCol="features", withMean=True), classifier])
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
+    pipeline = Pipeline(stages=[assembler, scaler, classifier])
     fitted = (pipeline if name == "request_model" else classifier.setFeaturesCol("scaledFeatures")).fit(examples)
     fitted.save(str(tmp_path / "model"))
     create_registry(spark, str(tmp_path / "registry"))
@@ -42,8 +43,10 @@ def test_an_imported_model_predicts_as_it_did_in_mllib(spark, examples, tmp_path
     entry = import_model(spark, str(tmp_path / "model"), str(tmp_path / "registry"), run_id="import")
 
     assert (entry.name, entry.version) == (name, 1)
-    for row in score(fitted.transform(examples), entry.model, VECTOR if name == "vector_model" else None, "our_").collect():
-        assert (row.our_probability, row.our_prediction) == pytest.approx((row.probability[1], row.prediction), abs=1e-12)
+    both = score(fitted.transform(examples), entry.model, VECTOR if name == "vector_model" else None, "our_")
+    for row in both.collect():
+        assert row.our_probability == pytest.approx(row.probability[1], abs=1e-12)
+        assert row.our_prediction == row.prediction
 
 
 def test_a_step_that_is_not_linear_is_refused(examples):
@@ -53,7 +56,8 @@ def test_a_step_that_is_not_linear_is_refused(examples):
 
 
 def test_mllib_vectors_become_a_validation_set(spark, examples, tmp_path):
-    gaps = examples.withColumns({name: F.when(F.col("sample_id") > 0, F.col(name)) for name in ("scaledFeatures", VECTOR)})
+    but_the_first = {name: F.when(F.col("sample_id") > 0, F.col(name)) for name in ("scaledFeatures", VECTOR)}
+    gaps = examples.withColumns(but_the_first)
     gaps.selectExpr("scaledFeatures", "bigint(tx_fraud) AS TX_FRAUD").write.parquet(str(tmp_path / "old"))
     imported = import_validation_set(spark, str(tmp_path / "old"), str(tmp_path / "validation"))
     assert imported.schema == schemas.VALIDATION_SET and imported.select("sample_id").distinct().count() == 60

@@ -33,7 +33,8 @@ def test_a_load_accounts_for_every_payment_and_a_second_one_writes_nothing(spark
     history = files_under(f"{folders['store']}/tx_date={on(0)}")
     load = load_payments(spark, **folders, as_of=on(3))
     assert (load.window, load.rows, load.new_mark) == (LoadWindow(on(0), on(3)), 13, on(2))
-    assert rows_of(spark.read.parquet(folders["set_aside"]).select("reason")) == [("future",), ("too_late",), ("undated",)]
+    reasons = spark.read.parquet(folders["set_aside"]).select("reason")
+    assert rows_of(reasons) == [("future",), ("too_late",), ("undated",)]
     assert files_under(f"{folders['store']}/tx_date={on(0)}") == history
 
     everything = files_under(tmp_path)

@@ -1,3 +1,5 @@
+from dataclasses import asdict
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -34,7 +36,8 @@ def f1_of_an_independent_fit(spark, folders: dict[str, str]) -> float:
 
 
 def registry_of(spark, folder, *versions: dict) -> str:
-    create_registry(spark, str(folder / "registry"), write_file(folder / "old.parquet", versions, schemas.MODEL_VERSIONS))
+    source = write_file(folder / "old.parquet", versions, schemas.MODEL_VERSIONS)
+    create_registry(spark, str(folder / "registry"), source)
     return str(folder / "registry")
 
 
@@ -72,6 +75,7 @@ def test_a_retry_after_a_stop_registers_no_second_version_and_still_promotes(spa
     promoted = files_under(folders["registry"])
     assert not training.retrain(spark, **folders, run_id="week-1").promoted
     assert files_under(folders["registry"]) == promoted
+    assert spark.read.parquet(f"{run}/verdict").first().asDict() == asdict(verdict)
 
 
 def test_failed_training_leaves_the_registry_unchanged(spark, folders, tmp_path):

@@ -46,7 +46,8 @@ def running(request, spark) -> Iterator[dict[tuple, Future]]:
         return Result(frame.columns, frame.collect())
 
     tests = (test for test in request.session.items if test.module is request.module and "result" in test.fixturenames)
-    cases = [(test.callspec.params["query"], request.getfixturevalue(test.callspec.params["data_dir"])) for test in tests]
+    parameters = (test.callspec.params for test in tests)
+    cases = [(given["query"], request.getfixturevalue(given["data_dir"])) for given in parameters]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)

@@ -21,7 +21,8 @@ def registry(spark, tmp_path) -> str:
 
 def test_versions_are_found_by_number_stage_or_as_the_latest(spark, registry):
     versions = Registry(spark, registry)
-    assert [versions.get("a", wanted).version for wanted in ("latest", "Production", "staging", 2, "2")] == [10, 9, 10, 2, 2]
+    found = [versions.get("a", wanted).version for wanted in ("latest", "Production", "staging", 2, "2")]
+    assert found == [10, 9, 10, 2, 2]
     for name, wanted in (("c", "latest"), ("a", 3), ("b", "Staging")):
         with pytest.raises(ModelNotFound):
             versions.get(name, wanted)
@@ -60,6 +61,6 @@ def test_a_scaler_is_loaded_only_for_the_order_it_was_saved_in(spark, tmp_path):
 
 
 def test_models_may_name_features_in_any_case_and_without_the_prefix():
-    assert [feature_position(name) for name in ("TX_AMOUNT", "tx_time_seconds", "f_mean_customer_TX_AMOUNT")] == [0, 1, 2]
+    assert list(map(feature_position, ("TX_AMOUNT", "tx_time_seconds", "f_mean_customer_TX_AMOUNT"))) == [0, 1, 2]
     with pytest.raises(ValueError, match="Unknown feature"):
         feature_position("age")

@@ -18,17 +18,18 @@ KAFKA_RECORD = "struct<key:binary,value:binary,headers:array<struct<key:string,v
 
 
 def test_addresses_name_their_transport():
-    assert open_topic("kafka://one.invalid:9092,two.invalid:9092/in") == KafkaTopic("one.invalid:9092,two.invalid:9092", "in")
+    servers = "one.invalid:9092,two.invalid:9092"
+    assert open_topic(f"kafka://{servers}/in") == KafkaTopic(servers, "in")
     assert open_source("hdfs:///topics/in") == FolderTopic("hdfs:///topics/in")
     assert open_source("log:/archive") == MessageLog("/archive")
     with pytest.raises(ValueError, match="kafka://"):
         open_topic("kafka://one.invalid:9092")
 
 
-def test_kafka_is_read_from_the_earliest_offset_and_tolerates_expired_ones():
+def test_kafka_is_read_from_the_earliest_offset_and_tolerates_expired_ones(spark):
     topic = KafkaTopic("one.invalid:9092", "in")
     wanted = {"subscribe": "in", "startingOffsets": "earliest", "failOnDataLoss": "false"}
-    assert wanted.items() <= topic.source_options().items()
+    assert wanted.items() <= topic.source_options(spark).items()
     assert topic.sink_options() == {"kafka.bootstrap.servers": "one.invalid:9092", "topic": "in"}
 
 

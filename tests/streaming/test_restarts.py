@@ -38,7 +38,8 @@ def forget_last_commit(checkpoint: Path) -> None:
 @pytest.fixture
 def service(spark, awkward_dir, tmp_path) -> list[str]:
     """A request folder, then the lookups and the registry."""
-    return [str(tmp_path / "log"), *DataFolder(spark, awkward_dir).paths("customer_lookup", "terminal_lookup", "model_versions")]
+    tables = DataFolder(spark, awkward_dir).paths("customer_lookup", "terminal_lookup", "model_versions")
+    return [str(tmp_path / "log"), *tables]
 
 
 def test_the_scorer_resumes_with_a_new_model_and_answers_each_message_once(spark, awkward_dir, tmp_path):
@@ -88,7 +89,12 @@ def test_counters_count_a_repeated_batch_once(spark, service, tmp_path):
         await_all(count_request_stream(spark, *service, f"{tmp_path}/counters", f"{tmp_path}/checkpoint", drain=True))
         forget_last_commit(tmp_path / "checkpoint")
         totals.append(rows_of(counter_table(spark, f"{tmp_path}/counters").read()))
-    assert totals[0] == [("attempt_count", "all", 1), ("customer_count", "1", 1), ("fraud_count", "all", 1), ("terminal_count", "10", 1)]
+    assert totals[0] == [
+        ("attempt_count", "all", 1),
+        ("customer_count", "1", 1),
+        ("fraud_count", "all", 1),
+        ("terminal_count", "10", 1),
+    ]
     assert totals[1] == [
         ("attempt_count", "all", 3),
         ("customer_count", "1", 2),
@@ -106,7 +112,8 @@ def test_a_terminal_seen_in_two_batches_counts_once_and_only_changes_are_written
     )
     for number, wave in enumerate(waves):
         write_file(tmp_path / "feed" / f"{number}.parquet", wave, schemas.PAYMENT_FEED)
-        await_all(track_customer_features(spark, f"{tmp_path}/feed", f"{tmp_path}/lookup", f"{tmp_path}/checkpoint", drain=True))
+        folders = (str(tmp_path / name) for name in ("feed", "lookup", "checkpoint"))
+        await_all(track_customer_features(spark, *folders, drain=True))
         forget_last_commit(tmp_path / "checkpoint")
     assert rows_of(CUSTOMERS.read(spark, f"{tmp_path}/lookup")) == [(1, 30.0, 2), (2, 50.0, 1), (3, None, 0)]
     assert rows_of(spark.read.parquet(str(max((tmp_path / "lookup").glob("version-*"))))) == [(1, 30.0, 2)]

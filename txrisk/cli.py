@@ -33,6 +33,7 @@ JOBS = (
     loading.land_batch,
     features.build_features,
     features.publish_scaler,
+    features.publish_validation_set,
     features.quarantine_transactions,
     lookups.rebuild_lookups,
     lookups.merge_lookups,

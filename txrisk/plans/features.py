@@ -2,13 +2,14 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk import schemas
 from txrisk.operators.features import TerminalCount, batch_features, fit_scaler, rejected_rows, standardize, usable_rows
+from txrisk.operators.sampling import HOLDOUT_DAYS
 from txrisk.plans.loading import transaction_store
 from txrisk.session import concurrently
 from txrisk.sources.dated import DatedTable, mark_label
@@ -49,6 +50,7 @@ def build_features(
     ``until`` ends the batch early. Transactions that can't become a vector go to a folder of ``rejects``
     named after the mark. Without new dates nothing is written.
     """
+    saved = load_scaler(spark, scaler) if scaler else None
     target = feature_table(spark, features)
     mark = after or target.mark()
     batch = transaction_store(spark, store).read(mark, until)
@@ -64,7 +66,7 @@ def build_features(
         lambda: replace_table(rejected_rows(featured), f"{rejects}/after={mark_label(mark)}").count(),
     )
     if fitted.n_rows:
-        vectors = standardize(usable, load_scaler(spark, scaler) if scaler else fitted)
+        vectors = standardize(usable, saved or fitted)
         target.append(vectors.withColumn("batch_mark", F.lit(mark).cast("date")), mark, until)
     log.info("Stored features of %d transactions after %s and set %d aside.", fitted.n_rows, mark, rejected)
     return FeatureRun(mark, fitted.n_rows, rejected)
@@ -76,6 +78,21 @@ def publish_scaler(spark: SparkSession, store: str, scaler: str, until: date | N
     return save_scaler(spark, fit_scaler(usable_rows(batch_features(history))), scaler)
 
 
+def publish_validation_set(spark: SparkSession, features: str, validation: str, days: int = HOLDOUT_DAYS) -> date:
+    """Replace the validation set with the vectors of the feature table's last calendar days.
+
+    Returns the last date that training may use without seeing them.
+    """
+    table = feature_table(spark, features)
+    latest = table.mark()
+    if latest is None:
+        raise ValueError(f"{features} has no features to hold out.")
+    last_training_date = latest - timedelta(days)
+    held_out = table.read(after=last_training_date).withColumn("sample_id", F.monotonically_increasing_id())
+    replace_table(held_out.select(*schemas.VALIDATION_SET.names), validation)
+    return last_training_date
+
+
 def quarantine_transactions(spark: SparkSession, store: str, quarantine: str) -> DataFrame:
     """Write the stored transactions that can't become a feature vector, each with the reason."""
     return replace_table(rejected_rows(batch_features(transaction_store(spark, store).read())), quarantine)

@@ -43,9 +43,7 @@ def import_validation_set(spark: SparkSession, source: str, validation: str, col
     return replace_table(examples, validation)
 
 
-def import_model(
-    spark: SparkSession, source: str, registry: str, run_id: str, name: str | None = None
-) -> ModelVersion:
+def import_model(spark: SparkSession, source: str, registry: str, run_id: str, name: str | None = None) -> ModelVersion:
     """Register a saved MLlib logistic regression, or a pipeline that ends in one, as a new version.
 
     By default a pipeline that assembles feature columns becomes a request model, and anything else a
@@ -59,5 +57,6 @@ def import_model(
 def export_features(spark: SparkSession, features: str, output: str) -> DataFrame:
     """Copy the feature table, by date, with its vectors in the type that every MLlib estimator takes."""
     exported = DatedTable(spark, output, MLLIB_FEATURES)
-    exported.land(feature_table(spark, features).read().withColumn(MLLIB_VECTOR, array_to_vector(F.col(VECTOR))))
+    stored = feature_table(spark, features).read(missing_ok=True)
+    exported.land(stored.withColumn(MLLIB_VECTOR, array_to_vector(F.col(VECTOR))))
     return exported.read()

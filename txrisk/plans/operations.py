@@ -13,7 +13,7 @@ from txrisk.functions.draws import DEFAULT_SEED
 from txrisk.operators.arrivals import DAY
 from txrisk.operators.messages import decode_answers, encode_vectors
 from txrisk.plans.features import FeatureRun, build_features, feature_table
-from txrisk.plans.loading import Load, land_batch, load_payments, replay_loads
+from txrisk.plans.loading import Load, land_batch, load_payments, replay_loads, transaction_store
 from txrisk.plans.site import Site
 from txrisk.plans.training import Verdict, retrain
 from txrisk.session import concurrently
@@ -59,7 +59,13 @@ def run_day(
     nothing and builds the missing features.
     """
     load = load_payments(spark, feed, incidents, site.store, site.set_aside, as_of, seed, reported_until=reported_until)
-    return load, build_features(spark, site.store, site.features, site.rejects)
+    return load, _features_after(spark, load, site)
+
+
+def _features_after(spark: SparkSession, load: Load, site: Site) -> FeatureRun:
+    if not transaction_store(spark, site.store).exists():
+        return FeatureRun(mark=None, kept=0, rejected=0)
+    return build_features(spark, site.store, site.features, site.rejects, until=load.new_mark)
 
 
 def run_week(spark: SparkSession, validation: str, site: Site, week_end: date, seed: int = DEFAULT_SEED) -> Verdict:
@@ -96,7 +102,7 @@ def replay_weeks(
     summaries = []
 
     def finish_day(load: Load) -> None:
-        finished.append((load, build_features(spark, site.store, site.features, site.rejects, until=load.new_mark)))
+        finished.append((load, _features_after(spark, load, site)))
         if len(finished) % WEEK.days == 0:
             week = finished[-WEEK.days :]
             summary = asdict(run_week(spark, validation, site, load.window.as_of, seed))

@@ -1,7 +1,8 @@
 """Training models, testing them against production and promoting them."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from txrisk.plans.loading import transaction_store
 from txrisk.schemas import VECTOR
 from txrisk.sources.registry import PRODUCTION, REQUEST_MODEL, VECTOR_MODEL, Registry
 from txrisk.sources.saved_models import load_model, save_model
-from txrisk.sources.tables import read_table, replace_table
+from txrisk.sources.tables import read_table, replace_table, small_table
 
 log = logging.getLogger(__name__)
 
@@ -39,13 +40,15 @@ class Verdict:
     promoted: bool
 
 
-def train_model(spark: SparkSession, features: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_model(
+    spark: SparkSession, features: str, output: str, seed: int = DEFAULT_SEED, until: date | None = None
+) -> DataFrame:
     """Split the feature table 70/30 by class, fit a logistic regression and evaluate it on both splits.
 
-    Replaces ``model`` and ``metrics`` in the output folder. Returns the labelled rows with their
-    ``split`` and the scores of the reloaded model.
+    ``until`` leaves out later dates, such as those of the validation set. Replaces ``model`` and ``metrics``
+    in the output folder. Returns the labelled rows with their ``split`` and the scores of the reloaded model.
     """
-    examples = split_stratified(feature_table(spark, features).read(), schemas.TRANSACTION_KEY, seed)
+    examples = split_stratified(feature_table(spark, features).read(until=until), schemas.TRANSACTION_KEY, seed)
     model = save_model(spark, fit_logistic(examples.where("split = 'train'")), f"{output}/model")
     scored = score(examples, model, VECTOR)
     replace_table(metric_report(scored, "split"), f"{output}/metrics")
@@ -53,12 +56,18 @@ def train_model(spark: SparkSession, features: str, output: str, seed: int = DEF
 
 
 def promote_model(
-    spark: SparkSession, validation: str, registry: str, name: str = VECTOR_MODEL, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    validation: str,
+    registry: str,
+    name: str = VECTOR_MODEL,
+    seed: int = DEFAULT_SEED,
+    report: str | None = None,
 ) -> Verdict:
     """Compare a model's latest version with production by bootstrapped F1, and promote it if it is better.
 
     Fails if no version is in production. The registry is written only on a promotion; after one, the
-    two versions are the same and a rerun changes nothing.
+    two versions are the same and a rerun changes nothing. The verdict on a challenger is also written
+    to the table ``report``, if one is named.
     """
     versions = Registry(spark, registry)
     production, latest = versions.get(name, PRODUCTION), versions.get(name)
@@ -67,8 +76,6 @@ def promote_model(
     comparison = compare_by_bootstrap(examples, rivals, production.version, seed=seed)
     results = {row.model_version: row for row in comparison.collect()}
     test = results[latest.version]
-    if test.promote:
-        versions.promote(name, latest.version)
     verdict = Verdict(
         production_version=production.version,
         latest_version=latest.version,
@@ -79,6 +86,10 @@ def promote_model(
         promoted=test.promote,
     )
     log.info("%s", verdict)
+    if report and latest != production:
+        replace_table(small_table(spark, [asdict(verdict)], schemas.VERDICT), report)
+    if verdict.promoted:
+        versions.promote(name, latest.version)
     return verdict
 
 
@@ -91,18 +102,20 @@ def retrain(
     run_id: str,
     name: str = VECTOR_MODEL,
     seed: int = DEFAULT_SEED,
+    until: date | None = None,
 ) -> Verdict:
     """Train a new model, register it, test it against production and promote it if it is better.
 
-    ``run_id``, such as the week's date, names the run's folder under ``models`` and its registry entry.
-    A retry with the same id resumes at the test if the model was already registered.
+    ``run_id``, such as the week's date, names the registry entry and the run's folder under ``models``,
+    which gets the ``model``, its ``metrics`` and the ``verdict``. A retry with the same id resumes at the
+    test if the model was already registered.
     """
+    folder = f"{models}/{name}/{run_id}"
     if not Registry(spark, registry).registered_by(name, run_id):
-        folder = f"{models}/{name}/{run_id}"
-        train_model(spark, features, folder, seed)
+        train_model(spark, features, folder, seed, until)
         # Opened anew, because training takes long enough for someone to have changed a stage meanwhile.
         Registry(spark, registry).register(name, load_model(spark, f"{folder}/model"), run_id)
-    return promote_model(spark, validation, registry, name, seed)
+    return promote_model(spark, validation, registry, name, seed, f"{folder}/verdict")
 
 
 def train_request_model(

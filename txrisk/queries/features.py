@@ -148,5 +148,5 @@ class _FeatureJob:
         """The table with its vectors unpacked, and the ``run_no`` that wrote each row."""
         numbered = reversed(list(enumerate(self._runs, start=1)))
         run_no = F.coalesce(*(F.when(F.col("batch_mark").eqNullSafe(run.mark), number) for number, run in numbered))
-        stored = feature_table(self._spark, self.site.features).read()
+        stored = feature_table(self._spark, self.site.features).read(missing_ok=True)
         return stored.select(*TRANSACTION_KEY, run_no.alias("run_no"), "tx_fraud", *unpack(VECTOR))

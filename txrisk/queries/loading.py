@@ -112,7 +112,7 @@ def daily_load_with_features(spark: SparkSession, data_dir: str, as_of: date = A
     data, site = DataFolder(spark, data_dir), Site(new_folder(spark, "daily-chain"))
     import_history(spark, data.path("card_transactions"), site)
     load, _ = run_day(spark, *data.paths("payment_feed", "incidents"), site, as_of)
-    vectors = feature_table(spark, site.features).read(after=load.window.mark).select(*schemas.TRANSACTION_KEY, VECTOR)
+    vectors = feature_table(spark, site.features).read(after=load.window.mark, missing_ok=True).drop("tx_fraud")
     return (
         _loaded_rows(spark, site, load)
         .join(vectors, list(schemas.TRANSACTION_KEY), "left")

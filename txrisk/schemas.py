@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -137,6 +138,16 @@ MODEL_VERSIONS = schema_of(MODEL, model_name=StringType(), model_version=LongTyp
 # ``run_id`` names the training run that registered a version. Imported versions have none.
 REGISTRY = schema_of(MODEL_VERSIONS, run_id=StringType())
 
+VERDICT = schema_of(
+    production_version=LongType(),
+    latest_version=LongType(),
+    production_mean_f1=DoubleType(),
+    latest_mean_f1=DoubleType(),
+    t_value=DoubleType(),
+    p_value=DoubleType(),
+    promoted=BooleanType(),
+)
+
 SCALER = schema_of(
     feature_no=IntegerType(),
     feature_name=StringType(),

@@ -33,14 +33,19 @@ class DatedTable:
     path: str
     schema: StructType
 
-    def read(self, after: date | None = None, until: date | None = None) -> DataFrame:
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return bool(files.list_names(self.spark, self.path))
+
+    def read(self, after: date | None = None, until: date | None = None, missing_ok: bool = False) -> DataFrame:
         """The rows dated strictly after ``after`` and up to ``until``. Other dates' files aren't even listed.
 
-        A batch that has only partly landed is left out.
+        A batch that has only partly landed is left out. A missing table is an error unless ``missing_ok``.
         """
         if self._stopped_batch():
             until = min(until or date.max, self.mark() or date.min)
-        if dates := self._dates():
+        dates = self._dates()
+        if dates or (missing_ok and not self.exists()):
             return self._read_dates([day for day in dates if (after or date.min) < day <= (until or date.max)])
         rows = read_table(self.spark, self.path, self.schema)
         if after:

@@ -43,8 +43,10 @@ def save_scaler(spark: SparkSession, scaler: Scaler, path: str) -> DataFrame:
 
 
 def load_scaler(spark: SparkSession, path: str) -> Scaler:
-    """The scaler saved at ``path``. One that was saved for other features, or another order, is refused."""
+    """The scaler saved at ``path``. One for other features or another order, or one of no rows, is refused."""
     rows = read_table(spark, path, schemas.SCALER).orderBy("feature_no").take(len(FEATURES) + 1)
     if tuple(row.feature_name for row in rows) != FEATURES:
         raise ValueError(f"{path} does not hold a scaler for {', '.join(FEATURES)}.")
+    if not rows[0].n_rows:
+        raise ValueError(f"The scaler at {path} was fitted to no rows.")
     return Scaler(rows[0].n_rows, tuple(row.feature_mean for row in rows), tuple(row.feature_stddev for row in rows))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from txrisk import schemas
+from txrisk.session import shuffle_partitions
 from txrisk.sources.tables import read_table, stream_table
 
 NO_HEADERS = "CAST(map() AS map<string, string>) AS headers"
@@ -59,7 +60,7 @@ class KafkaTopic:
     name: str
     max_messages_per_batch: int = 100_000_000
 
-    def source_options(self) -> dict[str, str]:
+    def source_options(self, spark: SparkSession) -> dict[str, str]:
         """The connector's options for reading from the earliest offset that has not expired."""
         return {
             "kafka.bootstrap.servers": self.servers,
@@ -67,6 +68,8 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "includeHeaders": "true",
+            # Lets Spark split a busy Kafka partition among tasks.
+            "minPartitions": str(shuffle_partitions(spark)),
         }
 
     def sink_options(self) -> dict[str, str]:
@@ -75,10 +78,10 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", self.max_messages_per_batch)
-        return from_kafka_records(reader.options(**self.source_options()).load())
+        return from_kafka_records(reader.options(**self.source_options(spark)).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.source_options()).load())
+        return from_kafka_records(spark.read.format("kafka").options(**self.source_options(spark)).load())
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.sink_options()).save()

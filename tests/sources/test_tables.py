@@ -1,9 +1,10 @@
+import pytest
 from pyspark.sql.types import LongType
 
 from tests.compare import rows_of
-from tests.tables import write_file
+from tests.tables import files_under, write_file
 from txrisk.schemas import schema_of
-from txrisk.sources.tables import read_some_files
+from txrisk.sources.tables import read_some_files, replace_table
 
 SCHEMA = schema_of(id=LongType())
 
@@ -13,3 +14,16 @@ def test_some_files_are_spread_over_the_table(spark, tmp_path):
         write_file(tmp_path / "a log" / f"part-{number}.parquet", [(number,)], SCHEMA)
     assert rows_of(read_some_files(spark, str(tmp_path / "a log"), SCHEMA, count=3)) == [(0,), (2,), (4,)]
     assert read_some_files(spark, str(tmp_path / "a log"), SCHEMA).count() == 6
+
+
+def test_only_a_plain_table_that_is_no_input_is_replaced(spark, tmp_path):
+    replace_table(spark.range(5), str(tmp_path / "table"))
+    table = replace_table(spark.range(2), str(tmp_path / "table"))
+    assert rows_of(table) == [(0,), (1,)]
+
+    before = files_under(tmp_path)
+    with pytest.raises(ValueError, match="something other than"):
+        replace_table(spark.range(2), str(tmp_path))
+    with pytest.raises(ValueError, match="read from it"):
+        replace_table(table.where("id > 0"), str(tmp_path / "table"))
+    assert files_under(tmp_path) == before

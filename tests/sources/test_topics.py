@@ -1,8 +1,10 @@
-"""No broker runs here, so of Kafka only the options and the record layout are tested. The hosts are made up."""
+"""The tests run no broker, so Kafka is covered up to the connector: its options and records. The hosts are made up."""
 
 import pytest
 
+from tests.compare import rows_of
 from tests.tables import frame
+from txrisk.operators.messages import decode_answers
 from txrisk.schemas import MESSAGES
 from txrisk.sources.topics import (
     FolderTopic,
@@ -13,10 +15,23 @@ from txrisk.sources.topics import (
     open_topic,
     to_kafka_records,
 )
+from txrisk.streaming.vectors import score_vector_stream
 
 KAFKA_RECORD = "struct<key:binary,value:binary,headers:array<struct<key:string,value:binary>>>"
 
 
+class RecordsInFolders(KafkaTopic):
+    """Kafka's records in Parquet files, under the folder that ``servers`` names."""
+
+    connector = "parquet"
+
+    def source_options(self, spark):
+        return super().source_options(spark) | {"path": f"{self.servers}/{self.name}"}
+
+    def sink_options(self):
+        return super().sink_options() | {"path": f"{self.servers}/{self.name}"}
+
+
 def test_addresses_name_their_transport():
     servers = "one.invalid:9092,two.invalid:9092"
     assert open_topic(f"kafka://{servers}/in") == KafkaTopic(servers, "in")
@@ -44,3 +59,15 @@ def test_records_of_other_producers_may_lack_or_repeat_headers(spark):
     repeated = [{"key": "a", "value": b"1"}, {"key": "a", "value": b"2"}]
     records = frame(spark, [(None, b"[]", None), (None, b"[]", repeated)], KAFKA_RECORD)
     assert [row.headers for row in from_kafka_records(records).collect()] == [{}, {"a": "2"}]
+
+
+def test_the_scorer_runs_between_topics_of_kafka_records(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.schemaInference", "true")
+    questions, answers = RecordsInFolders(str(tmp_path), "in"), RecordsInFolders(str(tmp_path), "out")
+    for key, payload in (("a", "[0,0,0,0,0,0,0]"), ("b", None)):
+        questions.publish(frame(session, [(key, payload, {})], MESSAGES))
+    registry = f"{awkward_dir}/model_versions.parquet"
+    score_vector_stream(session, questions, answers, registry, f"{tmp_path}/checkpoint", drain=True).awaitTermination()
+    replies = decode_answers(answers.read(session)).select("key", "status", "margin")
+    assert rows_of(replies) == [("a", "ok", -1.5), ("b", "invalid", None)]

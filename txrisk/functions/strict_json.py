@@ -2,11 +2,12 @@
 
 ``from_json`` alone is too forgiving for a request schema: it ignores text after the value, takes
 ``"NaN"`` for a number and passes long decimals through a double. These expressions close those gaps.
-Each takes a column name or SQL expression and gives null for input that it refuses.
+Each gives null for input that it refuses.
 """
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +21,12 @@ _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # matching linear and still leaves the enclosing object unclosed.
 _SCALAR = rf'(?s)"({_STRING_CONTENT})"?|(?<![\w.+-])({_NUMBER})(?={_SPACE}[,}}\]])'
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+_LONG_DIGITS = 19
 
-def number_fields(text: str, fields: Sequence[str]) -> Column:
+
+def number_fields(text: Column, fields: Sequence[str]) -> Column:
     """The numbers, quoted or not, that a JSON object gives these fields, as an array of their written forms.
 
     The array is null unless the text is exactly one strict JSON object. A field that is missing or holds
@@ -32,75 +35,83 @@ def number_fields(text: str, fields: Sequence[str]) -> Column:
     return F.coalesce(_by_pattern(text, fields), _by_parser(text, fields))
 
 
-def _by_pattern(text: str, fields: Sequence[str]) -> Column:
+def _by_pattern(text: Column, fields: Sequence[str]) -> Column:
     """Nearly every object holds nothing but these numbers. One pattern checks and reads it faster than the parser."""
+    # Each field has two groups: its opening quote, if any, which must also close it, and its number.
     members = "|".join(
         rf'"{re.escape(field)}"{_SPACE}:{_SPACE}("?+)({_NUMBER})\{2 * position + 1}'
         for position, field in enumerate(fields)
     )
-    pattern = rf'\A{_SPACE}\{{{_SPACE}(?:(?:{members}){_SPACE}(?:,{_SPACE}(?=")|(?=\}})))++\}}{_SPACE}\z'
+    comma_or_end = rf'{_SPACE}(?:,{_SPACE}(?=")|(?=\}}))'
+    whole_object = rf"\A{_SPACE}\{{{_SPACE}(?:(?:{members}){comma_or_end})++\}}{_SPACE}\z"
     numbers = ",".join(f"${2 * position + 2}" for position in range(len(fields)))
-    return F.split(F.nullif(F.regexp_replace(text, pattern, numbers), text), ",")
+    return F.split(F.nullif(F.regexp_replace(text, whole_object, numbers), text), ",")
 
 
-def _by_parser(text: str, fields: Sequence[str]) -> Column:
+def _by_parser(text: Column, fields: Sequence[str]) -> Column:
     """Any other text goes to the parser, with its numbers quoted so that they arrive digit for digit.
 
     It is parsed as the first item of a list whose second item is the text's own hash: the parser only
     gets to that seal if the text is one whole value with nothing after it.
     """
-    seal = f"string(xxhash64({text}))"
-    quoted = f"""regexp_replace({text}, r'{_SCALAR}', '"$1$2"')"""
-    enclosed = f"""concat('{{"items":[', {quoted}, ',{{"_seal":"', {seal}, '"}}]}}')"""
+    seal = F.xxhash64(text).cast("string")
+    quoted = F.regexp_replace(text, _SCALAR, '"$1$2"')
+    enclosed = F.format_string('{"items":[%s,{"_seal":"%s"}]}', quoted, seal)
     item = ", ".join(f"`{name}`: string" for name in (*fields, "_seal"))
-    parsed = f"from_json({enclosed}, 'items array<struct<{item}>>, broken string', {_STRICT})"
-    values = (f"json.items[0].`{field}`" for field in fields)
-    numbers = ", ".join(rf"if({value} RLIKE r'\A{_NUMBER}\z', {value}, '')" for value in values)
-    return F.expr(f"""transform(array({parsed}), json ->
-        CASE WHEN json.broken IS NULL AND size(json.items) = 2
-                  AND get(json.items, 0) IS NOT NULL AND get(json.items, 1)._seal = {seal}
-             THEN array({numbers}) END)[0]""")
 
+    def numbers_of(parsed: Column) -> Column:
+        value, last = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        sealed = parsed["broken"].isNull() & (F.size(parsed["items"]) == 2) & (last["_seal"] == seal)
+        numbers = (F.when(value[field].rlike(rf"\A{_NUMBER}\z"), value[field]).otherwise("") for field in fields)
+        return F.when(sealed & value.isNotNull(), F.array(*numbers))
+
+    return _apply(numbers_of, F.from_json(enclosed, f"items array<struct<{item}>>, broken string", _STRICT))
+
+
+def _apply(function: Callable[[Column], Column], value: Column) -> Column:
+    """``function(value)`` for a rare case: the value is computed once, and no code is generated for the function."""
+    return F.transform(F.array(value), function)[0]
 
-def finite_double(number: str) -> Column:
+
+def finite_double(number: Column) -> Column:
     """One of the :func:`number_fields`, if it is within the range of a double."""
-    value = f"try_cast({number} AS double)"
-    return F.expr(f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END")
+    value = number.try_cast("double")
+    return F.when(F.abs(value) < math.inf, value)
 
 
-def truncated_long(number: str) -> Column:
+def truncated_long(number: Column) -> Column:
     """One of the :func:`number_fields` cut toward zero, if that fits 64 bits.
 
     The cut is made on the digits, so ids beyond the 53 bits of a double stay exact in any notation.
     """
-    sign = f"if(startswith({number}, '-'), '-0', '0')"
-    whole = f"concat({sign}, rpad({_digits(number)}, {_whole_digits(number)}, '0'))"
-    return F.expr(
-        f"CASE WHEN {number} != '' THEN coalesce(try_cast({number} AS bigint), try_cast({whole} AS bigint)) END"
-    )
+
+    def cut(written: Column) -> Column:
+        sign = F.when(written.startswith("-"), "-0").otherwise("0")
+        return F.when(written != "", F.concat(sign, F.rpad(_digits(written), _whole_digits(written), "0")))
+
+    return F.coalesce(number.try_cast("long"), _apply(cut, number).try_cast("long"))
 
 
-def whole_long(number: str) -> Column:
+def whole_long(number: Column) -> Column:
     """Like :func:`truncated_long`, but refusing a number that has a fractional part."""
-    fraction = f"substr({_digits(number)}, {_whole_digits(number)} + 1)"
-    return F.when(F.expr(f"{fraction} NOT RLIKE '[1-9]'"), truncated_long(number))
+    fraction = F.substr(_digits(number), _whole_digits(number) + 1)
+    return F.when(~fraction.rlike("[1-9]"), truncated_long(number))
 
 
-def _digits(number: str) -> str:
-    """SQL for a number's digits, without its sign, point and exponent."""
-    return rf"regexp_replace({number}, r'[eE].*|[-.]', '')"
+def _digits(number: Column) -> Column:
+    """A number's digits, without its sign, point and exponent."""
+    return F.regexp_replace(number, r"[eE].*|[-.]", "")
 
 
-def _whole_digits(number: str) -> str:
-    """SQL for how many of those digits stand before the point once the exponent is applied."""
-    exponent = rf"coalesce(try_cast(regexp_extract({number}, r'[eE](.+)') AS double), 0)"
-    written = rf"length(regexp_extract({number}, r'(\d+)'))"
-    return f"int(greatest(0, least({written} + {exponent}, length({number}) + 20)))"
+def _whole_digits(number: Column) -> Column:
+    """How many of those digits stand before the point once the exponent is applied, up to what surely overflows."""
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE](.+)", 1).try_cast("double"), F.lit(0))
+    written = F.length(F.regexp_extract(number, r"\d+", 0))
+    return F.greatest(F.lit(0), F.least(written + exponent, F.length(number) + _LONG_DIGITS)).cast("int")
 
 
-def float_array(text: str, length: int) -> Column:
+def float_array(text: Column, length: int) -> Column:
     """A JSON array of exactly ``length`` unquoted numbers, each as the nearest 32-bit float."""
     item = f"{_SPACE}{_NUMBER}{_SPACE}"
     shape = rf"\A{_SPACE}\[{item}(?:,{item}){{{length - 1}}}\]{_SPACE}\z"
-    values = F.expr(rf"try_cast(split(btrim({text}, '[] \t\r\n'), ',') AS array<float>)")
-    return F.when(F.col(text).rlike(shape), values)
+    return F.when(text.rlike(shape), F.split(F.btrim(text, F.lit("[] \t\r\n")), ",").try_cast("array<float>"))

@@ -47,7 +47,8 @@ def exact_curve(scored: DataFrame, by: str) -> DataFrame:
     in_bin = Window.partitionBy("bin", by).orderBy(F.desc("margin")).rowsBetween(Window.unboundedPreceding, 0)
     refined = (
         attach(binned, bins)
-        .where("lowest < highest")
+        # Every bin is found, but a condition that refused nulls would make Spark compute each row's bin twice.
+        .where("coalesce(lowest < highest, true)")
         .select(binned.columns)
         .repartition(shuffle_partitions(scored.sparkSession), "bin", by)
         .groupBy("bin", by, "margin")

@@ -20,8 +20,8 @@ def feature_drift(history: DataFrame, recent: DataFrame) -> DataFrame:
     """
     sides = history.selectExpr(*FEATURES, "false AS is_recent").unionAll(recent.selectExpr(*FEATURES, "true"))
     bins = (
-        sides.unpivot("is_recent", list(FEATURES), "feature", "value")
-        .groupBy("feature", F.floor(F.signum("value") * F.log1p(F.abs("value")) * BINS_PER_UNIT))
+        sides.select("is_recent", F.posexplode(F.array(*FEATURES)).alias("position", "value"))
+        .groupBy("position", F.floor(F.signum("value") * F.log1p(F.abs("value")) * BINS_PER_UNIT))
         .agg(
             F.expr("count(value) FILTER (WHERE NOT is_recent) AS n_history"),
             F.expr("count(value) FILTER (WHERE is_recent) AS n_recent"),
@@ -31,13 +31,13 @@ def feature_drift(history: DataFrame, recent: DataFrame) -> DataFrame:
     )
 
     def share(count: str) -> Column:
-        total = F.sum(count).over(Window.partitionBy("feature"))
+        total = F.sum(count).over(Window.partitionBy("position"))
         return F.when(total > 0, F.greatest(F.col(count) / total, F.lit(SMALLEST_SHARE)))
 
     before, now = share("n_history"), share("n_recent")
     return (
         bins.withColumn("shift", (now - before) * F.log(now / before))
-        .groupBy("feature")
+        .groupBy(F.lit(list(FEATURES))[F.col("position")].alias("feature"))
         .agg(
             F.expr("sum(n_history) AS n_history"),
             F.expr("sum(n_recent) AS n_recent"),

@@ -44,7 +44,7 @@ def unsendable_vectors(vectors: DataFrame) -> DataFrame:
 def decode_vectors(messages: DataFrame, text: str = "value") -> DataFrame:
     """Add ``scaled_features`` and ``status``: 'ok', or 'invalid' with a null vector. The text is only ever parsed."""
     # The generator keeps later conditions from each parsing the text anew.
-    parsed = messages.withColumn(VECTOR, F.explode(F.array(float_array(text, len(FEATURES)))))
+    parsed = messages.withColumn(VECTOR, F.explode(F.array(float_array(F.col(text), len(FEATURES)))))
     checked = parsed.withColumn(VECTOR, F.when(is_complete(VECTOR), F.col(VECTOR)))
     return checked.withColumn("status", F.expr(f"if({VECTOR} IS NULL, 'invalid', 'ok')"))
 

@@ -21,25 +21,27 @@ def validate_requests(requests: DataFrame, strict_ids: bool = False) -> DataFram
     are finite numbers, quoted or not. Fractional ids are cut toward zero, or refused with ``strict_ids``.
     The typed columns of an invalid request are all null.
     """
-    fields = (*NUMBER_FIELDS, *ID_FIELDS)
     read_id = strict_json.whole_long if strict_ids else strict_json.truncated_long
     readers = dict.fromkeys(NUMBER_FIELDS, strict_json.finite_double) | dict.fromkeys(ID_FIELDS, read_id)
-    typed = F.struct(
-        F.expr("_numbers IS NOT NULL AS is_object"),
-        *(readers[field](f"_numbers[{position}]").alias(field) for position, field in enumerate(fields)),
-    )
-    unusable = " ".join(f"WHEN _typed.{field} IS NULL THEN '{field} is missing or unusable'" for field in fields)
-    reason = f"""CASE WHEN transaction_id IS NULL THEN 'transaction_id is missing'
-                      WHEN NOT _typed.is_object THEN 'body is not a JSON object' {unusable} END"""
+    numbers = F.col("_numbers")
+    values = F.struct(*(read(numbers[position]).alias(field) for position, (field, read) in enumerate(readers.items())))
+
+    parsed = F.col("_parsed")
+    reason = F.when(F.isnull("transaction_id"), "transaction_id is missing")
+    reason = reason.when(parsed.isNull(), "body is not a JSON object")
+    for field in readers:
+        reason = reason.when(parsed[field].isNull(), f"{field} is missing or unusable")
+
     return (
-        requests.withColumn("_numbers", strict_json.number_fields("body", fields))
-        # Filters can't be pushed through a generator, where each condition would parse the body anew.
-        .withColumn("_typed", F.explode(F.array(typed)))
-        .withColumn("reason", F.expr(reason))
+        requests.withColumn("_numbers", strict_json.number_fields(F.col("body"), list(readers)))
+        .withColumn("_values", F.when(numbers.isNotNull(), values))
+        # Filters can't be pushed through a generator, below which each condition would parse the body anew.
+        .withColumn("_parsed", F.explode(F.array("_values")))
+        .withColumn("reason", reason)
         .selectExpr(
             *requests.columns,
             "if(reason IS NULL, 'ok', 'invalid') AS status",
-            *(f"CASE WHEN reason IS NULL THEN _typed.{field} END AS {field.lower()}" for field in fields),
+            *(f"CASE WHEN reason IS NULL THEN _parsed.{field} END AS {field.lower()}" for field in readers),
             "reason",
         )
     )

@@ -40,7 +40,15 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, **options:
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a table that can be rebuilt from its inputs, and return it as read back."""
+    """Replace a table that can be rebuilt from its inputs, and return it as read back.
+
+    A mistaken path costs no data: a folder that holds anything but one plain table is refused, and so is an input.
+    """
+    existing = files.list_names(rows.sparkSession, path)
+    if not all(name.startswith("part-") for name in existing):
+        raise ValueError(f"{path} holds something other than a plain table, so it is not replaced.")
+    if existing and any(source.endswith(f"/{existing[0]}") for source in rows.inputFiles()):
+        raise ValueError(f"{path} cannot be replaced by rows that are read from it.")
     rows.write.mode("overwrite").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 

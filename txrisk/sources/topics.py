@@ -1,7 +1,7 @@
 """Message topics. A message is a ``key``, a ``value`` and a map of ``headers``, all text, on any transport."""
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -56,6 +56,8 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector. Delivery is at least once, so consumers go by the key."""
 
+    connector: ClassVar[str] = "kafka"
+
     servers: str
     name: str
     max_messages_per_batch: int = 100_000_000
@@ -77,17 +79,17 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", self.max_messages_per_batch)
+        reader = spark.readStream.format(self.connector).option("maxOffsetsPerTrigger", self.max_messages_per_batch)
         return from_kafka_records(reader.options(**self.source_options(spark)).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.source_options(spark)).load())
+        return from_kafka_records(spark.read.format(self.connector).options(**self.source_options(spark)).load())
 
     def publish(self, messages: DataFrame) -> None:
-        to_kafka_records(messages).write.format("kafka").options(**self.sink_options()).save()
+        to_kafka_records(messages).write.format(self.connector).options(**self.sink_options()).save(mode="append")
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return to_kafka_records(messages).writeStream.format("kafka").options(**self.sink_options())
+        return to_kafka_records(messages).writeStream.format(self.connector).options(**self.sink_options())
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ def stop_after_first_date(monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Kill the enclosed job when it has landed only the earliest date of its batch."""
     land = DatedTable.land
 
-    def land_partly(table: DatedTable, batch: DataFrame) -> None:
+    def land_partly(table: DatedTable, batch: DataFrame, *_) -> None:
         land(table, batch.where(F.col("tx_date") == batch.agg(F.min("tx_date")).first()[0]))
         raise Stopped
 

@@ -88,7 +88,7 @@ def load_payments(
         lambda: replace_table(unloadable, f"{set_aside}/as_of={as_of}"),
     )
     target = transaction_store(spark, store)
-    target.append(labelled.withColumns(time_columns(window.start)), window.mark, as_of)
+    target.append(labelled.withColumns(time_columns(window.start)), window.mark, as_of, in_date_order=True)
     log.info("Loaded %d payments dated after %s and up to %s.", numbered.rows, window.mark, as_of)
     return Load(window, numbered.rows, target.mark())
 

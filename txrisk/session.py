@@ -35,8 +35,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks to spread a shuffle over: the session's setting, or else one that suits its cores."""
+    if configured := spark.conf.get("spark.sql.shuffle.partitions", None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="txrisk-")
     spark.conf.set(CHECKPOINT_SETTING, folder)

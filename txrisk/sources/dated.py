@@ -66,17 +66,21 @@ class DatedTable:
             raise ValueError(f"{self.path} has rows but no tx_date.")
         return latest
 
-    def land(self, batch: DataFrame) -> None:
+    def land(self, batch: DataFrame, in_date_order: bool = False) -> None:
         """Replace exactly the dates that ``batch`` contains. An undated row fails it before any date is replaced.
 
-        Rebalancing splits a busy date over many tasks and gathers a quiet one into a single file.
+        Rebalancing splits a busy date over many tasks and gathers a quiet one into a single file. A batch
+        that is already spread over its tasks ``in_date_order`` is spared that shuffle.
         """
         self._require_partitioned()
         dated = batch.withColumn("tx_date", F.expr("coalesce(tx_date, raise_error('A row to land has no tx_date.'))"))
-        writer = dated.select(*self.schema.names).hint("rebalance", "tx_date").write.partitionBy("tx_date")
+        rows = dated.select(*self.schema.names)
+        writer = (rows if in_date_order else rows.hint("rebalance", "tx_date")).write.partitionBy("tx_date")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def append(self, batch: DataFrame, mark: date | None, until: date | None = None) -> None:
+    def append(
+        self, batch: DataFrame, mark: date | None, until: date | None = None, in_date_order: bool = False
+    ) -> None:
         """Land the batch of the dates after ``mark`` and up to ``until``. The mark moves once all are in place."""
         self._require_partitioned()
         if self._stopped_batch():
@@ -87,7 +91,7 @@ class DatedTable:
         number = max((int(marker.partition("_")[0]) for marker in self._markers()), default=0) + 1
         marker = f"{self.path}/_batches/{number:08d}_{mark_label(mark)}"
         files.create_marker(self.spark, f"{marker}.begun")
-        self.land(batch)
+        self.land(batch, in_date_order)
         files.create_marker(self.spark, f"{marker}.landed")
 
     def _is_partitioned(self) -> bool:

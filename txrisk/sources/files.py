@@ -24,10 +24,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not system.exists(location):
         return []
     children = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    if not children:
+        return []
     # Fetched as one text, "{path,path}", because a call into the JVM for each name takes longer than the listing.
     listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(children)
-    paths = listing[1:-1].split(f",{system.getUri().getScheme()}:")
-    names = (child.rpartition("/")[2] for child in paths if child)
+    folder = children[0].toString().rpartition("/")[0]
+    names = f",{listing[1:-1]}".split(f",{folder}/")[1:]
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

@@ -21,11 +21,12 @@ def crowded(spark):
     return frame(spark, [("a", margin, int(label)) for margin, label in zip(margins, labels, strict=True)], SCORED)
 
 
-def test_report_by_hand(spark):
+@pytest.mark.parametrize("curve", [exact_curve, binned_curve])
+def test_report_by_hand(spark, curve):
     margins = (0.4, 0.3, 0.3, 0.1, 0.05, -0.1, -0.2, -0.3, -0.4, -0.4, 9.0)
     labels = (1, 0, 1, 1, 0, 0, 1, 0, 0, 0, None)
     scored = frame(spark, [("a", *row) for row in zip(margins, labels, strict=True)], SCORED)
-    assert dict(metric_report(scored, "curve").drop("curve").collect()) == pytest.approx(
+    assert dict(metric_report(curve(scored, "curve"), "curve").drop("curve").collect()) == pytest.approx(
         dict(
             roc_auc=0.8125,
             pr_auc=0.769345,
@@ -49,7 +50,8 @@ def test_report_equals_the_mllib_evaluators(crowded):
         "weighted_f1": MulticlassClassificationEvaluator(metricName="f1"),
     }
     expected = {name: evaluator.evaluate(predicted) for name, evaluator in evaluators.items()}
-    assert dict(metric_report(crowded, "curve").drop("curve").collect()) == pytest.approx(expected, abs=1e-12)
+    report = metric_report(exact_curve(crowded, "curve"), "curve")
+    assert dict(report.drop("curve").collect()) == pytest.approx(expected, abs=1e-12)
 
 
 def test_one_curve_is_shared_among_tasks(many_tasks, crowded):
@@ -63,6 +65,12 @@ def test_binned_areas_stay_close_to_the_exact_ones(crowded):
     assert_same_rows(curve_areas(points, "curve").collect(), exact.collect(), tolerance=2e-3)
 
 
+def test_a_binned_curve_gives_the_exact_accuracy(crowded):
+    (accuracy,) = crowded.selectExpr("avg(int(int(margin > 0) = tx_fraud))").first()
+    report = metric_report(binned_curve(crowded, "curve"), "curve", ["accuracy"])
+    assert rows_of(report) == [("a", "accuracy", accuracy)]
+
+
 @pytest.mark.parametrize("curve", [exact_curve, binned_curve])
 def test_degenerate_curves(spark, curve):
     rows = [("constant", 1.0, label) for label in (1, 0, 0, 0)]

@@ -68,6 +68,13 @@ def test_a_late_payment_is_set_aside_once_and_never_replaces_its_date(spark, fol
     ]
 
 
+def test_a_reload_never_replaces_imported_history_with_late_payments(spark, folders, tmp_path):
+    everything = files_under(tmp_path)
+    with pytest.raises(ValueError, match="imported history"):
+        load_payments(spark, **folders, as_of=on(3), after=on(-1))
+    assert files_under(tmp_path) == everything
+
+
 def test_a_missing_store_starts_with_the_as_of_date(spark, tmp_path):
     window = pending_window(spark, str(tmp_path / "missing"), on(14))
     assert (window.mark, window.start, window.days) == (on(13), on(14), 1)

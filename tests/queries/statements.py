@@ -27,6 +27,7 @@ STATEMENTS = {
     loading.assign_sequence_ids: loading_sql.NUMBERED_PAYMENTS,
     loading.late_payment_report: loading_sql.LATENESS_BY_ARRIVAL,
     loading.daily_load_catch_up: loading_sql.DATES_LOADED_BY_THREE_RUNS,
+    loading.reload_late_payments: loading_sql.WEEK_BEFORE_AND_AFTER_A_RELOAD,
     labeling.radius_join: labeling_sql.PAIRS_IN_REACH,
     labeling.refresh_profiles: labeling_sql.CUSTOMERS_WITH_TERMINALS,
     labeling.out_of_range_payments: labeling_sql.PAYMENTS_OUT_OF_REACH,

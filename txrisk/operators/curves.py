@@ -169,10 +169,11 @@ def best_thresholds(curve: DataFrame, by: str, betas: Sequence[float] = BETAS) -
     )
 
 
-def metric_report(scored: DataFrame, by: str, metrics: Sequence[str] = TRAINING_METRICS) -> DataFrame:
-    """One ``metric`` and ``metric_value`` per row and group, all read off the exact curve.
+def metric_report(curve: DataFrame, by: str, metrics: Sequence[str] = TRAINING_METRICS) -> DataFrame:
+    """One ``metric`` and ``metric_value`` per row and curve.
 
-    Both areas are null for a group that lacks a class.
+    Both areas are null for a curve that lacks a class. The other metrics are exact even on a binned curve,
+    because a margin of 0 is always a cut.
     """
     confusion = (
         "sum(if(margin > 0, frauds, 0)) AS tp",
@@ -181,8 +182,7 @@ def metric_report(scored: DataFrame, by: str, metrics: Sequence[str] = TRAINING_
         "sum(if(margin > 0, 0, genuine)) AS tn",
     )
     summary = (
-        exact_curve(scored, by)
-        .groupBy(by)
+        curve.groupBy(by)
         .agg(*_areas(), *map(F.expr, confusion))
         .withColumn("pr_auc", F.expr("CASE WHEN n_genuine > 0 THEN pr_auc END"))
     )

@@ -5,6 +5,7 @@ Every such join goes through :func:`attach`, which broadcasts a table only after
 
 from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +90,11 @@ def _salted_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
 
     spread = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
     copied = salted(lookup.table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    # Hashing each task's part of the lookup saves sorting the payments, but only sorting can spill.
-    strategy = "shuffle_hash" if lookup.fits_in_memory(shuffle_partitions(rows.sparkSession)) else "merge"
-    return spread.join(copied.hint(strategy), [*lookup.key, "_salt"], "left").drop("_salt")
+    key, tasks = [*lookup.key, "_salt"], shuffle_partitions(rows.sparkSession)
+    if rows.isStreaming:
+        # Kept in join order for the life of the session, so that a micro-batch shuffles only its own rows.
+        copied = copied.repartition(tasks, *key).sortWithinPartitions(key).persist(StorageLevel.DISK_ONLY).hint("merge")
+    else:
+        # Hashing each task's part of the lookup saves sorting the payments, but only sorting can spill.
+        copied = copied.hint("shuffle_hash" if lookup.fits_in_memory(tasks) else "merge")
+    return spread.join(copied, key, "left").drop("_salt")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.draws import DEFAULT_SEED
 from txrisk.functions.vectors import unpack
-from txrisk.operators.curves import FRAUD_METRICS, metric_report
+from txrisk.operators.curves import FRAUD_METRICS, exact_curve, metric_report
 from txrisk.operators.features import (
     EntityFeatures,
     add_features,
@@ -67,7 +67,8 @@ def backtest(spark: SparkSession, store: str, report: str, days: int = HOLDOUT_D
     scaler = fit_scaler(past)
     model = fit_logistic(standardize(past, scaler)).for_unscaled_inputs(scaler.means, scaler.stddevs)
     scored = score(usable.where(recent), model)
-    replace_table(metric_report(scored.withColumn("split", F.lit("holdout")), "split", FRAUD_METRICS), report)
+    curve = exact_curve(scored.withColumn("split", F.lit("holdout")), "split")
+    replace_table(metric_report(curve, "split", FRAUD_METRICS), report)
     return scored
 
 
@@ -90,4 +91,4 @@ def evaluate_model(
     )
     split = F.when(in_last_days(latest, days), "test").otherwise("train")
     scored = score(usable_rows(featured), entry.model).withColumn("split", split)
-    return replace_table(metric_report(scored, "split"), report)
+    return replace_table(metric_report(exact_curve(scored, "split"), "split"), report)

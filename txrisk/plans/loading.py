@@ -50,6 +50,13 @@ def pending_window(spark: SparkSession, store: str, as_of: date) -> LoadWindow:
     return LoadWindow.following(transaction_store(spark, store).mark(), as_of)
 
 
+def _reload_window(spark: SparkSession, store: str, after: date, as_of: date) -> LoadWindow:
+    imported = transaction_store(spark, store).read(after, as_of, missing_ok=True).where("picks IS NULL")
+    if not imported.isEmpty():
+        raise ValueError(f"{store} holds imported history after {after}, which the feed cannot replace.")
+    return LoadWindow(after, as_of)
+
+
 def load_payments(
     spark: SparkSession,
     feed: str,
@@ -60,6 +67,7 @@ def load_payments(
     seed: int = DEFAULT_SEED,
     received_until: date | None = None,
     reported_until: date | None = None,
+    after: date | None = None,
     rules: FraudRules = DEFAULT_RULES,
 ) -> Load:
     """Number, label and land the payments dated after the store's latest date and up to the as-of date.
@@ -70,8 +78,9 @@ def load_payments(
 
     ``received_until`` hides later arrivals, to replay a past run. If the feed keeps old payments, pass
     the previous run's date as ``reported_until``, so that what that run handled isn't set aside again.
+    ``after`` overrides the stored mark, to load later dates anew with the payments that came too late for them.
     """
-    window = pending_window(spark, store, as_of)
+    window = _reload_window(spark, store, after, as_of) if after else pending_window(spark, store, as_of)
     arrived = received_between(read_table(spark, feed, schemas.PAYMENT_FEED), until=received_until)
     reports = rules.in_force(read_table(spark, incidents, schemas.INCIDENTS), window.start, as_of)
     numbered, calendars = concurrently(

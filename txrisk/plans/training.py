@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txrisk import schemas
 from txrisk.functions.draws import DEFAULT_SEED
 from txrisk.operators.comparison import compare_by_bootstrap
-from txrisk.operators.curves import metric_report
+from txrisk.operators.curves import binned_curve, metric_report
 from txrisk.operators.features import usable_rows
 from txrisk.operators.point_in_time import point_in_time_features
 from txrisk.operators.sampling import HOLDOUT_DAYS, in_last_days, split_stratified
@@ -51,10 +51,15 @@ def train_model(
     examples = split_stratified(feature_table(spark, features).read(until=until), schemas.TRANSACTION_KEY, seed)
     model = save_model(spark, fit_logistic(examples.where("split = 'train'")), f"{output}/model")
     scored = score(examples, model, VECTOR)
-    replace_table(metric_report(scored, "split"), f"{output}/metrics")
+    _write_metrics(scored, output)
     return scored
 
 
+def _write_metrics(scored: DataFrame, folder: str) -> None:
+    """Both splits' metrics. The areas come from about 1,000 thresholds, which spares a shuffle of the training rows."""
+    replace_table(metric_report(binned_curve(scored, "split"), "split"), f"{folder}/metrics")
+
+
 def promote_model(
     spark: SparkSession,
     validation: str,
@@ -142,7 +147,7 @@ def train_request_model(
         fit_pipeline(usable.where("split = 'train'")).write().overwrite().save(f"{folder}/pipeline")
         entry = import_model(spark, f"{folder}/pipeline", registry, run_id, name)
     scored = score(usable, entry.model).withColumn("model_version", F.lit(entry.version).cast("long"))
-    replace_table(metric_report(scored, "split"), f"{folder}/metrics")
+    _write_metrics(scored, folder)
     return scored
 
 

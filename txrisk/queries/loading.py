@@ -17,7 +17,7 @@ from txrisk.plans.profiles import refresh_profiles
 from txrisk.plans.site import Site
 from txrisk.queries.folder import AS_OF, FIRST_DAY, DataFolder
 from txrisk.schemas import VECTOR
-from txrisk.session import concurrently, new_folder
+from txrisk.session import checkpoint, concurrently, new_folder
 from txrisk.sources.registry import create_registry
 from txrisk.sources.topics import logged_messages
 
@@ -107,6 +107,22 @@ def daily_load_catch_up(
     return stored.join(late, "tx_date", "left").fillna(0, "late_rows")
 
 
+def reload_late_payments(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, as_of: date = FIRST_DAY + 6 * DAY
+) -> DataFrame:
+    """A week loaded as it had arrived by its end, then loaded anew: per date, the rows and money before and after."""
+    data, site = DataFolder(spark, data_dir), Site(new_folder(spark, "reload"))
+    folders = (*data.paths("payment_feed", "incidents"), site.store, site.set_aside)
+
+    def load(received_until: date | None, suffix: str) -> DataFrame:
+        loading.load_payments(spark, *folders, as_of, received_until=received_until, after=first_day - DAY)
+        dates = loading.transaction_store(spark, site.store).read(missing_ok=True).groupBy("tx_date")
+        totals = F.count("*").alias(f"rows_{suffix}"), F.sum("original_amount").alias(f"amount_{suffix}")
+        return checkpoint(dates.agg(*totals))
+
+    return load(as_of, "before").join(load(None, "after"), "tx_date", "right").fillna(0)
+
+
 def daily_load_with_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The daily chain: each newly loaded transaction with its stored features, which are null if it was set aside."""
     data, site = DataFolder(spark, data_dir), Site(new_folder(spark, "daily-chain"))

@@ -67,7 +67,9 @@ def binned_curve(scored: DataFrame, by: str, thresholds: int = APPROXIMATE_THRES
     """
     examples, steps = _examples(scored, by), thresholds // 2
     shares = constant_array((step / steps for step in range(steps + 1)), "double")
-    quantiles = examples.where("tx_fraud = 1").groupBy(by).agg(F.percentile_approx("margin", shares, 4 * steps))
+    # A curve's sketches are merged in one task, so their number must not grow with the number of files.
+    frauds = examples.where("tx_fraud = 1").coalesce(shuffle_partitions(scored.sparkSession))
+    quantiles = frauds.groupBy(by).agg(F.percentile_approx("margin", shares, 4 * steps))
     cuts = [cut for _, margins in quantiles.collect() for cut in margins]
     return _as_points(_bin_totals(_with_bins(examples, cuts), by), by)
 

@@ -1,57 +1,121 @@
-"""Fitting logistic regressions with MLlib: unweighted, with an intercept, to the rows labelled 0 or 1."""
+"""Fitting logistic regressions: unweighted, with an intercept, to all rows labelled 0 or 1.
 
-from pyspark.ml import Pipeline, PipelineModel
+MLlib caches its input and reads it some thirty times, which for a large table costs more than every
+other job together. There MLlib only finds a starting point, on a sample. That lies so near the optimum
+that Newton steps over all rows, each a single aggregate, usually reach it in two passes.
+"""
+
+import logging
+from collections.abc import Mapping
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.statistics import log_loss
-from txrisk.functions.vectors import elements
+from txrisk.functions.constants import constant_map
+from txrisk.functions.statistics import log_loss, probability
+from txrisk.functions.vectors import elements, unpack
 from txrisk.models import LogisticModel
-from txrisk.schemas import FEATURES, VECTOR
+from txrisk.operators.features import fit_scaler, standardize
+from txrisk.schemas import FEATURES, SCALED_FEATURES, VECTOR
+from txrisk.session import checkpoint
 from txrisk.sources.mllib import model_from_mllib
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
+# Up to this many rows MLlib fits alone. Its sample of a larger table has a tenth as many of each class.
+DIRECT_FIT_ROWS = 100_000
+
+_MAX_NEWTON_STEPS = 8
+
 
 class SingleClassError(ValueError):
     """The training rows lack frauds or genuine payments, so no finite model fits them."""
 
 
-def fit_logistic(examples: DataFrame, c: float | None = None) -> LogisticModel:
+def fit_logistic(examples: DataFrame, c: float | None = None, direct_rows: int = DIRECT_FIT_ROWS) -> LogisticModel:
     """Fit ``tx_fraud`` to ``scaled_features``.
 
     Without ``c`` the fit is unpenalised. With it, the fit minimises the summed log loss plus the squared
     coefficients over ``2 c``; the intercept is never penalised.
     """
-    labelled = examples.where("tx_fraud IN (0, 1)")
-    points = labelled.select(array_to_vector(F.col(VECTOR)).alias("features"), "tx_fraud")
-    return model_from_mllib(_estimator(labelled, c).fit(points))
+    labelled = examples.where("tx_fraud IN (0, 1)").select(VECTOR, "tx_fraud")
+    frauds, genuine = labelled.selectExpr("count_if(tx_fraud = 1)", "count_if(tx_fraud = 0)").first()
+    if not frauds or not genuine:
+        raise SingleClassError(f"Training needs both classes, but has {frauds} frauds and {genuine} genuine rows.")
+    penalty = 0.0 if c is None else 1 / (c * (frauds + genuine))
 
+    if frauds + genuine > direct_rows:
+        sample = _weighted_sample(labelled, {0: genuine, 1: frauds}, direct_rows // 10)
+        if model := _finish_on_all_rows(labelled, _fit_with_mllib(sample, penalty), penalty):
+            return model
+        log.warning("The sample gave no useful starting point; MLlib now fits all rows.")
+    return _fit_with_mllib(labelled.withColumn("weight", F.lit(1.0)), penalty)
 
-def fit_pipeline(usable: DataFrame) -> PipelineModel:
-    """Fit an unpenalised pipeline that takes the unscaled feature columns. MLlib standardises while it fits."""
-    labelled = usable.where("tx_fraud IN (0, 1)").select(*FEATURES, "tx_fraud")
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, _estimator(labelled)]).fit(labelled)
 
+def fit_unscaled(usable: DataFrame) -> LogisticModel:
+    """Fit an unpenalised model that takes the unscaled feature columns, as the scoring service needs."""
+    scaler = fit_scaler(usable)
+    return fit_logistic(standardize(usable, scaler)).for_unscaled_inputs(scaler.means, scaler.stddevs)
 
-def _estimator(labelled: DataFrame, c: float | None = None) -> LogisticRegression:
-    frauds, genuine = labelled.selectExpr("count_if(tx_fraud = 1)", "count_if(tx_fraud = 0)").first()
-    if not frauds or not genuine:
-        raise SingleClassError(f"Training needs both classes, but has {frauds} frauds and {genuine} genuine rows.")
-    return LogisticRegression(
+
+def _fit_with_mllib(weighted: DataFrame, penalty: float) -> LogisticModel:
+    """Minimise the weighted mean loss plus ``penalty`` / 2 times the squared coefficients."""
+    estimator = LogisticRegression(
         labelCol="tx_fraud",
+        weightCol="weight",
         family="binomial",
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
-        # MLlib penalises the mean loss, not the sum.
-        regParam=0.0 if c is None else 1 / (c * (frauds + genuine)),
+        regParam=penalty,
         standardization=False,
     )
+    return model_from_mllib(estimator.fit(weighted.withColumn("features", array_to_vector(F.col(VECTOR)))))
+
+
+def _weighted_sample(labelled: DataFrame, class_sizes: Mapping[int, int], per_class: int) -> DataFrame:
+    """About ``per_class`` rows of each class, each with the ``weight`` of the rows that it stands for."""
+    shares = {label: min(per_class / size, 1.0) for label, size in class_sizes.items()}
+    weight = 1 / constant_map(shares, "int", "double")[F.col("tx_fraud")]
+    return checkpoint(labelled.sampleBy("tx_fraud", shares, seed=0).withColumn("weight", weight).hint("rebalance"))
+
+
+def _finish_on_all_rows(labelled: DataFrame, start: LogisticModel, penalty: float) -> LogisticModel | None:
+    """Take Newton steps until one improves the mean loss by less than the tolerance; ``None`` if they don't settle."""
+    weights = np.array([start.intercept, *start.coefficients])
+    penalties = np.array([0.0, *[penalty] * len(FEATURES)])
+    for _ in range(_MAX_NEWTON_STEPS):
+        gradient, curvature = _derivatives(labelled, _model(weights))
+        gradient += penalties * weights
+        # The trace of extra curvature leaves the weight of a constant feature where it is, at 0.
+        step = np.linalg.solve(curvature + np.diag(penalties + 1e-12 * (1 + curvature.diagonal())), gradient)
+        weights -= step
+        if abs(gradient @ step) < TOLERANCE:
+            return _model(weights)
+    return None
+
+
+def _derivatives(labelled: DataFrame, model: LogisticModel) -> tuple[np.ndarray, np.ndarray]:
+    """The first and second derivatives of the mean log loss by the intercept and the coefficients."""
+    terms = ("1", *SCALED_FEATURES)
+    upper = np.triu_indices(len(terms))
+    first = ", ".join(f"sum((p - tx_fraud) * {term})" for term in terms)
+    second = ", ".join(f"sum(p * (1 - p) * {terms[i]} * {terms[j]})" for i, j in zip(*upper, strict=True))
+    scored = labelled.select("tx_fraud", probability(model.margin(elements(VECTOR))).alias("p"), *unpack(VECTOR))
+    rows, slopes, bends = scored.selectExpr("count(*)", f"array({first})", f"array({second})").first()
+    curvature = np.empty((len(terms), len(terms)))
+    curvature[upper] = curvature.T[upper] = bends
+    return np.array(slopes) / rows, curvature / rows
+
+
+def _model(weights: np.ndarray) -> LogisticModel:
+    intercept, *coefficients = weights.tolist()
+    return LogisticModel(FEATURES, tuple(coefficients), intercept)
 
 
 def describe_fit(examples: DataFrame, model: LogisticModel, c: float | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from txrisk.operators.features import (
 )
 from txrisk.operators.sampling import HOLDOUT_DAYS, in_last_days, split_stratified_exact
 from txrisk.operators.scoring import score
-from txrisk.operators.training import fit_logistic
+from txrisk.operators.training import fit_logistic, fit_unscaled
 from txrisk.plans.loading import transaction_store
 from txrisk.schemas import FEATURES, TRANSACTION_KEY, VECTOR
 from txrisk.session import concurrently
@@ -63,10 +63,7 @@ def backtest(spark: SparkSession, store: str, report: str, days: int = HOLDOUT_D
     table = transaction_store(spark, store)
     history, recent = feature_inputs(table.read()), in_last_days(table.mark(), days)
     usable = usable_rows(add_features(history, EntityFeatures.measure(history.where(~recent)), reused=True))
-    past = usable.where(~recent)
-    scaler = fit_scaler(past)
-    model = fit_logistic(standardize(past, scaler)).for_unscaled_inputs(scaler.means, scaler.stddevs)
-    scored = score(usable.where(recent), model)
+    scored = score(usable.where(recent), fit_unscaled(usable.where(~recent)))
     curve = exact_curve(scored.withColumn("split", F.lit("holdout")), "split")
     replace_table(metric_report(curve, "split", FRAUD_METRICS), report)
     return scored

@@ -15,9 +15,8 @@ from txrisk.operators.features import usable_rows
 from txrisk.operators.point_in_time import point_in_time_features
 from txrisk.operators.sampling import HOLDOUT_DAYS, in_last_days, split_stratified
 from txrisk.operators.scoring import labelled_vectors, score
-from txrisk.operators.training import fit_logistic, fit_pipeline
+from txrisk.operators.training import fit_logistic, fit_unscaled
 from txrisk.plans.features import feature_table
-from txrisk.plans.interchange import import_model
 from txrisk.plans.loading import transaction_store
 from txrisk.schemas import VECTOR
 from txrisk.sources.registry import PRODUCTION, REQUEST_MODEL, VECTOR_MODEL, Registry
@@ -134,8 +133,8 @@ def train_request_model(
 ) -> DataFrame:
     """Train and register a model for the scoring service, on features as the service would have seen them.
 
-    The store's last ``days`` are the 'test' split. The run's folder under ``models`` gets the MLlib
-    ``pipeline`` and its ``metrics``. A retry with the same ``run_id`` registers no second version.
+    The store's last ``days`` are the 'test' split. The run's folder under ``models`` gets the ``model``
+    and its ``metrics``. A retry with the same ``run_id`` registers no second version.
     Returns the usable rows with their ``split``, the ``model_version`` and its scores.
     """
     table = transaction_store(spark, store)
@@ -144,8 +143,8 @@ def train_request_model(
     folder = f"{models}/{name}/{run_id}"
     entry = Registry(spark, registry).registered_by(name, run_id)
     if entry is None:
-        fit_pipeline(usable.where("split = 'train'")).write().overwrite().save(f"{folder}/pipeline")
-        entry = import_model(spark, f"{folder}/pipeline", registry, run_id, name)
+        model = save_model(spark, fit_unscaled(usable.where("split = 'train'")), f"{folder}/model")
+        entry = Registry(spark, registry).register(name, model, run_id)
     scored = score(usable, entry.model).withColumn("model_version", F.lit(entry.version).cast("long"))
     _write_metrics(scored, folder)
     return scored

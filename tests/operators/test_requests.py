@@ -87,7 +87,7 @@ def test_what_is_refused(spark):
     assert [text for text, values in zip(bodies, parsed(spark, bodies), strict=True) if values] == []
 
 
-def test_randomly_damaged_bodies_are_judged_as_pythons_parser_judges_them(spark):
+def test_randomly_damaged_bodies_are_read_as_pythons_parser_reads_them(spark):
     draw = random.Random(11)
     nested = body(before='"a": [1, {"b": "c\\"d"}], ', after=', "e": null')
     intact = [body(), body('"5.5"', "1E+2", '"12"', "3.75"), nested]

@@ -31,6 +31,15 @@ def test_landing_replaces_only_the_dates_of_the_batch(spark, table):
     assert [str(on(2)) in path for path in table.read(after=on(1)).inputFiles()] == [True]
 
 
+def test_a_busy_date_is_split_over_files_and_a_quiet_one_is_not(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    rows = session.range(0, 100_000, numPartitions=8).selectExpr("DATE '2024-03-01' + int(id < 10) AS tx_date", "id")
+    DatedTable(session, str(tmp_path), SCHEMA).land(rows)
+    busy, quiet = (len(list((tmp_path / f"tx_date={on(day)}").glob("*.parquet"))) for day in (1, 2))
+    assert busy >= 4 and quiet == 1
+
+
 def test_a_missing_or_empty_table_has_no_mark(spark, table):
     assert table.mark() is None
     table.land(batch(spark))

@@ -1,7 +1,7 @@
 """Metrics over all thresholds: ROC and precision-recall curves and their areas.
 
 Rows are ranked by margin, because probabilities saturate and would tie. ``by`` names the column that
-tells the curves apart, such as the model version or the split.
+tells the curves apart, such as the model version or the split; it must not be null.
 
 A curve is a running total over all its rows, which a plain window would compute in one task. Here the
 margins are cut into bins. Running totals over the bins' counts are the approximate curve, and the exact
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.constants import constant_array
 from txrisk.functions.statistics import f_beta, ratio
-from txrisk.operators.lookups import Lookup, attach
+from txrisk.operators.lookups import DEFAULT_BROADCAST_ROWS, Lookup, attach, traffic_sample
 from txrisk.operators.metrics import WEIGHTED_METRICS, with_fraud_metrics, with_weighted_metrics
 from txrisk.session import shuffle_partitions
 
@@ -31,6 +31,9 @@ _CUTS_PER_TASK = 16
 _SAMPLES_PER_CUT = 8
 _MAX_SAMPLES = 1_000_000
 
+# With many curves the cuts are spaced further apart, so that all their bins can still be broadcast.
+_MAX_CUTS_OF_ALL_CURVES = DEFAULT_BROADCAST_ROWS // 2
+
 _POINT = ("margin", "frauds", "genuine", "tp", "fp", "n_frauds", "n_genuine")
 
 
@@ -42,7 +45,7 @@ def exact_curve(scored: DataFrame, by: str) -> DataFrame:
     a cut and so a bin of its own, whose rows are only counted.
     """
     examples = _examples(scored, by)
-    binned = _with_bins(examples, _balancing_cuts(examples))
+    binned = _with_bins(examples, _balancing_cuts(examples, by))
     bins = Lookup.of(_bin_totals(binned, by), by, "bin")
     in_bin = Window.partitionBy("bin", by).orderBy(F.desc("margin")).rowsBetween(Window.unboundedPreceding, 0)
     refined = (
@@ -79,12 +82,15 @@ def _examples(scored: DataFrame, by: str) -> DataFrame:
     return scored.where("tx_fraud IN (0, 1)").selectExpr(by, "tx_fraud", "margin + 0D AS margin")
 
 
-def _balancing_cuts(examples: DataFrame) -> list[float]:
+def _balancing_cuts(examples: DataFrame, by: str) -> list[float]:
     """Margins that divide the rows about evenly. They affect the balance of the work, never a result."""
     slots = min(_SAMPLES_PER_CUT * _CUTS_PER_TASK * shuffle_partitions(examples.sparkSession), _MAX_SAMPLES)
-    drawn = examples.sample(0.01, seed=0).withColumn("draw", F.rand(seed=1 << 32) * slots)
-    sample = drawn.groupBy(F.floor("draw")).agg(F.min_by("margin", "draw"))
-    return sorted(margin for _, margin in sample.collect())[::_SAMPLES_PER_CUT]
+    # Each slot keeps one random row. Spark adds the partition to a seed, so this one lies far from the sample's.
+    drawn = traffic_sample(examples).withColumn("draw", F.rand(seed=2**32) * slots)
+    sample = drawn.groupBy(F.floor("draw")).agg(F.min_by(by, "draw"), F.min_by("margin", "draw")).collect()
+    curves = len({curve for _, curve, _ in sample})
+    spacing = max(_SAMPLES_PER_CUT, math.ceil(curves * len(sample) / _MAX_CUTS_OF_ALL_CURVES))
+    return sorted(margin for _, _, margin in sample)[::spacing]
 
 
 def _with_bins(examples: DataFrame, cuts: Iterable[float]) -> DataFrame:

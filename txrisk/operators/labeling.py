@@ -58,7 +58,7 @@ def flag_over_limit(payments: DataFrame, limit: float = DEFAULT_RULES.amount_lim
 
 
 def label_by_rules(payments: DataFrame, terminals: Calendar, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
-    """Label by scenarios 1 and 2, which judge each payment alone and so also suit a stream.
+    """Label by scenarios 1 and 2, which look at each payment alone and so also suit a stream.
 
     Adds the evidence, ``over_limit`` and ``terminal_hit``, then ``tx_fraud`` and ``tx_fraud_scenario``.
     """

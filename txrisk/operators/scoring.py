@@ -19,7 +19,7 @@ DAILY_ALERTS = 20
 
 
 def labelled_vectors(vectors: DataFrame) -> DataFrame:
-    """The rows that can judge a model: those with a label and a complete vector."""
+    """The rows that a model can be evaluated on: those with a label and a complete vector."""
     return vectors.where("tx_fraud IN (0, 1)").where(is_complete(VECTOR))
 
 

@@ -76,8 +76,8 @@ def load_payments(
     writes nothing. Undated, too late and future payments go to a folder of ``set_aside`` named after
     the as-of date.
 
-    ``received_until`` hides later arrivals, to replay a past run. If the feed keeps old payments, pass
-    the previous run's date as ``reported_until``, so that what that run handled isn't set aside again.
+    ``received_until`` hides later arrivals, to replay a past run. If the feed keeps old payments, pass the
+    date of the last run that loaded any as ``reported_until``, so that what it handled isn't set aside again.
     ``after`` overrides the stored mark, to load later dates anew with the payments that came too late for them.
     """
     window = _reload_window(spark, store, after, as_of) if after else pending_window(spark, store, as_of)
@@ -117,7 +117,9 @@ def replay_loads(
     """
     reported = None
     for as_of in sorted(run_dates):
-        load = load_payments(spark, feed, incidents, store, set_aside, as_of, seed, as_of, reported)
+        load = load_payments(
+            spark, feed, incidents, store, set_aside, as_of, seed, received_until=as_of, reported_until=reported
+        )
         reported = as_of if load.rows else reported
         yield load
 

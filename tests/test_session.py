@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.execution import Stopped, stop
-from txrisk.session import CHECKPOINT_SETTING, checkpoint, concurrently, new_folder, shared_folder
+from txrisk.session import CHECKPOINT_SETTING, checkpoint, concurrently, downstream, new_folder, shared_folder
 
 
 def test_checkpoints_and_outputs_go_to_the_folder_that_the_session_names(spark):
@@ -25,3 +25,11 @@ def test_concurrent_steps_keep_their_order_and_pass_on_errors(spark):
     assert concurrently(spark, spark.range(5).count, lambda: "second") == [5, "second"]
     with pytest.raises(Stopped):
         concurrently(spark, spark.range(5).count, stop)
+
+
+def test_downstream_steps_run_in_order_and_pass_on_errors(spark):
+    seen = []
+    downstream(spark, lambda size: seen.append(spark.range(size).count()), [100_000, 1])
+    assert seen == [100_000, 1]
+    with pytest.raises(Stopped):
+        downstream(spark, stop, [1])

@@ -2,11 +2,10 @@
 
 from dataclasses import asdict
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType
+from pyspark.sql.types import DateType, LongType, StructType
 
 from txrisk import schemas
 from txrisk.functions.draws import DEFAULT_SEED
@@ -16,22 +15,14 @@ from txrisk.plans.features import FeatureRun, build_features, feature_table
 from txrisk.plans.loading import Load, land_batch, load_payments, replay_loads, transaction_store
 from txrisk.plans.site import Site
 from txrisk.plans.training import Verdict, retrain
-from txrisk.session import concurrently
+from txrisk.session import concurrently, downstream
 from txrisk.sources.tables import small_table
 from txrisk.streaming.vectors import score_vector_stream
 
 WEEK = timedelta(weeks=1)
 
-_WEEKS = schemas.schema_of(
-    week_end=DateType(),
-    loaded_rows=LongType(),
-    feature_rows=LongType(),
-    latest_version=LongType(),
-    production_version=LongType(),
-    latest_mean_f1=DoubleType(),
-    production_mean_f1=DoubleType(),
-    promoted=BooleanType(),
-)
+_WEEK_TOTALS = schemas.schema_of(week_end=DateType(), loaded_rows=LongType(), feature_rows=LongType())
+_WEEKS = StructType([*_WEEK_TOTALS, *schemas.VERDICT])
 
 
 def import_history(spark: SparkSession, history: str, site: Site) -> FeatureRun:
@@ -94,30 +85,32 @@ def replay_weeks(
     """Operate a site over past weeks, each day seeing only the payments that had arrived by then.
 
     Every day loads and builds features, and every seventh also runs the weekly chain. A load doesn't
-    depend on features or models, so the next day's runs alongside them. Returns a row per week with
+    depend on features or models, so later loads run alongside them. Returns a row per week with
     what was loaded, how the new version fared against production and what it scored.
     """
     days = [first_day + offset * DAY for offset in range(weeks * WEEK.days)]
-    finished: list[tuple[Load, FeatureRun]] = []
-    summaries = []
-
-    def finish_day(load: Load) -> None:
-        finished.append((load, _features_after(spark, load, site)))
-        if len(finished) % WEEK.days == 0:
-            week = finished[-WEEK.days :]
-            summary = asdict(run_week(spark, validation, site, load.window.as_of, seed))
-            summary["week_end"] = load.window.as_of
-            summary["loaded_rows"] = sum(day.rows for day, _ in week)
-            summary["feature_rows"] = sum(run.kept for _, run in week)
-            summaries.append(summary)
-
-    loads = replay_loads(spark, feed, incidents, site.store, site.set_aside, days, seed)
-    load = next(loads, None)
-    while load:
-        load, _ = concurrently(spark, lambda: next(loads, None), partial(finish_day, load))
+    week_ends = days[WEEK.days - 1 :: WEEK.days]
+
+    def finish_day(load: Load) -> tuple[Load, FeatureRun, Verdict | None]:
+        run, day = _features_after(spark, load, site), load.window.as_of
+        return load, run, run_week(spark, validation, site, day, seed) if day in week_ends else None
+
+    daily_loads = replay_loads(spark, feed, incidents, site.store, site.set_aside, days, seed)
+    finished = downstream(spark, finish_day, daily_loads)
+    summaries = (_summary(finished[first : first + WEEK.days]) for first in range(0, len(days), WEEK.days))
     return _with_traffic(small_table(spark, summaries, _WEEKS), decode_answers(site.answers.read(spark)))
 
 
+def _summary(week: list[tuple[Load, FeatureRun, Verdict | None]]) -> dict:
+    loads, runs, verdicts = zip(*week, strict=True)
+    return {
+        "week_end": loads[-1].window.as_of,
+        "loaded_rows": sum(load.rows for load in loads),
+        "feature_rows": sum(run.kept for run in runs),
+        **asdict(verdicts[-1]),
+    }
+
+
 def _with_traffic(weeks: DataFrame, answers: DataFrame) -> DataFrame:
     traffic = answers.groupBy(F.col("model_version").alias("latest_version")).agg(
         F.expr("count_if(status = 'ok') AS n_scored"),

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # None of these changes a result, so the jobs also run in a session that was built elsewhere.
 RECOMMENDED_SETTINGS = {
@@ -31,15 +32,18 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, which ``settings`` override. ``spark-submit`` names the cluster."""
-    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    spark.conf.set(_PARTITIONS_SETTING, shuffle_partitions(spark))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks to spread a shuffle over: the session's setting, or else one that suits its cores."""
-    if configured := spark.conf.get("spark.sql.shuffle.partitions", None):
+    if configured := spark.conf.get(_PARTITIONS_SETTING, None):
         return int(configured)
     cores = spark.sparkContext.defaultParallelism
-    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS_SETTING)))
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -86,3 +90,9 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def downstream(spark: SparkSession, step: Callable[[Any], Any], upstream: Iterable) -> list[Any]:
+    """Run ``step`` on each item in turn, while the jobs behind ``upstream`` already work on the next ones."""
+    with ThreadPoolExecutor(1) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(step), upstream))

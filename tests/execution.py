@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.sources.dated import DatedTable
@@ -58,6 +58,12 @@ def largest_share(frame: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Make Spark forget every finished map task, as it does for an executor that is lost."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def with_failing_tasks(frame: DataFrame, evidence: Path) -> DataFrame:
     """The same rows, but every task that computes them dies after its first batch, once, and touches ``evidence``."""
 

@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.execution import lose_shuffle_output
 from tests.queries.statements import STATEMENTS
-from txrisk.queries import features, labeling, monitoring, requests, streams
+from txrisk.queries import evaluation, features, labeling, monitoring, requests, streams
 
 # One query for each way in which a lookup is joined.
 JOINING = (
@@ -22,3 +23,11 @@ JOINING = (
 def test_query_matches_its_sql(spark, no_broadcasts, awkward_dir, query):
     frame = query(spark, awkward_dir)
     assert_matches_sql(frame.columns, frame.collect(), STATEMENTS[query], awkward_dir)
+
+
+@pytest.mark.parametrize("query", [labeling.scenario_counts, features.transaction_features, evaluation.threshold_curve])
+def test_a_result_is_the_same_when_its_shuffles_are_lost_and_redone(spark, no_broadcasts, awkward_dir, query):
+    frame = query(spark, awkward_dir)
+    undisturbed = frame.collect()
+    lose_shuffle_output(spark)
+    assert_same_rows(frame.collect(), undisturbed, tolerance=0)

@@ -48,6 +48,12 @@ def test_kafka_is_read_from_the_earliest_offset_and_tolerates_expired_ones(spark
     assert topic.sink_options() == {"kafka.bootstrap.servers": "one.invalid:9092", "topic": "in"}
 
 
+def test_an_address_can_pass_options_to_the_connector(spark):
+    topic = open_topic("kafka://one.invalid:9093/in?kafka.security.protocol=SSL")
+    assert topic.source_options(spark)["kafka.security.protocol"] == "SSL"
+    assert topic.sink_options()["kafka.security.protocol"] == "SSL" and topic.name == "in"
+
+
 def test_messages_survive_the_kafka_record_layout(spark):
     sent = [("1", "[1,2] ñ", {"status": "ok"}), (None, None, {})]
     records = to_kafka_records(frame(spark, sent, MESSAGES))

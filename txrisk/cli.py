@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.plans import experiments, features, interchange, loading, lookups, operations, profiles, serving, training
 from txrisk.plans.site import Site
-from txrisk.queries.catalog import run_query
+from txrisk.queries.catalog import describe_queries, run_query
 from txrisk.session import build_session
 from txrisk.sources.registry import create_registry
 from txrisk.sources.topics import MessageSource, Topic, open_source, open_topic
@@ -89,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
             job.__name__.replace("_", "-"),
             help=text.splitlines()[0].replace("%", "%%"),
             description=text,
+            epilog=describe_queries() if job is run_query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)

@@ -95,4 +95,6 @@ def publish_validation_set(spark: SparkSession, features: str, validation: str,
 
 def quarantine_transactions(spark: SparkSession, store: str, quarantine: str) -> DataFrame:
     """Write the stored transactions that can't become a feature vector, each with the reason."""
-    return replace_table(rejected_rows(batch_features(transaction_store(spark, store).read())), quarantine)
+    # The number of terminals is never the reason, so the shuffle that counts them is spared.
+    featured = batch_features(transaction_store(spark, store).read(), TerminalCount.LEGACY)
+    return replace_table(rejected_rows(featured), quarantine)

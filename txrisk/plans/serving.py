@@ -12,6 +12,7 @@ from txrisk.operators.messages import encode_vectors, unsendable_vectors
 from txrisk.operators.requests import answer_requests, validate_requests
 from txrisk.operators.sampling import sample_about
 from txrisk.operators.scoring import score
+from txrisk.plans.features import feature_table
 from txrisk.plans.loading import transaction_store
 from txrisk.plans.lookups import load_entities
 from txrisk.session import checkpoint, concurrently
@@ -33,12 +34,6 @@ class VectorTable(StrEnum):
     VALIDATION = "validation"
 
 
-_VECTOR_LAYOUTS = {
-    VectorTable.FEATURES: (schemas.FEATURE_TABLE, schemas.TRANSACTION_KEY),
-    VectorTable.VALIDATION: (schemas.VALIDATION_SET, ("sample_id",)),
-}
-
-
 def check_requests(spark: SparkSession, requests: str, quarantine: str, strict_ids: bool = False) -> DataFrame:
     """Validate a request log and write the invalid requests, with their raw body, to a quarantine table.
 
@@ -115,8 +110,10 @@ def publish_vectors(
     ``about`` sends only a random sample of roughly that many, as test traffic. Vectors that can't be
     sent replace the ``unsent`` table; their number is returned.
     """
-    schema, key = _VECTOR_LAYOUTS[table]
-    rows = read_table(spark, vectors, schema)
+    if table == VectorTable.FEATURES:
+        rows, key = feature_table(spark, vectors).read(), schemas.TRANSACTION_KEY
+    else:
+        rows, key = read_table(spark, vectors, schemas.VALIDATION_SET), ("sample_id",)
     if about is not None:
         rows = sample_about(rows, about, key)
     _, skipped = concurrently(

@@ -15,6 +15,11 @@ QUERIES = {
 }
 
 
+def describe_queries() -> str:
+    """Each query's name and what it returns."""
+    return "\n".join(f"{name}\n    {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query on a data folder, and write its result as a table or else show its first rows."""
     if name not in QUERIES:

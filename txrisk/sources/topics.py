@@ -1,7 +1,9 @@
 """Message topics. A message is a ``key``, a ``value`` and a map of ``headers``, all text, on any transport."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -54,12 +56,16 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector. Delivery is at least once, so consumers go by the key."""
+    """A Kafka topic; needs Spark's Kafka connector. Delivery is at least once, so consumers go by the key.
+
+    ``options`` go to the connector as they are, such as ``kafka.security.protocol``.
+    """
 
     connector: ClassVar[str] = "kafka"
 
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_messages_per_batch: int = 100_000_000
 
     def source_options(self, spark: SparkSession) -> dict[str, str]:
@@ -72,11 +78,12 @@ class KafkaTopic:
             "includeHeaders": "true",
             # Lets Spark split a busy Kafka partition among tasks.
             "minPartitions": str(shuffle_partitions(spark)),
+            **self.options,
         }
 
     def sink_options(self) -> dict[str, str]:
         """The connector's options for writing."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format(self.connector).option("maxOffsetsPerTrigger", self.max_messages_per_batch)
@@ -126,13 +133,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at that path."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or else the folder at that path."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not servers or not name:
-        raise ValueError(f"Expected kafka://host:port/topic, not {address!r}.")
-    return KafkaTopic(servers, name)
+    parts = urlsplit(address)
+    name = parts.path.removeprefix("/")
+    if not parts.netloc or not name:
+        raise ValueError("A Kafka address must have the form kafka://host:port/topic.")
+    return KafkaTopic(parts.netloc, name, dict(parse_qsl(parts.query)))
 
 
 def open_source(address: str) -> MessageSource:

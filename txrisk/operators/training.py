@@ -6,6 +6,7 @@ that Newton steps over all rows, each a single aggregate, usually reach it in tw
 """
 
 import logging
+from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
@@ -44,14 +45,18 @@ def fit_logistic(examples: DataFrame, c: float | None = None, direct_rows: int =
     Without ``c`` the fit is unpenalised. With it, the fit minimises the summed log loss plus the squared
     coefficients over ``2 c``; the intercept is never penalised.
     """
-    labelled = examples.where("tx_fraud IN (0, 1)").select(VECTOR, "tx_fraud")
-    frauds, genuine = labelled.selectExpr("count_if(tx_fraud = 1)", "count_if(tx_fraud = 0)").first()
+    # How hard a row can pull at the weights: the length of its vector, with the intercept's 1.
+    leverage = F.sqrt(sum((value * value for value in elements(VECTOR)), F.lit(1.0)))
+    labelled = examples.where("tx_fraud IN (0, 1)").select(VECTOR, "tx_fraud", leverage.alias("leverage"))
+    classes = labelled.groupBy("tx_fraud").agg(F.count("*"), F.sum("leverage")).collect()
+    sizes, leverages = Counter({label: n for label, n, _ in classes}), {label: total for label, _, total in classes}
+    genuine, frauds = sizes[0], sizes[1]
     if not frauds or not genuine:
         raise SingleClassError(f"Training needs both classes, but has {frauds} frauds and {genuine} genuine rows.")
     penalty = 0.0 if c is None else 1 / (c * (frauds + genuine))
 
     if frauds + genuine > direct_rows:
-        sample = _weighted_sample(labelled, {0: genuine, 1: frauds}, direct_rows // 10)
+        sample = _weighted_sample(labelled, leverages, direct_rows // 10)
         if model := _finish_on_all_rows(labelled, _fit_with_mllib(sample, penalty), penalty):
             return model
         log.warning("The sample gave no useful starting point; MLlib now fits all rows.")
@@ -78,11 +83,14 @@ def _fit_with_mllib(weighted: DataFrame, penalty: float) -> LogisticModel:
     return model_from_mllib(estimator.fit(weighted.withColumn("features", array_to_vector(F.col(VECTOR)))))
 
 
-def _weighted_sample(labelled: DataFrame, class_sizes: Mapping[int, int], per_class: int) -> DataFrame:
-    """About ``per_class`` rows of each class, each with the ``weight`` of the rows that it stands for."""
-    shares = {label: min(per_class / size, 1.0) for label, size in class_sizes.items()}
-    weight = 1 / constant_map(shares, "int", "double")[F.col("tx_fraud")]
-    return checkpoint(labelled.sampleBy("tx_fraud", shares, seed=0).withColumn("weight", weight).hint("rebalance"))
+def _weighted_sample(labelled: DataFrame, leverages: Mapping[int, float], per_class: int) -> DataFrame:
+    """About ``per_class`` rows of each class, each with the ``weight`` of the rows that it stands for.
+
+    A row's chance follows its share of the class's leverage, so the rare extreme amounts that steer a fit are in it.
+    """
+    share = F.col("leverage") / constant_map(leverages, "int", "double")[F.col("tx_fraud")]
+    chance = F.least(share * per_class, F.lit(1.0))
+    return checkpoint(labelled.where(F.rand(seed=0) < chance).withColumn("weight", 1 / chance).hint("rebalance"))
 
 
 def _finish_on_all_rows(labelled: DataFrame, start: LogisticModel, penalty: float) -> LogisticModel | None:

@@ -81,3 +81,12 @@ def test_a_partly_landed_batch_is_invisible_until_a_retry_covers_it(spark, table
 
     table.append(batch(spark, (3, 2), (4, 3)), table.mark())
     assert table.mark() == on(4) and table.read().count() == 3
+
+
+def test_a_stopped_rebuild_of_middle_dates_can_be_retried_as_it_was(spark, table, monkeypatch):
+    table.append(batch(spark, (1, 1), (2, 2), (3, 3), (4, 4)), None)
+    rebuilt = batch(spark, (2, 20), (3, 30))
+    with stop_after_first_date(monkeypatch):
+        table.append(rebuilt, on(1), until=on(3))
+    table.append(rebuilt, on(1), until=on(3))
+    assert table.mark() == on(4) and rows_of(table.read().select("id")) == [(1,), (4,), (20,), (30,)]

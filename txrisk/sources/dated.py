@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,13 @@ def mark_label(mark: date | None) -> str:
     return mark.isoformat() if mark else _NO_MARK
 
 
+class _Batch(NamedTuple):
+    """The dates after ``mark`` and up to ``until``."""
+
+    mark: date | None
+    until: date
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A Parquet table with a folder per ``tx_date``. An unpartitioned table can be read but not landed in.
@@ -42,8 +50,8 @@ class DatedTable:
 
         A batch that has only partly landed is left out. A missing table is an error unless ``missing_ok``.
         """
-        if self._stopped_batch():
-            until = min(until or date.max, self.mark() or date.min)
+        if stopped := self._stopped_batch():
+            until = min(until or date.max, stopped.mark or date.min)
         dates = self._dates()
         if dates or (missing_ok and not self.exists()):
             return self._read_dates([day for day in dates if (after or date.min) < day <= (until or date.max)])
@@ -56,9 +64,8 @@ class DatedTable:
 
     def mark(self) -> date | None:
         """The latest fully landed date. A missing or empty table has none; an unreadable one is an error."""
-        if batch := self._stopped_batch():
-            label = batch.partition("_")[2]
-            return None if label == _NO_MARK else date.fromisoformat(label)
+        if stopped := self._stopped_batch():
+            return stopped.mark
         if self._is_partitioned():
             return next((day for day in reversed(self._dates()) if not self._read_dates([day]).isEmpty()), None)
         latest, rows = read_table(self.spark, self.path, self.schema).selectExpr("max(tx_date)", "count(*)").first()
@@ -83,13 +90,14 @@ class DatedTable:
     ) -> None:
         """Land the batch of the dates after ``mark`` and up to ``until``. The mark moves once all are in place."""
         self._require_partitioned()
-        if self._stopped_batch():
-            starts_later = (mark or date.min) > (self.mark() or date.min)
-            ends_earlier = (until or date.max) < max(self._dates(), default=date.min)
+        until = until or date.max
+        if stopped := self._stopped_batch():
+            starts_later = (mark or date.min) > (stopped.mark or date.min)
+            ends_earlier = any(until < day <= stopped.until for day in self._dates())
             if starts_later or ends_earlier:
                 raise ValueError(f"A batch stopped while landing in {self.path}; the next must cover all of its dates.")
         number = max((int(marker.partition("_")[0]) for marker in self._markers()), default=0) + 1
-        marker = f"{self.path}/_batches/{number:08d}_{mark_label(mark)}"
+        marker = f"{self.path}/_batches/{number:08d}_{mark_label(mark)}_{until}"
         files.create_marker(self.spark, f"{marker}.begun")
         self.land(batch, in_date_order)
         files.create_marker(self.spark, f"{marker}.landed")
@@ -104,9 +112,12 @@ class DatedTable:
     def _markers(self) -> list[str]:
         return files.list_names(self.spark, f"{self.path}/_batches")
 
-    def _stopped_batch(self) -> str | None:
-        markers = self._markers()
-        return markers[-1].removesuffix(".begun") if markers and markers[-1].endswith(".begun") else None
+    def _stopped_batch(self) -> _Batch | None:
+        latest = max(self._markers(), default="")
+        if not latest.endswith(".begun"):
+            return None
+        _, mark, until = latest.removesuffix(".begun").split("_")
+        return _Batch(None if mark == _NO_MARK else date.fromisoformat(mark), date.fromisoformat(until))
 
     def _dates(self) -> list[date]:
         names = files.list_names(self.spark, self.path)

@@ -23,12 +23,14 @@ MAX_FEATURES = 50_000
 
 _ASSESSMENT = """struct<score: double, n_sentences: bigint,
     offending: array<struct<start: bigint, length: bigint, score: double>>>"""
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _FILTER_SLOTS = 2**20
 
 # A feature's evidence is the G statistic of its being commoner in toxic documents. With less it is not fitted.
 _MIN_EVIDENCE = 6.0
+# The share of documents that are labelled toxic for no reason in their text. No word is blamed for those.
+_LABEL_NOISE = 0.005
 _STEPS = 300
 _FIRST_BIAS = -9.0
 
@@ -169,6 +171,7 @@ class _Bags:
         logits = bias + np.bincount(self.sentence_of_use, weights[self.feature_of_use], sentences)
         hazards, plain_hazard = np.logaddexp(0, logits), np.logaddexp(0, bias)
         totals = np.bincount(self.document_of_sentence, hazards, len(self.toxic)) + self.plain * plain_hazard
+        totals += _LABEL_NOISE
         by_document = np.where(self.toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
         by_sentence = by_document[self.document_of_sentence] * -np.expm1(-hazards)
         by_weight = np.bincount(self.feature_of_use, by_sentence[self.sentence_of_use], len(weights))
@@ -181,7 +184,7 @@ def _fit_noisy_or(bags: _Bags, evidence: np.ndarray) -> tuple[np.ndarray, float]
     Any rare word of a toxic document would explain its label. A ridge penalty that falls steeply with a feature's
     evidence makes the words that many of them share the cheaper explanation.
     """
-    ridge = 0.15 * (_MIN_EVIDENCE / evidence) ** 4
+    ridge = 0.25 * (_MIN_EVIDENCE / evidence) ** 4
     point = np.append(np.zeros(len(evidence)), _FIRST_BIAS)
     mean, square = np.zeros_like(point), np.zeros_like(point)
     for step_size in np.linspace(0.4, 0, _STEPS, endpoint=False):

@@ -43,7 +43,8 @@ def remove_repeated_chunks(documents: DataFrame, min_bytes: int = 128, radius: i
 
     Earlier means in a document with a lower ``doc_id`` or further up in the same one, so the first copy stays.
     Cuts never split a character, nor a word of ordinary length. The chunks at the two ends of a shared passage also
-    hold other text and stay, about 40 bytes each at the default radius. Only digests are shuffled to find the runs.
+    hold other text and stay, about 40 bytes each at the default radius. One word said over and over has no
+    boundaries and is found only as part of a longer copy. Only digests are shuffled to find the runs.
 
     Returns every row with all its columns. ``text`` is what remains; ``removed_chars`` and ``removed_spans`` count
     code points of the original and replace columns of those names. Rows with a null id or a null or empty text are
@@ -88,7 +89,9 @@ def _long_runs(data: bytes, runs: list[tuple[int, int]], min_bytes: int) -> list
     narrowed = []
     for start, end in (run for run in runs if run[1] - run[0] >= min_bytes):
         if start and not data[start - 1 : start].isspace():
-            start = (_REST_OF_WORD.match(data, start) or _REST_OF_CHARACTER.match(data, start)).end()
+            # A word keeps the space after it, so that it is not joined to the word behind the cut.
+            ended = _REST_OF_WORD.match(data, start)
+            start = ended.end() + 1 if ended else _REST_OF_CHARACTER.match(data, start).end()
         while start < end < len(data) and 0x80 <= data[end] < 0xC0:
             end -= 1
         if start < end < len(data) and not data[end : end + 1].isspace():

@@ -1,66 +1,69 @@
 """Fitting logistic regressions: unweighted, with an intercept, to all rows labelled 0 or 1.
 
-MLlib caches its input and reads it some thirty times, which for a large table costs more than every
-other job together. There MLlib only finds a starting point, on a sample. That lies so near the optimum
-that Newton steps over all rows, each a single aggregate, usually reach it in two passes.
+Every fit takes Newton steps over all rows, each a single aggregate, and halves a step that makes the loss worse. The
+first step goes to the optimum of a small keyed sample, so two or three scans usually suffice and nothing is cached.
+MLlib's solver would cache the table and read it some thirty times. Several variants of a model share their scans.
 """
 
 import logging
-from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.constants import constant_map
+from txrisk.functions.constants import constant_array
+from txrisk.functions.draws import DEFAULT_SEED, uniform_draw
 from txrisk.functions.statistics import log_loss, probability
 from txrisk.functions.vectors import elements, unpack
 from txrisk.models import LogisticModel
 from txrisk.operators.features import fit_scaler, standardize
-from txrisk.schemas import FEATURES, SCALED_FEATURES, VECTOR
-from txrisk.session import checkpoint
-from txrisk.sources.mllib import model_from_mllib
+from txrisk.schemas import FEATURES, SCALED_FEATURES, TRANSACTION_KEY, VECTOR
 
 log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
-# Up to this many rows MLlib fits alone. Its sample of a larger table has a tenth as many of each class.
-DIRECT_FIT_ROWS = 100_000
+# The sample has about this many rows of each class. It affects the number of scans, never where they end.
+START_ROWS = 20_000
 
-_MAX_NEWTON_STEPS = 8
+_TERMS = ("1", *SCALED_FEATURES)
+_UPPER = np.triu_indices(len(_TERMS))
 
 
 class SingleClassError(ValueError):
     """The training rows lack frauds or genuine payments, so no finite model fits them."""
 
 
-def fit_logistic(examples: DataFrame, c: float | None = None, direct_rows: int = DIRECT_FIT_ROWS) -> LogisticModel:
-    """Fit ``tx_fraud`` to ``scaled_features``.
+@dataclass(frozen=True)
+class Variant:
+    """A model to fit: with the penalty ``c``, ``without`` some features, to the ``rows`` that meet a SQL condition."""
+
+    c: float | None = None
+    without: tuple[str, ...] = ()
+    rows: str = "true"
+
+
+class Fit(NamedTuple):
+    """A fitted model, the number of its rows and its mean log loss on them."""
+
+    model: LogisticModel
+    n_rows: int
+    log_loss: float
+
+
+def fit_logistic(
+    examples: DataFrame, c: float | None = None, key: Sequence[str] = TRANSACTION_KEY, start_rows: int = START_ROWS
+) -> LogisticModel:
+    """Fit ``tx_fraud`` to ``scaled_features``. The columns ``key`` name a row, so the file layout doesn't matter.
 
     Without ``c`` the fit is unpenalised. With it, the fit minimises the summed log loss plus the squared
     coefficients over ``2 c``; the intercept is never penalised.
     """
-    # How hard a row can pull at the weights: the length of its vector, with the intercept's 1.
-    leverage = F.sqrt(sum((value * value for value in elements(VECTOR)), F.lit(1.0)))
-    labelled = examples.where("tx_fraud IN (0, 1)").select(VECTOR, "tx_fraud", leverage.alias("leverage"))
-    classes = labelled.groupBy("tx_fraud").agg(F.count("*"), F.sum("leverage")).collect()
-    sizes, leverages = Counter({label: n for label, n, _ in classes}), {label: total for label, _, total in classes}
-    genuine, frauds = sizes[0], sizes[1]
-    if not frauds or not genuine:
-        raise SingleClassError(f"Training needs both classes, but has {frauds} frauds and {genuine} genuine rows.")
-    penalty = 0.0 if c is None else 1 / (c * (frauds + genuine))
-
-    if frauds + genuine > direct_rows:
-        sample = _weighted_sample(labelled, leverages, direct_rows // 10)
-        if model := _finish_on_all_rows(labelled, _fit_with_mllib(sample, penalty), penalty):
-            return model
-        log.warning("The sample gave no useful starting point; MLlib now fits all rows.")
-    return _fit_with_mllib(labelled.withColumn("weight", F.lit(1.0)), penalty)
+    return fit_variants(examples, [Variant(c)], key, start_rows)[0].model
 
 
 def fit_unscaled(usable: DataFrame) -> LogisticModel:
@@ -69,61 +72,127 @@ def fit_unscaled(usable: DataFrame) -> LogisticModel:
     return fit_logistic(standardize(usable, scaler)).for_unscaled_inputs(scaler.means, scaler.stddevs)
 
 
-def _fit_with_mllib(weighted: DataFrame, penalty: float) -> LogisticModel:
-    """Minimise the weighted mean loss plus ``penalty`` / 2 times the squared coefficients."""
-    estimator = LogisticRegression(
-        labelCol="tx_fraud",
-        weightCol="weight",
-        family="binomial",
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-        regParam=penalty,
-        standardization=False,
+def fit_variants(
+    examples: DataFrame, variants: Sequence[Variant], key: Sequence[str] = TRANSACTION_KEY, start_rows: int = START_ROWS
+) -> list[Fit]:
+    """Fit each variant as :func:`fit_logistic` does, with as many scans for all as the slowest needs."""
+    labelled = examples.where("tx_fraud IN (0, 1)").select(
+        "tx_fraud",
+        *unpack(VECTOR),
+        uniform_draw(DEFAULT_SEED, "start", *key).alias("draw"),
+        F.array(*(F.expr(f"({variant.rows}) IS TRUE") for variant in variants)).alias("belongs"),
     )
-    return model_from_mllib(estimator.fit(weighted.withColumn("features", array_to_vector(F.col(VECTOR)))))
+    # How hard a row can pull at the weights: the length of its vector, with the intercept's 1.
+    labelled = labelled.withColumn("leverage", F.expr(f"sqrt({' + '.join(f'{term} * {term}' for term in _TERMS)})"))
+    sizes, leverages = _class_totals(labelled, len(variants))
+    sample = _Sample(labelled, leverages.max(axis=0), start_rows)
+
+    descents = [_Descent(variant, *classes) for variant, classes in zip(variants, sizes, strict=True)]
+    for number, (variant, classes) in enumerate(zip(variants, sizes, strict=True)):
+        descents[number].trial = sample.optimum(number, _Descent(variant, *classes))
+    for _ in range(MAX_ITERATIONS):
+        trials = {number: descent.trial for number, descent in enumerate(descents) if not descent.settled}
+        if not trials:
+            break
+        for number, *derivatives in _derivatives(labelled, trials):
+            descents[number].advance(*derivatives)
+    if not all(descent.settled for descent in descents):
+        log.warning("A fit had not converged after %d scans.", MAX_ITERATIONS)
+    return [descent.fit() for descent in descents]
+
+
+class _Descent:
+    """One variant's way down its objective, from the model that has only an intercept."""
+
+    def __init__(self, variant: Variant, genuine: int, frauds: int):
+        self._rows = int(genuine + frauds)
+        self._free = np.array([True, *(name not in variant.without for name in FEATURES)])
+        penalty = 0.0 if variant.c is None else 1 / (variant.c * self._rows)
+        self._penalties = np.array([0.0, *[penalty] * len(FEATURES)])
+        shares = np.array([genuine, frauds]) / self._rows
+        self._loss = self._objective = -shares @ np.log(shares)
+        self._best = self.trial = np.array([np.log(frauds / genuine), *[0.0] * len(FEATURES)])
+        self.settled = False
+
+    def advance(self, loss: float, slopes: Sequence[float], bends: Sequence[float]) -> None:
+        """Choose the next ``trial`` from this one's mean loss, its gradient and the upper half of its curvature."""
+        objective = loss + self._penalties @ self.trial**2 / 2
+        if self.trial is not self._best and not objective <= self._objective * (1 + 1e-12):
+            self.trial = (self.trial + self._best) / 2
+            return
+        curvature = np.empty((len(_TERMS), len(_TERMS)))
+        curvature[_UPPER] = curvature.T[_UPPER] = bends
+        # The trace of extra curvature leaves the weight of a constant feature where it is, at 0.
+        curvature += np.diag(self._penalties + 1e-12 * (1 + curvature.diagonal()))
+        gradient, step = slopes + self._penalties * self.trial, np.zeros(len(_TERMS))
+        step[self._free] = np.linalg.solve(curvature[np.ix_(self._free, self._free)], gradient[self._free])
+        self._best, self._loss, self._objective, self.trial = self.trial, loss, objective, self.trial - step
+        # The tolerance is relative, but has a floor because the loss of separable classes falls without end.
+        self.settled = gradient @ step < TOLERANCE * max(objective, 0.01)
+
+    def fit(self) -> Fit:
+        """Where the descent has got to."""
+        intercept, *coefficients = (self.trial if self.settled else self._best).tolist()
+        return Fit(LogisticModel(FEATURES, tuple(coefficients), intercept), self._rows, float(self._loss))
 
 
-def _weighted_sample(labelled: DataFrame, leverages: Mapping[int, float], per_class: int) -> DataFrame:
-    """About ``per_class`` rows of each class, each with the ``weight`` of the rows that it stands for.
+class _Sample:
+    """About ``per_class`` rows of each class, each with the weight of the rows that it stands for.
 
     A row's chance follows its share of the class's leverage, so the rare extreme amounts that steer a fit are in it.
     """
-    share = F.col("leverage") / constant_map(leverages, "int", "double")[F.col("tx_fraud")]
-    chance = F.least(share * per_class, F.lit(1.0))
-    return checkpoint(labelled.where(F.rand(seed=0) < chance).withColumn("weight", 1 / chance).hint("rebalance"))
-
-
-def _finish_on_all_rows(labelled: DataFrame, start: LogisticModel, penalty: float) -> LogisticModel | None:
-    """Take Newton steps until one improves the mean loss by less than the tolerance; ``None`` if they don't settle."""
-    weights = np.array([start.intercept, *start.coefficients])
-    penalties = np.array([0.0, *[penalty] * len(FEATURES)])
-    for _ in range(_MAX_NEWTON_STEPS):
-        gradient, curvature = _derivatives(labelled, _model(weights))
-        gradient += penalties * weights
-        # The trace of extra curvature leaves the weight of a constant feature where it is, at 0.
-        step = np.linalg.solve(curvature + np.diag(penalties + 1e-12 * (1 + curvature.diagonal())), gradient)
-        weights -= step
-        if abs(gradient @ step) < TOLERANCE:
-            return _model(weights)
-    return None
-
-
-def _derivatives(labelled: DataFrame, model: LogisticModel) -> tuple[np.ndarray, np.ndarray]:
-    """The first and second derivatives of the mean log loss by the intercept and the coefficients."""
-    terms = ("1", *SCALED_FEATURES)
-    upper = np.triu_indices(len(terms))
-    first = ", ".join(f"sum((p - tx_fraud) * {term})" for term in terms)
-    second = ", ".join(f"sum(p * (1 - p) * {terms[i]} * {terms[j]})" for i, j in zip(*upper, strict=True))
-    scored = labelled.select("tx_fraud", probability(model.margin(elements(VECTOR))).alias("p"), *unpack(VECTOR))
-    rows, slopes, bends = scored.selectExpr("count(*)", f"array({first})", f"array({second})").first()
-    curvature = np.empty((len(terms), len(terms)))
-    curvature[upper] = curvature.T[upper] = bends
-    return np.array(slopes) / rows, curvature / rows
-
-
-def _model(weights: np.ndarray) -> LogisticModel:
-    intercept, *coefficients = weights.tolist()
-    return LogisticModel(FEATURES, tuple(coefficients), intercept)
+
+    def __init__(self, labelled: DataFrame, leverages: np.ndarray, per_class: int):
+        share = F.col("leverage") / constant_array(leverages.tolist(), "double")[F.col("tx_fraud")]
+        drawn = labelled.withColumn("chance", F.least(share * per_class, F.lit(1.0))).where("draw < chance")
+        # The limit is far above the expected size. It binds only if many rows share a key.
+        rows = drawn.orderBy(F.expr("draw / chance")).limit(4 * per_class + 100).toArrow()
+        self._design = np.column_stack([np.ones(len(rows)), *(rows[name].to_numpy() for name in SCALED_FEATURES)])
+        self._labels, self._weights = rows["tx_fraud"].to_numpy(), 1 / rows["chance"].to_numpy()
+        self._belongs = rows["belongs"].to_pylist()
+
+    def optimum(self, variant_no: int, descent: _Descent) -> np.ndarray:
+        """Where ``descent`` leads on the sampled rows of a variant."""
+        own = np.array([belongs[variant_no] for belongs in self._belongs], bool)
+        design, labels, weights = self._design[own], self._labels[own], self._weights[own] / self._weights[own].sum()
+        for _ in range(MAX_ITERATIONS):
+            if descent.settled:
+                break
+            margins = design @ descent.trial
+            chances = np.exp(-np.logaddexp(0, -margins))
+            loss = weights @ (np.logaddexp(0, margins) - labels * margins)
+            curvature = (design.T * weights * chances * (1 - chances)) @ design
+            descent.advance(loss, design.T @ (weights * (chances - labels)), curvature[_UPPER])
+        return descent.trial
+
+
+def _class_totals(labelled: DataFrame, variants: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and the summed leverage of each variant and class. A variant that lacks a class is refused."""
+    members = labelled.select("tx_fraud", "leverage", F.posexplode("belongs").alias("variant", "member"))
+    classes = members.where("member").groupBy("variant", "tx_fraud").agg(F.count("*"), F.sum("leverage"))
+    sizes, leverages = np.zeros((variants, 2), np.int64), np.zeros((variants, 2))
+    for variant, label, *totals in classes.collect():
+        sizes[variant, label], leverages[variant, label] = totals
+    for genuine, frauds in sizes:
+        if not frauds or not genuine:
+            raise SingleClassError(f"Training needs both classes, but has {frauds} frauds and {genuine} genuine rows.")
+    return sizes, leverages
+
+
+def _derivatives(labelled: DataFrame, trials: dict[int, np.ndarray]) -> list:
+    """For each variant's trial weights: its number, the mean log loss, and its first and second derivatives."""
+    entries = ({"variant": number, "weights": weights.tolist()} for number, weights in trials.items())
+    scored = (
+        labelled.select("*", F.inline(constant_array(entries, "struct<variant: int, weights: array<double>>")))
+        .where("belongs[variant]")
+        .withColumn("margin", F.expr(" + ".join(f"weights[{place}] * {term}" for place, term in enumerate(_TERMS))))
+        .withColumns({"p": probability(F.col("margin")), "loss": log_loss(F.col("margin"), F.col("tx_fraud"))})
+        .selectExpr("variant", "loss", "p - tx_fraud AS miss", "p * (1 - p) AS doubt", *SCALED_FEATURES)
+    )
+    first = ", ".join(f"sum(miss * {term})" for term in _TERMS)
+    second = ", ".join(f"sum(doubt * {_TERMS[i]} * {_TERMS[j]})" for i, j in zip(*_UPPER, strict=True))
+    sums = scored.groupBy("variant").agg(*map(F.expr, ("count(*)", "sum(loss)", f"array({first})", f"array({second})")))
+    return [(number, *(np.divide(total, rows) for total in totals)) for number, rows, *totals in sums.collect()]
 
 
 def describe_fit(examples: DataFrame, model: LogisticModel, c: float | None = None) -> DataFrame:

@@ -47,9 +47,8 @@ def test_without_variance_the_verdict_is_certain_or_absent(spark):
 
 
 def test_replicates_are_distributed_like_resamples_drawn_row_by_row(examples):
-    # More rivals than one scan takes.
     limits = np.linspace(0.2, 1.5, 13)
-    observed, replicates = bootstrap_f1(examples, {f"m{n}": alerting_above(x) for n, x in enumerate(limits)}, "m0")
+    observed, replicates = bootstrap_f1(examples, {f"m{n}": alerting_above(x) for n, x in enumerate(limits)})
     ours = replicates.toPandas().set_index("replicate").to_numpy()
     theirs = brute_force.resampled_f1(LABELS, (AMOUNTS > limit for limit in limits))
 
@@ -61,7 +60,7 @@ def test_replicates_are_distributed_like_resamples_drawn_row_by_row(examples):
 
 def test_replicates_depend_on_the_seed_and_not_on_the_layout(examples):
     def replicates(layout, seed: int) -> list[tuple]:
-        return rows_of(bootstrap_f1(layout, {"f1": alerting_above(1)}, "f1", replicates=50, seed=seed)[1])
+        return rows_of(bootstrap_f1(layout, {"f1": alerting_above(1)}, replicates=50, seed=seed)[1])
 
     assert replicates(examples, 1) == replicates(examples.repartition(7), 1) != replicates(examples, 2)
 
@@ -75,3 +74,9 @@ def test_only_a_better_model_is_promoted(examples):
 def test_equal_predictions_have_no_gain(examples):
     interval = gain_interval(examples, alerting_above(1), LogisticModel(("f_tx_amount",), (2.0,), -2.0))
     assert rows_of(interval.select("gain", "gain_low", "gain_high")) == [(0.0, 0.0, 0.0)]
+
+
+def test_among_many_versions_identical_models_get_identical_rows(examples):
+    models = {version: alerting_above(version % 12 / 8) for version in range(25)}
+    rows = {row.model_version: row[1:] for row in compare_by_bootstrap(examples, models, baseline=0).collect()}
+    assert all(rows[version] == rows[version + 12] for version in range(13)) and len(set(rows.values())) == 12

@@ -1,83 +1,75 @@
-"""The bootstrap distribution of fraud-class F1, at the cost of one aggregate.
+"""The bootstrap distribution of fraud-class F1, at the cost of one scan.
 
 F1 sees only a row's label and prediction. Rows that agree in their label and in every model's prediction
-are interchangeable, so resampling n rows with replacement *is* one multinomial draw over those few cells.
+are interchangeable, so resampling n rows with replacement *is* one multinomial draw over those cells.
 Spark counts the cells; the draws then cost the same for a thousand rows as for a trillion.
+
+Many models can make many cells, so these stay on the executors, in a fixed number of blocks. Each resample is
+first divided among the blocks, and every block then divides its part among its own cells.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txrisk.functions.draws import DEFAULT_SEED
+from txrisk.functions.statistics import ratio
 from txrisk.functions.vectors import elements
 from txrisk.models import LogisticModel
 from txrisk.schemas import VECTOR
+from txrisk.session import checkpoint
 
 REPLICATES = 3_000
 
-# With the label and the baseline, a scan has at most 2**12 cells, however many versions are registered.
-_RIVALS_PER_SCAN = 10
+_BLOCKS = 256
 
 
 def bootstrap_f1(
-    examples: DataFrame,
-    models: Mapping[str, LogisticModel],
-    baseline: str,
-    replicates: int = REPLICATES,
-    seed: int = DEFAULT_SEED,
+    examples: DataFrame, models: Mapping[str, LogisticModel], replicates: int = REPLICATES, seed: int = DEFAULT_SEED
 ) -> tuple[dict[str, float], DataFrame]:
     """Resample labelled, complete vectors at full size and score every model on the same resamples.
 
     Returns each model's F1 on the examples themselves, and a frame with one row per ``replicate`` and an
-    F1 column named after each model. More than ten rivals are taken ten at a time; every such group
-    shares the baseline's resamples, so each comparison with the baseline stays exactly paired.
-    """
-    observed, resampled = {}, {}
-    for names in _scans(list(models), baseline):
-        cells, counts = _count_cells(examples, [models[name] for name in names])
-        observed.update(zip(names, _f1(cells, counts).tolist(), strict=True))
-        resampled.update(zip(names, _f1(cells, _resample(cells, counts, replicates, seed)).T, strict=True))
-    columns = {"replicate": np.arange(replicates, dtype=np.int32)} | {name: resampled[name] for name in models}
-    return observed, examples.sparkSession.createDataFrame(pa.table(columns)).coalesce(1)
-
-
-def _scans(names: Sequence[str], baseline: str) -> Iterator[list[str]]:
-    rivals = [name for name in names if name != baseline]
-    for first in range(0, max(len(rivals), 1), _RIVALS_PER_SCAN):
-        yield [baseline, *rivals[first : first + _RIVALS_PER_SCAN]]
-
-
-def _count_cells(examples: DataFrame, models: Sequence[LogisticModel]) -> tuple[np.ndarray, np.ndarray]:
-    """The occurring combinations of label and predictions, as sorted rows of 0 and 1, and their counts."""
-    features = elements(VECTOR)
-    counted = examples.groupBy("tx_fraud", *(model.margin(features) > 0 for model in models)).count()
-    table = np.array(sorted(counted.collect()), dtype=np.int64).reshape(-1, len(models) + 2)
-    return table[:, :-1], table[:, -1]
-
-
-def _resample(cells: np.ndarray, counts: np.ndarray, replicates: int, seed: int) -> np.ndarray:
-    """How often each replicate draws each cell.
-
-    The baseline's four confusion counts are drawn first and then divided among their cells. That gives
-    the same distribution as one draw, and the same baseline whichever rivals it is scanned with.
+    F1 column named after each model.
     """
-    drawn = np.zeros((replicates, len(counts)), dtype=np.int64)
-    if not len(counts):
-        return drawn
-    random = np.random.default_rng(seed)
-    outcomes = 2 * cells[:, 0] + cells[:, 1]
-    members = [outcomes == outcome for outcome in np.unique(outcomes)]
-    sizes = np.array([counts[member].sum() for member in members])
-    quotas = random.multinomial(sizes.sum(), sizes / sizes.sum(), size=replicates)
-    for member, size, quota in zip(members, sizes, quotas.T, strict=True):
-        drawn[:, member] = random.multinomial(quota, counts[member] / size)
-    return drawn
-
-
-def _f1(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each model's F1, twice its hits over its alerts plus the frauds, for each row of cell counts."""
-    fraud, alerts = cells[:, :1], cells[:, 1:]
-    return 2 * (counts @ (alerts * fraud)) / np.maximum(counts @ (alerts + fraud), 1)
+    features, places = elements(VECTOR), range(len(models))
+    alerts = F.array(*((model.margin(features) > 0).cast("int") for model in models.values()))
+    cells = examples.groupBy("tx_fraud", alerts.alias("alerts")).count()
+    cells = checkpoint(cells.withColumn("block", F.pmod(F.xxhash64("tx_fraud", "alerts"), F.lit(_BLOCKS))))
+
+    # F1 is twice a model's hits over its marks: its alerts plus the frauds.
+    hits = F.array(*(F.expr(f"sum(count * alerts[{place}] * tx_fraud)") for place in places))
+    marks = F.array(*(F.expr(f"sum(count * (alerts[{place}] + tx_fraud))") for place in places))
+    totals = sorted(cells.groupBy("block").agg(F.sum("count"), hits, marks).collect())
+    if not totals:
+        numbers = examples.sparkSession.range(replicates).selectExpr("int(id) AS replicate")
+        return dict.fromkeys(models, 0.0), numbers.withColumns(dict.fromkeys(models, F.lit(0.0)))
+    blocks, sizes, hits, marks = map(np.array, zip(*totals, strict=True))
+    observed = 2 * hits.sum(axis=0) / np.maximum(marks.sum(axis=0), 1)
+
+    quotas = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), size=replicates)
+    draw = _block_sampler(dict(zip(blocks.tolist(), quotas.T, strict=True)), seed)
+    drawn = cells.groupBy("block").applyInArrow(draw, "replicate int, hits array<bigint>, marks array<bigint>")
+    f1 = (ratio(F.expr(f"2 * sum(hits[{place}])"), F.expr(f"sum(marks[{place}])")) for place in places)
+    resampled = drawn.groupBy("replicate").agg(*(value.alias(name) for value, name in zip(f1, models, strict=True)))
+    return dict(zip(models, observed.tolist(), strict=True)), resampled
+
+
+def _block_sampler(quotas: Mapping[int, np.ndarray], seed: int) -> Callable[[pa.Table], pa.Table]:
+    """The step that deals each replicate's quota of a block to its cells, and sums every model's hits and marks."""
+
+    def draw(cells: pa.Table) -> pa.Table:
+        block = cells["block"][0].as_py()
+        alerts = cells["alerts"].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
+        labels = cells["tx_fraud"].to_numpy()
+        order = np.lexsort((*alerts.T, labels))
+        alerts, fraud, counts = alerts[order], labels[order, None], cells["count"].to_numpy()[order]
+        outcomes, chances = np.stack((alerts * fraud, alerts + fraud)), counts / counts.sum()
+        random = np.random.default_rng([seed, 1 + block])
+        hits, marks = zip(*(random.multinomial(quota, chances) @ outcomes for quota in quotas[block]), strict=True)
+        return pa.table({"replicate": np.arange(len(hits), dtype=np.int32), "hits": hits, "marks": marks})
+
+    return draw

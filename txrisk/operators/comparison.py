@@ -61,7 +61,7 @@ def compare_by_bootstrap(
     ``promote``. Read the size of the gain from ``mean_f1``, or from :func:`gain_interval`.
     """
     named = {str(version): model for version, model in models.items()}
-    observed, resampled = bootstrap_f1(examples, named, str(baseline), replicates, seed)
+    observed, resampled = bootstrap_f1(examples, named, replicates, seed)
     f1 = constant_map({version: observed[str(version)] for version in models}, "bigint", "double")
     observations = resampled.unpivot("replicate", None, "name", "f1").selectExpr("bigint(name) AS model_version", "f1")
     return t_test(observations, "f1", baseline).select(
@@ -90,7 +90,7 @@ def gain_interval(
 ) -> DataFrame:
     """One row: both models' F1, the latest's ``gain``, and a percentile interval for it from paired resamples."""
     models = {"production_f1": production, "latest_f1": latest}
-    observed, resampled = bootstrap_f1(examples, models, "production_f1", seed=seed)
+    observed, resampled = bootstrap_f1(examples, models, seed=seed)
     gain = F.expr("latest_f1 - production_f1")
     return resampled.agg(
         *(F.lit(observed[name]).alias(name) for name in models),

@@ -68,7 +68,7 @@ def bootstrap_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The F1 of the production and the latest version on each of the same 3,000 resamples."""
     examples, registry = _inputs(spark, data_dir)
     production, latest = _rivals(registry)
-    _, resampled = bootstrap.bootstrap_f1(examples, {"production_f1": production, "latest_f1": latest}, "production_f1")
+    _, resampled = bootstrap.bootstrap_f1(examples, {"production_f1": production, "latest_f1": latest})
     return resampled
 
 

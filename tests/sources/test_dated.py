@@ -5,7 +5,7 @@ from tests.compare import rows_of
 from tests.execution import stop_after_first_date
 from tests.tables import files_under, frame, on, write_file
 from txrisk.schemas import schema_of
-from txrisk.sources.dated import DatedTable
+from txrisk.sources.dated import DatedTable, UnfinishedRebuild
 
 SCHEMA = schema_of(tx_date=DateType(), id=LongType())
 
@@ -90,3 +90,18 @@ def test_a_stopped_rebuild_of_middle_dates_can_be_retried_as_it_was(spark, table
         table.append(rebuilt, on(1), until=on(3))
     table.append(rebuilt, on(1), until=on(3))
     assert table.mark() == on(4) and rows_of(table.read().select("id")) == [(1,), (4,), (20,), (30,)]
+
+
+def test_a_failed_rebuild_hides_no_stored_date(spark, table):
+    table.append(batch(spark, (1, 1), (2, 2), (3, 3)), None)
+    with pytest.raises(Exception, match="no tx_date"):
+        table.append(batch(spark, (None, 20)), on(1), until=on(2))
+    assert table.mark() == on(3)
+    assert rows_of(table.read(until=on(1))) + rows_of(table.read(after=on(2))) == [(on(1), 1), (on(3), 3)]
+    with pytest.raises(UnfinishedRebuild):
+        table.read()
+    with pytest.raises(ValueError, match="must cover"):
+        table.append(batch(spark, (4, 4)), table.mark())
+
+    table.append(batch(spark, (2, 20)), on(1), until=on(2))
+    assert rows_of(table.read()) == [(on(1), 1), (on(2), 20), (on(3), 3)]

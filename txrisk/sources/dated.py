@@ -20,11 +20,31 @@ def mark_label(mark: date | None) -> str:
     return mark.isoformat() if mark else _NO_MARK
 
 
-class _Batch(NamedTuple):
-    """The dates after ``mark`` and up to ``until``."""
+class UnfinishedRebuild(RuntimeError):
+    """A batch that replaces stored dates is running or has stopped, so those dates may be a mix of old and new."""
 
+
+class Batch(NamedTuple):
+    """The dates after ``mark`` and up to ``until``, written to a table whose last date had been ``latest``."""
+
+    number: int
     mark: date | None
     until: date
+    latest: date | None
+    landed: bool
+
+    @classmethod
+    def from_marker(cls, marker: str) -> "Batch":
+        """The batch that a file in ``_batches`` stands for."""
+        name, _, state = marker.partition(".")
+        number, *labels = name.split("_")
+        mark, until, *latest = (None if label == _NO_MARK else date.fromisoformat(label) for label in labels)
+        return cls(int(number), mark, until, latest[0] if latest else mark, state == "landed")
+
+    def replaces(self, after: date | None = None, until: date | None = None) -> bool:
+        """Whether it writes anew any date, after ``after`` and up to ``until``, that the table had already reached."""
+        last = min(self.until, self.latest or date.min, until or date.max)
+        return max(self.mark or date.min, after or date.min) < last
 
 
 @dataclass(frozen=True)
@@ -48,10 +68,17 @@ class DatedTable:
     def read(self, after: date | None = None, until: date | None = None, missing_ok: bool = False) -> DataFrame:
         """The rows dated strictly after ``after`` and up to ``until``. Other dates' files aren't even listed.
 
-        A batch that has only partly landed is left out. A missing table is an error unless ``missing_ok``.
+        New dates count once their whole batch has landed. Stored dates are never hidden: asking for one that an
+        unfinished batch replaces raises :class:`UnfinishedRebuild`. A missing table is an error unless ``missing_ok``.
         """
-        if stopped := self._stopped_batch():
-            until = min(until or date.max, stopped.mark or date.min)
+        if stopped := self.stopped_batch():
+            if stopped.replaces(after, until):
+                raise UnfinishedRebuild(f"The dates of {self.path} after {stopped.mark} are not fully rebuilt.")
+            until = min(until or date.max, stopped.latest or date.min)
+        return self.read_as_it_lies(after, until, missing_ok)
+
+    def read_as_it_lies(self, after: date | None, until: date | None, missing_ok: bool) -> DataFrame:
+        """Like :meth:`read`, but with whatever an unfinished batch has left."""
         dates = self._dates()
         if dates or (missing_ok and not self.exists()):
             return self._read_dates([day for day in dates if (after or date.min) < day <= (until or date.max)])
@@ -64,8 +91,8 @@ class DatedTable:
 
     def mark(self) -> date | None:
         """The latest fully landed date. A missing or empty table has none; an unreadable one is an error."""
-        if stopped := self._stopped_batch():
-            return stopped.mark
+        if stopped := self.stopped_batch():
+            return stopped.latest
         if self._is_partitioned():
             return next((day for day in reversed(self._dates()) if not self._read_dates([day]).isEmpty()), None)
         latest, rows = read_table(self.spark, self.path, self.schema).selectExpr("max(tx_date)", "count(*)").first()
@@ -91,17 +118,27 @@ class DatedTable:
         """Land the batch of the dates after ``mark`` and up to ``until``. The mark moves once all are in place."""
         self._require_partitioned()
         until = until or date.max
-        if stopped := self._stopped_batch():
+        if stopped := self.stopped_batch():
             starts_later = (mark or date.min) > (stopped.mark or date.min)
             ends_earlier = any(until < day <= stopped.until for day in self._dates())
             if starts_later or ends_earlier:
                 raise ValueError(f"A batch stopped while landing in {self.path}; the next must cover all of its dates.")
-        number = max((int(marker.partition("_")[0]) for marker in self._markers()), default=0) + 1
-        marker = f"{self.path}/_batches/{number:08d}_{mark_label(mark)}_{until}"
+        number = max((earlier.number for earlier in self.batches()), default=0) + 1
+        latest = stopped.latest if stopped else max(self._dates(), default=None)
+        marker = f"{self.path}/_batches/{number:08d}_{mark_label(mark)}_{until}_{mark_label(latest)}"
         files.create_marker(self.spark, f"{marker}.begun")
         self.land(batch, in_date_order)
         files.create_marker(self.spark, f"{marker}.landed")
 
+    def batches(self) -> list[Batch]:
+        """Every batch that was begun, oldest first."""
+        markers = map(Batch.from_marker, files.list_names(self.spark, f"{self.path}/_batches"))
+        return list({batch.number: batch for batch in markers}.values())
+
+    def stopped_batch(self) -> Batch | None:
+        """The last batch, if it has not fully landed."""
+        return next((batch for batch in self.batches()[-1:] if not batch.landed), None)
+
     def _is_partitioned(self) -> bool:
         return all(name.startswith(_PARTITION) for name in files.list_names(self.spark, self.path))
 
@@ -109,16 +146,6 @@ class DatedTable:
         if not self._is_partitioned():
             raise ValueError(f"{self.path} is not partitioned by tx_date; land its rows in a new table first.")
 
-    def _markers(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/_batches")
-
-    def _stopped_batch(self) -> _Batch | None:
-        latest = max(self._markers(), default="")
-        if not latest.endswith(".begun"):
-            return None
-        _, mark, until = latest.removesuffix(".begun").split("_")
-        return _Batch(None if mark == _NO_MARK else date.fromisoformat(mark), date.fromisoformat(until))
-
     def _dates(self) -> list[date]:
         names = files.list_names(self.spark, self.path)
         return [date.fromisoformat(name.removeprefix(_PARTITION)) for name in names if name.startswith(_PARTITION)]

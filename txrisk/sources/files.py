@@ -1,4 +1,4 @@
-"""The few file-system calls that the tables need, on any store that Spark can reach. Nothing here deletes."""
+"""The few file-system calls that the tables need, on any store that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +37,24 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once or not at all. Fails if it exists."""
     system, location = _resolve(spark, path)
     system.create(location, False).close()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
+def bytes_under(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def discard_own(spark: SparkSession, path: str, at_exit: bool = False) -> None:
+    """Delete a file or folder that this run has itself named and made, at once or when the application ends."""
+    system, location = _resolve(spark, path)
+    if at_exit:
+        system.deleteOnExit(location)
+    else:
+        system.delete(location, True)

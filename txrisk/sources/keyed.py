@@ -1,7 +1,7 @@
 """Tables with one row per key that change all at once or not at all."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +16,21 @@ class KeyedTable:
     """Holds what cannot be rebuilt if a write stops midway: the registry, merged lookups, running totals.
 
     Every write goes to a new Parquet folder and counts once its marker is in ``_commits``. A folder holds
-    either the whole table or only changed rows, so a micro-batch writes no more than it changed. Earlier
-    folders are never touched, which keeps running readers safe; those before the last snapshot, and their
-    markers, may be expired by the store's retention rule. One job writes to a table at a time.
-    A plain Parquet table can be read through this class but not written.
+    either the whole table or only changed rows, so a micro-batch writes no more than it changed. Beyond
+    ``max_folders`` the changes are merged into one; the whole table is rewritten only once they are half its size.
+
+    A stream would leave folders without end, so each compaction deletes those that this object wrote and that
+    the compaction before it had already replaced. A reader has that long to finish. Folders of earlier runs are
+    left to the store's retention rule. One job writes to a table at a time. A plain Parquet table can be read
+    through this class but not written.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...]
-    changes_per_snapshot: int = 20
+    max_folders: int = 20
+    _written: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether a write has completed."""
@@ -34,15 +38,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folders = [f"{self.path}/{name}" for name in self._current()]
-        if not folders:
-            return self._read_uncommitted()
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        if len(folders) == 1:
-            return rows
-        values = [name for name in self.schema.names if name not in self.key]
-        newest = F.max_by(F.struct(*values), "_metadata.file_path").alias("newest")
-        return rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*").select(*self.schema.names)
+        current = self._current()
+        return self._newest_rows(current) if current else self._read_uncommitted()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -51,8 +48,28 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Insert or overwrite the keys in ``changes``. Doing so twice leaves the same table."""
         self._commit(changes, "changes")
-        if len(self._current()) > self.changes_per_snapshot:
-            self.replace(self.read())
+        if len(current := self._current()) > self.max_folders:
+            self._compact(current)
+
+    def _compact(self, current: list[str]) -> None:
+        sizes = {name: files.bytes_under(self.spark, f"{self.path}/{name}") for name in current}
+        changes = [name for name in current if not name.endswith(".snapshot")]
+        if 3 * sum(sizes[name] for name in changes) >= sum(sizes.values()):
+            self._commit(self._newest_rows(current), "snapshot")
+        else:
+            self._commit(self._newest_rows(changes), "merged")
+        for name in [name for name in self._written[:-1] if name not in current]:
+            files.discard_own(self.spark, f"{self.path}/_commits/{name}")
+            files.discard_own(self.spark, f"{self.path}/{name}")
+            self._written.remove(name)
+
+    def _newest_rows(self, names: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
+        if len(names) == 1:
+            return rows
+        values = [name for name in self.schema.names if name not in self.key]
+        newest = F.max_by(F.struct(*values), "_metadata.file_path").alias("newest")
+        return rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*").select(*self.schema.names)
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
         if self._is_plain():
@@ -62,15 +79,21 @@ class KeyedTable:
         name = f"version-{number:010d}-{uuid.uuid4().hex[:8]}.{kind}"
         rows.select(*self.schema.names).write.parquet(f"{self.path}/{name}")
         files.create_marker(self.spark, f"{self.path}/_commits/{name}")
+        self._written.append(name)
 
     def _commits(self) -> list[str]:
         return files.list_names(self.spark, f"{self.path}/_commits")
 
     def _current(self) -> list[str]:
-        """The last snapshot and the changes since."""
-        commits = self._commits()
-        snapshots = [position for position, name in enumerate(commits) if name.endswith(".snapshot")]
-        return commits[max(snapshots, default=0) :]
+        """The last snapshot, the last merger of the changes since, and the changes after that."""
+        current = []
+        for name in self._commits():
+            if name.endswith(".snapshot"):
+                current = []
+            elif name.endswith(".merged"):
+                current = [earlier for earlier in current if earlier.endswith(".snapshot")]
+            current.append(name)
+        return current
 
     def _is_plain(self) -> bool:
         return not all(name.startswith("version-") for name in files.list_names(self.spark, self.path))

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.execution import Stopped, stop
+from txrisk import session
 from txrisk.session import CHECKPOINT_SETTING, checkpoint, concurrently, downstream, new_folder, shared_folder
 
 
@@ -33,3 +34,11 @@ def test_downstream_steps_run_in_order_and_pass_on_errors(spark):
     assert seen == [100_000, 1]
     with pytest.raises(Stopped):
         downstream(spark, stop, [1])
+
+
+def test_tasks_follow_the_size_of_the_files_and_not_of_joins(spark, tmp_path, monkeypatch):
+    spark.range(10_000).coalesce(1).write.parquet(str(tmp_path / "table"))
+    table, size = spark.read.parquet(str(tmp_path / "table")), next(tmp_path.rglob("*.parquet")).stat().st_size
+    assert session.tasks_for(table) == session.shuffle_partitions(spark)
+    monkeypatch.setattr(session, "_FILE_BYTES_PER_TASK", size // 30)
+    assert session.tasks_for(table.join(checkpoint(table), "id")) == 30

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.constants import constant_array
-from txrisk.session import checkpoint, shuffle_partitions
+from txrisk.session import checkpoint, tasks_for
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _PLACES_PER_PARTITION = 2**33
@@ -34,7 +34,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
     ascending = [F.asc_nulls_last(column) for column in order]
     ranges = checkpoint(
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *ascending, "_source")
+        .repartitionByRange(tasks_for(rows), *ascending, "_source")
         .sortWithinPartitions(*ascending)
         .selectExpr(
             "* EXCEPT (_source)",
@@ -43,6 +43,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
         )
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
+    if max(sizes.values(), default=0) > _PLACES_PER_PARTITION:
+        raise ValueError("A task has more rows than it can number; raise spark.sql.shuffle.partitions.")
     firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=start)
     number = constant_array(firsts, "bigint")[F.col("_range")] + F.col("_place")
     return Numbered(ranges.select(number.alias(name), *rows.columns), sum(sizes.values()))

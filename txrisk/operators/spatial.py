@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.constants import sql_double
 from txrisk.operators.lookups import Lookup, attach
-from txrisk.session import concurrently, shuffle_partitions
+from txrisk.session import concurrently, tasks_for
 
 DEFAULT_RADIUS = 3.0
 
@@ -60,7 +60,7 @@ def _join_by_tile(homes: DataFrame, sites: DataFrame, tile_side: int) -> DataFra
         F.expr(f"1 + count_if(NOT is_home) DIV {tile_side} AS terminal_bands"),
     )
     crowded = Lookup.of(bands.where("customer_bands > 1 OR terminal_bands > 1"), *_CELL)
-    tile = [*_CELL, "customer_band", "terminal_band"]
+    tile, tasks = [*_CELL, "customer_band", "terminal_band"], tasks_for(residents)
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         # A fixed number of tasks: sized by input bytes, tiles with large output would be merged again.
@@ -71,7 +71,7 @@ def _join_by_tile(homes: DataFrame, sites: DataFrame, tile_side: int) -> DataFra
                 f"pmod(xxhash64({own}_id), coalesce({own}_bands, 1)) AS {own}_band",
                 f"explode(sequence(0L, coalesce({other}_bands, 1) - 1)) AS {other}_band",
             )
-            .repartition(shuffle_partitions(side.sparkSession), *tile)
+            .repartition(tasks, *tile)
         )
 
     return tiled(homes, "customer", "terminal").join(tiled(sites, "terminal", "customer").hint("merge"), tile)

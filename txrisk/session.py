@@ -1,9 +1,13 @@
 """The Spark session: recommended settings, the shared scratch folder, checkpoints and concurrent jobs."""
 
+import atexit
+import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+_FILE_BYTES_PER_TASK = 128 * 2**20
+_MOST_TASKS_PER_CORE = 100
+_CHANGING_SETTINGS = threading.RLock()
+
 # None of these changes a result, so the jobs also run in a session that was built elsewhere.
 RECOMMENDED_SETTINGS = {
     # Streaming state has a row per customer and terminal, which belongs on disk and not on the heap.
@@ -46,15 +54,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS_SETTING)))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The number of tasks to deal ``rows`` to: :func:`shuffle_partitions`, or more if their files are large."""
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    size = sum(source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation")
+    most = _MOST_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(shuffle_partitions(spark), min(size // _FILE_BYTES_PER_TASK, most))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the enclosed steps. Threads take turns, so it is always restored."""
+    with _CHANGING_SETTINGS:
+        earlier = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, earlier)
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a single-machine session may leave that unset,
-    and then gets a temporary folder.
+    and then gets a temporary folder that lasts as long as the program.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
@@ -62,6 +92,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="txrisk-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
     spark.conf.set(CHECKPOINT_SETTING, folder)
     return folder
 

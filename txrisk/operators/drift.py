@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from txrisk.schemas import FEATURES
 
-# Bins are a quarter wide on the scale ln(1 + x), which suits long-tailed features and needs no pass to place them.
-BINS_PER_UNIT = 4
+DECILES = 10
+
+# Values are first counted in steps this fine on the scale ln(1 + x), about 0.05%, which need no pass to place them.
+STEPS_PER_UNIT = 2_048
 
 # The share that an empty bin is given, to keep its logarithm finite.
 SMALLEST_SHARE = 1e-4
@@ -15,13 +17,13 @@ SMALLEST_SHARE = 1e-4
 def feature_drift(history: DataFrame, recent: DataFrame) -> DataFrame:
     """Per ``feature``: both sides' row counts and means, and the population stability index, ``psi``.
 
-    By convention an index below 0.1 is stable and one above 0.25 calls for retraining. It is null if a
-    side has no rows. Each side is scanned once into a few hundred bins.
+    The index compares the shares of both sides in the history's deciles. By convention one below 0.1 is stable and
+    one above 0.25 calls for retraining. It is null if a side has no rows. Each side is scanned once.
     """
     sides = history.selectExpr(*FEATURES, "false AS is_recent").unionAll(recent.selectExpr(*FEATURES, "true"))
-    bins = (
+    steps = (
         sides.select("is_recent", F.posexplode(F.array(*FEATURES)).alias("position", "value"))
-        .groupBy("position", F.floor(F.signum("value") * F.log1p(F.abs("value")) * BINS_PER_UNIT))
+        .groupBy("position", F.floor(F.signum("value") * F.log1p(F.abs("value")) * STEPS_PER_UNIT).alias("step"))
         .agg(
             F.expr("count(value) FILTER (WHERE NOT is_recent) AS n_history"),
             F.expr("count(value) FILTER (WHERE is_recent) AS n_recent"),
@@ -29,6 +31,11 @@ def feature_drift(history: DataFrame, recent: DataFrame) -> DataFrame:
             F.expr("sum(value) FILTER (WHERE is_recent) AS recent_sum"),
         )
     )
+    # A step belongs to the decile of its middle row, so a value that fills several deciles has a bin of its own.
+    middle = "2 * sum(n_history) OVER (PARTITION BY position ORDER BY step) - n_history"
+    total = "nullif(sum(n_history) OVER (PARTITION BY position), 0)"
+    deciles = steps.withColumn("decile", F.expr(f"least({DECILES} * ({middle}) DIV (2 * {total}), {DECILES - 1})"))
+    bins = deciles.groupBy("position", "decile").agg(*(F.sum(name).alias(name) for name in steps.columns[2:]))
 
     def share(count: str) -> Column:
         total = F.sum(count).over(Window.partitionBy("position"))

@@ -32,7 +32,7 @@ _VALID = f"""
                     FROM request_log WHERE transaction_id IS NOT NULL)))
     WHERE COLUMNS(*) IS NOT NULL"""
 
-_ENRICHED = f"""
+_REQUEST_WITH_FEATURES = """
     SELECT v.*, c.customer_id IS NULL AS unknown_customer, t.terminal_id IS NULL AS unknown_terminal,
            tx_amount AS f_tx_amount, tx_time_seconds AS f_tx_time_seconds,
            f_mean_customer_tx_amount, f_mean_terminal_tx_amount, f_unq_terminals_per_customer,
@@ -41,7 +41,9 @@ _ENRICHED = f"""
            CASE WHEN unknown_customer THEN 'unknown_customer' WHEN unknown_terminal THEN 'unknown_terminal'
                 WHEN f_mean_customer_tx_amount != 0 AND f_mean_terminal_tx_amount != 0
                      AND f_unq_terminals_per_customer IS NOT NULL THEN 'ok'
-                ELSE 'bad_features' END AS status
+                ELSE 'bad_features' END AS status"""
+
+_ENRICHED = f"""{_REQUEST_WITH_FEATURES}
     FROM ({_VALID}) v
     LEFT JOIN ({FIRST_CUSTOMER_ROWS}) c ON c.customer_id = v.customer_id
     LEFT JOIN ({FIRST_TERMINAL_ROWS}) t ON t.terminal_id = v.terminal_id"""
@@ -74,6 +76,29 @@ SELECT request_id, transaction_id, coalesce(status, 'invalid') AS status,
 FROM request_log LEFT JOIN ({scored_by(LATEST_REQUEST_MODEL, _ENRICHED)}) USING (request_id)
 """
 
+_ENRICHED_EACH_MORNING = f"""
+    WITH calls AS (SELECT v.*, received_at::DATE AS morning FROM ({_VALID}) v JOIN request_log USING (request_id)),
+         payments AS (SELECT customer_id, terminal_id, tx_amount, NULL AS received_at FROM card_transactions
+                      UNION ALL SELECT customer_id, terminal_id, tx_amount, received_at FROM payment_feed),
+         seen AS (FROM (SELECT DISTINCT morning FROM calls)
+                  JOIN payments ON received_at IS NULL OR received_at < morning)
+    {_REQUEST_WITH_FEATURES}
+    FROM calls v
+    LEFT JOIN (SELECT morning, customer_id, avg(tx_amount) AS f_mean_customer_tx_amount,
+                      count(DISTINCT terminal_id) AS f_unq_terminals_per_customer
+               FROM seen GROUP BY ALL) c ON c.morning = v.morning AND c.customer_id = v.customer_id
+    LEFT JOIN (SELECT morning, terminal_id, avg(tx_amount) AS f_mean_terminal_tx_amount
+               FROM seen GROUP BY ALL) t ON t.morning = v.morning AND t.terminal_id = v.terminal_id"""
+
+ANSWERS_BY_MORNING_LOOKUPS = f"""
+SELECT request_id, transaction_id, coalesce(status, 'invalid') AS status,
+       CASE WHEN status = 'ok' THEN f_mean_customer_tx_amount END AS f_mean_customer_tx_amount,
+       CASE WHEN status = 'ok' THEN f_mean_terminal_tx_amount END AS f_mean_terminal_tx_amount,
+       CASE WHEN status = 'ok' THEN f_unq_terminals_per_customer END AS f_unq_terminals_per_customer,
+       CASE WHEN status = 'ok' THEN (margin > 0)::INTEGER END AS is_fraud
+FROM request_log LEFT JOIN ({scored_by(LATEST_REQUEST_MODEL, _ENRICHED_EACH_MORNING)}) USING (request_id)
+"""
+
 OUTCOME_TOTALS = f"""
 SELECT count(*) AS n_requests, count(*) FILTER (status = 'invalid') AS n_invalid,
        count(*) FILTER (status != 'invalid') AS n_attempts,
@@ -106,11 +131,17 @@ STABILITY_OF_FEATURES = f"""
 WITH sides AS (SELECT {_FEATURE_VALUES}, 0 AS recent FROM ({USABLE_HISTORY})
                UNION ALL SELECT {_FEATURE_VALUES}, 1 FROM ({_ENRICHED}) WHERE status = 'ok'),
      observed AS (FROM sides UNPIVOT (x FOR feature IN (COLUMNS(* EXCLUDE (recent))))),
+     stepped AS (SELECT *, floor(sign(x) * ln(1 + abs(x)) * 2048) AS step FROM observed),
+     ranked AS (
+        SELECT *, 2 * sum(1 - recent) OVER (PARTITION BY feature ORDER BY step)
+                    - sum(1 - recent) OVER (PARTITION BY feature, step) AS twice_the_rank,
+                  sum(1 - recent) OVER (PARTITION BY feature) AS ranks
+        FROM stepped),
      shares AS (
         SELECT feature,
                greatest(sum(1 - recent) / sum(sum(1 - recent)) OVER (PARTITION BY feature), 0.0001) AS earlier,
                greatest(sum(recent) / sum(sum(recent)) OVER (PARTITION BY feature), 0.0001) AS later
-        FROM observed GROUP BY feature, floor(sign(x) * ln(1 + abs(x)) * 4))
+        FROM ranked GROUP BY feature, least(5 * twice_the_rank // nullif(ranks, 0), 9))
 SELECT feature, count(*) FILTER (recent = 0) AS n_history, count(*) FILTER (recent = 1) AS n_recent,
        avg(x) FILTER (recent = 0) AS history_mean, avg(x) FILTER (recent = 1) AS recent_mean,
        CASE WHEN n_history > 0 AND n_recent > 0 THEN any_value(shift) END AS psi

@@ -45,6 +45,16 @@ def f1(labels: np.ndarray, alerts: np.ndarray) -> float:
     return 2 * np.sum(labels * alerts) / max(labels.sum() + alerts.sum(), 1)
 
 
+def areas(labels: np.ndarray, margins: np.ndarray) -> tuple[float, float]:
+    """The trapezoid areas under the ROC and the precision-recall curve, with a point at every distinct margin."""
+    _, ranks = np.unique(-margins, return_inverse=True)
+    tp, fp = (np.append(0, np.cumsum(np.bincount(ranks, side))) for side in (labels, 1 - labels))
+    precision = tp[1:] / (tp + fp)[1:]
+    precision = np.append(precision[0], precision)
+    roc_auc = np.diff(fp) @ (tp[1:] + tp[:-1]) / (2 * tp[-1] * fp[-1])
+    return roc_auc, np.diff(tp) @ (precision[1:] + precision[:-1]) / (2 * tp[-1])
+
+
 def resampled_f1(labels: np.ndarray, alerts_by_model: Iterable[np.ndarray], replicates: int = 6_000) -> np.ndarray:
     """Each model's F1, in a column, on resamples that are really drawn row by row."""
     random, models = np.random.default_rng(1), list(alerts_by_model)

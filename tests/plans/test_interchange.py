@@ -1,20 +1,26 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import Normalizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.tables import frame, transaction
+from tests.tables import files_under, frame, transaction
 from txrisk import schemas
 from txrisk.operators.scoring import score
-from txrisk.plans.interchange import import_model, import_transactions, import_validation_set
+from txrisk.plans.interchange import (
+    adopt_assets,
+    export_model,
+    import_model,
+    import_transactions,
+    import_validation_set,
+)
 from txrisk.plans.loading import transaction_store
 from txrisk.schemas import VECTOR
 from txrisk.sources.mllib import model_from_mllib
-from txrisk.sources.registry import create_registry
+from txrisk.sources.registry import ModelNotFound, Registry, create_registry
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +77,49 @@ def test_transactions_in_another_layout_are_landed(spark, tmp_path):
     other.write.partitionBy("date").parquet(str(tmp_path / "old"))
     import_transactions(spark, str(tmp_path / "old"), str(tmp_path / "store"))
     assert rows_of(transaction_store(spark, str(tmp_path / "store")).read().select(history.columns)) == rows_of(history)
+
+
+@pytest.mark.parametrize(
+    ("name", "kind"), [("vector_model", LogisticRegressionModel), ("request_model", PipelineModel)]
+)
+def test_an_exported_model_is_applied_by_mllib_alone(spark, examples, awkward_dir, tmp_path, name, kind):
+    registry = f"{awkward_dir}/model_versions.parquet"
+    model = Registry(spark, registry).get(name).model
+    for _ in range(2):
+        folder = export_model(spark, registry, str(tmp_path), name, "latest")
+    loaded = kind.load(folder)
+    inputs = {feature: F.col(VECTOR)[place] for place, feature in enumerate(schemas.FEATURES)}
+    applied = loaded.transform(examples.select(VECTOR, "scaledFeatures").withColumns(inputs))
+    for row in score(applied, model, VECTOR if name == "vector_model" else None, "our_").collect():
+        assert (row.rawPrediction[1], row.prediction) == pytest.approx((row.our_margin, row.our_prediction), abs=1e-12)
+    imported = model_from_mllib(loaded)
+    assert (imported.coefficients, imported.intercept) == (model.coefficients, model.intercept)
+
+
+def test_an_export_needs_its_model_and_replaces_nothing_else(spark, awkward_dir, tmp_path):
+    registry = f"{awkward_dir}/model_versions.parquet"
+    with pytest.raises(ModelNotFound):
+        export_model(spark, registry, str(tmp_path), version="99")
+    (tmp_path / "vector_model-4" / "data").mkdir(parents=True)
+    with pytest.raises(ValueError, match="something other"):
+        export_model(spark, registry, str(tmp_path))
+
+
+def test_assets_are_adopted_once_and_only_if_all_are_there(spark, examples, awkward_dir, tmp_path):
+    old = [f"{tmp_path}/old/store", f"{tmp_path}/old/validation"]
+    new = [f"{tmp_path}/new/{name}" for name in ("store", "validation", "registry")]
+    frame(spark, [transaction(0, 1)] * 2, schemas.TRANSACTIONS).write.parquet(old[0])
+    examples.select("scaledFeatures", "tx_fraud").write.parquet(old[1])
+    with pytest.raises(FileNotFoundError):
+        adopt_assets(spark, *old, f"{tmp_path}/old/no model", *new)
+    assert not files_under(tmp_path / "new")
+
+    old.append(export_model(spark, f"{awkward_dir}/model_versions.parquet", f"{tmp_path}/old"))
+    before = files_under(tmp_path / "old")
+    for _ in range(2):
+        adopt_assets(spark, *old, *new)
+    assert files_under(tmp_path / "old") == before
+    assert sorted(spark.read.parquet(new[0]).columns) == sorted(schemas.TRANSACTIONS.names)
+    assert [spark.read.parquet(table).count() for table in new[:2]] == [2, 60]
+    (entry,) = Registry(spark, new[2]).versions("vector_model")
+    assert (entry.version, entry.stage) == (1, "Production")

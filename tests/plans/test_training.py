@@ -3,6 +3,7 @@ from dataclasses import asdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 
 from tests import brute_force
 from tests.execution import Stopped, stop
@@ -97,3 +98,20 @@ def test_validation_needs_a_production_model_and_keeps_a_better_one(spark, tmp_p
     verdict = training.promote_model(spark, validation, registry)
     assert not verdict.promoted and verdict.t_value > 0 and verdict.p_value > 0.99
     assert stages(spark, registry) == {1: "Production", 2: "None"}
+
+
+def test_the_stored_metrics_equal_those_of_mllib_at_every_threshold(spark, tmp_path):
+    rows = [row | {"tx_date": on(day)} for day in range(12) for row in examples(day)]
+    features = write_file(tmp_path / "features.parquet", rows, schemas.FEATURE_TABLE)
+    scored = training.train_model(spark, features, str(tmp_path / "run"))
+    scored = scored.selectExpr("split", "tx_fraud AS label", "margin AS rawPrediction", "double(prediction)")
+    evaluators = {
+        "roc_auc": BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0),
+        "pr_auc": BinaryClassificationEvaluator(metricName="areaUnderPR", numBins=0),
+        "accuracy": MulticlassClassificationEvaluator(metricName="accuracy"),
+        "weighted_precision": MulticlassClassificationEvaluator(metricName="weightedPrecision"),
+        "weighted_recall": MulticlassClassificationEvaluator(metricName="weightedRecall"),
+        "weighted_f1": MulticlassClassificationEvaluator(metricName="f1"),
+    }
+    for split, metric, value in spark.read.parquet(f"{tmp_path}/run/metrics").collect():
+        assert value == pytest.approx(evaluators[metric].evaluate(scored.where(scored.split == split)), abs=1e-12)

@@ -17,6 +17,7 @@ from txrisk.queries import (
     sampling_sql,
     streams,
     streams_sql,
+    training,
 )
 
 STATEMENTS = {
@@ -72,6 +73,8 @@ STATEMENTS = {
     requests.feature_drift: requests_sql.STABILITY_OF_FEATURES,
     requests.stream_score_requests: requests_sql.ANSWERS,
     requests.stream_counters: requests_sql.COUNTER_TOTALS,
+    requests.serve_with_live_lookups: requests_sql.ANSWERS_BY_MORNING_LOOKUPS,
+    training.export_models: evaluation_sql.SCORES_OF_EXPORTED_MODELS,
     streams.decode_features: streams_sql.MESSAGE_VECTORS,
     streams.message_round_trip: streams_sql.DIRECT_AND_WIRE_SCORES,
     streams.stream_label_feed: streams_sql.FEED_LABELLED_BY_RULES,

@@ -18,6 +18,8 @@ STATED = (
     evaluation.class_metrics,
     monitoring.score_history,
     requests.outcome_counts,
+    requests.serve_with_live_lookups,
+    requests.stream_counters,
     streams.stream_label_feed,
     streams.stream_terminal_features,
 )
@@ -40,6 +42,7 @@ def test_query_matches_its_sql(result, query, data_dir):
     ("query", "rows"),
     [
         (loading.daily_load_with_features, []),
+        (streams.publish_feature_table, []),
         (labeling.scenario_counts, [(0,) * 8]),
         (evaluation.bootstrap_gain_interval, [(0.0,) * 5]),
     ],

@@ -12,9 +12,11 @@ JOINING = (
     labeling.radius_join,
     labeling.incident_impact,
     features.prepare_features,
+    features.point_in_time_features,
     monitoring.evaluation_report,
     requests.score_requests,
     requests.stream_counters,
+    requests.serve_with_live_lookups,
     streams.stream_label_feed,
 )
 

@@ -1,19 +1,14 @@
 import pytest
-from pyspark.sql.types import LongType
 
 from tests.compare import rows_of
-from tests.tables import files_under, write_file
-from txrisk.schemas import schema_of
-from txrisk.sources.tables import read_some_files, replace_table
+from tests.execution import plan_of
+from tests.tables import files_under
+from txrisk.sources.tables import replace_table, scratch_table
 
-SCHEMA = schema_of(id=LongType())
 
-
-def test_some_files_are_spread_over_the_table(spark, tmp_path):
-    for number in range(6):
-        write_file(tmp_path / "a log" / f"part-{number}.parquet", [(number,)], SCHEMA)
-    assert rows_of(read_some_files(spark, str(tmp_path / "a log"), SCHEMA, count=3)) == [(0,), (2,), (4,)]
-    assert read_some_files(spark, str(tmp_path / "a log"), SCHEMA).count() == 6
+def test_a_scratch_table_is_computed_once_and_read_by_column(spark):
+    stored = scratch_table(spark.range(3).selectExpr("id", "uuid() AS drawn"))
+    assert rows_of(stored) == rows_of(stored.select("*")) and "struct<id:bigint>" in plan_of(stored.select("id"))
 
 
 def test_only_a_plain_table_that_is_no_input_is_replaced(spark, tmp_path):

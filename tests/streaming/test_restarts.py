@@ -6,16 +6,17 @@ from pathlib import Path
 import pytest
 
 from tests.compare import rows_of
-from tests.tables import files_under, frame, march, on, payment, write_file
+from tests.tables import files_under, frame, march, on, payment, transaction, write_file
 from txrisk import schemas
 from txrisk.operators.messages import decode_answers
-from txrisk.plans.lookups import CUSTOMERS
+from txrisk.plans.lookups import CUSTOMERS, TERMINALS, rebuild_lookups
 from txrisk.plans.site import Site
 from txrisk.queries.folder import DataFolder
 from txrisk.sources.registry import ModelNotFound
-from txrisk.streaming.payments import label_payment_stream, track_customer_features
+from txrisk.streaming.payments import label_payment_stream, track_customer_features, track_terminal_features
 from txrisk.streaming.requests import count_request_stream, counter_table, score_request_stream
-from txrisk.streaming.running import await_all
+from txrisk.streaming.running import await_all, read_appended
+from txrisk.streaming.service import serve_with_live_lookups
 from txrisk.streaming.vectors import score_vector_stream
 
 
@@ -74,7 +75,7 @@ def test_requests_are_answered_once_each(spark, service, tmp_path):
         write_file(tmp_path / "log" / f"{number}.parquet", wave, schemas.REQUEST_LOG)
         await_all(score_request_stream(spark, *service, f"{tmp_path}/answers", f"{tmp_path}/checkpoint", drain=True))
         forget_last_commit(tmp_path / "checkpoint")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/answers").drop("transaction_id")) == [
+    assert rows_of(spark.read.parquet(f"{tmp_path}/answers").drop("transaction_id", "micro_batch")) == [
         (0, "ok", 1),
         (1, "invalid", None),
         (2, "ok", 0),
@@ -103,6 +104,8 @@ def test_counters_count_a_repeated_batch_once(spark, service, tmp_path):
         ("fraud_count", "all", 1),
         ("terminal_count", "10", 3),
     ]
+    with pytest.raises(ValueError, match="count again"):
+        count_request_stream(spark, *service, f"{tmp_path}/counters", f"{tmp_path}/another checkpoint")
 
 
 def test_a_terminal_seen_in_two_batches_counts_once_and_only_changes_are_written(spark, tmp_path):
@@ -131,3 +134,52 @@ def test_a_late_payment_adds_to_its_date(spark, tmp_path):
     labelled = spark.read.parquet(f"{tmp_path}/labelled")
     assert rows_of(labelled.select("tx_date", "tx_fraud_scenario")) == [(on(1), 0), (on(1), 1), (on(2), 2)]
     assert spark.read.parquet(f"{tmp_path}/undated").count() == 1
+
+
+@pytest.fixture
+def history(tmp_path) -> str:
+    rows = [transaction(0, -1, terminal=10, amount=10.0), transaction(1, -1, terminal=11, amount=30.0)]
+    return write_file(tmp_path / "history.parquet", [*rows, transaction(2, -1, 2, 11, None)], schemas.TRANSACTIONS)
+
+
+def test_lookup_streams_continue_from_the_history(spark, history, tmp_path):
+    feed, customers, terminals = (str(tmp_path / name) for name in ("feed", "customers", "terminals"))
+    rebuild_lookups(spark, history, customers, terminals)
+    with pytest.raises(ValueError, match="is filled"):
+        track_customer_features(spark, feed, customers, f"{tmp_path}/c")
+
+    for number, wave in enumerate([[payment(1, amount=20.0)], [payment(2, terminal=12, amount=100.0)]]):
+        write_file(tmp_path / "feed" / f"{number}.parquet", wave, schemas.PAYMENT_FEED)
+        await_all(
+            track_customer_features(spark, feed, customers, f"{tmp_path}/c", drain=True, history=history),
+            track_terminal_features(spark, feed, terminals, f"{tmp_path}/t", drain=True, history=history),
+        )
+        forget_last_commit(tmp_path / "c")
+        write_file(Path(history), [transaction(0, 1)], schemas.TRANSACTIONS)
+    assert rows_of(CUSTOMERS.read(spark, customers)) == [(1, 40.0, 3), (2, None, 1)]
+    assert rows_of(TERMINALS.read(spark, terminals)) == [(10, 15.0), (11, 30.0), (12, 100.0)]
+
+
+def test_the_service_answers_with_each_mornings_lookups_across_a_restart(spark, service, history, tmp_path):
+    def asked(number: int, day: int, customer: int) -> tuple:
+        return number, march(day, 23), *request(number, 5.0, customer)[2:]
+
+    feed = [payment(1, amount=20.0), payment(1, customer=3, amount=30.0)], [payment(2, terminal=12, amount=100.0)]
+    log = [asked(0, 1, 1), asked(1, 1, 3), asked(2, 2, 3)], [asked(3, 2, 1), asked(4, 3, 1), (5, march(3), 5, "{")]
+    for number, (payments, calls) in enumerate(zip(feed, log, strict=True)):
+        write_file(tmp_path / "feed" / f"{number}.parquet", payments, schemas.PAYMENT_FEED)
+        write_file(tmp_path / "log" / f"{number}.parquet", calls, schemas.REQUEST_LOG)
+        folders = f"{tmp_path}/feed", f"{tmp_path}/log", service[-1], f"{tmp_path}/out", f"{tmp_path}/state"
+        await_all(*serve_with_live_lookups(spark, history, *folders, drain=True))
+        for stream in ("customers", "terminals", "arrivals", "requests"):
+            forget_last_commit(tmp_path / "state" / stream)
+    answers = read_appended(spark, f"{tmp_path}/out/answers", schemas.EXPLAINED_ANSWERS)
+    assert rows_of(answers.drop("transaction_id", "is_fraud")) == [
+        (0, "ok", 20.0, 10.0, 2),
+        (1, "unknown_customer", None, None, None),
+        (2, "ok", 30.0, 20.0, 1),
+        (3, "ok", 20.0, 20.0, 2),
+        (4, "ok", 40.0, 20.0, 3),
+        (5, "invalid", None, None, None),
+    ]
+    assert rows_of(CUSTOMERS.read(spark, f"{tmp_path}/out/customers")) == [(1, 40.0, 3), (2, None, 1), (3, 30.0, 1)]

@@ -12,18 +12,30 @@ from types import NoneType, UnionType
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.plans import experiments, features, interchange, loading, lookups, operations, profiles, serving, training
+from txrisk.plans import (
+    experiments,
+    features,
+    interchange,
+    loading,
+    lookups,
+    operations,
+    profiles,
+    selection,
+    serving,
+    training,
+)
 from txrisk.plans.site import Site
 from txrisk.queries.catalog import describe_queries, run_query
 from txrisk.session import build_session
 from txrisk.sources.registry import create_registry
 from txrisk.sources.topics import MessageSource, Topic, open_source, open_topic
-from txrisk.streaming import payments, requests, vectors
+from txrisk.streaming import payments, requests, service, vectors
 from txrisk.streaming.running import await_all
 
 JOBS = (
     operations.import_history,
     operations.run_day,
+    operations.reload_days,
     operations.run_week,
     profiles.refresh_profiles,
     profiles.draw_incident_table,
@@ -43,6 +55,9 @@ JOBS = (
     training.promote_model,
     training.set_production,
     training.retrain,
+    training.retrain_with_holdout,
+    selection.tune_model,
+    selection.rank_features,
     experiments.hold_out_last_days,
     experiments.baseline_experiment,
     experiments.backtest,
@@ -57,9 +72,12 @@ JOBS = (
     payments.label_payment_stream,
     payments.track_customer_features,
     payments.track_terminal_features,
+    service.serve_with_live_lookups,
+    interchange.adopt_assets,
     interchange.import_transactions,
     interchange.import_validation_set,
     interchange.import_model,
+    interchange.export_model,
     interchange.export_features,
     run_query,
 )
@@ -69,6 +87,7 @@ _PARSERS = {
     str: str,
     int: int,
     float: float,
+    Sequence[float]: lambda text: [float(number) for number in text.split(",")],
     date: date.fromisoformat,
     Topic: open_topic,
     MessageSource: open_source,

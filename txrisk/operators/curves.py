@@ -19,7 +19,7 @@ from txrisk.functions.constants import constant_array
 from txrisk.functions.statistics import f_beta, ratio
 from txrisk.operators.lookups import DEFAULT_BROADCAST_ROWS, Lookup, attach, traffic_sample
 from txrisk.operators.metrics import WEIGHTED_METRICS, with_fraud_metrics, with_weighted_metrics
-from txrisk.session import shuffle_partitions
+from txrisk.session import shuffle_partitions, tasks_for
 
 BETAS = (0.5, 1.0, 2.0)
 TRAINING_METRICS = ("roc_auc", "pr_auc", *WEIGHTED_METRICS)
@@ -44,16 +44,16 @@ def exact_curve(scored: DataFrame, by: str) -> DataFrame:
     and ``n_frauds`` and ``n_genuine`` those of the whole curve. A margin that many rows share becomes
     a cut and so a bin of its own, whose rows are only counted.
     """
-    examples = _examples(scored, by)
-    binned = _with_bins(examples, _balancing_cuts(examples, by))
-    bins = Lookup.of(_bin_totals(binned, by), by, "bin")
+    examples, tasks = _examples(scored, by), tasks_for(scored)
+    binned = _with_bins(examples, _balancing_cuts(examples, by, tasks))
+    bins = Lookup.of(_bin_totals(binned, by), by, "bin", at_most=DEFAULT_BROADCAST_ROWS)
     in_bin = Window.partitionBy("bin", by).orderBy(F.desc("margin")).rowsBetween(Window.unboundedPreceding, 0)
     refined = (
         attach(binned, bins)
         # Every bin is found, but a condition that refused nulls would make Spark compute each row's bin twice.
         .where("coalesce(lowest < highest, true)")
         .select(binned.columns)
-        .repartition(shuffle_partitions(scored.sparkSession), "bin", by)
+        .repartition(tasks, "bin", by)
         .groupBy("bin", by, "margin")
         .agg(F.expr("count_if(tx_fraud = 1) AS frauds"), F.expr("count_if(tx_fraud = 0) AS genuine"))
         .withColumns({"tp": F.sum("frauds").over(in_bin), "fp": F.sum("genuine").over(in_bin)})
@@ -82,9 +82,9 @@ def _examples(scored: DataFrame, by: str) -> DataFrame:
     return scored.where("tx_fraud IN (0, 1)").selectExpr(by, "tx_fraud", "margin + 0D AS margin")
 
 
-def _balancing_cuts(examples: DataFrame, by: str) -> list[float]:
+def _balancing_cuts(examples: DataFrame, by: str, tasks: int) -> list[float]:
     """Margins that divide the rows about evenly. They affect the balance of the work, never a result."""
-    slots = min(_SAMPLES_PER_CUT * _CUTS_PER_TASK * shuffle_partitions(examples.sparkSession), _MAX_SAMPLES)
+    slots = min(_SAMPLES_PER_CUT * _CUTS_PER_TASK * tasks, _MAX_SAMPLES)
     # Each slot keeps one random row. Spark adds the partition to a seed, so this one lies far from the sample's.
     drawn = traffic_sample(examples).withColumn("draw", F.rand(seed=2**32) * slots)
     sample = drawn.groupBy(F.floor("draw")).agg(F.min_by(by, "draw"), F.min_by("margin", "draw")).collect()

@@ -8,13 +8,14 @@ payments included; :mod:`txrisk.operators.point_in_time` has the variant that lo
 from enum import StrEnum
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.models import Scaler
-from txrisk.operators.lookups import Lookup, attach
+from txrisk.operators.lookups import TRAFFIC, Lookup, attach
 from txrisk.schemas import FEATURES
 from txrisk.session import concurrently
+from txrisk.sources.tables import scratch_table
 
 # Means of equal amounts can differ in their last bits. A spread this small relative to the mean is that noise.
 _CONSTANT_BELOW = 1e-13
@@ -37,19 +38,22 @@ _TERMINAL_COUNTS = {
 }
 
 
-def customer_features(transactions: DataFrame, terminal_count: TerminalCount = TerminalCount.EXACT) -> DataFrame:
-    """Each customer's mean amount and number of distinct terminals, skipping nulls."""
+def customer_features(
+    transactions: DataFrame, terminal_count: TerminalCount = TerminalCount.EXACT, *more: Column
+) -> DataFrame:
+    """Each customer's mean amount and number of distinct terminals, skipping nulls, and any ``more`` aggregates."""
     customers = transactions.where("customer_id IS NOT NULL").groupBy("customer_id")
     return customers.agg(
         F.expr("avg(tx_amount) AS f_mean_customer_tx_amount"),
         F.expr(f"{_TERMINAL_COUNTS[terminal_count]} AS f_unq_terminals_per_customer"),
+        *more,
     )
 
 
-def terminal_features(transactions: DataFrame) -> DataFrame:
-    """Each terminal's mean amount, skipping nulls."""
+def terminal_features(transactions: DataFrame, *more: Column) -> DataFrame:
+    """Each terminal's mean amount, skipping nulls, and any ``more`` aggregates."""
     terminals = transactions.where("terminal_id IS NOT NULL").groupBy("terminal_id")
-    return terminals.agg(F.expr("avg(tx_amount) AS f_mean_terminal_tx_amount"))
+    return terminals.agg(F.expr("avg(tx_amount) AS f_mean_terminal_tx_amount"), *more)
 
 
 class EntityFeatures(NamedTuple):
@@ -70,25 +74,28 @@ class EntityFeatures(NamedTuple):
 
     @classmethod
     def measure(cls, transactions: DataFrame, terminal_count: TerminalCount = TerminalCount.EXACT) -> "EntityFeatures":
-        """Aggregate the statistics from transactions."""
-        return cls.of(customer_features(transactions, terminal_count), terminal_features(transactions))
+        """Aggregate the statistics from transactions, counting on the way which ids are busy."""
+        traffic = F.count("*").alias(TRAFFIC)
+        customers = customer_features(transactions, terminal_count, traffic)
+        return cls.of(customers, terminal_features(transactions, traffic))
 
     def fit_in_memory(self) -> bool:
         """Whether both tables will be broadcast."""
         return all(lookup.fits_in_memory() for lookup in self)
 
-    def balanced_for(self, traffic: DataFrame) -> "EntityFeatures":
-        """Prepare for rows whose busy customers and terminals are those of this sample."""
-        return EntityFeatures(*(lookup.balanced_for(traffic) for lookup in self))
+    def for_many_joins(self) -> "EntityFeatures":
+        """Prepare both tables to be joined to one micro-batch after another."""
+        return EntityFeatures(*(lookup.for_many_joins() for lookup in self))
 
 
 def add_features(payments: DataFrame, entities: EntityFeatures, reused: bool = False) -> DataFrame:
-    """Add the seven features, and ``known_customer`` and ``known_terminal``, to a batch or a stream.
+    """Add the seven features, and ``known_customer`` and ``known_terminal``.
 
     A feature is null where an input is missing, and a ratio also where its mean is 0. Set ``reused`` if
-    the result will be read more than once.
+    the result will be read more than once: joins that take a shuffle are then made once and stored.
     """
-    return attach(payments, *entities, reused=reused).selectExpr(
+    joined = attach(payments, *entities)
+    return (scratch_table(joined) if reused and not entities.fit_in_memory() else joined).selectExpr(
         "* EXCEPT (known_customer, known_terminal)",
         "known_customer IS NOT NULL AS known_customer",
         "known_terminal IS NOT NULL AS known_terminal",
@@ -100,7 +107,7 @@ def add_features(payments: DataFrame, entities: EntityFeatures, reused: bool = F
 
 
 def feature_inputs(transactions: DataFrame) -> DataFrame:
-    """Transactions without the columns that no feature or report needs, which a checkpoint would carry along."""
+    """Transactions without the columns that no feature or report needs, which a stored join would carry along."""
     return transactions.drop("tx_datetime", "tx_time_days", "original_amount", "picks")
 
 

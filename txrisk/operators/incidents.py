@@ -11,6 +11,7 @@ from txrisk.functions.draws import DEFAULT_SEED
 from txrisk.operators.lookups import Lookup, attach
 from txrisk.operators.sampling import pick_per_day
 from txrisk.session import concurrently
+from txrisk.sources.tables import scratch_table
 
 _PAID_ON = "CAST(tx_datetime AS date)"
 
@@ -75,17 +76,19 @@ class Calendar:
         )
         return cls(compromise, Lookup.of(periods, compromise.id_column, "_period"))
 
-    def balanced_for(self, traffic: DataFrame) -> "Calendar":
-        """Prepare for a stream whose busy entities are those of these sampled payments."""
-        return replace(self, lookup=self.lookup.balanced_for(self._keyed(traffic)))
+    def for_many_joins(self) -> "Calendar":
+        """Prepare to be matched with one micro-batch after another."""
+        return replace(self, lookup=self.lookup.for_many_joins())
 
     def match(self, payments: DataFrame, reused: bool = False) -> DataFrame:
         """Add the compromise's ``hit_column`` and its ascending ``dates_column``.
 
         They are false and empty, never null, where nothing matches. Overlapping reports don't multiply rows.
+        Set ``reused`` if the result will be read more than once: a join that takes a shuffle is then stored.
         """
         hit = f"coalesce({_PAID_ON} <= _covered_until OR {_PAID_ON} >= _covered_from, false)"
-        return attach(self._keyed(payments), self.lookup, reused=reused).selectExpr(
+        joined = attach(self._keyed(payments), self.lookup)
+        return (scratch_table(joined) if reused and not self.lookup.fits_in_memory() else joined).selectExpr(
             *payments.columns,
             f"{hit} AS {self.compromise.hit_column}",
             f"if({hit}, filter(_starts, start_date -> {self._covers()}), array()) AS {self.compromise.dates_column}",

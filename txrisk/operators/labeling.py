@@ -28,6 +28,10 @@ class Calendars(NamedTuple):
     terminals: Calendar
     customers: Calendar
 
+    def fit_in_memory(self) -> bool:
+        """Whether both will be broadcast, so that labelling leaves every row in its task."""
+        return all(calendar.lookup.fits_in_memory() for calendar in self)
+
 
 @dataclass(frozen=True)
 class FraudRules:

@@ -1,100 +1,117 @@
 """Joining payments to per-entity tables when one entity may hold a large share of the payments.
 
-Every such join goes through :func:`attach`, which broadcasts a table only after counting it.
+Every such join goes through :func:`attach`, which broadcasts a table only if its size is known to be small.
 """
 
 from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.session import checkpoint, shuffle_partitions
+from txrisk.operators.skew import busy_keys, salted_join
+from txrisk.session import checkpoint, setting, shuffle_partitions
 
 BROADCAST_ROWS_SETTING = "spark.txrisk.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-_TRAFFIC_SHARE = 0.01
+# A table that was aggregated from the rows it will be joined to can count them in a column of this name.
+TRAFFIC = "_traffic"
 
-# A busy key is cut into slices of a quarter of one task's fair share of the rows.
-_SLICES_PER_TASK = 4
+_TRAFFIC_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table of narrow rows, one per key, whose size has been counted."""
+    """A stored table of narrow rows, one per key, of which it has at most ``rows``."""
 
     table: DataFrame
     key: tuple[str, ...]
     rows: int
     busy_keys: DataFrame | None = None
+    in_join_order: DataFrame | None = None
 
     @classmethod
-    def of(cls, table: DataFrame, *key: str) -> "Lookup":
-        """Compute and count ``table`` once, so that every join to it sees the same values."""
+    def of(cls, table: DataFrame, *key: str, at_most: int | None = None) -> "Lookup":
+        """Compute ``table`` once, so that every join to it sees the same values.
+
+        It is counted unless it has ``at_most`` so many rows by construction. A ``TRAFFIC`` column tells its busy
+        keys, which spares a scan to sample them, and is dropped.
+        """
         stored = checkpoint(table)
-        return cls(stored, key, stored.count())
+        lookup = cls(stored.drop(TRAFFIC), key, stored.count() if at_most is None else at_most)
+        if TRAFFIC not in stored.columns or lookup.fits_in_memory():
+            return lookup
+        return replace(lookup, busy_keys=checkpoint(busy_keys(stored, key, TRAFFIC)))
 
     def fits_in_memory(self, tasks: int = 1) -> bool:
         """Whether it is within the session's broadcast limit when divided among this many tasks."""
         limit = self.table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
         return self.rows <= int(limit) * tasks
 
+    def is_balanced(self) -> bool:
+        """Whether it knows its busy keys or, being broadcast, needs none."""
+        return self.busy_keys is not None or self.fits_in_memory()
+
     def balanced_for(self, traffic: DataFrame) -> "Lookup":
-        """Note the keys, null included, that are busy in a :func:`traffic_sample` of the rows to be joined.
+        """Note the keys, null included, that are busy in a :func:`traffic_sample` of the rows to be joined."""
+        if self.is_balanced():
+            return self
+        return replace(self, busy_keys=checkpoint(busy_keys(checkpoint(traffic.groupBy(*self.key).count()), self.key)))
+
+    def for_many_joins(self) -> "Lookup":
+        """Store a large lookup in join order, so that each micro-batch of a stream shuffles only its own rows.
 
-        They affect the balance of a join, never its result. Each holds more than a slice, so there are
-        fewer than four per task, however large the data. A lookup that will be broadcast needs none.
+        The copy is a checkpoint. It survives lost executors, and Spark releases it once nothing refers to it.
         """
-        if self.busy_keys is not None or self.fits_in_memory():
+        if self.fits_in_memory():
             return self
-        slices = _SLICES_PER_TASK * shuffle_partitions(traffic.sparkSession)
-        counts = checkpoint(traffic.groupBy(F.struct(*self.key).alias("_busy")).count())
-        salts = F.ceil(slices * F.col("count") / counts.agg(F.sum("count")).scalar())
-        return replace(self, busy_keys=checkpoint(counts.select("_busy", salts.alias("_salts")).where("_salts > 1")))
+        spark, order = self.table.sparkSession, [*self.key, "_salt"]
+        # A generator, because a constant would be folded out of the partitioning.
+        salted = self.table.withColumn("_salt", F.explode(F.array(F.lit(0))))
+        # A checkpoint remembers how it is partitioned and sorted only if its plan is not adaptive.
+        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+            ordered = checkpoint(salted.repartition(shuffle_partitions(spark), *order).sortWithinPartitions(order))
+        return replace(self, in_join_order=ordered)
 
 
 def traffic_sample(rows: DataFrame) -> DataFrame:
-    """Enough of the rows to tell which keys are busy."""
+    """Enough of the rows, from all their files, to tell which keys are busy."""
     return rows.sample(_TRAFFIC_SHARE, seed=0)
 
 
-def attach(rows: DataFrame, *lookups: Lookup, reused: bool = False) -> DataFrame:
-    """Left-join each lookup to ``rows``, which must hold all their keys. No row is lost or repeated.
+def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Left-join each lookup to a batch of ``rows``, which must hold all their keys. No row is lost or repeated.
 
-    A small lookup is broadcast, so ``rows`` isn't shuffled. A large one is joined by a shuffle in which
-    busy keys are salted. A stream can't be sampled for those, so its lookups must come
-    :meth:`~Lookup.balanced_for` a batch of the same traffic.
-
-    Set ``reused`` if the result will be read more than once: it is then checkpointed if it takes a shuffle.
+    A small lookup is broadcast, so ``rows`` isn't shuffled. A large one is joined by a shuffle in which busy keys
+    are split. Those that don't know theirs share one sample of ``rows``.
     """
-    joined, shuffled = rows, False
-    for lookup in lookups:
+    traffic = None
+    if unknown := {name for lookup in lookups if not lookup.is_balanced() for name in lookup.key}:
+        traffic = checkpoint(traffic_sample(rows.select(*sorted(unknown))))
+    joined = rows
+    for lookup in (lookup.balanced_for(traffic) for lookup in lookups):
         if lookup.fits_in_memory():
             joined = joined.join(F.broadcast(lookup.table), list(lookup.key), "left")
+        elif lookup.in_join_order is not None:
+            joined = _join_in_place(joined, lookup)
         else:
-            joined, shuffled = _salted_join(joined, lookup.balanced_for(traffic_sample(rows))), True
-    return checkpoint(joined) if reused and shuffled else joined
-
-
-def _salted_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
-    """Spread each busy key's rows over several tasks and give each of those a copy of its lookup row.
-
-    The salt is the partition that a row comes from, which separates even exact copies and is the
-    same when a lost task is recomputed.
-    """
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(F.broadcast(lookup.busy_keys), F.struct(*lookup.key) == F.col("_busy"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_busy", "_salts")
-
-    spread = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
-    copied = salted(lookup.table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    key, tasks = [*lookup.key, "_salt"], shuffle_partitions(rows.sparkSession)
-    if rows.isStreaming:
-        # Kept in join order for the life of the session, so that a micro-batch shuffles only its own rows.
-        copied = copied.repartition(tasks, *key).sortWithinPartitions(key).persist(StorageLevel.DISK_ONLY).hint("merge")
-    else:
-        # Hashing each task's part of the lookup saves sorting the payments, but only sorting can spill.
-        copied = copied.hint("shuffle_hash" if lookup.fits_in_memory(tasks) else "merge")
-    return spread.join(copied, key, "left").drop("_salt")
+            # Hashing each task's part of the lookup saves sorting the payments, but only sorting can spill.
+            strategy = "shuffle_hash" if lookup.fits_in_memory(shuffle_partitions(rows.sparkSession)) else "merge"
+            joined = salted_join(joined, lookup.table, lookup.key, lookup.busy_keys, "left", strategy=strategy)
+    return joined
+
+
+def _join_in_place(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """Join without moving the lookup. Rows of busy keys get their values by broadcast and are scattered."""
+    key, values = list(lookup.key), [name for name in lookup.table.columns if name not in lookup.key]
+    busy = lookup.busy_keys.select("_busy")
+    is_busy = F.struct(*key) == F.col("_busy")
+    known = lookup.table.join(F.broadcast(busy), is_busy).select("_busy", F.struct(*values).alias("_values"))
+    scatter = F.hash(F.spark_partition_id(), *rows.columns).bitwiseOR(1)
+    return (
+        rows.join(F.broadcast(busy.join(F.broadcast(known), "_busy", "left")), is_busy, "left")
+        .withColumn("_salt", F.when(F.col("_busy").isNull(), 0).otherwise(scatter))
+        .join(lookup.in_join_order.hint("merge"), [*key, "_salt"], "left")
+        .withColumns({name: F.coalesce(F.col("_values")[name], name) for name in values})
+        .drop("_busy", "_values", "_salt")
+    )

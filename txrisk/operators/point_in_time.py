@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.operators.features import EntityFeatures, add_features, feature_inputs
+from txrisk.operators.lookups import TRAFFIC
 
 
 def point_in_time_features(transactions: DataFrame, reused: bool = False) -> DataFrame:
@@ -35,6 +36,7 @@ def _customers_by_date(transactions: DataFrame) -> DataFrame:
     return days.select(
         "customer_id",
         "tx_date",
+        TRAFFIC,
         _mean_before("customer_id").alias("f_mean_customer_tx_amount"),
         F.coalesce(_total_before("new_terminals", "customer_id"), F.lit(0)).alias("f_unq_terminals_per_customer"),
     )
@@ -42,12 +44,14 @@ def _customers_by_date(transactions: DataFrame) -> DataFrame:
 
 def _terminals_by_date(transactions: DataFrame) -> DataFrame:
     days = _daily_totals(transactions, "terminal_id")
-    return days.select("terminal_id", "tx_date", _mean_before("terminal_id").alias("f_mean_terminal_tx_amount"))
+    mean = _mean_before("terminal_id").alias("f_mean_terminal_tx_amount")
+    return days.select("terminal_id", "tx_date", TRAFFIC, mean)
 
 
 def _daily_totals(rows: DataFrame, id_column: str, *more: Column) -> DataFrame:
     days = rows.where(F.col(id_column).isNotNull()).groupBy(id_column, "tx_date")
-    return days.agg(F.sum("tx_amount").alias("spent"), F.count("tx_amount").alias("payments"), *more)
+    totals = F.sum("tx_amount").alias("spent"), F.count("tx_amount").alias("payments"), F.count("*").alias(TRAFFIC)
+    return days.agg(*totals, *more)
 
 
 def _total_before(column: str, id_column: str) -> Column:

@@ -19,7 +19,8 @@ def validate_requests(requests: DataFrame, strict_ids: bool = False) -> DataFram
 
     A valid request has a ``transaction_id`` and a body that is one strict JSON object whose four fields
     are finite numbers, quoted or not. Fractional ids are cut toward zero, or refused with ``strict_ids``.
-    The typed columns of an invalid request are all null.
+    The typed columns of an invalid request are all null. Spark's JSON parser also refuses a body that is nested
+    more than 1,000 deep or has a key of more than 50,000 characters.
     """
     read_id = strict_json.whole_long if strict_ids else strict_json.truncated_long
     readers = dict.fromkeys(NUMBER_FIELDS, strict_json.finite_double) | dict.fromkeys(ID_FIELDS, read_id)
@@ -86,7 +87,7 @@ def outcome_counts(answered: DataFrame) -> DataFrame:
 
 
 def service_counters(answered: DataFrame) -> DataFrame:
-    """Request counts and outcomes as one aggregate, as a stream needs: a ``total`` per ``counter`` and ``entity``."""
+    """Request counts and outcomes as one aggregate: a ``total`` per ``counter`` and ``entity``."""
     ticks = answered.where("status != 'invalid'").selectExpr("""stack(5,
         'customer_count', string(customer_id),
         'terminal_count', string(terminal_id),

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.draws import DEFAULT_SEED, as_uniform, ticket, uniform_draw
-from txrisk.operators.lookups import Lookup, attach
+from txrisk.operators.lookups import DEFAULT_BROADCAST_ROWS, Lookup, attach
 
 TRAIN_FRACTIONS = {0: 0.7, 1: 0.7}
 TEST_SHARE = Fraction(3, 10)
 HOLDOUT_DAYS = 3
 
 
-def sample_about(rows: DataFrame, size: int, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_about(rows: DataFrame, size: int, key: Sequence[str | Column], seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep each row independently, with the probability that leaves ``size`` rows on average."""
     return rows.where(uniform_draw(seed, "sample", *key) < size / max(rows.count(), 1))
 
@@ -54,7 +54,7 @@ def flag_exact_share(
     ``rows`` is scanned three times and never shuffled. Rows without a group are not picked.
     """
     ticketed = rows.withColumn("ticket", ticket(seed, "share", by, *key))
-    cutoffs = Lookup.of(share_cutoffs(ticketed.select(by, "ticket"), by, share, half_up), by)
+    cutoffs = _per_group(share_cutoffs(ticketed.select(by, "ticket"), by, share, half_up), by)
     return attach(ticketed, cutoffs).selectExpr(*rows.columns, "coalesce(ticket <= cutoff, false) AS picked")
 
 
@@ -70,7 +70,7 @@ def share_cutoffs(tickets: DataFrame, by: str, share: Fraction, half_up: bool =
         raise ValueError(f"The share must lie between 0 and 1, not {share}.")
     quota = f"(2 * count(*) * {share.numerator} + {share.denominator * half_up}) DIV {2 * share.denominator}"
     sizes = tickets.groupBy(by).agg(F.expr("count(*) AS size"), F.expr(f"{quota} AS quota"))
-    quotas = Lookup.of(sizes.where(f"{by} IS NOT NULL AND quota > 0"), by)
+    quotas = _per_group(sizes.where(f"{by} IS NOT NULL AND quota > 0"), by)
 
     band = "(5 * sqrt(size) + 1)"
     failure = f"raise_error('No exact share exists; do the rows of each {by} have distinct keys?')"
@@ -86,6 +86,11 @@ def share_cutoffs(tickets: DataFrame, by: str, share: Fraction, half_up: bool =
     )
 
 
+def _per_group(table: DataFrame, by: str) -> Lookup:
+    """A lookup of one row per group. Dates need no counting: the broadcast limit is some 2,700 years of them."""
+    return Lookup.of(table, by, at_most=DEFAULT_BROADCAST_ROWS if dict(table.dtypes)[by] == "date" else None)
+
+
 def pick_per_day(
     entities: DataFrame, id_column: str, first_day: date, last_day: date, per_day: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:

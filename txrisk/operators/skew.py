@@ -1,6 +1,8 @@
 """A shuffle join that stays balanced when a few keys hold much of one side."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ def salted_join(
 
     ``busy`` comes from :func:`busy_keys`; it affects the balance and never the result. Rows are dealt by the
     integer ``spread``. By default that is the partition they come from, which separates even exact copies and
-    is the same when a lost task is recomputed.
+    is the same when a lost task is recomputed. Rows with a null in their key match nothing and are always dealt out.
     """
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -43,6 +45,8 @@ def salted_join(
         return marked.withColumn("_salt", salt).drop("_busy", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.spark_partition_id() if spread is None else spread, salts))
+    spread = F.spark_partition_id() if spread is None else spread
+    keyless = reduce(operator.or_, map(F.isnull, key))
+    dealt = salted(rows, F.when(keyless, spread).otherwise(F.pmod(spread, salts)))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied.hint(strategy), [*key, "_salt"], how).drop("_salt")

@@ -12,6 +12,7 @@ from txrisk.operators.features import TerminalCount, batch_features, fit_scaler,
 from txrisk.operators.sampling import HOLDOUT_DAYS
 from txrisk.plans.loading import transaction_store
 from txrisk.session import concurrently
+from txrisk.sources import files
 from txrisk.sources.dated import DatedTable, mark_label
 from txrisk.sources.saved_models import load_scaler, save_scaler
 from txrisk.sources.tables import replace_table
@@ -54,6 +55,7 @@ def build_features(
     target = feature_table(spark, features)
     mark = after or target.mark()
     batch = transaction_store(spark, store).read(mark, until)
+    files.create_folder(spark, features)
     if batch.isEmpty():
         log.info("The store has no dates after %s.", mark)
         return FeatureRun(mark, 0, 0)
@@ -78,17 +80,19 @@ def publish_scaler(spark: SparkSession, store: str, scaler: str, until: date | N
     return save_scaler(spark, fit_scaler(usable_rows(batch_features(history))), scaler)
 
 
-def publish_validation_set(spark: SparkSession, features: str, validation: str, days: int = HOLDOUT_DAYS) -> date:
-    """Replace the validation set with the vectors of the feature table's last calendar days.
+def publish_validation_set(
+    spark: SparkSession, features: str, validation: str, days: int = HOLDOUT_DAYS, last_day: date | None = None
+) -> date:
+    """Replace the validation set with the vectors of the calendar days that end with ``last_day``.
 
-    Returns the last date that training may use without seeing them.
+    That is the feature table's last by default. Returns the last date that training may use without seeing them.
     """
     table = feature_table(spark, features)
-    latest = table.mark()
+    latest = last_day or table.mark()
     if latest is None:
         raise ValueError(f"{features} has no features to hold out.")
     last_training_date = latest - timedelta(days)
-    held_out = table.read(after=last_training_date).withColumn("sample_id", F.monotonically_increasing_id())
+    held_out = table.read(last_training_date, latest).withColumn("sample_id", F.monotonically_increasing_id())
     replace_table(held_out.select(*schemas.VALIDATION_SET.names), validation)
     return last_training_date
 

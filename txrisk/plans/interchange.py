@@ -1,19 +1,37 @@
-"""Taking over tables and models from plain Spark and MLlib jobs, and handing features back to them."""
+"""Taking over tables and models from plain Spark and MLlib jobs, and handing features and models back to them."""
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
 from txrisk import schemas
 from txrisk.functions.times import payment_date
+from txrisk.operators.scoring import score
 from txrisk.plans.features import feature_table
+from txrisk.plans.loading import transaction_store
 from txrisk.schemas import VECTOR
+from txrisk.session import concurrently
+from txrisk.sources import files
 from txrisk.sources.dated import DatedTable
-from txrisk.sources.mllib import load_mllib_model, model_from_mllib, reads_feature_columns
-from txrisk.sources.registry import REQUEST_MODEL, VECTOR_MODEL, ModelVersion, Registry
-from txrisk.sources.tables import replace_table
+from txrisk.sources.mllib import (
+    load_mllib_model,
+    model_from_mllib,
+    model_to_mllib,
+    reads_feature_columns,
+    save_mllib_model,
+)
+from txrisk.sources.registry import (
+    PRODUCTION,
+    REQUEST_MODEL,
+    UNSTAGED,
+    VECTOR_MODEL,
+    ModelVersion,
+    Registry,
+    create_registry,
+)
+from txrisk.sources.tables import read_table, replace_table
 
 MLLIB_VECTOR = "scaledFeatures"
 
@@ -21,24 +39,83 @@ MLLIB_FEATURES = schemas.schema_of(
     tx_date=DateType(), transaction_id=LongType(), tx_fraud=IntegerType(), **{MLLIB_VECTOR: VectorUDT()}
 )
 
+# Integers are declared at their widest, into which Spark reads any narrower kind.
+_OUTSIDE_TRANSACTIONS = schemas.schema_of(
+    **{
+        field.name.upper(): LongType() if field.dataType == IntegerType() else field.dataType
+        for field in schemas.TRANSACTIONS
+        if field.name != "tx_date"
+    }
+)
+
+
+def adopt_assets(
+    spark: SparkSession, old_store: str, old_validation: str, old_model: str, store: str, validation: str, registry: str
+) -> None:
+    """Take over an older deployment's transaction store, validation set and production model.
+
+    The old assets are only read, and if one is missing nothing is written. Adopting them again adds no row or
+    version, and leaves a model that has been promoted since in production.
+    """
+    for asset in (old_store, old_validation, old_model):
+        if not files.list_names(spark, asset):
+            raise FileNotFoundError(f"There is nothing to take over at {asset}.")
+    create_registry(spark, registry)
+    entry, *_ = concurrently(
+        spark,
+        lambda: import_model(spark, old_model, registry, run_id="adopted"),
+        lambda: import_transactions(spark, old_store, store),
+        lambda: import_validation_set(spark, old_validation, validation),
+    )
+    if entry.stage == UNSTAGED:
+        Registry(spark, registry).promote(entry.name, entry.version)
+
+
+def control_totals(spark: SparkSession, store: str, validation: str, registry: str) -> DataFrame:
+    """Figures by which to check a take-over: rows, distinct ids, frauds, open cases and a ``total`` of each ``asset``.
+
+    The store has a ``part`` per date and totals its amounts. The validation set totals its squared vector elements.
+    The production vector model is checked by the validation rows that it flags, and totals their margins.
+    """
+
+    def figures(id_column: str, value: str) -> list[Column]:
+        return [
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"count(DISTINCT {id_column}) AS n_ids"),
+            F.expr("count_if(tx_fraud = 1) AS n_frauds"),
+            F.expr("count_if(tx_fraud IS NULL) AS n_unlabelled"),
+            F.expr(f"coalesce(sum({value}), 0D) AS total"),
+        ]
+
+    dates = transaction_store(spark, store).read().groupBy(F.expr("string(tx_date) AS part"))
+    vectors = read_table(spark, validation, schemas.VALIDATION_SET)
+    flagged = score(vectors, Registry(spark, registry).get(VECTOR_MODEL, PRODUCTION).model, VECTOR).where("margin > 0")
+    squares = f"aggregate({VECTOR}, 0D, (sum, value) -> sum + value * value)"
+    return (
+        dates.agg(*figures("transaction_id", "tx_amount"))
+        .selectExpr("'transactions' AS asset", "*")
+        .unionAll(vectors.agg(*figures("sample_id", squares)).selectExpr("'validation'", "'all'", "*"))
+        .unionAll(flagged.agg(*figures("sample_id", "margin")).selectExpr("'model'", "'all'", "*"))
+    )
+
 
 def import_transactions(spark: SparkSession, source: str, store: str) -> None:
     """Land labelled transactions that were written elsewhere, replacing their dates in the store.
 
     Column names may be in any case and numbers of any width. The date is taken from ``tx_datetime``.
     """
-    rows = spark.read.parquet(source).withColumn("tx_date", payment_date())
-    declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in schemas.TRANSACTIONS))
-    DatedTable(spark, store, schemas.TRANSACTIONS).land(declared)
+    rows = read_table(spark, source, _OUTSIDE_TRANSACTIONS).withColumn("TX_DATE", payment_date())
+    columns = (F.col(field.name.upper()).cast(field.dataType).alias(field.name) for field in schemas.TRANSACTIONS)
+    DatedTable(spark, store, schemas.TRANSACTIONS).land(rows.select(*columns))
 
 
 def import_validation_set(spark: SparkSession, source: str, validation: str, column: str = MLLIB_VECTOR) -> DataFrame:
     """Replace the validation set with a table of labelled MLlib vectors, giving each row a ``sample_id``."""
     vector = F.col(column)
-    examples = spark.read.parquet(source).select(
+    examples = read_table(spark, source, schemas.schema_of(**{column: VectorUDT()}, TX_FRAUD=LongType())).select(
         F.monotonically_increasing_id().alias("sample_id"),
         F.when(vector.isNotNull(), vector_to_array(vector)).alias(VECTOR),
-        F.col("tx_fraud").cast("int"),
+        F.col("TX_FRAUD").cast("int").alias("tx_fraud"),
     )
     return replace_table(examples, validation)
 
@@ -54,6 +131,21 @@ def import_model(spark: SparkSession, source: str, registry: str, run_id: str, n
     return Registry(spark, registry).register(name, model_from_mllib(fitted), run_id)
 
 
+def export_model(
+    spark: SparkSession, registry: str, output: str, name: str = VECTOR_MODEL, version: str = PRODUCTION
+) -> str:
+    """Save a registered model in Spark's own format, for jobs that load and apply it without this library.
+
+    ``version`` is a number, a stage or "latest". It gets a folder of its own under ``output``, which replaces its
+    last export and is returned. A request model becomes a pipeline that reads the feature columns, and any other
+    a ``LogisticRegressionModel`` that reads the vector column ``scaledFeatures``.
+    """
+    entry = Registry(spark, registry).get(name, version)
+    folder = f"{output}/{name}-{entry.version}"
+    save_mllib_model(spark, model_to_mllib(spark, entry.model, None if name == REQUEST_MODEL else MLLIB_VECTOR), folder)
+    return folder
+
+
 def export_features(spark: SparkSession, features: str, output: str) -> DataFrame:
     """Copy the feature table, by date, with its vectors in the type that every MLlib estimator takes."""
     exported = DatedTable(spark, output, MLLIB_FEATURES)

@@ -51,8 +51,8 @@ def pending_window(spark: SparkSession, store: str, as_of: date) -> LoadWindow:
 
 
 def _reload_window(spark: SparkSession, store: str, after: date, as_of: date) -> LoadWindow:
-    imported = transaction_store(spark, store).read(after, as_of, missing_ok=True).where("picks IS NULL")
-    if not imported.isEmpty():
+    stored = transaction_store(spark, store).read_as_it_lies(after, as_of, missing_ok=True)
+    if not stored.where("picks IS NULL").isEmpty():
         raise ValueError(f"{store} holds imported history after {after}, which the feed cannot replace.")
     return LoadWindow(after, as_of)
 
@@ -79,6 +79,7 @@ def load_payments(
     ``received_until`` hides later arrivals, to replay a past run. If the feed keeps old payments, pass the
     date of the last run that loaded any as ``reported_until``, so that what it handled isn't set aside again.
     ``after`` overrides the stored mark, to load later dates anew with the payments that came too late for them.
+    They are then numbered and labelled anew, and a site's next chained run rebuilds their features.
     """
     window = _reload_window(spark, store, after, as_of) if after else pending_window(spark, store, as_of)
     arrived = received_between(read_table(spark, feed, schemas.PAYMENT_FEED), until=received_until)
@@ -97,7 +98,8 @@ def load_payments(
         lambda: replace_table(unloadable, f"{set_aside}/as_of={as_of}"),
     )
     target = transaction_store(spark, store)
-    target.append(labelled.withColumns(time_columns(window.start)), window.mark, as_of, in_date_order=True)
+    # Numbering has put the rows in date order. They keep it unless a calendar had to be joined by a shuffle.
+    target.append(labelled.withColumns(time_columns(window.start)), window.mark, as_of, calendars.fit_in_memory())
     log.info("Loaded %d payments dated after %s and up to %s.", numbered.rows, window.mark, as_of)
     return Load(window, numbered.rows, target.mark())
 

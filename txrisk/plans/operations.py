@@ -11,12 +11,15 @@ from txrisk import schemas
 from txrisk.functions.draws import DEFAULT_SEED
 from txrisk.operators.arrivals import DAY
 from txrisk.operators.messages import decode_answers, encode_vectors
+from txrisk.operators.sampling import HOLDOUT_DAYS
 from txrisk.plans.features import FeatureRun, build_features, feature_table
 from txrisk.plans.loading import Load, land_batch, load_payments, replay_loads, transaction_store
 from txrisk.plans.site import Site
-from txrisk.plans.training import Verdict, retrain
+from txrisk.plans.training import Verdict, retrain, retrain_with_holdout
 from txrisk.session import concurrently, downstream
+from txrisk.sources import files
 from txrisk.sources.tables import small_table
+from txrisk.sources.topics import publish_once
 from txrisk.streaming.vectors import score_vector_stream
 
 WEEK = timedelta(weeks=1)
@@ -47,26 +50,66 @@ def run_day(
     """Load and label the pending payments, then build features for the new dates.
 
     Each step finds its own mark in its own table, so after a stop between the two a rerun loads
-    nothing and builds the missing features.
+    nothing and builds the missing features. What a reload has left undone is done first.
     """
+    if (stopped := transaction_store(spark, site.store).stopped_batch()) and stopped.replaces():
+        load_payments(spark, feed, incidents, site.store, site.set_aside, stopped.until, seed, after=stopped.mark)
+    _rebuild_reloaded_features(spark, site)
     load = load_payments(spark, feed, incidents, site.store, site.set_aside, as_of, seed, reported_until=reported_until)
     return load, _features_after(spark, load, site)
 
 
+def reload_days(
+    spark: SparkSession, feed: str, incidents: str, site: Site, after: date, as_of: date, seed: int = DEFAULT_SEED
+) -> Load:
+    """Load the dates after ``after`` anew, with the payments that came too late for them, and rebuild their features.
+
+    The store keeps a record of each reload. If this stops midway, the next daily run finishes it.
+    """
+    load = load_payments(spark, feed, incidents, site.store, site.set_aside, as_of, seed, after=after)
+    _rebuild_reloaded_features(spark, site)
+    _features_after(spark, load, site)
+    return load
+
+
+def _rebuild_reloaded_features(spark: SparkSession, site: Site) -> None:
+    """Rebuild the features of dates that were numbered and labelled anew since those were built."""
+    done = files.list_names(spark, site.done)
+    for batch in transaction_store(spark, site.store).batches():
+        marker = f"features-of-reload-{batch.number}"
+        if batch.landed and batch.replaces() and marker not in done:
+            until = min(batch.until, feature_table(spark, site.features).mark() or date.min)
+            build_features(spark, site.store, site.features, site.rejects, after=batch.mark, until=until)
+            files.create_marker(spark, f"{site.done}/{marker}")
+
+
 def _features_after(spark: SparkSession, load: Load, site: Site) -> FeatureRun:
     if not transaction_store(spark, site.store).exists():
         return FeatureRun(mark=None, kept=0, rejected=0)
     return build_features(spark, site.store, site.features, site.rejects, until=load.new_mark)
 
 
-def run_week(spark: SparkSession, validation: str, site: Site, week_end: date, seed: int = DEFAULT_SEED) -> Verdict:
+def run_week(
+    spark: SparkSession,
+    site: Site,
+    week_end: date,
+    validation: str | None = None,
+    holdout_days: int = HOLDOUT_DAYS,
+    seed: int = DEFAULT_SEED,
+) -> Verdict:
     """Retrain and validate, publish the week's vectors, and answer all waiting messages with the new version.
 
-    A retry registers no second version, but may publish a vector again under the same key.
+    Training ends ``holdout_days`` before the week does. The new version is judged on those days, unless another
+    ``validation`` table is named. A retry registers no second version and publishes no vector twice.
     """
+    _rebuild_reloaded_features(spark, site)
+    outputs = site.registry, site.models, str(week_end)
+    if validation:
+        verdict = retrain(spark, site.features, validation, *outputs, seed=seed, until=week_end - holdout_days * DAY)
+    else:
+        verdict = retrain_with_holdout(spark, site.features, site.validation, *outputs, holdout_days, seed, week_end)
     vectors = feature_table(spark, site.features).read(after=week_end - WEEK, until=week_end)
-    verdict = retrain(spark, site.features, validation, site.registry, site.models, str(week_end), seed=seed)
-    site.questions.publish(encode_vectors(vectors, schemas.TRANSACTION_KEY))
+    publish_once(site.questions, encode_vectors(vectors, schemas.TRANSACTION_KEY), f"week-{week_end}", site.done)
     scorer = score_vector_stream(spark, site.questions, site.answers, site.registry, site.scorer_checkpoint, drain=True)
     scorer.awaitTermination()
     return verdict
@@ -93,7 +136,7 @@ def replay_weeks(
 
     def finish_day(load: Load) -> tuple[Load, FeatureRun, Verdict | None]:
         run, day = _features_after(spark, load, site), load.window.as_of
-        return load, run, run_week(spark, validation, site, day, seed) if day in week_ends else None
+        return load, run, run_week(spark, site, day, validation, seed=seed) if day in week_ends else None
 
     daily_loads = replay_loads(spark, feed, incidents, site.store, site.set_aside, days, seed)
     finished = downstream(spark, finish_day, daily_loads)

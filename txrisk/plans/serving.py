@@ -5,8 +5,10 @@ from collections.abc import Callable
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk import schemas
+from txrisk.functions.draws import DEFAULT_SEED
 from txrisk.operators.features import batch_features, usable_rows
 from txrisk.operators.messages import encode_vectors, unsendable_vectors
 from txrisk.operators.requests import answer_requests, validate_requests
@@ -19,7 +21,7 @@ from txrisk.session import checkpoint, concurrently
 from txrisk.sources.dated import DatedTable
 from txrisk.sources.registry import LATEST, REQUEST_MODEL, Registry
 from txrisk.sources.tables import read_table, replace_table
-from txrisk.sources.topics import Topic
+from txrisk.sources.topics import Topic, in_batch
 
 log = logging.getLogger(__name__)
 
@@ -46,14 +48,14 @@ def check_requests(spark: SparkSession, requests: str, quarantine: str, strict_i
 
 
 def load_service(
-    spark: SparkSession, requests: str, customers: str, terminals: str, registry: str, name: str, version: str
+    spark: SparkSession, customers: str, terminals: str, registry: str, name: str, version: str, streaming: bool = False
 ) -> Callable[[DataFrame], DataFrame]:
-    """Load a model and the lookups once, and return the step that answers a batch or a stream of these requests."""
+    """Load a model and the lookups once, and return the step that answers a batch or each micro-batch of requests."""
     entry, entities = concurrently(
-        spark,
-        lambda: Registry(spark, registry).get(name, version),
-        lambda: load_entities(spark, requests, customers, terminals),
+        spark, lambda: Registry(spark, registry).get(name, version), lambda: load_entities(spark, customers, terminals)
     )
+    if streaming:
+        entities = entities.for_many_joins()
     return lambda calls: answer_requests(validate_requests(calls), entities, entry.model)
 
 
@@ -72,7 +74,7 @@ def score_requests(
     Replaces two tables in the output folder: ``answers``, which is returned and has a row for every
     request, and ``failures``, which has the body and status of those that couldn't be scored.
     """
-    service = load_service(spark, requests, customers, terminals, registry, name, version)
+    service = load_service(spark, customers, terminals, registry, name, version)
     answered = read_table(spark, requests, schemas.REQUEST_LOG).transform(service)
     outcomes = checkpoint(answered.selectExpr(*schemas.ANSWERS.names, "reason", _FAILED_BODY))
     answers, _ = concurrently(
@@ -104,21 +106,23 @@ def publish_vectors(
     unsent: str,
     table: VectorTable = VectorTable.FEATURES,
     about: int | None = None,
+    batch: int = 1,
+    seed: int = DEFAULT_SEED,
 ) -> int:
     """Append a table's feature vectors to the scorer's input topic, keyed by their row's id.
 
-    ``about`` sends only a random sample of roughly that many, as test traffic. Vectors that can't be
-    sent replace the ``unsent`` table; their number is returned.
+    ``about`` sends only a random sample of roughly that many, as test traffic. Each ``batch`` number draws its
+    own, and travels in a header. Vectors that can't be sent replace the ``unsent`` table; their number is returned.
     """
     if table == VectorTable.FEATURES:
         rows, key = feature_table(spark, vectors).read(), schemas.TRANSACTION_KEY
     else:
         rows, key = read_table(spark, vectors, schemas.VALIDATION_SET), ("sample_id",)
     if about is not None:
-        rows = sample_about(rows, about, key)
+        rows = sample_about(rows, about, (*key, F.lit(batch)), seed)
     _, skipped = concurrently(
         spark,
-        lambda: topic.publish(encode_vectors(rows, key)),
+        lambda: topic.publish(in_batch(encode_vectors(rows, key), str(batch))),
         lambda: replace_table(unsendable_vectors(rows), unsent).count(),
     )
     log.info("%d vectors of %s could not be sent.", skipped, vectors)

@@ -27,6 +27,15 @@ class Site:
     def rejects(self) -> str:
         return f"{self.root}/feature_rejects"
 
+    @property
+    def validation(self) -> str:
+        return f"{self.root}/validation"
+
+    @property
+    def done(self) -> str:
+        """Markers of the steps that must happen only once."""
+        return f"{self.root}/done"
+
     @property
     def profiles(self) -> str:
         return f"{self.root}/profiles"

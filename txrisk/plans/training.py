@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from txrisk import schemas
 from txrisk.functions.draws import DEFAULT_SEED
 from txrisk.operators.comparison import compare_by_bootstrap
-from txrisk.operators.curves import binned_curve, metric_report
+from txrisk.operators.curves import exact_curve, metric_report
 from txrisk.operators.features import usable_rows
 from txrisk.operators.point_in_time import point_in_time_features
 from txrisk.operators.sampling import HOLDOUT_DAYS, in_last_days, split_stratified
 from txrisk.operators.scoring import labelled_vectors, score
 from txrisk.operators.training import fit_logistic, fit_unscaled
-from txrisk.plans.features import feature_table
+from txrisk.plans.features import feature_table, publish_validation_set
 from txrisk.plans.loading import transaction_store
 from txrisk.schemas import VECTOR
 from txrisk.sources.registry import PRODUCTION, REQUEST_MODEL, VECTOR_MODEL, Registry
@@ -55,8 +55,7 @@ def train_model(
 
 
 def _write_metrics(scored: DataFrame, folder: str) -> None:
-    """Both splits' metrics. The areas come from about 1,000 thresholds, which spares a shuffle of the training rows."""
-    replace_table(metric_report(binned_curve(scored, "split"), "split"), f"{folder}/metrics")
+    replace_table(metric_report(exact_curve(scored, "split"), "split"), f"{folder}/metrics")
 
 
 def promote_model(
@@ -122,6 +121,26 @@ def retrain(
     return promote_model(spark, validation, registry, name, seed, f"{folder}/verdict")
 
 
+def retrain_with_holdout(
+    spark: SparkSession,
+    features: str,
+    validation: str,
+    registry: str,
+    models: str,
+    run_id: str,
+    days: int = HOLDOUT_DAYS,
+    seed: int = DEFAULT_SEED,
+    last_day: date | None = None,
+) -> Verdict:
+    """Hold the last days out, train on the earlier ones, register the model and decide its promotion on the hold-out.
+
+    The ``days`` end with ``last_day``, by default the feature table's last, and replace the ``validation`` table.
+    Their labels never reach the fit. Outputs and retries are those of ``retrain``.
+    """
+    until = publish_validation_set(spark, features, validation, days, last_day)
+    return retrain(spark, features, validation, registry, models, run_id, seed=seed, until=until)
+
+
 def train_request_model(
     spark: SparkSession,
     store: str,

@@ -2,7 +2,7 @@
 
 _VECTOR_MODELS = "SELECT * FROM model_versions WHERE model_name = 'vector_model'"
 LATEST_VECTOR_MODEL = f"{_VECTOR_MODELS} ORDER BY model_version DESC LIMIT 1"
-_PRODUCTION_MODEL = f"{_VECTOR_MODELS} AND model_stage = 'Production' ORDER BY model_version DESC LIMIT 1"
+PRODUCTION_VECTOR_MODEL = f"{_VECTOR_MODELS} AND model_stage = 'Production' ORDER BY model_version DESC LIMIT 1"
 
 IS_COMPLETE = "len(scaled_features) = 7 AND len(list_filter(scaled_features, lambda x: isfinite(x))) = 7"
 
@@ -68,7 +68,7 @@ _CONFUSION = f"""
 PRODUCTION_SCORES = f"""
 SELECT sample_id, CASE WHEN {IS_COMPLETE} THEN {vector_margin("scaled_features", "m")} END AS margin,
        1 / (1 + exp(-margin)) AS probability, (margin > 0)::INTEGER AS prediction
-FROM (SELECT *, (SELECT m FROM ({_PRODUCTION_MODEL}) m) AS m FROM validation_set)
+FROM (SELECT *, (SELECT m FROM ({PRODUCTION_VECTOR_MODEL}) m) AS m FROM validation_set)
 """
 
 FRAUDS_WITH_PREDICTIONS = f"""
@@ -76,7 +76,7 @@ SELECT sample_id,
        {vector_margin("scaled_features", "production")} AS production_margin,
        (production_margin > 0)::INTEGER AS production_prediction,
        {vector_margin("scaled_features", "latest")} AS latest_margin, (latest_margin > 0)::INTEGER AS latest_prediction
-FROM (SELECT *, (SELECT m FROM ({_PRODUCTION_MODEL}) m) AS production,
+FROM (SELECT *, (SELECT m FROM ({PRODUCTION_VECTOR_MODEL}) m) AS production,
              (SELECT m FROM ({LATEST_VECTOR_MODEL}) m) AS latest
       FROM validation_set WHERE tx_fraud = 1 AND {IS_COMPLETE})
 """
@@ -111,3 +111,10 @@ SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS class_precision, coalesce(tp /
 FROM (SELECT model_version, 1 AS class_label, tp, fp, fn, tn FROM confusion
       UNION ALL SELECT model_version, 0, tn, fn, fp, tp FROM confusion)
 """
+
+SCORES_OF_EXPORTED_MODELS = f"""
+SELECT m.model_version, sample_id, {vector_margin("scaled_features", "m")} AS margin,
+       1 / (1 + exp(-margin)) AS probability, (margin > 0)::INTEGER AS prediction, margin AS imported_margin
+FROM validation_set, (({LATEST_VECTOR_MODEL}) UNION ({PRODUCTION_VECTOR_MODEL})) m
+WHERE {IS_COMPLETE}
+"""

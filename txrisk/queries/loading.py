@@ -11,8 +11,8 @@ from txrisk.functions import times
 from txrisk.functions.vectors import unpack
 from txrisk.operators.arrivals import DAY, lateness_by_arrival, rows_per_date
 from txrisk.plans import loading
-from txrisk.plans.features import feature_table
-from txrisk.plans.operations import import_history, replay_weeks, run_day
+from txrisk.plans.features import build_features, feature_table
+from txrisk.plans.operations import import_history, reload_days, replay_weeks, run_day
 from txrisk.plans.profiles import refresh_profiles
 from txrisk.plans.site import Site
 from txrisk.queries.folder import AS_OF, FIRST_DAY, DataFolder
@@ -107,20 +107,27 @@ def daily_load_catch_up(
     return stored.join(late, "tx_date", "left").fillna(0, "late_rows")
 
 
-def reload_late_payments(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, as_of: date = FIRST_DAY + 6 * DAY
-) -> DataFrame:
-    """A week loaded as it had arrived by its end, then loaded anew: per date, the rows and money before and after."""
-    data, site = DataFolder(spark, data_dir), Site(new_folder(spark, "reload"))
-    folders = (*data.paths("payment_feed", "incidents"), site.store, site.set_aside)
-
-    def load(received_until: date | None, suffix: str) -> DataFrame:
-        loading.load_payments(spark, *folders, as_of, received_until=received_until, after=first_day - DAY)
-        dates = loading.transaction_store(spark, site.store).read(missing_ok=True).groupBy("tx_date")
-        totals = F.count("*").alias(f"rows_{suffix}"), F.sum("original_amount").alias(f"amount_{suffix}")
-        return checkpoint(dates.agg(*totals))
+def reload_late_payments(spark: SparkSession, data_dir: str, as_of: date = FIRST_DAY + 6 * DAY) -> DataFrame:
+    """A week loaded as it had arrived by its end, then reloaded with its features: per date, before and after.
 
-    return load(as_of, "before").join(load(None, "after"), "tx_date", "right").fillna(0)
+    ``stale_features`` counts the feature rows that name no stored transaction with their label.
+    """
+    data, site = DataFolder(spark, data_dir), Site(new_folder(spark, "reload"))
+    sources = data.paths("payment_feed", "incidents")
+    import_history(spark, data.path("card_transactions"), site)
+    load = loading.load_payments(spark, *sources, site.store, site.set_aside, as_of, received_until=as_of)
+    build_features(spark, site.store, site.features, site.rejects)
+
+    def totals(suffix: str) -> DataFrame:
+        dates = _loaded_rows(spark, site, load).groupBy("tx_date")
+        return dates.agg(F.count("*").alias(f"rows_{suffix}"), F.sum("original_amount").alias(f"amount_{suffix}"))
+
+    before = checkpoint(totals("before"))
+    reload_days(spark, *sources, site, load.window.mark, as_of)
+    vectors = feature_table(spark, site.features).read(after=load.window.mark)
+    stale = vectors.join(_loaded_rows(spark, site, load), [*schemas.TRANSACTION_KEY, "tx_fraud"], "left_anti")
+    stale = stale.groupBy("tx_date").agg(F.expr("count(*) AS stale_features"))
+    return before.join(totals("after"), "tx_date", "right").join(stale, "tx_date", "left").fillna(0)
 
 
 def daily_load_with_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

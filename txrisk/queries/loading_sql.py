@@ -68,9 +68,11 @@ FROM stored GROUP BY tx_date, as_of
 WEEK_BEFORE_AND_AFTER_A_RELOAD = """
 SELECT tx_datetime::DATE AS tx_date,
        count(*) FILTER (in_time) AS rows_before, coalesce(sum(tx_amount) FILTER (in_time), 0) AS amount_before,
-       count(*) AS rows_after, coalesce(sum(tx_amount), 0) AS amount_after
+       count(*) AS rows_after, coalesce(sum(tx_amount), 0) AS amount_after, 0::BIGINT AS stale_features
 FROM (SELECT *, received_at::DATE <= DATE '2024-03-07' AS in_time FROM payment_feed)
-WHERE tx_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-07' GROUP BY tx_date
+WHERE tx_date > (SELECT coalesce(max(stored.tx_date), DATE '2024-03-06') FROM card_transactions stored)
+  AND tx_date <= DATE '2024-03-07'
+GROUP BY tx_date
 """
 
 LATENESS_BY_ARRIVAL = """

@@ -11,8 +11,9 @@ from txrisk.plans.lookups import load_entities
 from txrisk.queries.folder import DataFolder
 from txrisk.session import concurrently, new_folder
 from txrisk.sources.registry import PRODUCTION, REQUEST_MODEL
-from txrisk.sources.tables import read_table
+from txrisk.streaming import service
 from txrisk.streaming.requests import count_request_stream, counter_table, score_request_stream
+from txrisk.streaming.running import await_all, read_appended
 
 _SERVICE_TABLES = ("request_log", "customer_lookup", "terminal_lookup", "model_versions")
 
@@ -83,7 +84,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer table once the request stream has drained."""
     tables, output = DataFolder(spark, data_dir).paths(*_SERVICE_TABLES), new_folder(spark, "request-stream")
     score_request_stream(spark, *tables, f"{output}/answers", f"{output}/checkpoint", drain=True).awaitTermination()
-    return read_table(spark, f"{output}/answers", schemas.ANSWERS)
+    return read_appended(spark, f"{output}/answers", schemas.ANSWERS)
 
 
 def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +94,16 @@ def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return counter_table(spark, f"{output}/counters").read()
 
 
+def serve_with_live_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's answer and lookup values, from lookups that follow the feed and are read as of each morning."""
+    tables = DataFolder(spark, data_dir).paths("card_transactions", "payment_feed", "request_log", "model_versions")
+    output = new_folder(spark, "service")
+    await_all(*service.serve_with_live_lookups(spark, *tables, output, f"{output}/checkpoints", drain=True))
+    return read_appended(spark, f"{output}/answers", schemas.EXPLAINED_ANSWERS)
+
+
 def _entities(data: DataFolder) -> EntityFeatures:
-    return load_entities(data.spark, *data.paths("request_log", "customer_lookup", "terminal_lookup"))
+    return load_entities(data.spark, *data.paths("customer_lookup", "terminal_lookup"))
 
 
 def _enriched(data: DataFolder) -> DataFrame:

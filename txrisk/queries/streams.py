@@ -9,6 +9,7 @@ from txrisk import schemas
 from txrisk.functions.vectors import is_complete, unpack
 from txrisk.operators.messages import decode_answers, decode_vectors
 from txrisk.operators.scoring import score
+from txrisk.plans.features import build_features
 from txrisk.plans.lookups import CUSTOMERS, TERMINALS
 from txrisk.plans.serving import VectorTable, publish_vectors
 from txrisk.plans.site import Site
@@ -16,10 +17,9 @@ from txrisk.queries.folder import DataFolder
 from txrisk.schemas import VECTOR
 from txrisk.session import new_folder
 from txrisk.sources.registry import VECTOR_MODEL
-from txrisk.sources.tables import read_table
 from txrisk.sources.topics import KafkaTopic, MessageLog, MessageSource, Topic, logged_messages
 from txrisk.streaming.payments import label_payment_stream, track_customer_features, track_terminal_features
-from txrisk.streaming.running import await_all
+from txrisk.streaming.running import await_all, read_appended
 from txrisk.streaming.vectors import score_vector_stream
 
 KAFKA_SERVERS_SETTING = "spark.txrisk.kafkaServers"
@@ -40,6 +40,22 @@ def publish_feature_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select(F.expr("bigint(key) AS sample_id"), F.expr("value AS payload"), *unpack(VECTOR))
 
 
+def publish_feature_table(spark: SparkSession, data_dir: str, batch_size: int = 1_000) -> DataFrame:
+    """Each stored vector as read from the topic after two sampled batches and a whole one, with its batches."""
+    site = Site(new_folder(spark, "feature-messages"))
+    build_features(spark, DataFolder(spark, data_dir).path("card_transactions"), site.features, site.rejects)
+    for batch, about in enumerate((batch_size, batch_size, None), start=1):
+        publish_vectors(spark, site.features, site.questions, f"{site.root}/unsent", about=about, batch=batch)
+    batches = F.expr("sort_array(collect_list(int(headers['batch']))) AS batches")
+    return decode_vectors(site.questions.read(spark).groupBy("key", "value").agg(batches)).select(
+        F.expr("date(split_part(key, ':', 1)) AS tx_date"),
+        F.expr("bigint(split_part(key, ':', 2)) AS transaction_id"),
+        "batches",
+        F.expr("value AS payload"),
+        *unpack(VECTOR),
+    )
+
+
 def stream_score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream scorer's published answer to every logged message."""
     data, site = DataFolder(spark, data_dir), Site(new_folder(spark, "vector-stream"))
@@ -60,9 +76,11 @@ def broker_score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         transport = "kafka"
         questions, answers = KafkaTopic(servers, f"{prefix}-in"), KafkaTopic(servers, f"{prefix}-out")
     questions.publish(logged_messages(data.read("feature_messages")))
-    # Kafka may deliver a message twice after a failure.
-    once_each = _drained_answers(data, questions, answers, site).dropDuplicates(["key"])
-    return once_each.selectExpr(*_ANSWER_COLUMNS, f"'{transport}' AS transport")
+    answered = _drained_answers(data, questions, answers, site)
+    if servers:
+        # Kafka may deliver a message twice after a failure.
+        answered = answered.dropDuplicates(["key"])
+    return answered.selectExpr(*_ANSWER_COLUMNS, f"'{transport}' AS transport")
 
 
 def message_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +100,7 @@ def stream_label_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = DataFolder(spark, data_dir).paths("payment_feed", "incidents"), new_folder(spark, "label-stream")
     labelled = f"{output}/labelled"
     await_all(*label_payment_stream(spark, *tables, labelled, f"{output}/undated", f"{output}/checkpoint", drain=True))
-    return read_table(spark, labelled, schemas.LABELLED_FEED).select(*schemas.LABELLED_FEED.names)
+    return read_appended(spark, labelled, schemas.LABELLED_FEED)
 
 
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,29 @@
 """Fitting, registering and promoting models."""
 
+from datetime import date
+from functools import reduce
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.functions.vectors import elements, is_complete
 from txrisk.operators import training
 from txrisk.operators.features import batch_features, standardize, usable_rows
 from txrisk.operators.metrics import confusion_counts, with_fraud_metrics
-from txrisk.operators.scoring import labelled_vectors, score_versions
-from txrisk.plans import experiments
+from txrisk.operators.sampling import in_last_days, split_stratified
+from txrisk.operators.scoring import labelled_vectors, score, score_versions
+from txrisk.plans import experiments, selection
 from txrisk.plans import training as jobs
-from txrisk.plans.features import build_features
+from txrisk.plans.features import build_features, feature_table
+from txrisk.plans.interchange import MLLIB_VECTOR, export_model
+from txrisk.plans.loading import transaction_store
 from txrisk.plans.site import Site
 from txrisk.queries.folder import DataFolder
 from txrisk.schemas import TRANSACTION_KEY, VECTOR
 from txrisk.session import concurrently, new_folder
-from txrisk.sources.registry import VECTOR_MODEL, Registry, create_registry
+from txrisk.sources.mllib import load_mllib_model, model_from_mllib
+from txrisk.sources.registry import LATEST, PRODUCTION, VECTOR_MODEL, Registry, create_registry
 from txrisk.sources.saved_models import save_model
 
 _SPLIT_SCORES = (*TRANSACTION_KEY, "tx_fraud", "split", "probability", "prediction")
@@ -90,6 +99,64 @@ def weekly_retrain(spark: SparkSession, data_dir: str, run_id: str = "weekly") -
     )
 
 
+def holdout_train_promote(spark: SparkSession, data_dir: str, run_id: str = "holdout") -> DataFrame:
+    """The weekly chain with its own hold-out: each labelled row's split and scores, and the new version's verdict."""
+    data, (site, last_day) = DataFolder(spark, data_dir), _site_with_features(spark, data_dir)
+    create_registry(spark, site.registry, data.path("model_versions"))
+    folders = site.features, site.validation, site.registry, site.models
+    verdict = jobs.retrain_with_holdout(spark, *folders, run_id, last_day=last_day)
+
+    models = Registry(spark, site.registry).models(VECTOR_MODEL)
+    examples = split_stratified(feature_table(spark, site.features).read(), TRANSACTION_KEY)
+    scored = score(examples.withColumn("held_out", in_last_days(last_day)), models[verdict.latest_version], VECTOR)
+    return score(scored, models[verdict.production_version], VECTOR, "production_").selectExpr(
+        *TRANSACTION_KEY,
+        "tx_fraud",
+        "held_out",
+        "if(held_out, 'validation', split) AS split",
+        "probability",
+        "prediction",
+        "production_prediction",
+        f"{verdict.latest_version}L AS model_version",
+        f"{verdict.promoted} AS promoted",
+    )
+
+
+def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three penalty strengths on the history's last three weeks: each fold's weights and PR AUC, and the choice."""
+    site, last_day = _site_with_features(spark, data_dir)
+    return selection.tune_model(spark, site.features, site.models, last_day=last_day)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features ranked by how much worse the fit is without each, and the other feature that each is most like."""
+    site, _ = _site_with_features(spark, data_dir)
+    return selection.rank_features(spark, site.features, f"{site.root}/ranking")
+
+
+def export_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation scores of the production and the latest model as exported for MLlib, and as imported again."""
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "exports")
+    vectors = data.read("validation_set").where(is_complete(VECTOR))
+    vectors = vectors.withColumn(MLLIB_VECTOR, array_to_vector(F.col(VECTOR)))
+
+    def scores(version: int) -> DataFrame:
+        folder = export_model(spark, data.path("model_versions"), output, version=str(version))
+        exported = load_mllib_model(spark, folder)
+        return exported.transform(vectors).select(
+            F.expr(f"{version}L AS model_version"),
+            "sample_id",
+            vector_to_array(F.col("rawPrediction"))[1].alias("margin"),
+            vector_to_array(F.col("probability"))[1].alias("probability"),
+            F.col("prediction").cast("int"),
+            model_from_mllib(exported).margin(elements(VECTOR)).alias("imported_margin"),
+        )
+
+    registry = data.registry()
+    versions = {registry.get(VECTOR_MODEL, choice).version for choice in (PRODUCTION, LATEST)}
+    return reduce(DataFrame.unionAll, map(scores, sorted(versions)))
+
+
 def train_request_model(spark: SparkSession, data_dir: str, run_id: str = "service") -> DataFrame:
     """A new model for the scoring service: each usable row with its split and the registered version's score."""
     data, site = DataFolder(spark, data_dir), Site(new_folder(spark, "request-model"))
@@ -98,6 +165,13 @@ def train_request_model(spark: SparkSession, data_dir: str, run_id: str = "servi
     return scored.select(*_SPLIT_SCORES, "model_version")
 
 
+def _site_with_features(spark: SparkSession, data_dir: str) -> tuple[Site, date | None]:
+    """A new site with the history's feature table, and the history's last date."""
+    history, site = DataFolder(spark, data_dir).path("card_transactions"), Site(new_folder(spark, "study"))
+    build_features(spark, history, site.features, site.rejects)
+    return site, transaction_store(spark, history).mark()
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     history = DataFolder(spark, data_dir).read("card_transactions")
     return standardize(usable_rows(batch_features(history, reused=True)))

@@ -125,6 +125,20 @@ REQUEST_LOG = schema_of(
 
 ANSWERS = schema_of(request_id=LongType(), transaction_id=LongType(), status=StringType(), is_fraud=IntegerType())
 
+# Answers with the lookup values that they were given by.
+EXPLAINED_ANSWERS = schema_of(
+    request_id=LongType(),
+    transaction_id=LongType(),
+    status=StringType(),
+    f_mean_customer_tx_amount=DoubleType(),
+    f_mean_terminal_tx_amount=DoubleType(),
+    f_unq_terminals_per_customer=LongType(),
+    is_fraud=IntegerType(),
+)
+
+# What a customer has spent at a terminal, in how many payments of known amount. Both lookups follow from such rows.
+VISITS = schema_of(customer_id=LongType(), terminal_id=LongType(), spent=DoubleType(), payments=LongType())
+
 COUNTERS = schema_of(counter=StringType(), entity=StringType(), total=LongType())
 
 MESSAGE_LOG = schema_of(message_id=LongType(), sent_at=TimestampNTZType(), payload=StringType())
@@ -155,3 +169,25 @@ SCALER = schema_of(
     feature_mean=DoubleType(),
     feature_stddev=DoubleType(),
 )
+
+TUNING = schema_of(
+    c=DoubleType(),
+    fold=IntegerType(),
+    n_train=LongType(),
+    n_test=LongType(),
+    coefficients=ArrayType(DoubleType()),
+    intercept=DoubleType(),
+    test_pr_auc=DoubleType(),
+    chosen=BooleanType(),
+)
+
+FEATURE_RANKING = schema_of(
+    feature_no=IntegerType(),
+    full_loss=DoubleType(),
+    loss_without=DoubleType(),
+    importance=DoubleType(),
+    importance_rank=IntegerType(),
+    closest_feature=IntegerType(),
+    closest_correlation=DoubleType(),
+    label_correlation=DoubleType(),
+)

@@ -1,4 +1,4 @@
-"""MLlib models as the registry's plain weights."""
+"""MLlib models as the registry's plain weights, and back."""
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -15,6 +15,30 @@ def load_mllib_model(spark: SparkSession, path: str) -> Model:
     return (PipelineModel if "stages" in files.list_names(spark, path) else LogisticRegressionModel).load(path)
 
 
+def save_mllib_model(spark: SparkSession, fitted: Model, path: str) -> None:
+    """Save a model in Spark's own format. An earlier one is replaced, but a folder of anything else is refused."""
+    if set(files.list_names(spark, path)) not in (set(), {"metadata"}, {"metadata", "data"}, {"metadata", "stages"}):
+        raise ValueError(f"{path} holds something other than a saved model, so it is not replaced.")
+    fitted.write().overwrite().save(path)
+
+
+def model_to_mllib(spark: SparkSession, model: LogisticModel, vector: str | None) -> Model:
+    """A fitted MLlib model with exactly these weights.
+
+    It is a classifier of the MLlib vectors in the column ``vector``, which hold all features in order. Without
+    ``vector`` it is a pipeline that first assembles the model's feature columns.
+    """
+    names = [FEATURES[feature_position(name)] for name in model.feature_names]
+    by_name = dict(zip(names, model.coefficients, strict=True))
+    weights = [by_name.get(name, 0.0) for name in (FEATURES if vector else names)]
+    # MLlib's Python classes can only fit or load a classifier, so it is constructed in the JVM.
+    apache_spark = spark._jvm.org.apache.spark
+    coefficients = apache_spark.mllib.linalg.Vectors.parse(str(weights).replace(" ", "")).asML()
+    built = apache_spark.ml.classification.LogisticRegressionModel("fraud_classifier", coefficients, model.intercept)
+    classifier = LogisticRegressionModel(built).setFeaturesCol(vector or "features")
+    return classifier if vector else PipelineModel([VectorAssembler(inputCols=names, outputCol="features"), classifier])
+
+
 def reads_feature_columns(fitted: Model) -> bool:
     """Whether it assembles its own vectors from the unscaled features, as a request model does."""
     return isinstance(_stages(fitted)[0], VectorAssembler)

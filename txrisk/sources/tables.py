@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable, Mapping
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from txrisk.session import new_folder
 from txrisk.sources import files
 
 # A backlog is worked off in micro-batches of about this size, so a failure repeats a bounded amount of work.
@@ -20,15 +20,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_some_files(spark: SparkSession, path: str, schema: StructType, count: int = 200) -> DataFrame:
-    """About ``count`` evenly spaced files of a table, to see what its rows are like without scanning it."""
-    table = read_table(spark, path, schema)
-    paths = sorted(table.inputFiles())
-    if len(paths) <= count:
-        return table
-    return spark.read.schema(schema).parquet(*map(unquote, paths[:: len(paths) // count]))
-
-
 def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read a Parquet file or folder as a stream, oldest file first."""
     if files.is_file(spark, path):
@@ -53,6 +44,17 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they stay until the application ends.
+
+    Unlike a checkpoint the copy is Parquet, so each later pass reads only the columns that it needs.
+    """
+    path = new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(path)
+    files.discard_own(rows.sparkSession, path, at_exit=True)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A one-partition frame of a few records, such as a model or a run's summary, built without Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema).coalesce(1)

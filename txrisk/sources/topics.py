@@ -6,10 +6,12 @@ from typing import ClassVar, Protocol
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txrisk import schemas
 from txrisk.session import shuffle_partitions
+from txrisk.sources import files
 from txrisk.sources.tables import read_table, stream_table
 
 NO_HEADERS = "CAST(map() AS map<string, string>) AS headers"
@@ -109,6 +111,30 @@ class MessageLog:
         return logged_messages(stream_table(spark, self.path, schemas.MESSAGE_LOG, ignoreMissingFiles="true"))
 
 
+def in_batch(messages: DataFrame, batch: str) -> DataFrame:
+    """The messages with one more header, ``batch``."""
+    return messages.withColumn("headers", F.map_concat("headers", F.create_map(F.lit("batch"), F.lit(batch))))
+
+
+def publish_once(topic: Topic, messages: DataFrame, batch: str, markers: str) -> None:
+    """Publish a named batch of messages with distinct keys, unless the folder ``markers`` says that this was done.
+
+    After a stop midway the topic is read, and only the messages that it lacks are sent.
+    """
+    spark = messages.sparkSession
+    states = files.list_names(spark, markers)
+    if f"{batch}.published" in states:
+        return
+    if f"{batch}.begun" in states:
+        messages = messages.join(topic.read(spark).where(F.col("headers")["batch"] == batch), "key", "left_anti")
+    else:
+        # Makes sure that there is a topic for a retry to read.
+        topic.publish(messages.limit(0))
+        files.create_marker(spark, f"{markers}/{batch}.begun")
+    topic.publish(in_batch(messages, batch))
+    files.create_marker(spark, f"{markers}/{batch}.published")
+
+
 def logged_messages(log: DataFrame) -> DataFrame:
     """Rows of a message log as messages keyed by their id."""
     return log.selectExpr("string(message_id) AS key", "payload AS value", NO_HEADERS)

@@ -2,18 +2,17 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk import schemas
 from txrisk.functions.times import payment_date
-from txrisk.operators.features import terminal_features
 from txrisk.operators.incidents import Calendar
 from txrisk.operators.labeling import DEFAULT_RULES, FraudRules, label_by_rules
-from txrisk.operators.lookups import traffic_sample
-from txrisk.plans.lookups import CUSTOMERS, TERMINALS
-from txrisk.sources.tables import read_some_files, read_table, stream_table
-from txrisk.streaming.running import start, upserts_into
+from txrisk.operators.visits import as_visits, customers_of_visits, sum_visits, terminals_of_visits
+from txrisk.plans.loading import transaction_store
+from txrisk.plans.lookups import CUSTOMERS, TERMINALS, LookupKind
+from txrisk.sources.tables import read_table, replace_table, small_table, stream_table
+from txrisk.streaming.running import appends_to, has_begun, start, upserts_into
 
 
 def label_payment_stream(
@@ -31,52 +30,74 @@ def label_payment_stream(
     However late a payment is, it adds to its date. Those without a time go to the ``undated`` table, by
     a second stream, so that both tables get each row exactly once. Incidents are fixed at the start.
     """
-    traffic = traffic_sample(read_some_files(spark, feed, schemas.PAYMENT_FEED))
-    terminals = Calendar.of(read_table(spark, incidents, schemas.INCIDENTS), rules.terminal).balanced_for(traffic)
+    terminals = Calendar.of(read_table(spark, incidents, schemas.INCIDENTS), rules.terminal).for_many_joins()
+
+    def label(batch: DataFrame) -> DataFrame:
+        dated = batch.where("tx_datetime IS NOT NULL").withColumn("tx_date", payment_date())
+        return label_by_rules(dated, terminals, rules).select(*schemas.LABELLED_FEED.names)
+
     payments = stream_table(spark, feed, schemas.PAYMENT_FEED)
-    dated = payments.where("tx_datetime IS NOT NULL").withColumn("tx_date", payment_date())
-    by_date = label_by_rules(dated, terminals, rules).select(*schemas.LABELLED_FEED.names).writeStream
     aside = payments.where("tx_datetime IS NULL").writeStream
     return (
-        start(by_date.format("parquet").partitionBy("tx_date").option("path", labelled), f"{checkpoint}/dated", drain),
+        start(appends_to(labelled, payments, label, "tx_date"), f"{checkpoint}/dated", drain),
         start(aside.format("parquet").option("path", undated), f"{checkpoint}/undated", drain),
     )
 
 
 def track_customer_features(
-    spark: SparkSession, feed: str, customers: str, checkpoint: str, drain: bool = False
+    spark: SparkSession, feed: str, customers: str, checkpoint: str, drain: bool = False, history: str | None = None
 ) -> StreamingQuery:
-    """Keep the customer lookup current, storing after each micro-batch only the customers that it changed."""
-    features = running_customer_features(stream_table(spark, feed, schemas.PAYMENT_FEED))
-    return start(upserts_into(CUSTOMERS.table(spark, customers), features), checkpoint, drain)
+    """Keep the customer lookup current, storing after each micro-batch only the customers that it changed.
+
+    The statistics cover the feed and the transaction store ``history`` as it was at the first start; the two must
+    not overlap. Without ``history`` they start empty, and a lookup that is already filled is refused.
+    """
+    return _track(spark, CUSTOMERS, feed, customers, checkpoint, drain, history)
 
 
 def track_terminal_features(
-    spark: SparkSession, feed: str, terminals: str, checkpoint: str, drain: bool = False
+    spark: SparkSession, feed: str, terminals: str, checkpoint: str, drain: bool = False, history: str | None = None
+) -> StreamingQuery:
+    """Keep the terminal lookup current, storing after each micro-batch only the terminals that it changed.
+
+    The statistics cover the feed and the transaction store ``history`` as it was at the first start; the two must
+    not overlap. Without ``history`` they start empty, and a lookup that is already filled is refused.
+    """
+    return _track(spark, TERMINALS, feed, terminals, checkpoint, drain, history)
+
+
+def _track(
+    spark: SparkSession, kind: LookupKind, feed: str, lookup: str, checkpoint: str, drain: bool, history: str | None
 ) -> StreamingQuery:
-    """Keep the terminal lookup current, storing after each micro-batch only the terminals that it changed."""
-    features = terminal_features(stream_table(spark, feed, schemas.PAYMENT_FEED))
-    return start(upserts_into(TERMINALS.table(spark, terminals), features), checkpoint, drain)
+    if not has_begun(spark, checkpoint):
+        if history is None and kind.table(spark, lookup).exists():
+            raise ValueError(f"{lookup} is filled. Name the history behind it, or a new stream would overwrite it.")
+        freeze_history(spark, history, f"{checkpoint}/history")
+    return continue_lookup(spark, kind, f"{checkpoint}/history", feed, lookup, checkpoint, drain)
 
 
-def running_customer_features(payments: DataFrame) -> DataFrame:
-    """Each customer's mean amount and exact number of distinct terminals over a stream.
+def freeze_history(spark: SparkSession, history: str | None, visits: str) -> None:
+    """Store the visits of a transaction store, or none, for streams to start from. Later loads don't change them."""
+    stored = transaction_store(spark, history).read() if history else small_table(spark, [], schemas.TRANSACTIONS)
+    replace_table(sum_visits(as_visits(stored)), visits)
 
-    The state has one small row per customer and one per visited terminal, so that a card which is used
-    everywhere never becomes one huge set. Only a first visit adds to the count.
+
+def continue_lookup(
+    spark: SparkSession, kind: LookupKind, frozen: str, feed: str, lookup: str, checkpoint: str, drain: bool
+) -> StreamingQuery:
+    """Start the stream that keeps a lookup equal to the statistics of the ``frozen`` visits and the feed together.
+
+    The frozen visits all enter with the first micro-batch. The state has one small row per entity and one per
+    terminal that a customer has visited, so that a card which is used everywhere never becomes one huge set.
     """
-    known = payments.where("customer_id IS NOT NULL")
-    visits = known.where("terminal_id IS NOT NULL").select("customer_id", "terminal_id")
-    first_visits = _thin_repeats(visits).dropDuplicates()
-    return (
-        known.select("customer_id", "tx_amount")
-        .unionByName(first_visits, allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(
-            F.expr("avg(tx_amount) AS f_mean_customer_tx_amount"),
-            F.expr("count(terminal_id) AS f_unq_terminals_per_customer"),
-        )
-    )
+    visits = spark.readStream.schema(schemas.VISITS).parquet(frozen)
+    visits = visits.unionByName(as_visits(stream_table(spark, feed, schemas.PAYMENT_FEED)))
+    if kind is CUSTOMERS:
+        pairs = _thin_repeats(visits.select("customer_id", "terminal_id").dropna()).dropDuplicates()
+        features = customers_of_visits(visits, pairs)
+    else:
+        features = terminals_of_visits(visits)
+    return start(upserts_into(kind.table(spark, lookup), features), checkpoint, drain)
 
 
 def _thin_repeats(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,11 @@
 """The scoring service as streams over its request log. Model and lookups are fixed when a stream starts."""
 
-from pyspark.sql import SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from txrisk import schemas
 from txrisk.operators.requests import service_counters
@@ -9,7 +13,7 @@ from txrisk.plans.serving import load_service
 from txrisk.sources.keyed import KeyedTable
 from txrisk.sources.registry import LATEST, REQUEST_MODEL
 from txrisk.sources.tables import stream_table
-from txrisk.streaming.running import start, upserts_into
+from txrisk.streaming.running import appends_to, has_begun, start
 
 
 def counter_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -30,9 +34,9 @@ def score_request_stream(
     drain: bool = False,
 ) -> StreamingQuery:
     """Append exactly one answer per request to a table. A bad request gets a status and stops nothing."""
-    service = load_service(spark, requests, customers, terminals, registry, name, version)
-    answered = stream_table(spark, requests, schemas.REQUEST_LOG).transform(service)
-    writer = answered.select(*schemas.ANSWERS.names).writeStream.format("parquet").option("path", answers)
+    service = load_service(spark, customers, terminals, registry, name, version, streaming=True)
+    calls = stream_table(spark, requests, schemas.REQUEST_LOG)
+    writer = appends_to(answers, calls, lambda batch: service(batch).select(*schemas.ANSWERS.names))
     return start(writer, checkpoint, drain)
 
 
@@ -48,7 +52,21 @@ def count_request_stream(
     version: str = LATEST,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Keep a table of running totals: requests per customer and terminal, attempts, errors and predicted frauds."""
-    service = load_service(spark, requests, customers, terminals, registry, name, version)
-    totals = service_counters(stream_table(spark, requests, schemas.REQUEST_LOG).transform(service))
-    return start(upserts_into(counter_table(spark, counters), totals), checkpoint, drain)
+    """Keep a table of running totals: requests per customer and terminal, attempts, errors and predicted frauds.
+
+    Each total is stored with the micro-batch that last raised it, so one that is repeated after a stop adds nothing.
+    """
+    table = replace(counter_table(spark, counters), schema=schemas.schema_of(schemas.COUNTERS, micro_batch=LongType()))
+    if table.exists() and not has_begun(spark, checkpoint):
+        raise ValueError(f"{counters} holds totals that a stream from a new checkpoint would count again.")
+    service = load_service(spark, customers, terminals, registry, name, version, streaming=True)
+
+    def add(batch: DataFrame, number: int) -> None:
+        totals = service_counters(service(batch))
+        if table.exists():
+            earlier = totals.join(table.read().withColumnRenamed("total", "before"), list(table.key), "left")
+            uncounted = earlier.where(~F.col("micro_batch").eqNullSafe(number))
+            totals = uncounted.withColumn("total", F.col("total") + F.zeroifnull("before"))
+        table.upsert(totals.withColumn("micro_batch", F.lit(number).cast("bigint")))
+
+    return start(stream_table(spark, requests, schemas.REQUEST_LOG).writeStream.foreachBatch(add), checkpoint, drain)

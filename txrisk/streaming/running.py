@@ -1,9 +1,15 @@
 """Starting streams and waiting for them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from txrisk.sources import files
 from txrisk.sources.keyed import KeyedTable
+from txrisk.sources.tables import read_table
 
 _POLL_SECONDS = 5
 
@@ -15,6 +21,38 @@ def start(writer: DataStreamWriter, checkpoint: str, drain: bool) -> StreamingQu
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def has_begun(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a stream has planned a micro-batch from this checkpoint."""
+    return bool(files.list_names(spark, f"{checkpoint}/offsets"))
+
+
+def appends_to(
+    path: str, stream: DataFrame, step: Callable[[DataFrame], DataFrame], date_column: str | None = None
+) -> DataStreamWriter:
+    """A writer that appends what ``step`` makes of each micro-batch to a Parquet table, exactly once.
+
+    The step sees an ordinary batch, and so can look for the keys that are busy just now. Its rows go to a partition
+    ``micro_batch``, below that of ``date_column`` if one is named. A micro-batch that is repeated after a stop
+    replaces its own partition, and streams from other checkpoints never touch it.
+    """
+    files.create_folder(stream.sparkSession, path)
+    dates = [date_column] if date_column else []
+
+    def write(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # Rebalancing makes about a file per date, or several for a busy one, instead of one per date and task.
+        rows = step(batch).hint("rebalance", *dates) if dates else step(batch)
+        writer = rows.withColumn("micro_batch", F.lit(f"{stream_id}-{number}")).write.partitionBy(*dates, "micro_batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+    return stream.writeStream.foreachBatch(write)
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that :func:`appends_to` writes, without its ``micro_batch`` column."""
+    return read_table(spark, path, schema).select(*schema.names)
+
+
 def upserts_into(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
     """A writer that stores the rows of a running aggregate which each micro-batch changed.
 

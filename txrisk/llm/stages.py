@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.skew import busy_keys, salted_join
-from txrisk.session import checkpoint
+from txrisk.session import checkpoint, setting
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -15,14 +15,10 @@ def settle(frame: DataFrame) -> DataFrame:
     Nothing needs them again, even if executors are lost, so a job takes the disk of its largest stage and not
     that of all its stages.
     """
-    settings = frame.sparkSession.conf
-    earlier = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        # Spark reads the setting when a frame is made.
-        return checkpoint(frame.select("*"))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, earlier)
+    # Spark reads the setting when a frame is made.
+    with setting(frame.sparkSession, _RELEASE_SHUFFLES, "true"):
+        releasing = frame.select("*")
+    return checkpoint(releasing)
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: list[str], spread_by: str, how: str = "inner") -> DataFrame:

@@ -63,9 +63,23 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     assert len(set(compared)) == len(compared) < 15_000
 
 
+def test_many_fillings_of_one_form_are_not_paired(spark, monkeypatch):
+    joined, join_totals = [], jaccard.join_totals
+
+    def note_size(rows, totals, key, **options):
+        joined.append(totals.count())
+        return join_totals(rows, totals, key, **options)
+
+    monkeypatch.setattr(jaccard, "join_totals", note_size)
+    forms = [(number, f"{prose(104, 0)} {prose(18, 1 + number)}") for number in range(500)]
+    assert all(row.kept for row in jaccard.similarity_classes(documents(spark, forms)).collect())
+    assert joined[-2] > joined[-1] == 0
+
+
 def test_odd_rows(spark):
     text, long = prose(50, 1), prose(100_000, 2)
-    rows = [(4, text), (4, text), (9, text), (9, text), (None, text), (5, None), (6, None), (7, long), (8, edited(long, 900, 1))]
+    rows = [(4, text), (4, text), (9, text), (9, text), (None, text), (5, None), (6, None)]
+    rows += [(7, long), (8, edited(long, 900, 1))]
     clashing = dict.fromkeys(["kept", "component_id", "set", "digest", "listed"], F.lit("mine"))
     kept = jaccard.drop_near_duplicates(documents(spark, rows).withColumns(clashing))
     assert kept.columns == ["doc_id", "text", *clashing]

@@ -123,17 +123,27 @@ class _PrefixJoin:
     def pairs_across(self, stars: DataFrame) -> DataFrame:
         """Pair all sets that share a prefix shingle, pass the filters and lie in different components of ``stars``.
 
-        The sets of a shingle's largest component need not meet each other, so only the others probe.
+        The smaller set of a linked pair has the first shared shingle in a still shorter prefix, so only those postings
+        are *indexed*, and all probe them. The sets of a shingle's largest component need not meet each other. That
+        leaves two rectangles: the indexed sets outside it by all sets, and those ``inside`` it by the sets outside.
         """
         labelled = self._sets.join(stars.hint("shuffle_hash"), F.col("doc_id") == F.col("node"), "left")
         postings = self._postings(labelled.withColumn("component", F.coalesce("root", "doc_id")), "component")
-        shares = postings.groupBy("shingle", "component").agg(F.count("*").alias("share"))
-        contested = shares.groupBy("shingle").agg(
-            F.sum("share").alias("count"),
-            (F.sum("share") - F.max("share")).alias("probing"),
-            F.max_by("component", "share").alias("largest"),
+        postings = postings.withColumn("indexed", F.col("rest") >= self._overlap_needed(2 * F.col("size")))
+        shares = postings.groupBy("shingle", "component").agg(
+            F.expr("count(*) AS count"), F.expr("count_if(indexed) AS n_indexed")
         )
-        postings = settle(join_totals(postings, settle(contested.where("probing > 0")), ["shingle"], "set_no"))
+        totals = shares.groupBy("shingle").agg(
+            F.expr("sum(count) AS count"),
+            F.expr("sum(n_indexed) AS n_indexed"),
+            F.expr("max(struct(count, n_indexed, component)) AS largest"),
+        )
+        contested = settle(totals.where("n_indexed > 0 AND count > largest.count"))
+        rectangles = """stack(2,
+            false, n_indexed - largest.n_indexed, count,
+            true, largest.n_indexed, count - largest.count) AS (inside, height, width)"""
+        postings = settle(join_totals(postings, contested, ["shingle"], spread_by="set_no"))
+        postings = postings.selectExpr("*", rectangles).where("height > 0")
 
         def own_tile(sets: str) -> Column:
             return F.pmod(F.xxhash64("set_no"), F.ceil(F.col(sets) / TILE_SETS))
@@ -141,16 +151,15 @@ class _PrefixJoin:
         def every_tile(sets: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.ceil(F.col(sets) / TILE_SETS) - 1))
 
-        probes = F.col("component") != F.col("largest")
-        side = F.struct("set_no", "size", "rest", "component", probes.alias("probes"))
-        ones = postings.where(probes).select(
-            "shingle", own_tile("probing").alias("row"), every_tile("count").alias("column"), side.alias("one")
+        side = F.struct("size", "set_no", "rest", "component")
+        ones = postings.where("indexed AND inside = (component = largest.component)").select(
+            "shingle", "inside", own_tile("height").alias("y"), every_tile("width").alias("x"), side.alias("one")
         )
-        others = postings.select(
-            "shingle", every_tile("probing").alias("row"), own_tile("count").alias("column"), side.alias("other")
+        others = postings.where("NOT inside OR component != largest.component").select(
+            "shingle", "inside", every_tile("height").alias("y"), own_tile("width").alias("x"), side.alias("other")
         )
-        once = F.expr("one.component != other.component AND (NOT other.probes OR one.set_no < other.set_no)")
-        return _distinct_pairs(ones.join(others, ["shingle", "row", "column"]).where(once & self._may_link()))
+        wanted = F.expr("one.component != other.component AND one < other") & self._may_link()
+        return _distinct_pairs(ones.join(others, ["shingle", "inside", "y", "x"]).where(wanted))
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The links among settled pairs: ``left_id``, ``right_id``, ``overlap`` and ``similarity``."""

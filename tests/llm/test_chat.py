@@ -38,13 +38,16 @@ def test_hostile_and_odd_turns_are_read_back(spark, template):
     def role() -> str | None:
         return chance.choice(["user", "assistant", "assistant", text()])
 
-    turns = [(chance.choice([None, *range(60)]), chance.choice([None, *range(-2, 9)]), role(), text()) for _ in range(900)]
+    ids, numbers = [None, *range(60)], [None, *range(-2, 9)]
+    turns = [(chance.choice(ids), chance.choice(numbers), role(), text()) for _ in range(900)]
     turns += [*turns[:50], (99, 0, "assistant", "long <| " * 200_000)]
     rows = frame(spark, turns, SCHEMA).withColumns(dict.fromkeys(["part", "turns", "messages"], F.lit("clash")))
     formatted = format_conversations(rows.repartition(3), template, turns_per_part=4)
-    parts = formatted.select(
-        "*", parse_turns(F.col("text"), template).alias("turns"), loss_texts(F.col("text"), F.col("loss_spans"), template).alias("loss")
-    ).orderBy(F.asc_nulls_last("part")).collect()
+    read_back = {
+        "turns": parse_turns(F.col("text"), template),
+        "loss": loss_texts(F.col("text"), F.col("loss_spans"), template),
+    }
+    parts = formatted.withColumns(read_back).orderBy(F.asc_nulls_last("part")).collect()
 
     for conv_id in {turn[0] for turn in turns}:
         own = sorted((n is None, n or 0, who or "", said or "") for owner, n, who, said in turns if owner == conv_id)
@@ -60,7 +63,8 @@ def test_hostile_and_odd_turns_are_read_back(spark, template):
 def test_an_endless_conversation_is_shared_among_tasks(spark, many_tasks):
     turns = spark.range(100_000).selectExpr("1L AS conv_id", "id AS turn", "string(id % 2) AS role", "'hello' AS text")
     formatted = format_conversations(turns)
-    assert largest_share(formatted) < 0.2 and formatted.agg(F.sum("n_turns"), F.max("n_turns")).first() == (100_000, 512)
+    assert largest_share(formatted) < 0.2
+    assert formatted.agg(F.sum("n_turns"), F.max("n_turns")).first() == (100_000, 512)
 
 
 def test_no_rows(spark):

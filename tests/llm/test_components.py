@@ -23,7 +23,8 @@ def test_paths_stars_and_random_graphs(spark):
     ]
     rows = frame(spark, [*edges, *edges[:50], (None, 3), (600, None)], "a bigint, b bigint").repartition(5)
     expected = components({end for edge in edges for end in edge}, edges)
-    assert sorted(connected_components(rows).collect()) == sorted((n, root) for n, root in expected.items() if n != root)
+    found = connected_components(rows).collect()
+    assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
 def test_stars_that_stay_in_many_tasks_are_joined(spark, many_tasks):

@@ -24,7 +24,8 @@ def rows() -> list[tuple]:
     arc = [math.cos(angle) * centres[50] + math.sin(angle) * centres[51] for angle in np.arange(0.1, 3, 0.12)]
     vectors = np.vstack([centres, members + 0.13 * chance.standard_normal(members.shape), arc, centres[[0, 0, 1, 60]]])
     labels = chance.choice([1, 1, 1, 1, 2], len(vectors))
-    return list(zip((chance.permutation(len(vectors)) - 99).tolist(), vectors.astype(np.float32).tolist(), labels.tolist()))
+    ids = chance.permutation(len(vectors)) - 99
+    return list(zip(ids.tolist(), vectors.astype(np.float32).tolist(), labels.tolist()))
 
 
 def by_brute_force(rows: list[tuple]) -> list[tuple]:
@@ -32,7 +33,8 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
     roots = components(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return sorted((n, links - 1, roots[n], roots[n] == n) for n, links in zip(ids.tolist(), linked.sum(axis=1).tolist()))
+    links = dict(zip(ids.tolist(), (linked.sum(axis=1) - 1).tolist()))
+    return sorted((vec_id, links[vec_id], root, root == vec_id) for vec_id, root in roots.items())
 
 
 def test_links_are_counted_once_across_tables_and_tiles(spark, rows, monkeypatch):
@@ -44,7 +46,8 @@ def test_links_are_counted_once_across_tables_and_tiles(spark, rows, monkeypatch
 
 
 def test_the_default_recall(spark, rows):
-    found = dict(near_duplicate_vectors(frame(spark, rows, SCHEMA), within="label").select("vec_id", "n_links").collect())
+    results = near_duplicate_vectors(frame(spark, rows, SCHEMA), within="label")
+    found = dict(results.select("vec_id", "n_links").collect())
     expected = {vec_id: links for vec_id, links, _, _ in by_brute_force(rows)}
     assert all(found[vec_id] <= links for vec_id, links in expected.items())
     assert sum(found.values()) >= 0.995 * sum(expected.values())
@@ -53,7 +56,8 @@ def test_the_default_recall(spark, rows):
 @pytest.mark.parametrize("vectors", [0, 10**3, 10**11])
 def test_the_miss_rate_holds_at_every_size(vectors):
     hashes = SignHashes.sized_for(vectors, 0.98, 0.001)
-    assert 2**hashes.bits > 8 * vectors and (1 - (1 - math.acos(0.98) / math.pi) ** hashes.bits) ** hashes.tables <= 0.001
+    assert 2**hashes.bits > 8 * vectors
+    assert (1 - (1 - math.acos(0.98) / math.pi) ** hashes.bits) ** hashes.tables <= 0.001
 
 
 def test_odd_rows(spark):

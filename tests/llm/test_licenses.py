@@ -12,27 +12,33 @@ from txrisk.llm.license_templates import NAMES, NOTICES, Template
 from txrisk.llm.licenses import WORD, scan_licenses
 
 
+def places_of_names(words: list[str]) -> list[tuple[int, str]]:
+    names = [("mit", ["mit", "license"]), ("apache", ["apache", "license"]), ("gpl", ["general", "public", "license"])]
+    return [(at, label) for at in range(len(words)) for label, name in names if words[at : at + len(name)] == name]
+
+
 def scanned(spark, texts: list, *templates) -> list:
     return sorted(scan_licenses(documents(spark, enumerate(texts)), *templates).collect())
 
 
 def test_every_place_of_a_name_is_found(spark):
     chance = random.Random(0)
-    bits = ["MIT", "mit", "License", "license", "licenses", "Apache", "general public", "GENERAL", "public", "émit", "MİT"]
+    bits = ["MIT", "mit", "License", "license", "licenses", "Apache", "general public", "GENERAL", "public"]
+    bits += ["émit", "MİT"]
     gaps = [" ", " ", "-", "_", ",\n", "", " ", "\x00"]
-    texts = ["".join(chance.choice(bits) + chance.choice(gaps) for _ in range(chance.randrange(40))) for _ in range(300)]
+    texts = ["".join(chance.choice(bits) + chance.choice(gaps) for _ in range(number % 40)) for number in range(300)]
     texts += [None, "", "license", "public license", f"{prose(150_000, 1)} MIT License", "mit license " * 5_000]
     for text, row in zip(texts, scanned(spark, texts), strict=True):
         words = re.findall(WORD, ascii_lower(text))
-        names = [(name.label, name.text.lower().split()) for name in NAMES]
-        places = [(at, label) for at in range(len(words)) for label, name in names if words[at : at + len(name)] == name]
+        places = places_of_names(words)
         assert [(place.start, place.label) for place in row.phrases] == places
         assert (row.n_words, row.labels) == (len(words), sorted({label for _, label in places}))
         assert row.score == (0.5 if places else 0)
 
 
 def test_each_notice_gets_its_own_label_and_no_other(spark):
-    comments = [f"{prose(50, 1)}\n# " + notice.text.upper().replace(", ", ",\n# ") + f"\n{prose(50, 2)}" for notice in NOTICES]
+    wrapped = (notice.text.upper().replace(", ", ",\n# ") for notice in NOTICES)
+    comments = [f"{prose(50, 1)}\n# {text}\n{prose(50, 2)}" for text in wrapped]
     for notice, row in zip(NOTICES, scanned(spark, comments), strict=True):
         assert set(row.labels) - {name.label for name in NAMES} == {notice.label} and row.score == 1
 

@@ -11,6 +11,7 @@ import pytest
 
 from tests.llm.corpus import ascii_lower
 from tests.llm.test_embedding_dedup import by_brute_force
+from tests.llm.test_licenses import places_of_names
 from tests.llm.test_repeats import passages_removed_by_brute_force
 from txrisk.llm import queries
 from txrisk.llm.licenses import WORD
@@ -46,7 +47,8 @@ def test_packed_pieces(spark, sample_dir, ids):
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(packed([*ids[piece.doc_id], 1][piece.start : piece.start + piece.length]))
     tokens = sum(len(found) + 1 for found in ids.values())
-    assert sum(piece.length for piece in pieces) == tokens > 0.985 * 2_048 * len({piece.sequence_id for piece in pieces})
+    assert sum(piece.length for piece in pieces) == tokens
+    assert tokens > 0.985 * 2_048 * len({piece.sequence_id for piece in pieces})
 
 
 def test_without_repeated_passages(spark, sample_dir, texts):
@@ -58,7 +60,8 @@ def test_chunks_cut_passages_of_earlier_documents_and_nothing_that_is_not_repeat
     cut = {row.doc_id for row in queries.without_repeated_chunks(spark, sample_dir).collect() if row.removed_chars}
     first_seen, surely = {}, set()
     for doc_id, words in sorted((doc_id, text.split()) for doc_id, text in texts.items()):
-        if {first_seen.setdefault(hash(tuple(words[at : at + 50])), doc_id) for at in range(len(words) - 49)} - {doc_id}:
+        passages = (hash(tuple(words[at : at + 50])) for at in range(len(words) - 49))
+        if {first_seen.setdefault(passage, doc_id) for passage in passages} - {doc_id}:
             surely.add(doc_id)
     possibly = {doc_id for doc_id, text in passages_removed_by_brute_force(texts, 8).items() if text != texts[doc_id]}
     assert surely and surely <= cut <= possibly
@@ -70,17 +73,16 @@ def test_toxicity_scores_predict_held_out_labels(spark, sample_dir, texts):
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    judged = [(row.predicted, labels[row.doc_id]) for row in rows if row.held_out and labels.get(row.doc_id) is not None]
+    judged = [(row.predicted, labels[row.doc_id]) for row in rows if row.held_out and labels.get(row.doc_id) in (0, 1)]
     assert sum(predicted != label for predicted, label in judged) <= sum(label for _, label in judged) / 2
 
 
 def test_license_findings(spark, sample_dir, texts):
-    names = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
     rows = queries.license_findings(spark, sample_dir).collect()
     assert len(rows) == len(texts) and any(row.labels != row.base_labels for row in rows)
     for row in rows:
         words = re.findall(WORD, ascii_lower(texts[row.doc_id]))
-        places = {at: label for label, name in names.items() for at in range(len(words)) if words[at : at + len(name)] == name}
+        places = dict(places_of_names(words))
         expected = len(words), len(places), min(places, default=None), max(places, default=None)
         assert (row.n_words, row.n_base, row.first_word, row.last_word) == expected
         assert row.base_labels == ",".join(sorted(set(places.values())))

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -72,13 +73,15 @@ def test_few_suffixes_are_kept(spark):
 
 def test_neighbours_are_compared_across_tasks_and_batches(spark, many_tasks, small_batches):
     chance = random.Random(0)
-    keys = [(1, 1)] * 150 + [(1, 2)] + [(2, 5)] * 90 + [(chance.randrange(3, 90), chance.randrange(3)) for _ in range(150)]
+    keys = [(1, 1)] * 150 + [(1, 2)] + [(2, 5)] * 90
+    keys += [(chance.randrange(3, 90), chance.randrange(3)) for _ in range(150)]
     chance.shuffle(keys)
     rows = [(*key, number, 0, 0, 1) for number, key in enumerate(keys)]
     schema = "head bigint, flanks bigint, doc_id bigint, variant int, start int, length int"
     found = compare_neighbours(frame(spark, rows, schema), ["head", "flanks"]).select("doc_id", "repeat").collect()
     related = {key for key in keys for other in keys if other[0] == key[0] and other != key}
-    expected = [(number, key in keys[:number]) for number, key in enumerate(keys) if key in related or key in keys[:number]]
+    repeats = [key in keys[:number] for number, key in enumerate(keys)]
+    expected = [(number, repeat) for number, repeat in enumerate(repeats) if repeat or keys[number] in related]
     assert sorted(map(tuple, found)) == expected
 
 
@@ -105,7 +108,7 @@ def test_chunks_cover_a_text_and_survive_an_insertion(spark):
 @BOTH
 def test_only_the_first_copy_of_a_passage_stays(spark, remove):
     passages = [prose(51, 1_000 + number) for number in range(30)]
-    texts = {number: f"{prose(number % 7 * 9, number)} {passages[number % 30]} {prose(40, 500 + number)}" for number in range(90)}
+    texts = {n: f"{prose(n % 7 * 9, n)} {passages[n % 30]} {prose(40, 500 + n)}" for n in range(90)}
     texts |= {100 + number: f"{prose(300, 100 + number)} a short line that all of them end on" for number in range(20)}
     for doc_id, row in by_id(remove(documents(spark, texts.items()))).items():
         original = texts[doc_id]
@@ -121,21 +124,24 @@ def test_only_the_first_copy_of_a_passage_stays(spark, remove):
 
 def test_chunk_cuts_split_no_character_of_a_text_without_spaces(spark):
     text = "".join(chr(code) for code in random.Random(0).choices(range(0x4E00, 0x9000), k=900))
-    cut = by_id(remove_repeated_chunks(documents(spark, [(1, text[:600]), (2, text[700:] + text[100:500] + text[600:700])])))
+    rows = [(1, text[:600]), (2, text[700:] + text[100:500] + text[600:700])]
+    cut = by_id(remove_repeated_chunks(documents(spark, rows)))
     assert 350 < cut[2].removed_chars <= 400 and set(cut[2].text) <= set(text) and cut[1].text == text[:600]
 
 
 @BOTH
 def test_odd_rows(spark, remove):
     text, other, long = prose(200, 1), prose(200, 2), prose(120_000, 3)
-    rows = [(1, text), (1, text), (2, text), (2, other), (None, text), (3, None), (4, ""), (5, long), (6, f"{long} {long}")]
-    clashing = dict.fromkeys(["removed_chars", "spans", "variant", "start", "cut", "row", "found", "a.b"], F.lit("mine"))
+    rows = [(1, text), (1, text), (2, text), (2, other), (None, text), (3, None), (4, "")]
+    rows += [(5, long), (6, f"{long} {long}")]
+    names = ["removed_chars", "spans", "variant", "start", "cut", "row", "found", "a.b"]
+    clashing = dict.fromkeys(names, F.lit("mine"))
     cut = remove(documents(spark, rows).withColumns(clashing))
     assert cut.columns == ["doc_id", "text", *clashing, "removed_spans"]
     results = cut.collect()
-    assert all(row[name] == "mine" for row in results for name in list(clashing)[1:])
+    assert all(row[name] == "mine" for row in results for name in names[1:])
     expected = [(1, text), (1, text), (2, ""), (2, other), (None, text), (3, None), (4, ""), (5, long)]
-    assert sorted(((row.doc_id, row.text) for row in results if row.doc_id != 6), key=repr) == sorted(expected, key=repr)
+    assert Counter((row.doc_id, row.text) for row in results if row.doc_id != 6) == Counter(expected)
     assert [len(row.text) < 200 for row in results if row.doc_id == 6] == [True]
 
 

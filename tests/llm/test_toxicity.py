@@ -44,7 +44,8 @@ def model(training) -> ToxicityModel:
 
 
 def assessed(spark, model: ToxicityModel, texts: list) -> list:
-    return [found for _, found in sorted(documents(spark, enumerate(texts)).select("doc_id", model.assess("text")).collect())]
+    results = documents(spark, enumerate(texts)).select("doc_id", model.assess("text"))
+    return [found for _, found in sorted(results.collect())]
 
 
 def test_unseen_documents_are_classed_and_their_offending_sentences_located(spark, model):
@@ -79,7 +80,8 @@ def test_the_fit_ignores_layout_repeats_and_unusable_labels(spark, training, mod
     odd_texts = documents(spark, [(None, "zwonk"), (700, None), (701, ""), (702, "jyx")])
     odd_labels = frame(spark, [(None, 0), (700, 1), (701, 1), (702, None), (702, 7), (0, 0), (999, 1)], LABELS)
     more_texts = texts.union(texts).union(odd_texts).withColumns({"toxic": F.lit(1), "draw": F.lit(0)})
-    other = fit_toxicity(more_texts.repartition(7), labels.union(labels).union(odd_labels).withColumn("text", F.lit("")))
+    more_labels = labels.union(labels).union(odd_labels).withColumn("text", F.lit(""))
+    other = fit_toxicity(more_texts.repartition(7), more_labels)
     assert np.array_equal(other.features, model.features) and np.array_equal(other.weights, model.weights)
 
 

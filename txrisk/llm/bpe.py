@@ -32,7 +32,11 @@ ENCODING_SLICE_BYTES = 12 * 2**20
 
 ID_TYPE = np.dtype("<u4")
 
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _NO_MERGE = np.iinfo(np.uint32).max
 _LONGEST_SHORT_WORD = 256
 

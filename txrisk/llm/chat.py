@@ -96,8 +96,8 @@ def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column
     def turns_of(message: Column) -> Column:
         role = F.substring_index(F.substring_index(message, template.body, 1), template.start, -1)
         texts = F.split(F.substring_index(message, template.body, -1), re.escape(template.separator))
-        roles = F.array_repeat(template.unescape(role), F.size(texts))
-        return F.zip_with(roles, texts, lambda who, said: F.struct(who.alias("role"), template.unescape(said).alias("text")))
+        speaker = template.unescape(role).alias("role")
+        return F.transform(texts, lambda said: F.struct(speaker, template.unescape(said).alias("text")))
 
     messages = F.filter(F.split(text, re.escape(template.end)), lambda message: message != "")
     return F.flatten(F.transform(messages, turns_of))

@@ -21,6 +21,7 @@ from txrisk.llm.words import mix, sliding_minimum, span_hashes, text_bytes
 GEAR_BYTES = 16
 GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
+_CHUNKS = "array<struct<digest: bigint, start: int, length: int>>"
 _LONGEST_CHUNK_IN_RADII = 16
 _LONGEST_WORD = 32
 _REST_OF_WORD = re.compile(rb"\S{0,%d}(?=\s|\Z)" % _LONGEST_WORD)
@@ -35,7 +36,7 @@ def chunks(text: Column | str, radius: int = 16) -> Column:
     """
     if radius < 1:
         raise ValueError("The radius must be at least one byte.")
-    return apply_in_slices(partial(_chunk, radius=radius), text, "array<struct<digest: bigint, start: int, length: int>>")
+    return apply_in_slices(partial(_chunk, radius=radius), text, _CHUNKS)
 
 
 def remove_repeated_chunks(documents: DataFrame, min_bytes: int = 128, radius: int = 16) -> DataFrame:

@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of passes that grows with the logarithm of a component's size. Each is checkpointed, and no task gathers the
     neighbours of a node, so a component may hold any share of the rows.
     """
-    stars = _local_stars(edges.toDF("node", "root").dropna())
+    stars = _local_stars(edges.toDF("node", "root").dropna().selectExpr("bigint(node)", "bigint(root)"))
     while _have_overlaps(stars):
         stars = _local_stars(_small_star(_local_stars(_large_star(stars))))
     return stars
@@ -42,7 +42,7 @@ def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
 
 def _local_stars(edges: DataFrame) -> DataFrame:
     """The same components from at most as many edges, each leading from a node to a smaller one."""
-    return settle(edges.select(F.col("node").cast("bigint"), F.col("root").cast("bigint")).mapInArrow(_contract, _STARS))
+    return settle(edges.mapInArrow(_contract, _STARS))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +72,8 @@ def _have_overlaps(stars: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to the smallest neighbour of that end."""
-    both_ends = edges.selectExpr("inline(array(struct(root, root AS lowest, 1 AS n), struct(node AS root, root AS lowest, 0 AS n)))")
-    hubs = both_ends.groupBy("root").agg(F.min("lowest").alias("lowest"), F.sum("n").alias("count"))
+    both_ends = edges.selectExpr("stack(2, root, root, 1, node, root, 0) AS (root, lowest, edges)")
+    hubs = both_ends.groupBy("root").agg(F.min("lowest").alias("lowest"), F.sum("edges").alias("count"))
     moved = join_totals(edges, settle(hubs.where("count > 0")), ["root"], spread_by="node")
     return moved.select("node", F.col("lowest").alias("root"))
 

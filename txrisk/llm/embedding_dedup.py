@@ -28,7 +28,7 @@ _FINDINGS = "array<struct<node: bigint, root: bigint, links: bigint>>"
 
 @dataclass(frozen=True)
 class SignHashes:
-    """``tables`` hash functions of ``bits`` random hyperplanes each, drawn anew from ``seed`` wherever they are used."""
+    """``tables`` hash functions of ``bits`` random hyperplanes each, which every task draws from ``seed``."""
 
     bits: int
     tables: int
@@ -85,7 +85,8 @@ def near_duplicate_vectors(
     findings = settle(_tiles(distinct, hashes).select(F.inline(apply_in_slices(compare, "tile", _FINDINGS))))
 
     names = distinct.select("node", "digest", "first_id", "count")
-    stars = connected_components(findings.select("node", "root").distinct().join(names, "node").select("first_id", "root"))
+    edges = findings.select("node", "root").distinct().join(names, "node").select("first_id", "root")
+    stars = connected_components(edges)
     totals = names.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     totals = settle(totals.join(stars.withColumnRenamed("node", "first_id"), "first_id", "left"))
 
@@ -117,8 +118,8 @@ def _tiles(distinct: DataFrame, hashes: SignHashes) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
     )
     member = F.struct("node", "first_id", "count", "vector", F.expr("block > partner").alias("upper"))
-    tiles = members.groupBy(*_BUCKET, F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-    tiles = tiles.agg(F.collect_list(member).alias("members"))
+    corner = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    tiles = members.groupBy(*_BUCKET, *corner).agg(F.collect_list(member).alias("members"))
     return tiles.select(F.struct("table", F.expr("low = high").alias("diagonal"), "members").alias("tile"))
 
 

@@ -6,7 +6,6 @@ Words that agree on that, give or take an inserted name, form a match. It counts
 template's weight and all its key phrases stand there word for word. Only those few words of a file are shuffled.
 """
 
-import json
 import math
 import re
 import string
@@ -16,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.functions.constants import constant_array
 from txrisk.llm.license_templates import TEMPLATES, Template
 
 # After A-Z is lower-cased: runs of digits, letters and characters beyond ASCII.
@@ -24,8 +24,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The index is broadcast. This is room for some thousand licences.
 MAX_POSTINGS = 100_000
 
-_POSTINGS = """array<struct<word: string, template: int, label: string, strength: double, offset: int, weight: bigint,
-    total_weight: bigint, n_phrases: int, phrase_no: int, phrase: array<string>, words_before: int>>"""
+_POSTING = """struct<word: string, template: int, label: string, strength: double, offset: int, weight: bigint,
+    total_weight: bigint, n_phrases: int, phrase_no: int, phrase: array<string>, words_before: int>"""
 _FILE = ["doc_id", "variant", "n_words"]
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -54,7 +54,7 @@ def scan_licenses(
     postings = build_index(templates, rare_words)
     if len(postings) > MAX_POSTINGS:
         raise ValueError(f"The index would have {len(postings)} postings; scan for fewer templates at a time.")
-    index = documents.sparkSession.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(postings)), _POSTINGS)))
+    index = documents.sparkSession.range(0, 1, 1, 1).select(F.inline(constant_array(postings, _POSTING)))
     reach = max((len(posting.get("phrase", ())) for posting in postings), default=1) - 1
     hits = _indexed_words(documents, {posting["word"] for posting in postings}, reach)
 
@@ -131,7 +131,7 @@ def _indexed_words(documents: DataFrame, vocabulary: set[str], reach: int) -> Da
         context = F.slice("words", F.greatest(position - reach, F.lit(0)) + 1, 2 * reach + 1)
         return F.struct(position.alias("position"), F.get("words", position).alias("word"), context.alias("context"))
 
-    positions = F.transform("words", lambda word, position: F.when(word.isin(sorted(vocabulary)), position).otherwise(-1))
+    positions = F.transform("words", lambda word, place: F.when(word.isin(sorted(vocabulary)), place).otherwise(-1))
     hits = F.transform(F.array_remove(positions, -1), hit)
     files = split.select("doc_id", "variant", F.size("words").cast("bigint").alias("n_words"), hits.alias("hits"))
     return files.select(*_FILE, F.inline_outer("hits"))

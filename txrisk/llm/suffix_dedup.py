@@ -7,8 +7,8 @@
    words on both sides as far as their passages reach. Both are named by Karp-Rabin fingerprints, so no text is
    shuffled for this. A suffix that equals its neighbour in both is a match over its whole reach.
 3. **Extend.** Where neighbours share the head alone, the match ends somewhere in the flanks. There the head is extended
-   word by word to the left and, for the rest of ``min_words``, to the right, and these extensions are sorted and compared
-   in turn. That finds a match with any suffix of the same head, not only with the next one.
+   word by word to the left and, for the rest of ``min_words``, to the right, and these extensions are sorted and
+   compared in turn. That finds a match with any suffix of the same head, not only with the next one.
 
 Matches that overlap are then joined into longest passages and cut.
 """

@@ -88,8 +88,8 @@ def fit_toxicity(
     It is fitted to a random sample of at most ``max_documents`` whole texts that hold at most ``max_bytes`` together.
     The executors count its features; only the uses of those that lean towards toxic documents are collected.
 
-    Other and null labels, null ids and empty texts teach nothing. An id with both labels is toxic, and equal texts count
-    once. Without examples of both classes the model has no features and finds no text toxic. Other columns are
+    Other and null labels, null ids and empty texts teach nothing. An id with both labels is toxic, and equal texts
+    count once. Without examples of both classes the model has no features and finds no text toxic. Other columns are
     ignored, and the result does not depend on how the rows are partitioned.
     """
     sample = _sample(documents, labels, max_documents, max_bytes, seed)
@@ -139,7 +139,8 @@ def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     classes = dict(sample.groupBy("toxic").count().collect())
     if len(classes) < 2:
         return np.empty(0, np.int64), np.empty(0)
-    uses = sample.select("toxic", F.explode(apply_in_slices(distinct_features, "text", "array<bigint>")).alias("feature"))
+    features = apply_in_slices(distinct_features, "text", "array<bigint>")
+    uses = sample.select("toxic", F.explode(features).alias("feature"))
     counts = uses.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("count"))
     toxic, count, prior = F.col("toxic"), F.col("count"), classes[1] / sum(classes.values())
 
@@ -216,8 +217,12 @@ def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     letters[marks[:, None] + np.arange(3)] = ord(" ")
     words = split_words(cut_bytes(letters, bounds, pa.string()), _WORD_BYTES)
     lengths = words.ends - words.starts
-    stems = [span_hashes(words.data, words.starts, np.minimum(lengths, size)) + (lengths > size) for size in _STEM_BYTES]
-    return words.bounds, np.stack([words.hashes(), *stems], axis=1).view(np.int64)
+
+    def stems(size: int) -> np.ndarray:
+        # A word that is no longer than a stem gives its own hash again, and so no further feature.
+        return span_hashes(words.data, words.starts, np.minimum(lengths, size)) + (lengths > size)
+
+    return words.bounds, np.stack([words.hashes(), *map(stems, _STEM_BYTES)], axis=1).view(np.int64)
 
 
 def _known_features(sentences: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -36,10 +36,10 @@ class KeyedTable:
         """Whether a write has completed."""
         return bool(self._commits())
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or only of the keys ``among``, which are picked out before any shuffle."""
         current = self._current()
-        return self._newest_rows(current) if current else self._read_uncommitted()
+        return self._newest_rows(current, among) if current else self._only(self._read_uncommitted(), among)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -63,14 +63,18 @@ class KeyedTable:
             files.discard_own(self.spark, f"{self.path}/{name}")
             self._written.remove(name)
 
-    def _newest_rows(self, names: list[str]) -> DataFrame:
+    def _newest_rows(self, names: list[str], among: DataFrame | None = None) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
         if len(names) == 1:
-            return rows
+            return self._only(rows, among)
+        rows = self._only(rows.withColumn("_version", F.col("_metadata.file_path")), among)
         values = [name for name in self.schema.names if name not in self.key]
-        newest = F.max_by(F.struct(*values), "_metadata.file_path").alias("newest")
+        newest = F.max_by(F.struct(*values), "_version").alias("newest")
         return rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*").select(*self.schema.names)
 
+    def _only(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
+        return rows if among is None else rows.join(among, list(self.key), "left_semi").select(rows.columns)
+
     def _commit(self, rows: DataFrame, kind: str) -> None:
         if self._is_plain():
             raise ValueError(f"{self.path} is a plain table that cannot change atomically; copy it to a new folder.")

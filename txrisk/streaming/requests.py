@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from txrisk import schemas
+from txrisk.operators.lookups import Lookup
 from txrisk.operators.requests import service_counters
 from txrisk.plans.serving import load_service
 from txrisk.sources.keyed import KeyedTable
@@ -64,7 +65,9 @@ def count_request_stream(
     def add(batch: DataFrame, number: int) -> None:
         totals = service_counters(service(batch))
         if table.exists():
-            earlier = totals.join(table.read().withColumnRenamed("total", "before"), list(table.key), "left")
+            added = Lookup.of(totals, *table.key)
+            stored = table.read(among=F.broadcast(added.table) if added.fits_in_memory() else added.table)
+            earlier = added.table.join(stored.withColumnRenamed("total", "before"), list(table.key), "left")
             uncounted = earlier.where(~F.col("micro_batch").eqNullSafe(number))
             totals = uncounted.withColumn("total", F.col("total") + F.zeroifnull("before"))
         table.upsert(totals.withColumn("micro_batch", F.lit(number).cast("bigint")))

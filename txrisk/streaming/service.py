@@ -54,12 +54,12 @@ def serve_with_live_lookups(
 
     payments = stream_table(spark, feed, schemas.PAYMENT_FEED)
     calls = stream_table(spark, requests, schemas.REQUEST_LOG).withColumn("morning", F.to_date("received_at"))
-    arrivals = start(appends_to(f"{output}/arrivals", payments, _by_arrival, "received_on"), state["arrivals"], drain)
+    arrivals = appends_to(f"{output}/arrivals", payments, _by_arrival, "received_on")
     mornings = _MorningLookups(spark, frozen, f"{output}/arrivals")
 
     def answer(batch: DataFrame) -> DataFrame:
         # Requests must not overtake the payments that arrived before them.
-        arrivals.processAllAvailable()
+        start(arrivals, state["arrivals"], drain=True).awaitTermination()
         days = {day for (day,) in batch.select("morning").dropna().distinct().collect()}
         answered = answer_requests(validate_requests(batch), mornings.of(days), model)
         used = {name: F.when(F.col("status") == "ok", F.col(name)) for name in schemas.FEATURES}
@@ -68,7 +68,6 @@ def serve_with_live_lookups(
     return (
         continue_lookup(spark, CUSTOMERS, frozen, feed, customers, state["customers"], drain),
         continue_lookup(spark, TERMINALS, frozen, feed, terminals, state["terminals"], drain),
-        arrivals,
         start(appends_to(f"{output}/answers", calls, answer), state["requests"], drain),
     )
 

@@ -50,6 +50,18 @@ def test_after_a_reload_every_feature_row_is_its_own_transactions(spark, tmp_pat
     assert files_under(site.root) == everything
 
 
+def test_a_reload_first_finishes_a_feature_run_that_had_stopped(spark, tmp_path, monkeypatch):
+    rows = [payment(day, amount=100.0 * number) for day in (1, 2, 3) for number in range(1, 5)]
+    feed = write_file(tmp_path / "feed.parquet", rows, schemas.PAYMENT_FEED)
+    incidents, site = write_file(tmp_path / "incidents.parquet", [], schemas.INCIDENTS), Site(str(tmp_path / "site"))
+    load_payments(spark, feed, incidents, site.store, site.set_aside, on(3), after=on(0))
+    with stop_after_first_date(monkeypatch):
+        operations.run_day(spark, feed, incidents, site, on(3))
+    operations.reload_days(spark, feed, incidents, site, after=on(1), as_of=on(2))
+    tables = transaction_store(spark, site.store), feature_table(spark, site.features)
+    assert rows_of(tables[0].read().select(*LABELS)) == rows_of(tables[1].read().select(*LABELS))
+
+
 def site_with(spark, folder, rows: list[dict]) -> Site:
     site = Site(str(folder))
     feature_table(spark, site.features).land(frame(spark, rows, schemas.FEATURE_TABLE))

@@ -74,12 +74,14 @@ def reload_days(
 
 def _rebuild_reloaded_features(spark: SparkSession, site: Site) -> None:
     """Rebuild the features of dates that were numbered and labelled anew since those were built."""
-    done = files.list_names(spark, site.done)
+    done, features = files.list_names(spark, site.done), feature_table(spark, site.features)
     for batch in transaction_store(spark, site.store).batches():
         marker = f"features-of-reload-{batch.number}"
         if batch.landed and batch.replaces() and marker not in done:
-            until = min(batch.until, feature_table(spark, site.features).mark() or date.min)
-            build_features(spark, site.store, site.features, site.rejects, after=batch.mark, until=until)
+            if stopped := features.stopped_batch():
+                build_features(spark, site.store, site.features, site.rejects, stopped.mark, stopped.until)
+            until = min(batch.until, features.mark() or date.min)
+            build_features(spark, site.store, site.features, site.rejects, batch.mark, until)
             files.create_marker(spark, f"{site.done}/{marker}")
 
 

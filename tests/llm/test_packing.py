@@ -14,7 +14,7 @@ from tests.execution import plan_of, with_failing_tasks
 from tests.llm.corpus import documents, prose
 from tests.tables import frame
 from txrisk.llm.batches import bounds_of
-from txrisk.llm.packing import difference, pack_documents, plan_pool
+from txrisk.llm.packing import assemble_sequences, difference, pack_documents, plan_pool
 
 END = 1
 
@@ -51,6 +51,15 @@ def test_repeated_rows_are_each_packed(spark, vocabulary):
     assert sorted((piece.doc_id, piece.offset, piece.length) for piece in pieces) == [(7, 0, 3), (7, 3, 3), (7, 6, 3)]
 
 
+def test_sequences_are_assembled_from_their_pieces_and_padded(spark, vocabulary):
+    pieces = pack_documents(documents(spark, [(n, prose(3 * n, n)) for n in range(20)], 1), vocabulary, END, 64)
+    ids = {(piece.doc_id, piece.start): bytes(piece.ids) for piece in pieces.collect()}
+    for sequence in assemble_sequences(pieces, 64, pad_id=7).collect():
+        content = b"".join(ids.pop((piece.doc_id, piece.start)) for piece in sequence.pieces)
+        assert sequence.ids == (content + b"\7\0\0\0" * 64)[: 4 * 64]
+    assert not ids
+
+
 def test_no_rows_and_no_shuffle(spark, vocabulary):
     pieces = pack_documents(frame(spark, [], "doc_id bigint, text string"), vocabulary, END)
     assert pieces.collect() == [] and "Exchange" not in plan_of(pieces)

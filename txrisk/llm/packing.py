@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.batches import bounds_of, lists, ranges, slices, unnest
-from txrisk.llm.bpe import ENCODING_SLICE_BYTES, Vocabulary, pack_ids
+from txrisk.llm.bpe import ENCODING_SLICE_BYTES, ID_TYPE, Vocabulary, pack_ids
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -65,6 +65,18 @@ def pack_documents(
     return texts.mapInArrow(pack_partition, PIECES)
 
 
+def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
+    """A row per ``sequence_id`` for a training loader: its packed ``ids``, padded to ``capacity``, and its ``pieces``.
+
+    These give the ``offset``, ``length``, ``doc_id`` and ``start`` of each in order, from which attention masks follow.
+    """
+    placed = F.struct(F.struct("offset", "length", "doc_id", "start").alias("piece"), "ids")
+    sequences = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(placed)).alias("placed"))
+    ids = F.aggregate("placed.ids", F.lit(b""), lambda earlier, more: F.concat(earlier, more))
+    padded = F.rpad(ids, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    return sequences.select("sequence_id", padded.alias("ids"), F.col("placed.piece").alias("pieces"))
+
+
 def plan_pool(bounds: np.ndarray, capacity: int, max_padding: float) -> tuple[np.ndarray, np.ndarray]:
     """Where to cut documents that lie between ``bounds``, and the sequence, counted from 0, of each piece.
 

@@ -6,7 +6,8 @@ The folder holds one ``NAME.parquet`` file or directory per table of ``TABLES``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import bpe
+from txrisk.llm import bpe, fingerprints
+from txrisk.llm.chat import format_conversations
 from txrisk.llm.chunk_dedup import remove_repeated_chunks
 from txrisk.llm.embedding_dedup import near_duplicate_vectors
 from txrisk.llm.jaccard import similarity_classes
@@ -106,5 +107,16 @@ def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_vectors(read(spark, sf_dir, "embeddings"), within="label")
 
 
+def document_sketches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's bottom-k sketch, and the number of distinct shingles that it suggests."""
+    sketches = read(spark, sf_dir, "documents").select("doc_id", fingerprints.sketch("text").alias("sketch"))
+    return sketches.withColumn("distinct_shingles", fingerprints.distinct_shingles("sketch"))
+
+
+def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation as a training text, with the spans of the assistant's words."""
+    return format_conversations(read(spark, sf_dir, "conversations"))
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

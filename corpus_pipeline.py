@@ -4,16 +4,18 @@ Every stage is a function of a session, the documents that its predecessor kept,
 written as Parquet to the shared folder and read back for the next, so losing executors repeats at most part of a stage.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import argparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.bpe import Vocabulary
 from txrisk.llm.jaccard import drop_near_duplicates
-from txrisk.llm.packing import pack_documents
+from txrisk.llm.packing import assemble_sequences, pack_documents
 from txrisk.llm.queries import END_OF_DOCUMENT_ID, read, toxicity_model
 from txrisk.llm.suffix_dedup import remove_repeated_passages
 from txrisk.llm.toxicity import drop_toxic
-from txrisk.session import new_folder
+from txrisk.session import build_session, new_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("row")))
     untouched = F.col("removed_chars") == 0
 
-    def column(name: str):
+    def column(name: str) -> Column:
         original = F.col("row")[name]
         renewed = {"text": F.col("text"), "n_chars": F.length("text")}
         return (F.when(untouched, original).otherwise(renewed[name]) if name in renewed else original).alias(name)
@@ -78,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its training sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

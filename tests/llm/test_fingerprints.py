@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, prose, shingles, words
+from tests.llm.corpus import documents, shingles, words
 from tests.tables import frame
 from txrisk.llm import fingerprints as fp
 
 
 def compared(spark, pairs: list[tuple], k: int = fp.DEFAULT_K) -> list:
-    sketches = frame(spark, pairs, "one string, other string").select(*(fp.sketch(n, k).alias(n) for n in ("one", "other")))
+    texts = frame(spark, pairs, "one string, other string")
+    both = texts.select(fp.sketch_each(F.array("one", "other"), k).alias("both"))
+    sketches = both.selectExpr("both[0] AS one", "both[1] AS other")
     return sketches.select(
         fp.resemblance("one", "other", k), fp.containment("one", "other", k), fp.distinct_shingles("one", k)
     ).collect()
@@ -35,13 +37,14 @@ def test_odd_texts(spark):
 
 def test_a_null_sketch_gives_nulls(spark):
     rows = frame(spark, [(None, [1, 2])], "a array<bigint>, b array<bigint>")
-    results = rows.select(fp.resemblance("a", "b"), fp.containment("b", "a"), fp.distinct_shingles("a"), fp.merge("a", "b"))
-    assert results.first() == (None,) * 4
+    results = fp.resemblance("a", "b"), fp.containment("b", "a"), fp.distinct_shingles("a"), fp.merge("a", "b")
+    assert rows.select(*results).first() == (None,) * 4
 
 
 def test_parts_merge_into_the_sketch_of_the_whole(spark):
     source = words(3_000, 1)
-    texts = frame(spark, [tuple(map(" ".join, (source, source[:1_004], source[1_000:])))], "a string, b string, c string")
+    whole_and_parts = tuple(map(" ".join, (source, source[:1_004], source[1_000:])))
+    texts = frame(spark, [whole_and_parts], "a string, b string, c string")
     sketches = texts.select(*(fp.sketch(name).alias(name) for name in "abc"))
     whole, merged, restored = sketches.select("a", fp.merge("b", "c"), fp.from_string(fp.to_string("a"))).first()
     assert len(whole) == fp.DEFAULT_K and whole == merged == restored

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.llm.batches import apply_in_slices, bounds_of, lists, ranges
+from txrisk.llm.batches import apply_in_slices, bounds_of, lists, ranges, unnest
 from txrisk.llm.words import shingle_sets
 
 DEFAULT_K = 128
@@ -26,9 +26,17 @@ def sketch(text: Column | str, k: int = DEFAULT_K, shingle_words: int = 5) -> Co
 
     Equal texts have equal sketches, a repeated shingle counts once, and a null or blank text has an empty sketch.
     """
+    return sketch_each(F.array(text), k, shingle_words)[0]
+
+
+def sketch_each(texts: Column | str, k: int = DEFAULT_K, shingle_words: int = 5) -> Column:
+    """The :func:`sketch` of each text of an array; a null array is empty.
+
+    Every sketching column takes a Python worker per task, so several texts of a row are best sketched this way.
+    """
     if k < 2 or shingle_words < 1:
         raise ValueError("A sketch needs at least two hashes, and a shingle a word.")
-    return apply_in_slices(partial(_lowest, k=k, shingle_words=shingle_words), text, "array<bigint>")
+    return apply_in_slices(partial(_lowest, k=k, shingle_words=shingle_words), texts, "array<array<bigint>>")
 
 
 def merge(one: Column | str, other: Column | str, k: int = DEFAULT_K) -> Column:
@@ -92,7 +100,8 @@ def _count_up_to(hashes: Column | str, horizon: Column) -> Column:
     return F.array_size(F.filter(hashes, lambda value: value <= horizon))
 
 
-def _lowest(texts: pa.Array, k: int, shingle_words: int) -> pa.Array:
+def _lowest(rows: pa.ListArray, k: int, shingle_words: int) -> pa.Array:
+    row_bounds, texts = unnest(rows)
     bounds, hashes = shingle_sets(texts, shingle_words)
     counts = np.minimum(np.diff(bounds), k)
-    return lists(bounds_of(counts), hashes[ranges(bounds[:-1], counts)])
+    return lists(row_bounds, lists(bounds_of(counts), hashes[ranges(bounds[:-1], counts)]))

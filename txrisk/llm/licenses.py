@@ -3,7 +3,8 @@
 The index holds the words of each template that have the highest inverse document frequency among the templates, and
 where in it they stand. A file's indexed words are looked up, and each says where the template would have to begin.
 Words that agree on that, give or take an inserted name, form a match. It counts if they carry enough of the
-template's weight and all its key phrases stand there word for word. Only those few words of a file are shuffled.
+template's weight and all its key phrases stand there word for word. A template's rarest key word is its *gate*: a file
+that lacks it cannot match, so its other words are not looked up. Most files thus shuffle nothing but their word count.
 """
 
 import math
@@ -25,7 +26,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_POSTINGS = 100_000
 
 _POSTING = """struct<word: string, template: int, label: string, strength: double, offset: int, weight: bigint,
-    total_weight: bigint, n_phrases: int, phrase_no: int, phrase: array<string>, words_before: int>"""
+    total_weight: bigint, n_phrases: int, phrase_no: int, phrase: array<string>, words_before: int, gate: string>"""
 _FILE = ["doc_id", "variant", "n_words"]
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -56,14 +57,17 @@ def scan_licenses(
         raise ValueError(f"The index would have {len(postings)} postings; scan for fewer templates at a time.")
     index = documents.sparkSession.range(0, 1, 1, 1).select(F.inline(constant_array(postings, _POSTING)))
     reach = max((len(posting.get("phrase", ())) for posting in postings), default=1) - 1
-    hits = _indexed_words(documents, {posting["word"] for posting in postings}, reach)
+    hits = _indexed_words(documents, postings, reach)
 
     phrase_at = F.least(F.col("position"), F.lit(reach)) - F.col("words_before")
     stands = F.when(phrase_at >= 0, F.slice("context", phrase_at + 1, F.size("phrase")) == F.col("phrase"))
-    votes = hits.join(F.broadcast(index), "word", "left").withColumns(
+    is_open = (F.col("hit") == F.col("word")) & F.array_contains("gates", F.col("gate"))
+    # A file's first row stays even without a vote, to carry its word count.
+    votes = hits.join(F.broadcast(index), is_open, "left").where("template IS NOT NULL OR coalesce(hit_no, 0) = 0")
+    votes = votes.withColumns(
         {"origin": F.col("position") - F.col("offset"), "phrase_no": F.when(stands, F.col("phrase_no"))}
     )
-    votes = votes.drop("word", "context", "phrase").repartition(*_FILE).distinct()
+    votes = votes.drop("hit_no", "hit", "word", "gate", "gates", "context", "phrase").distinct().repartition(*_FILE)
 
     agreeing = Window.partitionBy(*_FILE, "template").orderBy("origin").rangeBetween(0, max_drift)
     aligned = votes.withColumns(
@@ -106,22 +110,28 @@ def build_index(templates: Sequence[Template], rare_words: int) -> list[dict]:
             "total_weight": sum(weights[words[offset]] for offset in rare),
             "n_phrases": len(template.key_phrases),
         }
-        postings += [about | {"word": words[at], "offset": at, "weight": weights[words[at]]} for at in rare]
+        checks = []
         for phrase_no, phrase in enumerate(map(_words, template.key_phrases)):
             starts = [start for start in range(len(words)) if phrase and words[start : start + len(phrase)] == phrase]
             if not starts:
                 raise ValueError(f"The text of {template.label} lacks its key phrase {' '.join(phrase)!r}.")
             anchor = rarest_first(phrase)[0]
             check = {"phrase_no": phrase_no, "phrase": phrase, "words_before": anchor}
-            postings.append(about | check | {"word": phrase[anchor], "offset": starts[0] + anchor, "weight": 0})
+            checks.append(check | {"word": phrase[anchor], "offset": starts[0] + anchor, "weight": 0})
+        if not checks:
+            raise ValueError(f"The template of {template.label} needs a key phrase.")
+        about["gate"] = max((check["word"] for check in checks), key=weights.get)
+        weighted = [{"word": words[at], "offset": at, "weight": weights[words[at]]} for at in rare]
+        postings += [about | posting for posting in (*weighted, *checks)]
     return postings
 
 
-def _indexed_words(documents: DataFrame, vocabulary: set[str], reach: int) -> DataFrame:
-    """A row per indexed ``word`` of each file, with its ``position`` and the ``context`` of ``reach`` words each way.
+def _indexed_words(documents: DataFrame, postings: list[dict], reach: int) -> DataFrame:
+    """A row per ``hit`` of an indexed word, with its ``position`` and the ``context`` of ``reach`` words each way.
 
-    A file without any has one row of nulls.
+    Each row lists the ``gates`` that its file has. A file without any has one row of nulls.
     """
+    vocabulary, gates = (sorted({posting[field] for posting in postings}) for field in ("word", "gate"))
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     split = documents.select(
         "doc_id", F.xxhash64("text").alias("variant"), F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
@@ -129,12 +139,14 @@ def _indexed_words(documents: DataFrame, vocabulary: set[str], reach: int) -> Da
 
     def hit(position: Column) -> Column:
         context = F.slice("words", F.greatest(position - reach, F.lit(0)) + 1, 2 * reach + 1)
-        return F.struct(position.alias("position"), F.get("words", position).alias("word"), context.alias("context"))
-
-    positions = F.transform("words", lambda word, place: F.when(word.isin(sorted(vocabulary)), place).otherwise(-1))
-    hits = F.transform(F.array_remove(positions, -1), hit)
-    files = split.select("doc_id", "variant", F.size("words").cast("bigint").alias("n_words"), hits.alias("hits"))
-    return files.select(*_FILE, F.inline_outer("hits"))
+        return F.struct(position.alias("position"), F.get("words", position).alias("hit"), context.alias("context"))
+
+    gated = split.withColumn("gates", F.array_distinct(F.filter("words", lambda word: word.isin(gates))))
+    positions = F.transform("words", lambda word, place: F.when(word.isin(vocabulary), place).otherwise(-1))
+    hits = F.when(F.size("gates") > 0, F.transform(F.array_remove(positions, -1), hit))
+    files = gated.withColumns({"n_words": F.size("words").cast("bigint"), "hits": hits})
+    rows = files.select(*_FILE, "gates", F.posexplode_outer("hits").alias("hit_no", "found"))
+    return rows.select(*_FILE, "gates", "hit_no", "found.*")
 
 
 def _words(text: str) -> list[str]:

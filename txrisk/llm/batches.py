@@ -4,12 +4,25 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough for the arrays derived from a slice to stay in the processor's cache.
 SLICE_BYTES = 2**19
 
+BATCH_BYTES = 6 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python at most ``BATCH_BYTES`` at a time, unless the session names its own limit.
+
+    Spark's default suits short rows. A batch of whole documents is buffered several times over outside the heap,
+    which would take some hundred MB per task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def slices(batch: pa.Array | pa.RecordBatch, max_bytes: int) -> Iterator:
     """Halve a batch until each part is within ``max_bytes`` or is a single row. Rows keep their order."""
@@ -20,15 +33,23 @@ def slices(batch: pa.Array | pa.RecordBatch, max_bytes: int) -> Iterator:
         yield batch
 
 
+def slices_of_task(batches: Iterator, max_bytes: int) -> Iterator:
+    """The :func:`slices` of all batches. Freed memory is then returned, since the worker outlives its task."""
+    for batch in batches:
+        yield from slices(batch, max_bytes)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def apply_in_slices(
     compute: Callable[[pa.Array], pa.Array], values: Column | str, result_type: str, max_bytes: int = SLICE_BYTES
 ) -> Column:
     """A column of ``compute(values)``, which gives one result per value and sees one slice at a time."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(compute, slices(batch, max_bytes))
+        yield from map(compute, slices_of_task(batches, max_bytes))
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(run, result_type)(values)
 
 

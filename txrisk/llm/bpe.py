@@ -28,7 +28,7 @@ from txrisk.llm.words import cut_bytes, text_bytes
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 # The more text is encoded together, the fewer of its words are new.
-ENCODING_SLICE_BYTES = 12 * 2**20
+ENCODING_SLICE_BYTES = 8 * 2**20
 
 ID_TYPE = np.dtype("<u4")
 
@@ -220,7 +220,7 @@ def round_trip(text: Column | str, vocabulary: Vocabulary, readable: bool = Fals
         return structs(ids=pack_ids(ids), decoded=vocabulary.decode(ids, readable))
 
     result_type = "struct<ids: binary, decoded: string>"
-    return apply_in_slices(there_and_back, F.make_valid_utf8(text), result_type, ENCODING_SLICE_BYTES // 2)
+    return apply_in_slices(there_and_back, F.make_valid_utf8(text), result_type, ENCODING_SLICE_BYTES)
 
 
 def token_count(ids: Column | str) -> Column:

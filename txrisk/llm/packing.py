@@ -1,6 +1,6 @@
 """Packing tokenised documents into training sequences by Karmarkar-Karp multiway differencing.
 
-Each task tokenises its own documents and packs them a pool of some thousand sequences at a time. Pools of that size
+Each task tokenises its own documents and packs them a pool of about a thousand sequences at a time. Such pools
 pack as tightly as the whole corpus would, so nothing is shuffled and a task's memory does not grow with its input.
 """
 
@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.batches import bounds_of, lists, ranges, slices, unnest
+from txrisk.llm.batches import bound_batches, bounds_of, lists, ranges, slices_of_task, unnest
 from txrisk.llm.bpe import ENCODING_SLICE_BYTES, ID_TYPE, Vocabulary, pack_ids
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -42,7 +42,7 @@ def pack_documents(
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
-        for pool in (pool for batch in batches for pool in slices(batch, ENCODING_SLICE_BYTES)):
+        for pool in slices_of_task(batches, ENCODING_SLICE_BYTES):
             bounds, ids = unnest(vocabulary.encode(pool["text"]))
             ids = np.insert(ids.to_numpy(), bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
@@ -61,6 +61,7 @@ def pack_documents(
             )
             next_sequence += int(sequences.max()) + 1
 
+    bound_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(pack_partition, PIECES)
 

@@ -29,6 +29,8 @@ _FILTER_SLOTS = 2**20
 
 # A feature's evidence is the G statistic of its being commoner in toxic documents. With less it is not fitted.
 _MIN_EVIDENCE = 6.0
+# Nor is it unless it is this many times commoner there. Everyday words gain evidence from the slightest lean.
+_MIN_LIFT = 3.0
 # The share of documents that are labelled toxic for no reason in their text. No word is blamed for those.
 _LABEL_NOISE = 0.005
 _STEPS = 300
@@ -148,7 +150,8 @@ def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
 
     evidence = surprise(toxic, count * prior) + surprise(count - toxic, count * (1 - prior))
-    telling = counts.where((toxic > 1) & (toxic > count * prior) & (evidence >= _MIN_EVIDENCE))
+    leaning = toxic / classes[1] >= _MIN_LIFT * (count - toxic) / classes[0]
+    telling = counts.where((toxic > 1) & leaning & (evidence >= _MIN_EVIDENCE))
     best = telling.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
     best = sorted(best.limit(MAX_FEATURES).collect())
     return np.array([row.feature for row in best], np.int64), np.array([row.evidence for row in best])

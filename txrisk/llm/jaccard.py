@@ -57,7 +57,7 @@ def similarity_classes(documents: DataFrame, threshold: float = 0.8, shingle_wor
     """
     join = _PrefixJoin(documents, threshold, shingle_words)
     tried = settle(join.pairs_with_hubs())
-    stars = connected_components(join.verify(tried).select("left_id", "right_id"))
+    stars = connected_components(settle(join.verify(tried).select("left_id", "right_id")))
     remaining = settle(join.pairs_across(stars).join(tried, ["left", "right"], "left_anti"))
     bridges = settle(join.verify(remaining).select("left_id", "right_id"))
     if bridges.count():

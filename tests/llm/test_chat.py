@@ -42,16 +42,17 @@ def test_hostile_and_odd_turns_are_read_back(spark, template):
     turns = [(chance.choice(ids), chance.choice(numbers), role(), text()) for _ in range(900)]
     turns += [*turns[:50], (99, 0, "assistant", "long <| " * 200_000)]
     rows = frame(spark, turns, SCHEMA).withColumns(dict.fromkeys(["part", "turns", "messages"], F.lit("clash")))
-    formatted = format_conversations(rows.repartition(3), template, turns_per_part=4)
+    formatted = format_conversations(rows.repartition(3), template, turns_per_part=12)
     read_back = {
         "turns": parse_turns(F.col("text"), template),
         "loss": loss_texts(F.col("text"), F.col("loss_spans"), template),
     }
-    parts = formatted.withColumns(read_back).orderBy(F.asc_nulls_last("part")).collect()
+    parts = formatted.withColumns(read_back).orderBy("part").collect()
 
     for conv_id in {turn[0] for turn in turns}:
         own = sorted((n is None, n or 0, who or "", said or "") for owner, n, who, said in turns if owner == conv_id)
         found = [part for part in parts if part.conv_id == conv_id]
+        assert [(part.part, part.n_parts) for part in found] == [(place, len(found)) for place in range(len(found))]
         assert [tuple(turn) for part in found for turn in part.turns] == [turn[2:] for turn in own]
         assert [said for part in found for said in part.loss] == [said for *_, who, said in own if who == "assistant"]
     for part in parts:
@@ -60,8 +61,10 @@ def test_hostile_and_odd_turns_are_read_back(spark, template):
         assert not any(control in part.text for control in template.reserved[1:])
 
 
-def test_an_endless_conversation_is_shared_among_tasks(spark, many_tasks):
-    turns = spark.range(100_000).selectExpr("1L AS conv_id", "id AS turn", "string(id % 2) AS role", "'hello' AS text")
+@pytest.mark.parametrize(("conv_id", "turn"), [("1L", "id * 1000"), ("bigint(NULL)", "0L")])
+def test_an_endless_conversation_is_shared_among_tasks(spark, many_tasks, no_broadcasts, conv_id, turn):
+    rows = spark.range(0, 100_000, numPartitions=16)
+    turns = rows.selectExpr(f"{conv_id} AS conv_id", f"{turn} AS turn", "string(id % 2) AS role", "'hello' AS text")
     formatted = format_conversations(turns)
     assert largest_share(formatted) < 0.2
     assert formatted.agg(F.sum("n_turns"), F.max("n_turns")).first() == (100_000, 512)

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.operators.lookups import TRAFFIC, Lookup, attach
+from txrisk.operators.ordering import number_rows
+
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
 
@@ -61,28 +64,27 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training texts with a loss mask.
 
-    Returns ``conv_id``, ``part``, ``text``, ``n_turns``, ``n_messages`` and ``loss_spans``: the ``start``, from 0, and
-    ``length`` in code points of the text of each turn of the ``trained_roles``. Adjacent turns of one role are merged
-    into one message. :func:`parse_turns` gives the turns back.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``text``, ``n_turns``, ``n_messages`` and ``loss_spans``: the
+    ``start``, from 0, and ``length`` in code points of the text of each turn of the ``trained_roles``. Adjacent turns
+    of one role are merged into one message. :func:`parse_turns` gives the turns back.
 
-    ``part`` is the turn number divided by ``turns_per_part``. An ordinary conversation is one row, while an endless one
-    is shared among tasks and never gathered whole. Its parts, joined in order, are again a formatted conversation.
+    An ordinary conversation is one row. One of more than ``turns_per_part`` turns is shared among tasks and never
+    gathered whole; its parts count from 0 and, joined in that order, are again a formatted conversation.
 
-    Turns are ordered by number, and equal numbers by role and text. Repeated rows each appear. Turns with a null
-    number form a null part, which comes last. A null role or text is empty, and rows with a null id are one
-    conversation. Other columns are ignored, and no rows give no rows.
+    Turns are ordered by number, nulls last, and equal numbers by role and text. Repeated rows each appear. A null role
+    or text is empty, and rows with a null id are one conversation. Other columns are ignored, and no rows give no rows.
     """
     if turns_per_part < 1:
         raise ValueError("A part must hold at least one turn.")
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.call_function("div", F.col("turn"), F.lit(turns_per_part)).alias("part")
-    parts = turns.select("conv_id", part, F.struct("turn", role, text).alias("turn")).groupBy("conv_id", "part")
-    parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
+    parts = _in_parts(turns, turns_per_part).groupBy("conversation.conv_id", "part", "n_parts")
+    parts = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     parts = parts.withColumn("messages", _merge_same_roles(F.col("turns")))
     parts = parts.withColumn("segments", _segments(F.col("messages"), template, trained_roles))
     return parts.select(
         "conv_id",
         "part",
+        "n_parts",
         F.array_join("segments.text", "").alias("text"),
         F.size("turns").cast("bigint").alias("n_turns"),
         F.size("messages").cast("bigint").alias("n_messages"),
@@ -108,6 +110,24 @@ def loss_texts(text: Column, loss_spans: Column, template: ChatTemplate = ChatTe
     return F.transform(loss_spans, lambda span: template.unescape(F.substring(text, span["start"] + 1, span["length"])))
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give each turn its ``part`` of ``n_parts``. Only the turns of long conversations are sorted to find it."""
+    texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    # In a struct, null ids are equal to each other.
+    rows = turns.select(F.struct("conv_id").alias("conversation"), "turn", *texts)
+    size = F.count("*").alias(TRAFFIC)
+    sizes = rows.groupBy("conversation").agg(size).withColumn("n_parts", F.ceil(F.col(TRAFFIC) / turns_per_part))
+    long = Lookup.of(sizes.where("n_parts > 1"), "conversation")
+    marked = attach(rows, long)
+    whole = marked.where("n_parts IS NULL").withColumns({"part": F.expr("0L"), "n_parts": F.expr("1L")})
+    if not long.rows:
+        return whole
+    numbered = number_rows(marked.where("n_parts IS NOT NULL"), rows.columns, "place").frame
+    firsts = Lookup.of(numbered.groupBy("conversation").agg(F.min("place").alias("first"), size), "conversation")
+    divided = attach(numbered, firsts).withColumn("part", F.expr(f"(place - first) DIV {turns_per_part:d}"))
+    return whole.unionByName(divided.select(whole.columns))
+
+
 def _merge_same_roles(turns: Column) -> Column:
     """Fold sorted turns into messages, each a role and the texts that it says in a row."""
 

@@ -23,13 +23,14 @@ def test_paths_stars_and_random_graphs(spark):
     ]
     rows = frame(spark, [*edges, *edges[:50], (None, 3), (600, None)], "a bigint, b bigint").repartition(5)
     expected = components({end for edge in edges for end in edge}, edges)
-    found = connected_components(rows).collect()
+    found = connected_components(rows, edges_per_task=100).collect()
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
 def test_stars_that_stay_in_many_tasks_are_joined(spark, many_tasks):
     edges = [*pairwise(random.Random(0).sample(range(24), 24)), *((99, leaf) for leaf in range(30, 99))]
-    found = dict(connected_components(frame(spark, edges, "a bigint, b bigint").repartition(8)).collect())
+    rows = frame(spark, edges, "a bigint, b bigint").repartition(8)
+    found = dict(connected_components(rows, edges_per_task=5).collect())
     assert found == dict.fromkeys(range(1, 24), 0) | dict.fromkeys(range(31, 100), 30)
 
 

@@ -13,16 +13,17 @@ _STARS = "node bigint, root bigint"
 _EDGES_AT_ONCE = 2**20
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_AT_ONCE) -> DataFrame:
     """Give each ``node`` the smallest id that it can reach, as its ``root``. Roots themselves get no row.
 
     ``edges`` has two integer columns. Their direction, repeats, loops and edges with a null end don't matter.
 
-    Every task first reduces the edges that it holds to stars. The steps that join stars across tasks take a number
-    of passes that grows with the logarithm of a component's size. Each is checkpointed, and no task gathers the
-    neighbours of a node, so a component may hold any share of the rows.
+    Tasks of about ``edges_per_task`` first reduce their own edges to stars. The steps that join stars across tasks take
+    a number of passes that grows with the logarithm of a component's size. Each is checkpointed, and no task gathers
+    the neighbours of a node, so a component may hold any share of the rows.
     """
-    stars = _local_stars(edges.toDF("node", "root").dropna().selectExpr("bigint(node)", "bigint(root)"))
+    edges = settle(edges.toDF("node", "root").dropna().selectExpr("bigint(node)", "bigint(root)"))
+    stars = _local_stars(edges.coalesce(1 + edges.count() // edges_per_task))
     while _have_overlaps(stars):
         stars = _local_stars(_small_star(_local_stars(_large_star(stars))))
     return stars

@@ -1,5 +1,7 @@
 """Steps that the corpus-wide operators share: ending a stage, and joining on keys that may be busy."""
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,18 +9,24 @@ from txrisk.operators.skew import busy_keys, salted_join
 from txrisk.session import checkpoint, setting
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORTH_A_COLLECTION_SECONDS = 1.5
 
 
 def settle(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` in the shared folder and have Spark release the shuffles that led to it.
 
     Nothing needs them again, even if executors are lost, so a job takes the disk of its largest stage and not
-    that of all its stages.
+    that of all its stages. Spark frees the checkpoints, broadcasts and plans of earlier stages only when the JVM
+    collects garbage, which it asks for every half hour, so a stage of any length is followed by a collection.
     """
     # Spark reads the setting when a frame is made.
     with setting(frame.sparkSession, _RELEASE_SHUFFLES, "true"):
         releasing = frame.select("*")
-    return checkpoint(releasing)
+    began = time.monotonic()
+    stored = checkpoint(releasing)
+    if time.monotonic() - began > _WORTH_A_COLLECTION_SECONDS:
+        frame.sparkSession._jvm.System.gc()
+    return stored
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: list[str], spread_by: str, how: str = "inner") -> DataFrame:

@@ -11,10 +11,9 @@ import pytest
 
 from tests.llm.corpus import ascii_lower
 from tests.llm.test_embedding_dedup import by_brute_force
-from tests.llm.test_licenses import places_of_names
+from tests.llm.test_licenses import WORD, places_of_names
 from tests.llm.test_repeats import passages_removed_by_brute_force
 from txrisk.llm import queries
-from txrisk.llm.licenses import WORD
 from txrisk.llm.queries_sql import SIMILARITY_CLASSES
 
 

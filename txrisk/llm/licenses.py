@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from txrisk.functions.constants import constant_array
 from txrisk.llm.license_templates import TEMPLATES, Template
 
-# After A-Z is lower-cased: runs of digits, letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# After A-Z is lower-cased: runs of digits, letters and characters beyond ASCII. Java matches this class twice as
+# fast as the negation of all others.
+WORD = "[a-z\x80-\U0010ffff0-9]+"
 
 # The index is broadcast. This is room for some thousand licences.
 MAX_POSTINGS = 100_000
@@ -46,8 +47,8 @@ def scan_licenses(
     - ``doc_id`` and ``n_words``;
     - ``labels``: those of its matches, distinct and sorted;
     - ``score``: the best match's share of the weight times its template's strength, or 0;
-    - ``phrases``: every place where a key phrase stands, matched or not, as the ``start`` in words from 0, the
-      ``label`` and the number of the ``template``, in that order.
+    - ``phrases``: every place of a key phrase of the templates whose gate it has, matched or not, as the ``start``
+      in words from 0, the ``label`` and the number of the ``template``, in that order.
 
     A null text is empty, and a null id is an id like any other. Rows equal in id and text are one document and give
     one row. Other columns are ignored, and no rows give no rows.

@@ -21,7 +21,7 @@ from txrisk.plans.loading import transaction_store
 from txrisk.schemas import VECTOR
 from txrisk.sources.registry import PRODUCTION, REQUEST_MODEL, VECTOR_MODEL, Registry
 from txrisk.sources.saved_models import load_model, save_model
-from txrisk.sources.tables import read_table, replace_table, small_table
+from txrisk.sources.tables import read_table, replace_table, scratch_table, small_table
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,9 @@ def train_model(
 
 
 def _write_metrics(scored: DataFrame, folder: str) -> None:
-    replace_table(metric_report(exact_curve(scored, "split"), "split"), f"{folder}/metrics")
+    """Both splits' metrics. An exact curve takes three passes, so these go over the margins and not the vectors."""
+    margins = scratch_table(scored.select("split", "tx_fraud", "margin"))
+    replace_table(metric_report(exact_curve(margins, "split"), "split"), f"{folder}/metrics")
 
 
 def promote_model(

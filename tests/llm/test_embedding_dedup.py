@@ -53,6 +53,28 @@ def test_the_default_recall(spark, rows):
     assert sum(found.values()) >= 0.995 * sum(expected.values())
 
 
+def test_cliques_and_tiles_count_each_link_of_a_blurred_crowd_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 60)
+    chance = np.random.default_rng(1)
+    centres = chance.standard_normal(32) + 0.12 * chance.standard_normal((2, 32))
+    vectors = centres[chance.integers(2, size=500)] + chance.uniform(0, 0.2, (500, 1)) * chance.normal(size=(500, 32))
+    vectors = np.vstack([vectors, vectors[:20]]) * chance.choice([1, 1, 1e-3, 1e30], (520, 1))
+    rows = list(zip(range(520), vectors.astype(np.float32).tolist(), chance.choice([1, 1, 2], 520).tolist()))
+    found = near_duplicate_vectors(frame(spark, rows, SCHEMA), within="label", miss_rate=1e-8)
+    assert sorted(map(tuple, found.collect())) == by_brute_force(rows)
+
+
+def test_a_crowd_of_close_copies_is_never_paired(spark, monkeypatch):
+    made, tiles = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *frames: made.append(tiles(*frames)) or made[-1])
+    chance = np.random.default_rng(2)
+    vectors = chance.standard_normal(32) + 0.001 * chance.standard_normal((5_000, 32))
+    rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(vectors.tolist())]
+    found = near_duplicate_vectors(frame(spark, rows, SCHEMA))
+    assert sorted(map(tuple, found.collect())) == [(vec_id, 4_999, 0, vec_id == 0) for vec_id in range(5_000)]
+    assert made[0].isEmpty()
+
+
 @pytest.mark.parametrize("vectors", [0, 10**3, 10**11])
 def test_the_miss_rate_holds_at_every_size(vectors):
     hashes = SignHashes.sized_for(vectors, 0.98, 0.001)

@@ -2,7 +2,8 @@
 
 In each of several tables, a vector's bucket is the pattern of the sides on which it lies of some random hyperplanes.
 Only the vectors that share a bucket are moved and compared, by their exact cosine. A crowded bucket is cut into tiles
-for separate tasks, and a tile returns a link count and one edge per vector instead of its pairs.
+for separate tasks, and a tile returns a link count and one edge per vector instead of its pairs. Close copies in such
+buckets are first gathered into :mod:`~txrisk.llm.cliques`, which cost time in proportion to their size.
 """
 
 import math
@@ -12,10 +13,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.batches import apply_in_slices, bounds_of, lists, ranges, structs, unnest
+from txrisk.llm.cliques import find_cliques, links_in_cliques
 from txrisk.llm.components import connected_components, smallest_reachable
 from txrisk.llm.stages import join_totals, settle
 
@@ -81,8 +83,7 @@ def near_duplicate_vectors(
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("count"))
     distinct = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
     hashes = SignHashes.sized_for(distinct.count(), threshold, miss_rate, seed)
-    compare = partial(_compare_tiles, hashes=hashes, threshold=threshold)
-    findings = settle(_tiles(distinct, hashes).select(F.inline(apply_in_slices(compare, "tile", _FINDINGS))))
+    findings = _find_links(distinct, hashes, threshold)
 
     names = distinct.select("node", "digest", "first_id", "count")
     edges = findings.select("node", "root").distinct().join(names, "node").select("first_id", "root")
@@ -100,8 +101,19 @@ def near_duplicate_vectors(
     return results.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _tiles(distinct: DataFrame, hashes: SignHashes) -> DataFrame:
-    """A ``tile`` for each pair of blocks of each bucket that holds more than one vector."""
+def _find_links(distinct: DataFrame, hashes: SignHashes, threshold: float) -> DataFrame:
+    """Rows of a ``node``, an id that it reaches as ``root``, and a number of ``links`` that no other row counts."""
+    vectors = distinct.select("node", "first_id", F.col("count").alias("copies"), "vector")
+    entries = _shared_buckets(distinct, hashes)
+    proposals = entries.where("leader IS NOT NULL").groupBy("node").agg(_first_drawn("leader").alias("clique"))
+    cliques = find_cliques(proposals.join(vectors, "node"), threshold)
+    compare = partial(_compare_tiles, hashes=hashes, threshold=threshold)
+    compared = _tiles(entries, cliques, vectors).select(F.inline(apply_in_slices(compare, "tile", _FINDINGS)))
+    return settle(compared.unionByName(links_in_cliques(cliques)))
+
+
+def _shared_buckets(distinct: DataFrame, hashes: SignHashes) -> DataFrame:
+    """A row per ``node`` and bucket that it shares. A bucket too large for a tile names a random one its ``leader``."""
 
     def codes(vectors: pa.Array) -> pa.Array:
         bounds, values = unnest(vectors)
@@ -109,15 +121,39 @@ def _tiles(distinct: DataFrame, hashes: SignHashes) -> DataFrame:
 
     coded = F.posexplode(apply_in_slices(codes, "vector", "array<bigint>")).alias("table", "code")
     entries = distinct.select("node", "group", F.size("vector").alias("width"), coded)
-    crowded = settle(entries.groupBy(*_BUCKET).count().where("count > 1"))
-    entries = join_totals(entries, crowded, _BUCKET, spread_by="node")
-    entries = entries.select("node", *_BUCKET, F.ceil(F.col("count") / TILE_VECTORS).alias("blocks"))
-    members = entries.join(distinct.select("node", "first_id", "count", "vector"), "node").select(
-        "*",
-        F.pmod(F.xxhash64("node"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
+    leader = F.when(F.count("*") > TILE_VECTORS, _first_drawn("node"))
+    buckets = entries.groupBy(*_BUCKET).agg(F.count("*").alias("count"), leader.alias("leader"))
+    return settle(join_totals(entries, settle(buckets.where("count > 1")), _BUCKET, spread_by="node").drop("count"))
+
+
+def _first_drawn(nodes: str) -> Column:
+    """The first of a group's nodes in one fixed random order, on which groups that mostly overlap tend to agree."""
+    return F.min_by(nodes, F.xxhash64(nodes))
+
+
+def _tiles(entries: DataFrame, cliques: DataFrame, vectors: DataFrame) -> DataFrame:
+    """A ``tile`` for each pair of blocks of a bucket that have to meet.
+
+    A bucket's largest clique fills its ``inner`` blocks, which need not meet each other, and the rest its ``outer``.
+    """
+    entries = entries.drop("leader").join(cliques.select("node", "clique"), "node", "left")
+    shares = entries.groupBy(*_BUCKET, "clique").agg(F.count("*").alias("count"), F.count("clique").alias("size"))
+    buckets = shares.groupBy(*_BUCKET).agg(
+        F.expr("sum(count) AS count"), F.expr("max(struct(size, clique)) AS largest")
+    )
+    entries = join_totals(entries, settle(buckets.where("count > largest.size")), _BUCKET, spread_by="node")
+
+    inside, draw = F.col("clique") == F.col("largest.clique"), F.xxhash64("node")
+    inner, outer = (F.ceil(F.expr(size) / TILE_VECTORS) for size in ("largest.size", "count - largest.size"))
+    placed = entries.select(
+        "node",
+        *_BUCKET,
+        F.expr("coalesce(clique, -1 - node) AS clique"),
+        F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
+        F.when(inside, outer).otherwise(outer + inner).alias("partners"),
     )
-    member = F.struct("node", "first_id", "count", "vector", F.expr("block > partner").alias("upper"))
+    members = placed.join(vectors, "node").withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+    member = F.struct("node", "first_id", "copies", "clique", "vector", F.expr("block > partner").alias("upper"))
     corner = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     tiles = members.groupBy(*_BUCKET, *corner).agg(F.collect_list(member).alias("members"))
     return tiles.select(F.struct("table", F.expr("low = high").alias("diagonal"), "members").alias("tile"))
@@ -126,11 +162,11 @@ def _tiles(distinct: DataFrame, hashes: SignHashes) -> DataFrame:
 def _compare_tiles(tiles: pa.StructArray, hashes: SignHashes, threshold: float) -> pa.Array:
     """For each tile, its linked vectors: how many rows each links with there, and the smallest id that it reaches.
 
-    A pair counts only in the first table in which it shares a bucket, so the counts of all tiles add up.
+    A pair counts only in the first table in which it shares a bucket, and not within a clique, so all counts add up.
     """
     bounds, members = unnest(tiles.field("members"))
-    nodes, ids, copies, upper = (
-        members.field(name).to_numpy(zero_copy_only=False) for name in ("node", "first_id", "count", "upper")
+    nodes, ids, copies, cliques, upper = (
+        members.field(name).to_numpy(zero_copy_only=False) for name in ("node", "first_id", "copies", "clique", "upper")
     )
     value_bounds, values = unnest(members.field("vector"))
     values = values.to_numpy()
@@ -143,6 +179,7 @@ def _compare_tiles(tiles: pa.StructArray, hashes: SignHashes, threshold: float)
         lower = np.flatnonzero(~upper[tile])
         higher = lower if diagonal else np.flatnonzero(upper[tile])
         close = vectors[lower] @ vectors[higher].T >= threshold
+        close &= cliques[tile][lower, None] != cliques[tile][higher]
         left, right = np.nonzero(np.triu(close, 1) if diagonal else close)
         left, right = lower[left], higher[right]
         for earlier in codes[tile, :table].T:

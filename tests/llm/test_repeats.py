@@ -122,6 +122,17 @@ def test_only_the_first_copy_of_a_passage_stays(spark, remove):
             assert row.text == original
 
 
+@BOTH
+def test_a_word_said_over_and_over_is_cut_short(spark, remove):
+    patterns = ["la ", "spam ", "buy now ", "ñandú ", "click right here "]
+    parts = {n: (prose(60, n), pattern * 120, prose(60, 50 + n)) for n, pattern in enumerate(patterns)}
+    cut = by_id(remove(documents(spark, [(n, f"{head} {echo}{tail}") for n, (head, echo, tail) in parts.items()])))
+    for doc_id, (head, _, tail) in parts.items():
+        text = cut[doc_id].text
+        assert text.startswith(f"{head} {patterns[doc_id]}") and text.endswith(tail)
+        assert len(text) < len(head) + len(tail) + 130
+
+
 def test_chunk_cuts_split_no_character_of_a_text_without_spaces(spark):
     text = "".join(chr(code) for code in random.Random(0).choices(range(0x4E00, 0x9000), k=900))
     rows = [(1, text[:600]), (2, text[700:] + text[100:500] + text[600:700])]

@@ -1,6 +1,6 @@
 """Removing repeated substrings by content-defined chunking.
 
-A gear hash rolls over each text, and a chunk ends wherever it is lower than anywhere nearby. Such a boundary depends
+A gear hash rolls over each text, and a chunk ends wherever it is the lowest of all nearby. Such a boundary depends
 only on the few bytes around it, so an insertion changes the chunks that it touches and shifts all others unchanged.
 Unlike a bit mask, this rule needs no state and keeps chunk sizes close together, so short passages are found reliably.
 """
@@ -31,8 +31,8 @@ _REST_OF_CHARACTER = re.compile(rb"[\x80-\xbf]*")
 def chunks(text: Column | str, radius: int = 16) -> Column:
     """The text's chunks in order: the 64-bit ``digest``, ``start`` and ``length`` of each, in UTF-8 bytes.
 
-    A boundary has the lowest hash within ``radius`` bytes on both sides, so chunks average about two radii. Where
-    the text is too uniform for that, they are cut at 16 radii. A null or empty text has none.
+    A boundary has the lowest hash within ``radius`` bytes on both sides, so chunks average about two radii, and
+    none exceeds 16. A short pattern that is repeated over and over gives equal chunks. A null or empty text has none.
     """
     if radius < 1:
         raise ValueError("The radius must be at least one byte.")
@@ -44,8 +44,7 @@ def remove_repeated_chunks(documents: DataFrame, min_bytes: int = 128, radius: i
 
     Earlier means in a document with a lower ``doc_id`` or further up in the same one, so the first copy stays.
     Cuts never split a character, nor a word of ordinary length. The chunks at the two ends of a shared passage also
-    hold other text and stay, about 40 bytes each at the default radius. One word said over and over has no
-    boundaries and is found only as part of a longer copy. Only digests are shuffled to find the runs.
+    hold other text and stay, about 40 bytes each at the default radius. Only digests are shuffled to find the runs.
 
     Returns every row with all its columns. ``text`` is what remains; ``removed_chars`` and ``removed_spans`` count
     code points of the original and replace columns of those names. Rows with a null id or a null or empty text are
@@ -68,12 +67,12 @@ def _chunk(texts: pa.Array, radius: int) -> pa.Array:
     data, bounds = text_bytes(texts)
     hashes = gear_hashes(data)
     centres, nearby = hashes[radius:-radius], sliding_minimum(hashes, radius)
-    cuts = np.flatnonzero((centres < nearby[: len(centres)]) & (centres < nearby[radius + 1 :])) + radius + 1
+    cuts = np.flatnonzero((centres <= nearby[: len(centres)]) & (centres <= nearby[radius + 1 :])) + radius + 1
 
     # The texts lie side by side, and no boundary may depend on the neighbouring one.
     owners = np.searchsorted(bounds, cuts, side="right") - 1
     cuts = cuts[(cuts - bounds[owners] >= radius + GEAR_BYTES) & (bounds[owners + 1] - cuts >= radius)]
-    cuts = np.sort(np.concatenate((cuts, bounds)))
+    cuts = np.sort(np.concatenate((_thin_out_ties(cuts, radius), bounds)))
 
     longest = _LONGEST_CHUNK_IN_RADII * radius
     counts = -(-np.diff(cuts) // longest)
@@ -85,6 +84,14 @@ def _chunk(texts: pa.Array, radius: int) -> pa.Array:
     return lists(firsts, structs(digest=digests, start=starts.astype(np.int32), length=lengths.astype(np.int32)))
 
 
+def _thin_out_ties(cuts: np.ndarray, radius: int) -> np.ndarray:
+    """Of each row of tied minima, keep the first and then one about every two radii, a whole number of periods on."""
+    gaps = np.diff(cuts, prepend=-radius - 1)
+    places = np.arange(len(cuts))
+    places_in_row = places - np.maximum.accumulate(np.where(gaps > radius, places, 0))
+    return cuts[places_in_row % -(-2 * radius // gaps) == 0]
+
+
 def _long_runs(data: bytes, runs: list[tuple[int, int]], min_bytes: int) -> list[tuple[int, int]]:
     """The runs of at least ``min_bytes``, narrowed to whole words, or to whole characters where words don't end."""
     narrowed = []

@@ -1,6 +1,7 @@
 """The prefix join finds exactly the links that comparing all pairs finds."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -52,6 +53,14 @@ def test_pairs_and_members_spell_out_every_link_once(spark, texts, no_broadcasts
         assert (row.overlap, row.similarity) == (len(one & other), len(one & other) / len(one | other))
 
 
+def test_link_counts_include_every_copy(spark, texts):
+    rows = [*texts.items(), *list(texts.items())[:30], (None, prose(300, 99))]
+    named = {place: text for place, (doc_id, text) in enumerate(rows) if doc_id is not None}
+    links = Counter(place for pair in links_by_brute_force(named) for place in pair)
+    found = jaccard.similar_pairs(documents(spark, rows)).link_counts().select("doc_id", "n_links").collect()
+    assert Counter(map(tuple, found)) == Counter((doc_id, links[place]) for place, (doc_id, _) in enumerate(rows))
+
+
 def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     compared, verify = [], jaccard._PrefixJoin.verify
     monkeypatch.setattr(

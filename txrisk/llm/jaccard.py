@@ -30,6 +30,7 @@ from txrisk.operators.skew import busy_keys, salted_join
 TILE_SETS = 256
 
 _SUFFIX_FILTER_DEPTH = 2
+_LINKABLE = "doc_id IS NOT NULL AND n_shingles > 0"
 
 
 class SimilarPairs(NamedTuple):
@@ -40,6 +41,17 @@ class SimilarPairs(NamedTuple):
     members: DataFrame
     """``doc_id``, ``n_shingles`` and ``representative_id``, the smallest id with the same set."""
 
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``: the other rows whose set is equal or linked. It is 0 without an id or words."""
+        key = ["representative_id"]
+        groups = settle(self.members.where(_LINKABLE).groupBy(key).count())
+        ends = settle(self.pairs.selectExpr("stack(2, left_id, right_id, right_id, left_id)").toDF(*key, "partner"))
+        degrees = settle(ends.groupBy(key).count().join(groups.withColumnRenamed("count", "copies"), key))
+        reached = join_totals(ends, degrees, key, spread_by="partner").groupBy("partner").sum("copies")
+        totals = settle(groups.join(reached.toDF(*key, "others"), key, "left"))
+        links = F.expr(f"if({_LINKABLE}, count - 1 + coalesce(others, 0), 0) AS n_links")
+        return join_totals(self.members, totals, key, "doc_id", "left").select(*self.members.columns, links)
+
 
 def similarity_classes(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """Group the documents that are connected by links, a link being a Jaccard similarity of at least ``threshold``.
@@ -105,7 +117,7 @@ class _PrefixJoin:
         )
         self._documents = settle(texts.select("doc_id", summary.alias("set")).select("doc_id", "set.*"))
         self._distinct = settle(
-            self._documents.where("doc_id IS NOT NULL AND n_shingles > 0")
+            self._documents.where(_LINKABLE)
             .groupBy("digest", "n_shingles")
             .agg(F.min("doc_id").alias("representative_id"), F.count("*").alias("count"))
         )
@@ -184,7 +196,7 @@ class _PrefixJoin:
 
     def members(self, stars: DataFrame) -> DataFrame:
         """Every input row with its ``representative_id`` and its ``component_id`` under ``stars``."""
-        linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
+        linkable = F.expr(_LINKABLE)
         rooted = self._distinct.join(stars, F.col("representative_id") == F.col("node"), "left")
         key = ["digest", "n_shingles"]
         busy = busy_keys(self._distinct, key)

@@ -79,9 +79,9 @@ class EntityFeatures(NamedTuple):
         customers = customer_features(transactions, terminal_count, traffic)
         return cls.of(customers, terminal_features(transactions, traffic))
 
-    def fit_in_memory(self) -> bool:
+    def are_broadcast(self) -> bool:
         """Whether both tables will be broadcast."""
-        return all(lookup.fits_in_memory() for lookup in self)
+        return all(lookup.is_broadcast() for lookup in self)
 
     def for_many_joins(self) -> "EntityFeatures":
         """Prepare both tables to be joined to one micro-batch after another."""
@@ -95,7 +95,7 @@ def add_features(payments: DataFrame, entities: EntityFeatures, reused: bool = F
     the result will be read more than once: joins that take a shuffle are then made once and stored.
     """
     joined = attach(payments, *entities)
-    return (scratch_table(joined) if reused and not entities.fit_in_memory() else joined).selectExpr(
+    return (scratch_table(joined) if reused and not entities.are_broadcast() else joined).selectExpr(
         "* EXCEPT (known_customer, known_terminal)",
         "known_customer IS NOT NULL AS known_customer",
         "known_terminal IS NOT NULL AS known_terminal",

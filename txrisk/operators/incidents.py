@@ -84,11 +84,12 @@ class Calendar:
         """Add the compromise's ``hit_column`` and its ascending ``dates_column``.
 
         They are false and empty, never null, where nothing matches. Overlapping reports don't multiply rows.
-        Set ``reused`` if the result will be read more than once: a join that takes a shuffle is then stored.
+        Set ``reused`` if the result will be read more than once: unless the calendar is tiny, the join is then
+        stored, so that it is neither shuffled nor sent through the driver a second time.
         """
         hit = f"coalesce({_PAID_ON} <= _covered_until OR {_PAID_ON} >= _covered_from, false)"
         joined = attach(self._keyed(payments), self.lookup)
-        return (scratch_table(joined) if reused and not self.lookup.fits_in_memory() else joined).selectExpr(
+        return (scratch_table(joined) if reused and not self.lookup.is_tiny() else joined).selectExpr(
             *payments.columns,
             f"{hit} AS {self.compromise.hit_column}",
             f"if({hit}, filter(_starts, start_date -> {self._covers()}), array()) AS {self.compromise.dates_column}",

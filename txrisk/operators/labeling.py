@@ -29,7 +29,7 @@ class Calendars(NamedTuple):
     customers: Calendar
 
     def fit_in_memory(self) -> bool:
-        """Whether both will be broadcast, so that labelling leaves every row in its task."""
+        """Whether both will be broadcast, so that labelling shuffles no row."""
         return all(calendar.lookup.fits_in_memory() for calendar in self)
 
 

@@ -1,6 +1,7 @@
 """Joining payments to per-entity tables when one entity may hold a large share of the payments.
 
 Every such join goes through :func:`attach`, which broadcasts a table only if its size is known to be small.
+A broadcast goes through the driver, and does so again each time that the joined rows are read.
 """
 
 from dataclasses import dataclass, replace
@@ -19,6 +20,12 @@ TRAFFIC = "_traffic"
 
 _TRAFFIC_SHARE = 0.01
 
+# So few rows cost less to broadcast, even several times, than the jobs that would avoid it.
+_TINY_ROWS = 10_000
+
+# Beyond that, each row sent through the driver must spare this many joined rows a shuffle.
+_LEAST_TRAFFIC_PER_ROW = 10
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -29,17 +36,21 @@ class Lookup:
     rows: int
     busy_keys: DataFrame | None = None
     in_join_order: DataFrame | None = None
+    joined_rows: int | None = None
 
     @classmethod
     def of(cls, table: DataFrame, *key: str, at_most: int | None = None) -> "Lookup":
         """Compute ``table`` once, so that every join to it sees the same values.
 
-        It is counted unless it has ``at_most`` so many rows by construction. A ``TRAFFIC`` column tells its busy
-        keys, which spares a scan to sample them, and is dropped.
+        It is counted unless it has ``at_most`` so many rows by construction. A ``TRAFFIC`` column tells the
+        number of ``joined_rows`` and the busy keys, which spares a scan to sample them, and is dropped.
         """
         stored = checkpoint(table)
-        lookup = cls(stored.drop(TRAFFIC), key, stored.count() if at_most is None else at_most)
-        if TRAFFIC not in stored.columns or lookup.fits_in_memory():
+        if TRAFFIC not in stored.columns:
+            return cls(stored, key, stored.count() if at_most is None else at_most)
+        rows, joined_rows = stored.agg(F.count("*"), F.sum(TRAFFIC)).first()
+        lookup = cls(stored.drop(TRAFFIC), key, rows, joined_rows=joined_rows)
+        if lookup.is_broadcast():
             return lookup
         return replace(lookup, busy_keys=checkpoint(busy_keys(stored, key, TRAFFIC)))
 
@@ -48,9 +59,18 @@ class Lookup:
         limit = self.table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
         return self.rows <= int(limit) * tasks
 
+    def is_tiny(self) -> bool:
+        """Whether it may be broadcast any number of times, to however few rows."""
+        return self.rows <= _TINY_ROWS and self.fits_in_memory()
+
+    def is_broadcast(self) -> bool:
+        """Whether it is joined without a shuffle. It must fit, and not be nearly as long as the rows it serves."""
+        pays_off = self.joined_rows is None or self.joined_rows >= _LEAST_TRAFFIC_PER_ROW * self.rows
+        return self.fits_in_memory() if pays_off else self.is_tiny()
+
     def is_balanced(self) -> bool:
         """Whether it knows its busy keys or, being broadcast, needs none."""
-        return self.busy_keys is not None or self.fits_in_memory()
+        return self.busy_keys is not None or self.is_broadcast()
 
     def balanced_for(self, traffic: DataFrame) -> "Lookup":
         """Note the keys, null included, that are busy in a :func:`traffic_sample` of the rows to be joined."""
@@ -63,7 +83,7 @@ class Lookup:
 
         The copy is a checkpoint. It survives lost executors, and Spark releases it once nothing refers to it.
         """
-        if self.fits_in_memory():
+        if self.is_broadcast():
             return self
         spark, order = self.table.sparkSession, [*self.key, "_salt"]
         # A generator, because a constant would be folded out of the partitioning.
@@ -90,7 +110,7 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
         traffic = checkpoint(traffic_sample(rows.select(*sorted(unknown))))
     joined = rows
     for lookup in (lookup.balanced_for(traffic) for lookup in lookups):
-        if lookup.fits_in_memory():
+        if lookup.is_broadcast():
             joined = joined.join(F.broadcast(lookup.table), list(lookup.key), "left")
         elif lookup.in_join_order is not None:
             joined = _join_in_place(joined, lookup)
